@@ -1,0 +1,121 @@
+"""Reading untrusted JSON by type, without leaving the JVM.
+
+``from_json`` cannot validate: it turns the number 5 into a string and the string "5" into a null
+integer. Text is therefore parsed once into a variant, which remembers how each value was written.
+The readers take the name of a variant column or field and give null for what they cannot read. They
+are written as SQL because an event has dozens of fields and every Column call is a trip to the JVM.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """The value unchanged, but safe from being copied into every filter that mentions it."""
+    return F.explode_outer(F.array(value))
+
+
+def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the variant column ``name``, which is null unless ``text`` is exactly one JSON value.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
+    array that ends with the text's own hash, which is only found in second place if nothing trails.
+    """
+    seal = f"xxhash64({text})"
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))")
+    value = F.expr(f"IF(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, variant_get(_sealed, '$[0]'), NULL)")
+    return rows.withColumn("_sealed", sealed).withColumn(name, computed_once(value)).drop("_sealed")
+
+
+def as_object(value: str, members: Iterable[str]) -> Column:
+    """An object as a struct of variants. An absent member is SQL null and a JSON null is not."""
+    fields = ", ".join(f"{member}: variant" for member in members)
+    return F.expr(f"try_cast({value} AS struct<{fields}>)")
+
+
+def as_members(value: str) -> Column:
+    """An object as a map of all its members, known or not."""
+    return F.expr(f"try_cast({value} AS map<string, variant>)")
+
+
+def as_elements(value: str) -> Column:
+    """An array as an array of variants."""
+    return F.expr(f"try_cast({value} AS array<variant>)")
+
+
+def as_string(value: str) -> Column:
+    """A JSON string's text."""
+    return F.expr(f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)")
+
+
+def as_integer(value: str) -> Column:
+    """A whole number, a string of digits or a boolean, if it fits 64 bits."""
+    return F.expr(rf"""
+        IF(CASE WHEN schema_of_variant({value}) IN ('BIGINT', 'BOOLEAN') THEN true
+                WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS string) RLIKE r'\A[+-]?\d+\z'
+                ELSE {_is_whole_number(value)} END,
+           try_cast({value} AS bigint), NULL)""")
+
+
+def as_double(value: str) -> Column:
+    """A number, a string with a plain decimal or a boolean."""
+    return F.expr(rf"""
+        IF(schema_of_variant({value}) != 'STRING' OR CAST({value} AS string) RLIKE r'\A[+-]?\d+(\.\d+)?\z',
+           try_cast({value} AS double), NULL)""")
+
+
+def as_number(value: str) -> Column:
+    """A JSON number, and nothing that merely looks like one."""
+    return F.expr(f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))")
+
+
+def as_whole_number(value: str) -> Column:
+    """A JSON number without a fraction, as a decimal of up to 38 digits."""
+    return F.expr(f"IF({_is_whole_number(value)}, try_cast({value} AS decimal(38, 0)), NULL)")
+
+
+def as_label(value: str) -> Column:
+    """A string's text or a whole number's digits: enough to point at a broken event."""
+    return F.coalesce(as_string(value), as_whole_number(value).cast("string"))
+
+
+def as_list(value: str, allow_nulls: bool = False) -> Column:
+    """An array of strings."""
+    strings = f"""IF(schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<VOID>'),
+                     CAST({value} AS array<string>), NULL)"""
+    if allow_nulls:
+        return F.expr(strings)
+    # Nulls sort first, so only the first element has to be looked at.
+    return F.expr(f"IF(slice(sort_array({strings}), 1, 1) = array(CAST(NULL AS string)), NULL, {strings})")
+
+
+def read_as(value: str, sql_type: str) -> Column:
+    """Read a variant with the reader for a column type of the event format."""
+    readers = {"string": as_string, "bigint": as_integer, "double": as_double, "array<string>": as_list}
+    return readers[sql_type](value)
+
+
+def json_type(value: str) -> Column:
+    """The JSON type of a value as it was written, so "5" is a string."""
+    return F.expr(f"""
+        CASE left(schema_of_variant({value}), 4)
+            WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
+            WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END""")
+
+
+def with_members(members: Column, **values: Column) -> Column:
+    """A variant object of the given map with some members set. A null map counts as empty."""
+    others = F.map_filter(members, lambda key, _: ~key.isin(*values))
+    updates = F.create_map(*(part for key, value in values.items() for part in (F.lit(key), value.cast("variant"))))
+    return F.to_variant_object(F.coalesce(F.map_concat(others, updates), updates))
+
+
+def _is_whole_number(value: str) -> str:
+    # Numbers with an exponent are held as doubles, all others as decimals without trailing zeros.
+    return f"""
+        CASE schema_of_variant({value})
+            WHEN 'BIGINT' THEN true
+            WHEN 'DOUBLE' THEN try_cast({value} AS double) % 1 = 0
+            ELSE schema_of_variant({value}) LIKE 'DECIMAL(%,0)' END"""
