@@ -40,7 +40,6 @@ def percent_text(total: Column, count: Column) -> Column:
 
 
 def failed_checks(checks: dict[str, str]) -> Column:
-    """The names of the SQL conditions that are not true, joined by commas; null if all hold."""
+    """The names of the SQL conditions that are not true, joined by commas; empty if all hold."""
     names = ", ".join(f"IF({condition}, NULL, '{name}')" for name, condition in checks.items())
-    # Unlike nullif, regexp_substr turns the empty list into null without evaluating it twice.
-    return F.expr(f"regexp_substr(concat_ws(',', {names}), '.+')")
+    return F.expr(f"concat_ws(',', {names})")

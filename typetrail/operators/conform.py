@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_values import as_list, with_parsed_json
+from typetrail.functions.json_sql import as_list_with_nulls, let, parse_json
 from typetrail.functions.text import failed_checks
+from typetrail.operators.parsing import with_computed
 from typetrail.schemas import SESSIONS, Schema
 
 
@@ -57,9 +58,9 @@ def conform(rows: DataFrame, declared: Declaration, **conversions: Column) -> Da
         for name in declared.schema
     }
     return (
-        rows.withColumn("declared", F.struct(*values))
+        with_computed(rows, "declared", F.struct(*values))
         .withColumn("violations", failed_checks(checks))
-        .select("declared.*", F.isnull("violations").alias("conforms"), "violations")
+        .selectExpr("declared.*", "violations = '' AS conforms", "nullif(violations, '') AS violations")
     )
 
 
@@ -72,9 +73,8 @@ def conform_attempts(attempts: DataFrame) -> DataFrame:
     """``conform`` for the attempts table, where loads store the screen as JSON and the migration with commas."""
     text = F.col("visible_words")
     words = (
-        F.when(text.startswith("["), as_list("_json", allow_nulls=True))
+        F.when(text.startswith("["), F.expr(let("list", parse_json("visible_words"), as_list_with_nulls("list"))))
         .when(text == "", F.array())
         .otherwise(F.split(text, ","))
     )
-    listed = attempts.withColumn("_list_text", F.when(text.startswith("["), text))
-    return conform(with_parsed_json(listed, "_list_text", "_json"), DECLARED_ATTEMPTS, visible_words=words)
+    return conform(attempts, DECLARED_ATTEMPTS, visible_words=words)

@@ -66,31 +66,30 @@ def lists_as_json(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(name) for name, sql_type in rows.dtypes if sql_type.startswith("array")})
 
 
-def game_report() -> dict[str, Column]:
+def game_report() -> list[str]:
     """The context and the metrics that a session row takes from its game over."""
-    return {name: F.col(f"web_context.{name}") for name in WEB_CONTEXT} | {
-        name: F.col(f"metadata.{name}") for name in GAME_METRICS
-    }
+    return [*(f"web_context.{name}" for name in WEB_CONTEXT), *(f"metadata.{name}" for name in GAME_METRICS)]
 
 
-def game_starts(events: DataFrame) -> DataFrame:
+def game_starts(events: DataFrame, *more: Column) -> DataFrame:
     """The part of a session row that comes from its game start."""
-    return route_by_type(events).starts.select("session_id", F.col("timestamp").alias("game_start_timestamp"))
+    return route_by_type(events).starts.select("session_id", F.col("timestamp").alias("game_start_timestamp"), *more)
 
 
-def game_overs(events: DataFrame) -> DataFrame:
+def game_overs(events: DataFrame, *more: Column) -> DataFrame:
     """The part of a session row that comes from its game over."""
     overs = route_by_type(events).overs
-    return overs.select("session_id", F.col("timestamp").alias("game_over_timestamp"), *game_report().values())
+    return overs.select("session_id", F.col("timestamp").alias("game_over_timestamp"), *game_report(), *more)
 
 
-def pair_sessions(starts: DataFrame, overs: DataFrame) -> DataFrame:
+def pair_sessions(starts: DataFrame, overs: DataFrame, *more_keys: str) -> DataFrame:
     """A session row for each start and each game over of the same session, whatever their times.
 
     Replays reuse the session id, so m starts and n game overs give m * n rows. That is how the sessions
     table is defined; ``games.sessions_per_game`` gives one row per game instead.
     """
-    return pair_rows(starts, overs, "session_id").select(*(name for name in SESSIONS if name != "processing_timestamp"))
+    pairs = pair_rows(starts, overs, ["session_id", *more_keys])
+    return pairs.select(*(name for name in SESSIONS if name != "processing_timestamp"))
 
 
 def build_sessions(events: DataFrame) -> DataFrame:

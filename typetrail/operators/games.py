@@ -118,7 +118,7 @@ def sessions_per_game(events: DataFrame) -> DataFrame:
         events,
         game_start_timestamp=sent_with(GAME_START, "timestamp"),
         game_over_timestamp=sent_with(GAME_OVER, "timestamp"),
-        report=F.when(is_type(GAME_OVER), F.struct(*game_report().values())),
+        report=F.when(is_type(GAME_OVER), F.struct(*game_report())),
     ).select(*GAME, "game_start_timestamp", "game_over_timestamp", "report.*")
 
 
@@ -212,7 +212,7 @@ def games_changed_since(events: DataFrame, ids: DataFrame, since: datetime) -> D
     order = ("micros", "is_over")
     log = events.withColumns({"micros": F.unix_micros("timestamp"), "is_over": is_type(GAME_OVER)})
     is_boundary = is_type(GAME_START, GAME_OVER)
-    report = F.struct(*game_report().values()).alias("report")
+    report = F.struct(*game_report()).alias("report")
     is_new = (F.col("arrival_ts") >= instant(since)).alias("is_new")
     copies = join_by_key(log, ids, ["event_id"], "semi")
     boundaries = (

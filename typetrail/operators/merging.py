@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from typetrail.operators.skew import join_by_key
 
 
+def overlay(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The given rows, and the stored rows with other keys. The columns are those of ``stored``."""
+    return join_by_key(stored, rows.select(*keys), keys, "anti").unionByName(rows.select(*stored.columns))
+
+
 def changed_rows(source: DataFrame, stored: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
     """The source rows that are not stored exactly once, with the ``old_days`` of the rows they replace.
 

@@ -6,11 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_values import as_members, as_number, json_type
+from typetrail.functions.json_sql import as_members, as_number, json_type, parse_json
 from typetrail.functions.times import BROWSER_TIME, LOAD_INTERVAL, epoch_time, next_load_time, short_date, utc_day
+from typetrail.operators.parsing import parse_times
 from typetrail.operators.skew import join_by_key
 from typetrail.operators.trailing import with_trailing_week
-from typetrail.operators.validation import ENVELOPE_ERROR, PAYLOAD_ERROR, parse_envelope
+from typetrail.operators.validation import ENVELOPE_ERROR, PAYLOAD_ERROR
 from typetrail.schemas import EVENT_TYPES, METADATA
 from typetrail.session import checkpoint
 
@@ -69,10 +70,11 @@ def rule_failures(judged: DataFrame) -> DataFrame:
 
 def schema_drift(valid: DataFrame) -> DataFrame:
     """The payload members and JSON types that each event type really carries, and since when."""
-    members = valid.select("event_type", "file_created_at", F.posexplode_outer(as_members("sent.metadata")))
+    payload = F.expr(as_members(f"variant_get({parse_json('line')}, '$.metadata')"))
+    members = valid.select("event_type", "file_created_at", F.posexplode_outer(payload))
     # Every line has a first member or a row of nulls, so the same pass also counts the lines.
     counts = checkpoint(
-        members.groupBy("event_type", F.col("key").alias("field"), json_type("value").alias("json_type")).agg(
+        members.groupBy("event_type", F.col("key").alias("field"), F.expr(json_type("value")).alias("json_type")).agg(
             F.count("*").alias("events"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"), *_seen()
         )
     )
@@ -92,7 +94,7 @@ def schema_drift(valid: DataFrame) -> DataFrame:
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Each file's landing time, number of lines and range of event times."""
     return (
-        parse_envelope(lines)
+        parse_times(lines)
         .groupBy("file_path")
         .agg(
             F.max("file_created_at").alias("file_created_at"),
@@ -106,7 +108,7 @@ def file_inventory(lines: DataFrame) -> DataFrame:
 def with_time_form(lines: DataFrame) -> DataFrame:
     """Add ``time_text``, its ``event_time`` and its ``form``: 'standard', 'other_iso' or 'invalid'."""
     form = F.when(F.isnull("timestamp"), "invalid").when(F.col("time_text").rlike(BROWSER_TIME), "standard")
-    return parse_envelope(lines).select(
+    return parse_times(lines).select(
         *lines.columns, "time_text", F.col("timestamp").alias("event_time"), form.otherwise("other_iso").alias("form")
     )
 
@@ -117,9 +119,9 @@ def with_date_label(lines: DataFrame) -> DataFrame:
     The number 0 stands for a missing time.
     """
     digits = F.when(F.col("time_text").rlike(r"\A\d+\z"), F.col("time_text").cast("double"))
-    epoch = F.coalesce(F.nullif(as_number("sent.timestamp"), F.lit(0)), digits)
+    epoch = F.coalesce(F.nullif(F.expr(as_number("sent_time")), F.lit(0)), digits)
     label = short_date(F.coalesce("timestamp", epoch_time(F.col("epoch"))))
-    return parse_envelope(lines).withColumn("epoch", epoch).select(*lines.columns, label.alias("label"))
+    return parse_times(lines).withColumn("epoch", epoch).select(*lines.columns, label.alias("label"))
 
 
 def _seen() -> tuple[Column, Column]:

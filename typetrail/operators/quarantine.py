@@ -8,16 +8,17 @@ and pass over documents that are cut off or otherwise unreadable.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_values import (
+from typetrail.functions.json_sql import (
     as_elements,
     as_label,
     as_members,
     as_object,
     as_string,
     as_whole_number,
-    with_parsed_json,
+    parse_json,
 )
 from typetrail.functions.times import epoch_time, iso_text
+from typetrail.operators.parsing import with_computed
 from typetrail.operators.validation import UNKNOWN
 
 DOCUMENT_MEMBERS = ("batch_timestamp", "invalid_count", "invalid_events", "validation_errors")
@@ -48,7 +49,7 @@ def batch_summaries(refused: DataFrame) -> DataFrame:
 
 def document_totals(documents: DataFrame) -> DataFrame:
     """One row: the readable and the unreadable documents, and the sum of the counts they state."""
-    stated = F.coalesce(F.sum(as_whole_number("document.invalid_count")), F.lit(0))
+    stated = F.coalesce(F.sum(F.expr(as_whole_number("document.invalid_count"))), F.lit(0))
     return _parsed(documents).agg(
         F.count_if(F.isnotnull("document")).alias("documents"),
         F.count_if(F.isnull("document")).alias("unreadable_documents"),
@@ -58,8 +59,8 @@ def document_totals(documents: DataFrame) -> DataFrame:
 
 def errors_by_type(documents: DataFrame) -> DataFrame:
     """The number of error records of each type, most frequent first."""
-    records = _parsed(documents).select(F.explode(as_elements("document.validation_errors")).alias("record"))
-    error_type = F.coalesce(as_string("try_variant_get(record, '$.error_type')"), F.lit(UNKNOWN))
+    records = _parsed(documents).select(F.explode(F.expr(as_elements("document.validation_errors"))).alias("record"))
+    error_type = F.coalesce(F.expr(as_string("try_variant_get(record, '$.error_type')")), F.lit(UNKNOWN))
     counts = records.groupBy(error_type.alias("error_type")).agg(F.count("*").alias("errors"))
     return counts.orderBy(F.desc("errors"), "error_type")
 
@@ -68,28 +69,28 @@ def errors_with_events(documents: DataFrame) -> DataFrame:
     """One row per error record, beside the line at the same position of its document."""
     lists = _parsed(documents).select(
         "file_path",
-        as_label("document.batch_timestamp").alias("batch_timestamp"),
-        as_elements("document.validation_errors").alias("record"),
-        F.coalesce(as_elements("document.invalid_events"), F.array()).alias("event"),
+        F.expr(as_label("document.batch_timestamp")).alias("batch_timestamp"),
+        F.expr(as_elements("document.validation_errors")).alias("record"),
+        F.coalesce(F.expr(as_elements("document.invalid_events")), F.array()).alias("event"),
     )
     pairs = lists.select("file_path", "batch_timestamp", F.posexplode(F.arrays_zip("record", "event")).alias("pos", "pair"))
     return (
         pairs.where(F.isnotnull("pair.record"))
-        .withColumn("error", as_object("pair.record", ERROR_MEMBERS))
+        .withColumn("error", F.expr(as_object("pair.record", ERROR_MEMBERS)))
         .select(
             "file_path",
             (F.col("pos") + 1).alias("position"),
             "batch_timestamp",
-            *(as_label(f"error.{member}").alias(member) for member in ERROR_MEMBERS),
-            as_label("pair.event").alias("original_line"),
+            *(F.expr(as_label(f"error.{member}")).alias(member) for member in ERROR_MEMBERS),
+            F.expr(as_label("pair.event")).alias("original_line"),
         )
     )
 
 
 def quarantined_lines(documents: DataFrame) -> DataFrame:
     """The original lines as ``(file_path, position, line)``."""
-    events = _parsed(documents).select("file_path", F.posexplode(as_elements("document.invalid_events")))
-    lines = events.select("file_path", (F.col("pos") + 1).alias("position"), as_string("col").alias("line"))
+    events = _parsed(documents).select("file_path", F.posexplode(F.expr(as_elements("document.invalid_events"))))
+    lines = events.select("file_path", (F.col("pos") + 1).alias("position"), F.expr(as_string("col")).alias("line"))
     return lines.where(F.isnotnull("line"))
 
 
@@ -99,11 +100,11 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     An event type loses its outer spaces and capitals, and an epoch number becomes an ISO time. All
     other members keep their values, and text that is no JSON object stays as it is.
     """
-    members = with_parsed_json(lines, "line", "_json").withColumn("_members", as_members("_json"))
-    epoch = as_whole_number("_members['timestamp']")
+    members = lines.withColumn("_members", F.expr(as_members(parse_json("line"))))
+    epoch = F.expr(as_whole_number("_members['timestamp']"))
     fixes = members.withColumns(
         {
-            "_type": F.lower(F.trim(as_string("_members['event_type']"))),
+            "_type": F.lower(F.trim(F.expr(as_string("_members['event_type']")))),
             "_time": F.when(epoch.between(*REPAIRABLE_EPOCHS), epoch_time(epoch.cast("bigint"))),
         }
     )
@@ -118,5 +119,4 @@ def repair_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    parsed = with_parsed_json(documents, "doc", "json")
-    return parsed.select("file_path", as_object("json", DOCUMENT_MEMBERS).alias("document"))
+    return with_computed(documents, "document", F.expr(as_object(parse_json("doc"), DOCUMENT_MEMBERS))).drop("doc")

@@ -17,23 +17,27 @@ SHORT_TEXT = "length({}) <= 100"
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL condition in which ``{}`` stands for the value, and the cases that are excused from it."""
+    """A SQL condition in which ``{}`` stands for the value.
+
+    An ``optional`` field also passes if it is absent, or null unless ``null_fails``.
+    """
 
     condition: str = READABLE
-    may_be_absent: bool = False
-    may_be_null: bool = False
+    optional: bool = False
+    null_fails: bool = False
 
-    def as_sql(self, value: str, sent: str) -> str:
-        """The whole check, given the typed ``value`` and the variant that was ``sent``."""
-        ways_to_pass = [f"{sent} IS NULL"] if self.may_be_absent else []
-        if self.may_be_null:
-            ways_to_pass.append(f"is_variant_null({sent})")
-        return " OR ".join([*ways_to_pass, f"({self.condition.format(value)})"])
+    def as_sql(self, field: str) -> str:
+        """The whole check of one payload field of a parsed event."""
+        holds = self.condition.format(f"metadata.{field}")
+        if not self.optional:
+            return holds
+        is_excused = "IS NULL" if self.null_fails else "IS NOT TRUE"
+        return f"IF(metadata.{field} IS NULL, was_filled['{field}'] {is_excused}, {holds})"
 
 
 def optional(condition: str = READABLE) -> Rule:
     """A rule that an absent or null field passes."""
-    return Rule(condition, may_be_absent=True, may_be_null=True)
+    return Rule(condition, optional=True)
 
 
 # Event type to field to rule. Fields without a rule are not judged.
@@ -53,7 +57,7 @@ PAYLOAD_RULES: PayloadRules = {
     TYPED_INCORRECT: {
         **_PAGE,
         "attempted": Rule(SHORT_TEXT),
-        "available_words": Rule(may_be_absent=True),
+        "available_words": Rule(optional=True, null_fails=True),
         "closest_match": optional(),
         "chars_matched": optional(NOT_NEGATIVE),
         "match_ratio": optional(RATIO),
@@ -72,6 +76,12 @@ PAYLOAD_RULES: PayloadRules = {
 }
 
 
+def fields_where_null_matters(*rule_sets: PayloadRules) -> list[str]:
+    """The fields for which the parser has to tell null from absent."""
+    fields = (fields for rules in rule_sets for fields in rules.values())
+    return sorted({name for by_name in fields for name, rule in by_name.items() if rule.null_fails})
+
+
 @dataclass(frozen=True)
 class RuleVersion:
     """The payload rules for events sent from ``since`` until the next version begins.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.session import task_slots
+from typetrail.session import checkpoint, task_slots
 
 # The most copies that one row stands for, and roughly the most rows per side in a block of pairs.
 LOT_SIZE = 1_000
@@ -37,38 +37,46 @@ def repeat_rows(rows: DataFrame, copies: str, lot_size: int = LOT_SIZE) -> DataF
     return _repeated(spread, copies).drop("_lot")
 
 
-def pair_rows(left: DataFrame, right: DataFrame, key: str, lot_size: int = LOT_SIZE) -> DataFrame:
-    """An inner join for a key that may be hot on both sides. No other column may be in both.
+def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], lot_size: int = LOT_SIZE) -> DataFrame:
+    """An inner join for keys that may be hot on both sides. The sides share no other column.
 
-    Equal rows are counted instead of shuffled. The rows of a large key are then hashed into blocks on
-    each side, and each combination of two blocks is joined on its own, so no task produces much more
-    than ``lot_size`` squared rows per combination. Ordinary keys have one block and are not copied.
+    Both sides are counted first, so cache them. If a key has more than ``lot_size`` rows on a side, the
+    rows of each side are hashed into blocks of about that size, and every combination of two blocks is
+    joined on its own. Ordinary keys have one block and are not copied.
     """
-    left_lots = _in_lots(left.groupBy(*left.columns).agg(F.count("*").alias("_left")), "_left", lot_size)
-    right_lots = _in_lots(right.groupBy(*right.columns).agg(F.count("*").alias("_right")), "_right", lot_size)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     large_keys = (
-        left_lots.select(key, "_left")
-        .unionByName(right_lots.select(key, "_right"), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(*(F.ceil(F.sum(side) / lot_size).alias(f"{side}_blocks") for side in ("_left", "_right")))
-        .where(F.col("_left_blocks") * F.col("_right_blocks") > 1)
+        sides.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("is_left") / lot_size).alias("_left_blocks"),
+            F.ceil(F.count_if(~F.col("is_left")) / lot_size).alias("_right_blocks"),
+        )
+        .where("_left_blocks * _right_blocks > 1")
     )
+    if large_keys.isEmpty():
+        return _spread_join(left, right, keys)
+    large_keys = checkpoint(large_keys)
+
+    def in_blocks(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        # Equal rows would all hash to one block, so they are counted and dealt out in numbered lots.
+        lots = _in_lots(rows.groupBy(*rows.columns).agg(F.count("*").alias(side)), side, lot_size)
+        own, other = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other_side))
+        return join_by_key(lots, large_keys, keys, "left").select(
+            *rows.columns,
+            side,
+            F.pmod(F.xxhash64(*lots.columns), own).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), other - 1)).alias(f"{other_side}_block"),
+        )
 
-    def blocks(side: str) -> Column:
-        return F.coalesce(f"{side}_blocks", F.lit(1))
+    blocks = ("_left_block", "_right_block")
+    pairs = _spread_join(in_blocks(left, "_left", "_right"), in_blocks(right, "_right", "_left"), [*keys, *blocks])
+    return _repeated(_repeated(pairs, "_left"), "_right").drop(*blocks)
 
-    def on_grid(lots: DataFrame, side: str, other_side: str) -> DataFrame:
-        placed = join_by_key(lots, large_keys, [key], "left").select(
-            *lots.columns,
-            F.pmod(F.xxhash64(*lots.columns), blocks(side)).alias(f"{side}_block"),
-            F.explode(F.sequence(F.lit(0), blocks(other_side) - 1)).alias(f"{other_side}_block"),
-        )
-        # A fixed number of tasks, because the input says nothing about the size of the output.
-        return placed.drop("_lot").repartition(task_slots(left.sparkSession), *cell)
 
-    cell = [key, "_left_block", "_right_block"]
-    pairs = on_grid(left_lots, "_left", "_right").join(on_grid(right_lots, "_right", "_left").hint("merge"), cell)
-    return _repeated(_repeated(pairs, "_left"), "_right").drop("_left_block", "_right_block")
+def _spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A fixed number of tasks, because the size of the input says little about that of the output.
+    tasks = task_slots(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
 
 def _in_lots(rows: DataFrame, copies: str, lot_size: int) -> DataFrame:

@@ -4,11 +4,12 @@ A body is accepted if it is a JSON array of one or more objects. Its events are
 deduplicated here: the raw zone keeps what was sent, so that rules can change and be applied again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_values import as_elements, as_members, computed_once, with_members, with_parsed_json
+from typetrail.functions.json_sql import as_elements, as_members, is_object, parse_json, with_members
 from typetrail.functions.times import day_folder
+from typetrail.operators.parsing import with_computed
 from typetrail.schemas import UNKNOWN_PLACE
 
 ACCEPTED = "success"
@@ -32,24 +33,23 @@ def explode_uploads(uploads: DataFrame) -> DataFrame:
     return events.select(*request, (F.col("pos") + 1).alias("position"), F.col("col").alias("event"))
 
 
-def with_geography(event: str, country: Column, region: Column) -> Column:
-    """The named variant with the request's country and region, whatever the browser claimed."""
+def with_geography(events: DataFrame) -> DataFrame:
+    """Put the request's ``country`` and ``region`` into each ``event``, whatever the browser claimed."""
     context = with_members(
-        as_members(f"try_variant_get({event}, '$.web_context')"),
-        country=F.coalesce(country, F.lit(UNKNOWN_PLACE)),
-        region=F.coalesce(region, F.lit(UNKNOWN_PLACE)),
+        as_members("try_variant_get(event, '$.web_context')"),
+        country=f"coalesce(country, '{UNKNOWN_PLACE}')",
+        region=f"coalesce(region, '{UNKNOWN_PLACE}')",
     )
-    return with_members(as_members(event), web_context=context)
+    return events.withColumn("event", F.expr(with_members(as_members("event"), web_context=context)))
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The raw zone's lines for some uploads, as ``(upload_id, position, arrival_ts, line)``."""
-    line = F.to_json(with_geography("event", F.col("country"), F.col("region")))
-    return explode_uploads(uploads).select("upload_id", "position", "arrival_ts", line.alias("line"))
+    events = with_geography(explode_uploads(uploads))
+    return events.select("upload_id", "position", "arrival_ts", F.to_json("event").alias("line"))
 
 
 def _with_status(uploads: DataFrame) -> DataFrame:
-    all_objects = F.expr("forall(events, event -> try_cast(event AS struct<>) IS NOT NULL)")
+    all_objects = F.expr(f"forall(events, event -> {is_object('event')})")
     status = F.when(F.size("events") == 0, "empty").when(all_objects, ACCEPTED).otherwise("malformed")
-    parsed = with_parsed_json(uploads, "body", "_json").withColumn("events", computed_once(as_elements("_json")))
-    return parsed.withColumn("status", status)
+    return with_computed(uploads, "events", F.expr(as_elements(parse_json("body")))).withColumn("status", status)

@@ -1,4 +1,4 @@
-"""Turning raw lines into typed events and judging each line on its own.
+"""Judging each raw line on its own.
 
 Everything here is a projection: no shuffle, no Python, and no line can fail the job.
 """
@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_values import as_label, as_object, as_string, computed_once, read_as, with_parsed_json
+from typetrail.functions.events import is_type
+from typetrail.functions.json_sql import as_label, as_object, let, parse_json
 from typetrail.functions.text import failed_checks
-from typetrail.functions.times import instant, iso_time
-from typetrail.operators.rules import PAYLOAD_RULES, RULE_HISTORY, PayloadRules, RuleVersion
-from typetrail.schemas import ENVELOPE, EVENT_TYPES, METADATA, WEB_CONTEXT
+from typetrail.functions.times import instant
+from typetrail.operators.parsing import parse_events, with_computed
+from typetrail.operators.rules import PAYLOAD_RULES, RULE_HISTORY, PayloadRules, RuleVersion, fields_where_null_matters
+from typetrail.schemas import EVENT_TYPES
 
 # The error types in quarantine documents: for an unsound envelope and for a broken payload rule.
 ENVELOPE_ERROR = "ValidationError"
@@ -22,69 +24,38 @@ NOT_AN_OBJECT = "json"
 # Takes the place of a member that an invalid event does not have.
 UNKNOWN = "unknown"
 
-_CONTEXT_HOLDS_STRINGS = " AND ".join(
-    f"coalesce(schema_of_variant(sent_context.{field}), 'VOID') IN ('VOID', 'STRING')" for field in WEB_CONTEXT
-)
-
 ENVELOPE_CHECKS = {
     "event_id": "event_id != ''",
     "session_id": "session_id != ''",
     "event_type": f"event_type IN {EVENT_TYPES}",
     "timestamp": "timestamp IS NOT NULL",
-    "web_context": f"""sent.web_context IS NULL OR is_variant_null(sent.web_context)
-                       OR (sent_context IS NOT NULL AND {_CONTEXT_HOLDS_STRINGS})""",
-    "metadata": "try_cast(sent.metadata AS struct<>) IS NOT NULL",
+    "web_context": "has_sound_context",
+    "metadata": "metadata IS NOT NULL",
 }
 
 
-def parse_envelope(lines: DataFrame) -> DataFrame:
-    """Read the top level of each ``line``.
-
-    Adds ``sent``, the members as variants (null if the line is no JSON object), and from them
-    ``event_id``, ``session_id``, ``event_type``, ``time_text`` and its instant ``timestamp``.
-    """
-    members = as_object("_json", [*ENVELOPE, "web_context", "metadata"])
-    texts = {"event_id": "event_id", "session_id": "session_id", "event_type": "event_type", "time_text": "timestamp"}
-    return (
-        with_parsed_json(lines, "line", "_json")
-        .withColumn("sent", computed_once(members))
-        .drop("_json")
-        .withColumns({name: as_string(f"sent.{member}") for name, member in texts.items()})
-        .withColumn("timestamp", iso_time("time_text"))
-    )
-
-
-def parse_events(lines: DataFrame) -> DataFrame:
-    """``parse_envelope`` and the structs ``web_context`` and ``metadata``, with unreadable values null."""
-    return (
-        parse_envelope(lines)
-        .withColumn("sent_context", as_object("sent.web_context", WEB_CONTEXT))
-        .withColumn("sent_payload", as_object("sent.metadata", METADATA))
-        .withColumns({"web_context": _typed("sent_context", WEB_CONTEXT), "metadata": _typed("sent_payload", METADATA)})
-    )
-
-
 def envelope_errors() -> Column:
-    """The envelope fields of a parsed event that are at fault, joined by commas; null if it is sound."""
-    return F.when(F.isnull("sent"), NOT_AN_OBJECT).otherwise(failed_checks(ENVELOPE_CHECKS))
+    """The envelope fields of a parsed event that are at fault, joined by commas; empty if it is sound."""
+    return F.when(F.col("is_object"), failed_checks(ENVELOPE_CHECKS)).otherwise(NOT_AN_OBJECT)
 
 
 def payload_errors(rules: PayloadRules = PAYLOAD_RULES) -> Column:
     """The payload fields of a parsed event that break their rule, sorted and joined by commas."""
-    errors = F.when(F.lit(False), F.lit(None).cast("string"))
+    errors = F.lit("")
     for event_type, fields in rules.items():
-        checks = {name: fields[name].as_sql(f"metadata.{name}", f"sent_payload.{name}") for name in sorted(fields)}
-        errors = errors.when(F.col("event_type") == event_type, failed_checks(checks))
+        checks = {name: fields[name].as_sql(name) for name in sorted(fields)}
+        errors = F.when(is_type(event_type), failed_checks(checks)).otherwise(errors)
     return errors
 
 
 def validate(lines: DataFrame, rules: PayloadRules | None = None) -> DataFrame:
-    """Parse lines and add ``is_valid``, ``error_type`` and the fields at fault as ``errors``.
+    """Parse lines into nested events and add ``is_valid``, ``error_type`` and the fields at fault as ``errors``.
 
     By default only the envelope is judged, because browsers send payloads that are usable although they
     break a rule. With ``rules``, the payloads of events with a sound envelope are judged as well.
     """
-    return _with_verdict(parse_events(lines), payload_errors(rules or {}))
+    rules = rules or {}
+    return _with_verdict(parse_events(lines, fields_where_null_matters(rules)), payload_errors(rules))
 
 
 def validate_strictly(lines: DataFrame) -> DataFrame:
@@ -105,9 +76,10 @@ def validate_by_version(lines: DataFrame, history: Sequence[RuleVersion] = RULE_
     for version in history[1:]:
         number = F.when(sent_at >= instant(version.since), version.number).otherwise(number)
         errors = F.when(F.col("rules_version") == version.number, payload_errors(version.rules)).otherwise(errors)
-    judged = _with_verdict(parse_events(lines).withColumn("rules_version", number), errors)
+    events = parse_events(lines, fields_where_null_matters(*(version.rules for version in history)))
+    judged = _with_verdict(events.withColumn("rules_version", number), errors)
     is_sound = ~F.col("error_type").eqNullSafe(ENVELOPE_ERROR)
-    return judged.withColumn("passes_latest", is_sound & F.isnull(payload_errors(history[-1].rules)))
+    return judged.withColumn("passes_latest", is_sound & (payload_errors(history[-1].rules) == ""))
 
 
 def split_by_validity(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,24 +88,28 @@ def split_by_validity(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def error_record() -> Column:
-    """What the quarantine notes about an invalid line, as a struct."""
-
-    def member(name: str) -> Column:
-        return F.when(F.isnull(f"sent.{name}"), UNKNOWN).otherwise(as_label(f"sent.{name}")).alias(name)
-
-    part = F.when(F.col("error_type") == ENVELOPE_ERROR, "Invalid envelope: ").otherwise("Invalid metadata: ")
-    message = F.when(F.isnull("sent"), "The line is not a JSON object").otherwise(F.concat(part, "errors"))
-    return F.struct(
-        member("event_id"), member("event_type"), "error_type", message.alias("error_message"), member("timestamp")
-    )
-
-
-def _typed(sent: str, schema: dict[str, str]) -> Column:
-    return F.struct(*(read_as(f"{sent}.{name}", sql_type).alias(name) for name, sql_type in schema.items()))
+    """What the quarantine notes about an invalid line, as a struct. It quotes the members as they were sent."""
+    labels = {
+        name: f"IF(sent.{name} IS NULL, '{UNKNOWN}', {as_label(f'sent.{name}')})"
+        for name in ("event_id", "event_type", "timestamp")
+    }
+    record = f"""named_struct(
+        'event_id', {labels["event_id"]},
+        'event_type', {labels["event_type"]},
+        'error_type', error_type,
+        'error_message', CASE WHEN sent IS NULL THEN 'The line is not a JSON object'
+                              WHEN error_type = '{ENVELOPE_ERROR}' THEN 'Invalid envelope: ' || errors
+                              ELSE 'Invalid metadata: ' || errors END,
+        'timestamp', {labels["timestamp"]})"""
+    return F.expr(let("sent", as_object(parse_json("line"), labels), record))
 
 
 def _with_verdict(events: DataFrame, payload: Column) -> DataFrame:
-    faults = events.withColumn("_envelope", computed_once(envelope_errors()))
-    faults = faults.withColumn("errors", computed_once(F.coalesce("_envelope", payload)))
-    error_type = F.when(F.isnotnull("_envelope"), ENVELOPE_ERROR).when(F.isnotnull("errors"), PAYLOAD_ERROR)
-    return faults.withColumns({"error_type": error_type, "is_valid": F.isnull("errors")}).drop("_envelope")
+    is_unsound, breaks_rule = F.col("_faults.envelope") != "", F.col("_faults.payload") != ""
+    verdict = {
+        "is_valid": ~(is_unsound | breaks_rule),
+        "error_type": F.when(is_unsound, ENVELOPE_ERROR).when(breaks_rule, PAYLOAD_ERROR),
+        "errors": F.when(is_unsound, F.col("_faults.envelope")).when(breaks_rule, F.col("_faults.payload")),
+    }
+    faults = F.struct(envelope_errors().alias("envelope"), payload.alias("payload"))
+    return with_computed(events, "_faults", faults).withColumns(verdict).drop("_faults")

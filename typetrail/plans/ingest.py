@@ -10,7 +10,7 @@ from typetrail.jobs.load import Load, load_tables
 from typetrail.operators import uploads
 from typetrail.operators.curation import flatten_events, lists_as_json
 from typetrail.operators.dashboard import word_stats
-from typetrail.operators.validation import parse_events
+from typetrail.operators.parsing import parse_events
 from typetrail.plans.shared_sql import JUDGED, TYPED, millis
 from typetrail.session import scratch_folder
 from typetrail.sources.dated_files import zone_folder

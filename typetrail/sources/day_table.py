@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typetrail.functions.times import utc_day
-from typetrail.operators.merging import changed_rows
-from typetrail.operators.skew import join_by_key
+from typetrail.operators.merging import changed_rows, overlay
 from typetrail.schemas import Schema, ddl
 from typetrail.session import cached
 from typetrail.sources.files import Folder
@@ -88,13 +87,13 @@ class DayTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return them as stored. A batch that was taken before adds nothing."""
-        if self._has_taken(batch):
+        if self.has_taken(batch):
             return self.read_last_batch(batch.writer)
         return self._scan(self._commit(rows, lambda _: (), batch), None).drop("day")
 
     def swap(self, days: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
         """In one step, take out all rows of some days and add rows of any days."""
-        if not self._has_taken(batch):
+        if not self.has_taken(batch):
             self._commit(rows, lambda _: days, batch)
 
     def replace_days(self, rows: DataFrame) -> set[str]:
@@ -105,15 +104,13 @@ class DayTable:
         """Let rows take the place of the whole table."""
         self.swap(self.days(), rows)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Let each row replace all stored rows with its key, or add it. ``rows`` has one row per key.
 
         Only days that lose a row are written again. A row that is stored already, whatever its
         ``processing_timestamp``, is no change, so a repeated merge writes nothing. Returns the number
         of changes.
         """
-        if self._has_taken(batch):
-            return 0
         day = partition_name(self.layout.day())
         with cached(self.layout.select_from(rows)) as source:
             own_days = distinct_days(source, self.layout.day())
@@ -122,11 +119,11 @@ class DayTable:
                 old_days = changes.select(F.posexplode_outer("old_days").alias("place", "day"))
                 count, days = old_days.selectExpr("count_if(coalesce(place, 0) = 0)", "collect_set(day)").first()
                 if count:
-                    unchanged = join_by_key(self.read(days), changes.select(*keys), keys, "anti")
-                    self.swap(days, unchanged.unionByName(changes.drop("old_days")), batch)
+                    self.swap(days, overlay(self.read(days), changes, keys))
                 return count
 
-    def _has_taken(self, batch: Batch | None) -> bool:
+    def has_taken(self, batch: Batch | None) -> bool:
+        """Whether the batch was written before."""
         if batch is None:
             return False
         last = self.last_batch(batch.writer)

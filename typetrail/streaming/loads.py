@@ -14,10 +14,11 @@ from typetrail.jobs.ingest import land_uploads
 from typetrail.jobs.load import Load, load_tables
 from typetrail.operators.curation import game_overs, game_starts, pair_sessions
 from typetrail.operators.skew import join_by_key
+from typetrail.session import checkpoint
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import EVENT_LOG, Lake
-from typetrail.streaming.runner import start_stateful_stream, start_stream
+from typetrail.streaming.runner import start_stream
 
 # The starts and game overs that a later one may still pair with.
 LOADED_BOUNDARIES = Layout(
@@ -66,8 +67,16 @@ def start_dedup(lake: Lake, events: DataFrame, every: str | None = None) -> Stre
             ids = pc.dictionary_encode(rows["event_id"], null_encoding="encode").indices
             yield rows.take(np.unique(ids, return_index=True)[1])
 
+    def store(increment: DataFrame, batch: Batch) -> None:
+        table = passed_events(lake)
+        if table.has_taken(batch):
+            # The rows are stored, but their ids are only remembered if the increment is computed again.
+            increment.count()
+        else:
+            table.append(increment, batch)
+
     unique = events.mapInArrow(drop_nearby_copies, events.schema).dropDuplicates(["event_id"])
-    return start_stateful_stream(lake, "dedup", unique, passed_events(lake).append, every, "append")
+    return start_stream(lake, "dedup", unique, store, every)
 
 
 def _new_pairs(boundaries: DayTable, events: DataFrame, batch: Batch) -> DataFrame:
@@ -75,7 +84,10 @@ def _new_pairs(boundaries: DayTable, events: DataFrame, batch: Batch) -> DataFra
     metrics = F.struct(*(f"metadata.{name}" for name in schemas.GAME_METRICS))
     arrived = events.where(is_type(schemas.GAME_START, schemas.GAME_OVER))
     new = boundaries.append(arrived.withColumns({"metadata": metrics, "increment": F.lit(batch.number)}), batch)
-    earlier = boundaries.read().where(F.col("increment") < batch.number)
-    old = join_by_key(earlier, new.select("session_id").distinct(), ["session_id"], "semi")
-    with_new_over = pair_sessions(game_starts(old.unionByName(new)), game_overs(new))
-    return with_new_over.unionByName(pair_sessions(game_starts(new), game_overs(old)))
+    sessions = new.select("session_id").distinct()
+    known = checkpoint(join_by_key(boundaries.read(), sessions, ["session_id"], "semi"))
+    # A new game over meets all starts of its session, and an old one only the new starts.
+    is_new = F.col("increment") == batch.number
+    meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+    starts, overs = game_starts(known, meets.alias("over_is_new")), game_overs(known, is_new.alias("over_is_new"))
+    return pair_sessions(starts, overs, "over_is_new")

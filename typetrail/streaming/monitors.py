@@ -1,4 +1,7 @@
-"""Streams that keep a small table up to date: counts, word statistics, the best scores and alerts."""
+"""Streams that keep a small table up to date: counts, word statistics, the best scores and alerts.
+
+The calendar or the catalog bounds each of these tables, so it is simply written anew after an increment.
+"""
 
 import logging
 
@@ -10,13 +13,14 @@ from typetrail.functions.events import is_type
 from typetrail.functions.times import iso_text
 from typetrail.jobs.load import LOG_LEVELS
 from typetrail.operators.dashboard import RANKING_SIZE, WORD_STATS, by_language, word_totals
+from typetrail.operators.merging import overlay
 from typetrail.operators.quality import validation_stats
 from typetrail.operators.validation import validate
 from typetrail.schemas import GAME_OVER
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.streaming.runner import start_stateful_stream, start_stream
+from typetrail.streaming.runner import start_aggregation, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +28,17 @@ log = logging.getLogger(__name__)
 def hourly_event_counts(lake: Lake) -> DayTable:
     """The table that ``start_event_counts`` keeps."""
     columns = {"hour_start": "timestamp", "event_type": "string", "event_count": "bigint"}
-    return lake.table("hourly_event_counts", Layout(columns, "hour_start"))
+    return lake.table("hourly_event_counts", Layout(columns, cluster_by=("hour_start",)))
 
 
 def start_event_counts(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count events per UTC hour and type. Each increment stores the counts that it changed."""
     counts = events.groupBy(F.window("timestamp", "1 hour"), "event_type").agg(F.count("*").alias("event_count"))
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        hourly_event_counts(lake).merge(changed, ["hour_start", "event_type"], batch)
+    def store(changed: DataFrame, _: Batch) -> None:
+        _update(hourly_event_counts(lake), changed, "hour_start", "event_type")
 
-    return start_stateful_stream(lake, "event_counts", counts.withColumn("hour_start", F.col("window.start")), store, every)
+    return start_aggregation(lake, "event_counts", counts.withColumn("hour_start", F.col("window.start")), store, every)
 
 
 def live_word_stats(lake: Lake) -> DayTable:
@@ -45,10 +49,10 @@ def live_word_stats(lake: Lake) -> DayTable:
 def start_word_stats(lake: Lake, attempts: DataFrame, catalog: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the dashboard's word statistics. Only the words that an increment changed meet the catalog."""
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        live_word_stats(lake).merge(by_language(changed, catalog), ["lang", "intended_word"], batch)
+    def store(changed: DataFrame, _: Batch) -> None:
+        _update(live_word_stats(lake), by_language(changed, catalog), "lang", "intended_word")
 
-    return start_stateful_stream(lake, "word_stats", word_totals(attempts), store, every)
+    return start_aggregation(lake, "word_stats", word_totals(attempts), store, every)
 
 
 def live_leaderboard(lake: Lake) -> DayTable:
@@ -75,16 +79,20 @@ def start_leaderboard(lake: Lake, events: DataFrame, every: str | None = None, s
 def validation_windows(lake: Lake) -> DayTable:
     """The table that ``start_validation_alerts`` keeps."""
     columns = {"window_start": "timestamp", "total_events": "bigint", "invalid_count": "bigint", "alert": "string"}
-    return lake.table("validation_windows", Layout(columns, "window_start"))
+    return lake.table("validation_windows", Layout(columns, cluster_by=("window_start",)))
 
 
 def start_validation_alerts(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Rate raw lines in six-hour windows of landing time, one starting every hour, and log the alerts."""
     windows = validation_stats(validate(lines), [F.window("file_created_at", "6 hours", "1 hour")])
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        validation_windows(lake).merge(changed, ["window_start"], batch)
+    def store(changed: DataFrame, _: Batch) -> None:
+        _update(validation_windows(lake), changed, "window_start")
         for alert, count, latest in changed.groupBy("alert").agg(F.count("*"), iso_text(F.max("window_start"))).collect():
             log.log(LOG_LEVELS[alert], "%d windows of raw lines are rated %s, the latest from %s", count, alert, latest)
 
-    return start_stateful_stream(lake, "validation_alerts", windows.withColumn("window_start", F.col("window.start")), store, every)
+    return start_aggregation(lake, "validation_alerts", windows.withColumn("window_start", F.col("window.start")), store, every)
+
+
+def _update(table: DayTable, changed: DataFrame, *keys: str) -> None:
+    table.replace_all(overlay(table.read(), changed, keys))

@@ -1,6 +1,7 @@
 """Matching starts to game overs as they stream in, in any order, to find the abandoned games."""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from typetrail.functions.events import is_type
 from typetrail.functions.times import instant, shifted, utc_day
 from typetrail.operators.sittings import LONGEST_GAME, match_game_overs
-from typetrail.operators.skew import join_by_key
 from typetrail.schemas import GAME_OVER, GAME_START
-from typetrail.sources.day_table import DayTable, Layout, distinct_days
+from typetrail.sources.day_table import DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 from typetrail.streaming.runner import start_stream
@@ -25,19 +25,18 @@ MATCHES = Layout(
 
 
 def start_game_outcomes(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep every start with its game over. An increment revisits only the sessions and days that it touches."""
+    """Keep every start with its game over. An increment revisits only the days that it touches."""
     boundaries = lake.table("game_boundaries", BOUNDARIES)
 
     def match(increment: DataFrame, batch: Batch) -> None:
         arrived = boundaries.append(increment.distinct(), batch)
         # A game over just after midnight may end a game of the day before.
-        start_days = F.array(utc_day("timestamp"), utc_day(shifted("timestamp", -LONGEST_GAME)))
-        touched = arrived.select("session_id", F.explode(start_days).alias("day")).distinct()
-        days = distinct_days(touched, F.explode(F.array("day", F.date_add("day", 1))))
-        nearby = join_by_key(boundaries.read(days), touched.select("session_id").distinct(), ["session_id"], "semi")
-        matches = match_game_overs(nearby).withColumn("day", MATCHES.day())
-        revised = join_by_key(matches, touched, ["session_id", "day"], "semi")
-        _matches(lake).merge(revised, ["session_id", "game_start_timestamp"], batch)
+        reach = F.array(utc_day("timestamp"), utc_day(shifted("timestamp", -LONGEST_GAME)))
+        days = distinct_days(arrived, F.explode(reach))
+        stored = sorted(boundaries.days())
+        following = {after for day, after in pairwise(stored) if day in days}
+        matches = match_game_overs(boundaries.read(days | following))
+        _matches(lake).swap(days, matches.where(partition_name(MATCHES.day()).isin(days)), batch)
 
     rows = BOUNDARIES.select_from(events.where(is_type(GAME_START, GAME_OVER)))
     return start_stream(lake, "game_outcomes", rows, match, every)

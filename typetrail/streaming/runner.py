@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from typetrail.session import cached, overridden
+from typetrail.session import checkpoint, overridden
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 
@@ -41,18 +41,10 @@ def start_stream(
         return writer.start(checkpointLocation=lake.state_folder(name))
 
 
-def start_stateful_stream(
-    lake: Lake, name: str, rows: DataFrame, handle: Handler, every: str | None, output_mode: str = "update"
-) -> StreamingQuery:
-    """``start_stream`` for rows that come out of an aggregation or deduplication.
+def start_aggregation(lake: Lake, name: str, groups: DataFrame, handle: Handler, every: str | None) -> StreamingQuery:
+    """``start_stream`` for an aggregation; ``handle`` gets the groups that an increment changed.
 
-    Their state is only saved when an increment is computed in full, and should be saved just once. So
-    that is done first, however often or little ``handle`` reads it.
+    State is saved as a side effect of computing an increment, which should happen in full and just
+    once. So that is done first, however often or little ``handle`` reads the result.
     """
-
-    def compute_and_handle(increment: DataFrame, batch: Batch) -> None:
-        with cached(increment):
-            if increment.count():
-                handle(increment, batch)
-
-    return start_stream(lake, name, rows, compute_and_handle, every, output_mode)
+    return start_stream(lake, name, groups, lambda changed, batch: handle(checkpoint(changed), batch), every, "update")

@@ -16,10 +16,10 @@ from typetrail.operators.games import per_game, score_counters
 from typetrail.operators.skew import join_by_key
 from typetrail.schemas import ENVELOPE, GAME_START
 from typetrail.session import cached
-from typetrail.sources.day_table import NO_DAY, DayTable, Layout, distinct_days
+from typetrail.sources.day_table import NO_DAY, DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.streaming.runner import start_stateful_stream
+from typetrail.streaming.runner import start_aggregation
 
 _PLAY = ENVELOPE | {"arrival_ts": "timestamp", "line_id": "bigint", "points": "decimal(30, 0)"}
 LEDGER = Layout(_PLAY | {"weight": "bigint"}, "timestamp", ("session_id",))
@@ -52,10 +52,17 @@ def start_scoreboard(lake: Lake, events: DataFrame, every: str | None = None) ->
 
     def update(changed: DataFrame, batch: Batch) -> None:
         entries = ledger.append(_new_entries(ledger, changed), batch)
-        with cached(_changed_sessions(board, entries)) as sessions, cached(_recent_plays(ledger, sessions)) as plays:
-            board.merge(sessions.join(_last_games(plays), "session_id", "left"), ["session_id"], batch)
+        with cached(_changed_sessions(board, entries)) as sessions:
+            old_days, first_days = sessions.agg(F.collect_set("old_day"), F.collect_set("first_day")).first()
+            if not first_days:
+                return
+            days = None if NO_DAY in first_days else [day for day in ledger.days() if day >= min(first_days)]
+            with cached(_recent_plays(ledger.read(days), sessions)) as plays:
+                current = sessions.join(_last_games(plays), "session_id", "left").select(*BOARD.schema)
+                others = join_by_key(board.read(old_days), sessions.select("session_id"), ["session_id"], "anti")
+                board.swap(old_days, others.union(current), batch)
 
-    return start_stateful_stream(lake, "scoreboard", first_copies, update, every)
+    return start_aggregation(lake, "scoreboard", first_copies, update, every)
 
 
 def current_games(lake: Lake) -> DataFrame:
@@ -88,18 +95,16 @@ def _changed_sessions(board: DayTable, entries: DataFrame) -> DataFrame:
         F.some(start & (F.col("weight") < 0)).alias("lost_start"),
     )
     return (
-        changes.join(board.read(), "session_id", "left")
+        changes.join(board.read().withColumn("old_day", partition_name(BOARD.day())), "session_id", "left")
         .withColumn("games", F.zeroifnull("games") + F.col("new_games"))
         .where("games > 0 OR lost_start")
-        .select("session_id", "games", F.when(~F.col("lost_start"), F.greatest("started_at", "new_start")).alias("since"))
+        .withColumn("since", F.when(~F.col("lost_start"), F.greatest("started_at", "new_start")))
+        .select("session_id", "games", "since", partition_name(utc_day("since")).alias("first_day"), "old_day")
     )
 
 
-def _recent_plays(ledger: DayTable, sessions: DataFrame) -> DataFrame:
-    first_days = distinct_days(sessions, utc_day("since"))
-    days = None if NO_DAY in first_days else [day for day in ledger.days() if first_days and day >= min(first_days)]
-    plays = join_by_key(ledger.read(days), sessions, ["session_id"])
-    return _net(plays.where("since IS NULL OR timestamp >= since"))
+def _recent_plays(entries: DataFrame, sessions: DataFrame) -> DataFrame:
+    return _net(join_by_key(entries, sessions, ["session_id"]).where("since IS NULL OR timestamp >= since"))
 
 
 def _last_games(plays: DataFrame) -> DataFrame:
