@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type
-from typetrail.functions.times import instant
 from typetrail.operators import curation
 from typetrail.operators.dedup import first_arrivals
 from typetrail.operators.games import boundary_ids, games_changed_since
@@ -39,19 +38,15 @@ def upsert_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> Da
     return attempts
 
 
-def upsert_sessions(
-    lake: Lake, events: DataFrame, processed_at: datetime, since: datetime | None = None, before: datetime | None = None
-) -> DataFrame:
-    """Merge the games affected by the events that arrived in an interval, and return the rows offered.
+def upsert_sessions(lake: Lake, events: DataFrame, processed_at: datetime, since: datetime = datetime.min) -> DataFrame:
+    """Merge the games affected by the events that have arrived since a time, and return the rows offered.
 
-    ``events`` is the whole log: a game over finds its start among the earlier arrivals, and a late start
-    corrects the row of an earlier game over. Consecutive intervals thus equal a single merge of all.
+    ``events`` is the whole log so far: a game over finds its start among the earlier arrivals, and a late
+    start corrects the row of an earlier game over. Merging load by load thus equals a single merge of all.
     """
-    since = since or datetime.min
-    known = events.where(F.col("arrival_ts") < instant(before)) if before else events
-    with cached(boundary_ids(known, since)) as ids:
+    with cached(boundary_ids(events, since)) as ids:
         # Once the ids are measured, Spark broadcasts few of them instead of shuffling the whole log.
         ids.count()
-        games = checkpoint(curation.stamped(games_changed_since(known, ids, since), processed_at))
+        games = checkpoint(curation.stamped(games_changed_since(events, ids, since), processed_at))
     lake.sessions.merge(games, curation.GAME_KEY)
     return games

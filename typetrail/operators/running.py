@@ -6,6 +6,7 @@ by side, and each then adds what the other chunks of its group contribute. Cuts
 is spread: any choice of them gives the same result, and without them the plan is a plain window.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -52,6 +53,7 @@ class Cuts:
         step = min(SAMPLES_PER_CHUNK, chunk_rows)
         points = (
             positions.sample(step / chunk_rows, seed=0)
+            .dropna()
             .withColumn("_sampled", F.count("*").over(Window.partitionBy(key)))
             .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
             .where((F.col("_sampled") > 2 * step) & (F.col("_place") % step == 0))
@@ -67,6 +69,10 @@ class Cuts:
     def order(self) -> list[str]:
         return self.position.names[1:]
 
+    def is_cut(self) -> Column:
+        """Whether a row's key is one of those that are cut."""
+        return F.col(self.key).isin(sorted({json.loads(point)[self.key] for point in self.points}))
+
     def chunk(self) -> Column:
         """A row's chunk, found by binary search; -1 for the rows of keys that are not cut."""
         points = F.from_json(F.lit(f"[{','.join(self.points)}]"), ArrayType(self.position))
@@ -77,7 +83,7 @@ class Cuts:
             F.lit(0),
             lambda count, stride: F.when(F.get(points, count + stride - 1) <= position, count + stride).otherwise(count),
         )
-        return F.when(F.array_contains(F.array_distinct(points[self.key]), F.col(self.key)), passed).otherwise(-1)
+        return F.when(self.is_cut(), passed).otherwise(-1)
 
     def between(self, separators: DataFrame) -> "Cuts":
         """The cuts still needed when each key is divided into smaller groups at the given rows."""
@@ -126,16 +132,17 @@ def with_totals(rows: DataFrame, cuts: Cuts, within: Sequence[str] = (), **total
     if not cuts.points:
         return rows.withColumns({name: t.combine([t.over(t.value, group, cuts.order)]) for name, t in totals.items()})
 
-    chunk = [*group, "_chunk"]
-    chunked = rows.withColumn("_chunk", cuts.chunk())
+    # As one struct, the chunk of a group with a null key can be joined like any other.
+    chunked = rows.withColumn("_chunk", F.struct(*group, cuts.chunk().alias("_number")))
+    across_chunks = [f"_chunk.{name}" for name in group], ["_chunk._number"]
     carried = (
-        chunked.where(F.col("_chunk") >= 0)
-        .groupBy(*chunk)
+        chunked.where(cuts.is_cut())
+        .groupBy("_chunk")
         .agg(*(t.aggregate(t.value).alias(name) for name, t in totals.items()))
-        .select(*chunk, *(t.over(F.col(name), group, ["_chunk"]).alias(f"_{name}") for name, t in totals.items()))
+        .select("_chunk", *(t.over(F.col(name), *across_chunks).alias(f"_{name}") for name, t in totals.items()))
     )
-    local = chunked.withColumns({name: t.over(t.value, chunk, cuts.order) for name, t in totals.items()})
-    return local.join(carried, chunk, "left").select(
+    local = chunked.withColumns({name: t.over(t.value, ["_chunk"], cuts.order) for name, t in totals.items()})
+    return local.join(carried, "_chunk", "left").select(
         *rows.columns, *(t.combine([F.col(name), F.col(f"_{name}")]).alias(name) for name, t in totals.items())
     )
 

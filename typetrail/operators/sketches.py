@@ -54,6 +54,8 @@ def frequent_mistakes(attempts: DataFrame, tolerance: float = 0.001) -> DataFram
         .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(attempted_word, {10 * most})").alias("texts"))
+        # Without any grouping key the merge would fail when there is nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(texts, {10 * most})").alias("texts"))
     )
     counts = summary.select("total", F.inline(F.expr(f"approx_top_k_estimate(texts, {most})")))

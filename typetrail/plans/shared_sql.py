@@ -9,8 +9,9 @@ def json_string(document: str, path: str) -> str:
 
 
 def json_label(value: str) -> str:
-    """SQL for a JSON value's text if it is a string or an integer."""
-    return f"IF(json_type({value}) IN ('VARCHAR', 'BIGINT', 'UBIGINT'), json_extract_string({value}, '$'), NULL)"
+    """SQL for a JSON value's text if it is a string, or its digits if it is a whole number."""
+    text = f"json_extract_string({value}, '$')"
+    return rf"IF(json_type({value}) = 'VARCHAR', {text}, nullif(regexp_extract({text}, '^(-?\d+)(\.0+)?$', 1), ''))"
 
 
 def json_object_in(text: str) -> str:

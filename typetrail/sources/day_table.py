@@ -68,8 +68,9 @@ class DayTable:
 
     def read_range(self, first_day: date, last_day: date) -> DataFrame:
         """The rows of a range of days, both ends included, with their ``day``."""
-        days = [day for day in self.days() if first_day.isoformat() <= day <= last_day.isoformat()]
-        return self._scan(self._writes(), days).where(F.col("day").between(first_day, last_day))
+        first, last = first_day.isoformat(), last_day.isoformat()
+        days = [day for day in self.days() if first <= day <= last]
+        return self._scan(self._writes(), days).where(F.col("day").between(first, last))
 
     def read_last_batch(self, writer: str) -> DataFrame:
         """The rows that a writer's latest batch appended."""
@@ -163,10 +164,12 @@ class DayTable:
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         write = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.path}/write={write}")
+        # If Spark saw that the day is a constant, it would drop the whole sort.
+        day = self.layout.day() if self.layout.time_column else F.explode(F.array(self.layout.day()))
         # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
         (
             self.layout.select_from(rows)
-            .withColumn("day", self.layout.day())
+            .withColumn("day", day)
             .hint("rebalance", "day")
             .sortWithinPartitions("day", *self.layout.cluster_by)
             .write.partitionBy("day")

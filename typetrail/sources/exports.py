@@ -1,11 +1,13 @@
 """Tables that are handed over as ``<folder>/<name>.parquet``, and word packs handed over as scripts."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typetrail import schemas
+from typetrail.sources.files import stream_options
 from typetrail.sources.raw_zone import event_lines
 
 EXPORTED_TABLES: dict[str, schemas.Schema] = {
@@ -47,14 +49,19 @@ def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_lines(read_texts(spark, data_dir, "raw_lines"))
 
 
-def read_word_packs(spark: SparkSession, paths_by_language: dict[str, str]) -> DataFrame:
-    """Script files as ``(source_id, lang, source_text)``, from one path or pattern per language."""
+def read_parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere below a folder, as a stream."""
+    return spark.readStream.schema(schema).options(**stream_options(max_files)).parquet(path)
+
+
+def read_word_packs(spark: SparkSession, locations: Iterable[tuple[str, str]]) -> DataFrame:
+    """Script files as ``(source_id, lang, source_text)``, from pairs of a language and a path or pattern."""
     packs = [
         spark.read.text(path, wholetext=True).select(
             F.xxhash64(F.lit(lang), "_metadata.file_path").alias("source_id"),
             F.lit(lang).alias("lang"),
             F.col("value").alias("source_text"),
         )
-        for lang, path in paths_by_language.items()
+        for lang, path in locations
     ]
     return reduce(DataFrame.unionByName, packs)

@@ -7,6 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def stream_options(max_files: int | None) -> dict[str, str]:
+    """Options for a file stream. By default Spark would skip files a week older than the newest it has seen."""
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 

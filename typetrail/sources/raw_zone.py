@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from typetrail.functions.times import day_start, epoch_micros, instant, utc_day
 from typetrail.sources.dated_files import append_dated_files
-from typetrail.sources.files import Folder
+from typetrail.sources.files import Folder, stream_options
 from typetrail.sources.journal import Batch
 
 EVENT_FILE_ENDING = ".json.gz"
@@ -57,11 +57,9 @@ class RawZone:
             return self.spark.createDataFrame([], _LINES).limit(0)
         return _as_lines(self.spark.read.format("text").options(**_READ_OPTIONS).load(paths))
 
-    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, max_files: int | None = None) -> DataFrame:
         """The zone as a stream that takes every file once, however old it is when it appears."""
-        reader = self.spark.readStream.format("text").options(**_READ_OPTIONS, maxFileAge="36500d")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = self.spark.readStream.format("text").options(**_READ_OPTIONS | stream_options(max_files))
         return _as_lines(reader.load(f"{self.folder.path}/[0-9]*"))
 
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:

@@ -39,7 +39,7 @@ def start_ingest(lake: Lake, uploads: DataFrame, every: str | None = None) -> St
     return start_stream(lake, "ingest", uploads, lambda increment, batch: land_uploads(lake, increment, batch), every)
 
 
-def start_load(lake: Lake, every: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_load(lake: Lake, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Load every raw file once into the sessions and attempts tables and the quarantine.
 
     Unlike the scheduled load, this pairs a start and a game over even if they land far apart. Use one or
@@ -50,7 +50,7 @@ def start_load(lake: Lake, every: str | None = None, max_files_per_trigger: int
     def load(lines: DataFrame, batch: Batch) -> None:
         load_tables(lake, lines, Load(datetime.now(UTC), batch), lambda events: _new_pairs(boundaries, events, batch))
 
-    return start_stream(lake, "continuous_load", lake.raw.stream(max_files_per_trigger), load, every)
+    return start_stream(lake, "continuous_load", lake.raw.stream(max_files), load, every)
 
 
 def passed_events(lake: Lake) -> DayTable:
