@@ -16,9 +16,10 @@ def first_arrivals(events: DataFrame, *columns: Column | str, copies: bool = Fal
     column of that name counts the id's input rows.
     """
     kept = columns or [name for name in events.columns if name != "event_id"]
-    first = F.min_by(F.struct(*kept), F.struct(*ARRIVAL_ORDER)).alias("first")
-    counted = events.groupBy("event_id").agg(first, F.count("*").alias("copies"))
-    return counted.select("event_id", "first.*", *(["copies"] if copies else []))
+    order = {f"_{name}": F.col(name).alias(f"_{name}") for name in ARRIVAL_ORDER}
+    first = F.min(F.struct(*order.values(), *kept))
+    counted = events.groupBy("event_id").agg(first.alias("first"), F.count("*").alias("copies"))
+    return counted.select("event_id", "first.*", *(["copies"] if copies else [])).drop(*order)
 
 
 def one_row_per(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
