@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.building import at, event_log, frame, logged, rows_of, values_of
 from tests.comparing import assert_matches_sql, run_sql
-from typetrail.functions.events import one_if
 from typetrail.jobs.publish import store_player_sketches
 from typetrail.operators import models, segments, sketches
 from typetrail.plans.models import DEFAULT_SPLIT
@@ -64,7 +63,7 @@ def test_frequent_mistakes_stand_out_from_many_rare_ones(spark):
 
 def test_history_holds_only_strictly_earlier_events(spark, small_tasks):
     events = event_log(spark, *(logged(TYPED_INCORRECT, n // 20) for n in range(60)), logged(TYPED_INCORRECT, 9, "s2"))
-    history = models.with_session_history(events, F.struct("event_type"), mistakes=one_if(TYPED_INCORRECT))
+    history = models.with_session_history(events, F.struct("event_type"))
     assert Counter(values_of(history, "earlier_mistakes")) == {0: 21, 20: 20, 40: 20}
 
 

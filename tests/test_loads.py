@@ -52,6 +52,14 @@ def test_a_load_fills_both_tables_and_the_quarantine(lake, caplog):
     assert stored(lake)[2] == ["oops"]
 
 
+def test_times_at_the_ends_of_the_calendar_load(lake):
+    times = ["0001-01-01T00:00+01:00", "1582-10-10", "9999-12-31T23:59-01:00"]
+    land_file(lake, "a.json.gz", at(), [sent_event(TYPED_CORRECT, timestamp=time) for time in times])
+    load_tables(lake, lake.raw.read(), Load(at()))
+    seconds = values_of(lake.attempts.read().selectExpr("unix_seconds(timestamp) AS seconds"), "seconds")
+    assert sorted(seconds) == [-62_135_600_400, -12_219_724_800, 253_402_304_340]
+
+
 def test_a_load_without_games_or_attempts_writes_no_table(lake):
     land_file(lake, "a.json.gz", at(), [sent_event(WORD_SPAWN)])
     assert load_tables(lake, lake.raw.read(), Load(at())) == LoadCounts(files=1, valid_count=1)

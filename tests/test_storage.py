@@ -15,7 +15,7 @@ from typetrail.schemas import WORD_MISSED
 from typetrail.sources.day_table import NO_DAY, Layout
 from typetrail.sources.files import Folder
 from typetrail.sources.journal import Batch, Journal, UnreadableState
-from typetrail.sources.raw_zone import landed_between
+from typetrail.sources.raw_zone import RawZone, landed_between
 
 LAYOUT = Layout({"id": "string", "time": "timestamp", "value": "int"}, "time", ("id",))
 
@@ -118,6 +118,14 @@ def test_the_raw_zone_gives_the_lines_of_event_files_unchanged(lake):
     assert rows_of(lake.raw.read(), "line", "file_created_at") == [("one", at()), ("\t", at()), (" 둘\r", at())]
 
 
+def test_the_lines_of_a_large_file_are_spread_over_tasks(spark, lake):
+    land_file(lake, "large.json.gz", at(), [str(number) for number in range(1000)])
+    land_file(lake, "small.json.gz", at(), ["1000"])
+    lines = RawZone(spark, f"{lake.root}/raw", large_file_bytes=100).read()
+    assert sorted(map(int, values_of(lines, "line"))) == list(range(1001))
+    assert max(values_of(lines.groupBy(F.spark_partition_id()).count(), "count")) < 200
+
+
 def test_files_outside_a_load_are_not_opened(lake):
     for second in (1, 2):
         land_file(lake, f"{second}.json.gz", at(second), [str(second)])

@@ -44,6 +44,10 @@ ENVELOPE_CASES = [
     (sent_event(metadata="{}"), "metadata"),
     ("{}", "event_id,session_id,event_type,timestamp,metadata"),
     ("null", "json"),
+    ("]}", "json"),
+    ('],"items":[{}', "json"),
+    ("[" * 100_000, "json"),
+    (json.dumps(sent_event(event_id="x")).replace('"x"', "[" * 900 + "]" * 900), "event_id"),
     (json.dumps([sent_event()]), "json"),
     (json.dumps(sent_event()) * 2, "json"),
     (json.dumps(sent_event()).replace('"', "'"), "json"),

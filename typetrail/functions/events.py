@@ -37,6 +37,11 @@ def is_timed_word() -> Column:
     return is_type(TYPED_CORRECT) & F.col("metadata.time_to_type_ms").between(1, GAME_LENGTH_MS)
 
 
+def has_pace() -> Column:
+    """Whether the event is a timed word with at least one character, so that it has a time per character."""
+    return is_timed_word() & (F.col("metadata.word") != "")
+
+
 def words_on_screen() -> Column:
     """The words that the browser listed with an attempt, under the current or the old field name."""
     listed = F.coalesce("metadata.visible_words", "metadata.available_words", F.array().cast("array<string>"))

@@ -108,6 +108,8 @@ def as_list(value: str) -> str:
 
 def as_struct(value: str, schema: Schema) -> str:
     """An object as a struct whose fields are each read by their type. Other members are dropped."""
+    if not schema:
+        return as_object(value, ())
     readers = {
         "string": f"CAST({as_string('member')} AS variant)",
         "bigint": f"CAST({as_integer('member')} AS variant)",

@@ -16,7 +16,7 @@ from typetrail.functions.times import instant, next_load_time
 from typetrail.operators.curation import ATTEMPT_PAYLOAD, build_attempts, build_sessions, flatten_events, stamped
 from typetrail.operators.quality import validation_stats
 from typetrail.operators.validation import error_record, split_by_validity, validate, validate_strictly
-from typetrail.schemas import EVENT_TYPES, GAME_METRICS, GAME_OVER, GAME_START, METADATA, TYPED_EVENTS
+from typetrail.schemas import EVENT_TYPES, GAME_BOUNDARIES, GAME_METRICS, TYPED_EVENTS
 from typetrail.session import cached, run_together
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
@@ -65,7 +65,8 @@ def load_tables(
     def write_attempts(events: DataFrame) -> DataFrame:
         return lake.attempts.append(stamped(build_attempts(events), load.processed_at), load.batch)
 
-    judged = _slimmed(validate(lines), (GAME_START, GAME_OVER, *TYPED_EVENTS), [*GAME_METRICS, *ATTEMPT_PAYLOAD.values()])
+    fields = [*GAME_METRICS, *ATTEMPT_PAYLOAD.values()]
+    judged = _slimmed(validate(lines, fields=fields), (*GAME_BOUNDARIES, *TYPED_EVENTS))
     return _run(lake, judged, load, sessions_written=write_sessions, attempts_written=write_attempts)
 
 
@@ -75,7 +76,7 @@ def load_flat_events(lake: Lake, lines: DataFrame, load: Load) -> LoadCounts:
     def write_events(events: DataFrame) -> DataFrame:
         return lake.flat_events.append(flatten_events(events), load.batch)
 
-    return _run(lake, _slimmed(validate_strictly(lines), EVENT_TYPES, list(METADATA)), load, events_written=write_events)
+    return _run(lake, _slimmed(validate_strictly(lines), EVENT_TYPES), load, events_written=write_events)
 
 
 def quarantine_by_schedule(lake: Lake, lines: DataFrame, batch: Batch | None = None) -> None:
@@ -92,21 +93,20 @@ def store_by_validity(judged: DataFrame, path: str) -> tuple[DataFrame, DataFram
     return split_by_validity(judged.sparkSession.read.schema(judged.schema).parquet(path))
 
 
-def _slimmed(judged: DataFrame, event_types: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """What is worth caching: the text of refused lines, and the fields that reach a table of the others."""
+def _slimmed(judged: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """What is worth caching: the text of refused lines, and the events of the types that reach a table."""
 
     def only(condition: Column, **columns: Column) -> list[Column]:
         return [F.when(condition, value).alias(name) for name, value in columns.items()]
 
-    copied = {name: F.col(name) for name in ("event_id", "session_id", "timestamp", "web_context")}
-    metadata = F.struct(*(f"metadata.{name}" for name in fields))
+    event = {name: F.col(name) for name in ("event_id", "session_id", "timestamp", "web_context", "metadata")}
     return judged.select(
         "file_path",
         "file_created_at",
         "is_valid",
         "event_type",
         *only(~F.col("is_valid"), line=F.col("line"), error=error_record()),
-        *only(F.col("is_valid") & is_type(*event_types), **copied, metadata=metadata),
+        *only(F.col("is_valid") & is_type(*event_types), **event),
     )
 
 

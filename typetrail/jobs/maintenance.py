@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from typetrail import schemas
 from typetrail.functions.times import LOOKBACK, day_folder, utc_day
-from typetrail.operators.curation import build_attempts, collapse_sessions, stamped
+from typetrail.operators.curation import ATTEMPT_PAYLOAD, build_attempts, collapse_sessions, stamped
 from typetrail.operators.dedup import first_arrivals, one_row_per
 from typetrail.operators.validation import validate
 from typetrail.session import run_together
@@ -47,7 +47,8 @@ def rebuild_recent_attempts(lake: Lake, last_day: date, processed_at: datetime,
     attempt stays as it is, like all older days. Returns the days that were replaced.
     """
     first_day = last_day - lookback + timedelta(days=1)
-    attempts = build_attempts(validate(lake.raw.read(first_day, last_day)).where("is_valid"))
+    judged = validate(lake.raw.read(first_day, last_day), fields=ATTEMPT_PAYLOAD.values())
+    attempts = build_attempts(judged.where("is_valid"))
     day = utc_day("timestamp")
     recent = one_row_per(attempts.where(day.between(first_day, last_day)), [day, "attempt_id"])
     return lake.attempts.replace_days(stamped(recent, processed_at))
@@ -64,11 +65,10 @@ def compact_raw_zone(source: RawZone, target: RawZone, first_day: date | None =
 def compaction_audit(source: RawZone, target: RawZone) -> DataFrame:
     """Per day folder, the number of source files and what the compacted files really hold."""
     files = source.read().groupBy(day_folder("raw", "file_created_at").alias("folder"))
-    # Digests stand in for the lines, which are many times as long.
-    lines = target.read().select(zone_folder("raw").alias("folder"), F.unhex(F.sha2("line", 256)).alias("digest"), "line")
-    contents = lines.groupBy("folder").agg(
+    contents = target.read().groupBy(zone_folder("raw").alias("folder")).agg(
         F.count("*").alias("lines"),
-        F.count_distinct("digest").alias("distinct_lines"),
+        # Digests are shuffled in place of the lines, which are many times as long.
+        F.count_distinct(F.unhex(F.sha2("line", 256))).alias("distinct_lines"),
         F.sum(F.length("line")).alias("characters"),
     )
     return files.agg(F.count_distinct("file_path").alias("source_files")).join(contents, "folder", "full")

@@ -1,7 +1,6 @@
 """Building the rows of the sessions, attempts and flat events tables from typed events."""
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,19 +37,6 @@ NARROW_ATTEMPT_COLUMNS = ("time_to_type_ms", "visible_words_count", "chars_match
 GAME_KEY = ("session_id", "game_over_timestamp")
 
 
-class Routes(NamedTuple):
-    """The events that reach the sessions and attempts tables. Spawns and misses reach neither."""
-
-    starts: DataFrame
-    overs: DataFrame
-    typed: DataFrame
-
-
-def route_by_type(events: DataFrame) -> Routes:
-    """Split events by the table that they feed."""
-    return Routes(*(events.where(is_type(*types)) for types in ([GAME_START], [GAME_OVER], TYPED_EVENTS)))
-
-
 def stamped(rows: DataFrame, processed_at: datetime) -> DataFrame:
     """Add the ``processing_timestamp``. It is an argument so that a retry writes the same rows."""
     return rows.withColumn("processing_timestamp", instant(processed_at))
@@ -73,12 +59,12 @@ def game_report() -> list[str]:
 
 def game_starts(events: DataFrame, *more: Column) -> DataFrame:
     """The part of a session row that comes from its game start."""
-    return route_by_type(events).starts.select("session_id", F.col("timestamp").alias("game_start_timestamp"), *more)
+    return events.where(is_type(GAME_START)).select("session_id", F.col("timestamp").alias("game_start_timestamp"), *more)
 
 
 def game_overs(events: DataFrame, *more: Column) -> DataFrame:
     """The part of a session row that comes from its game over."""
-    overs = route_by_type(events).overs
+    overs = events.where(is_type(GAME_OVER))
     return overs.select("session_id", F.col("timestamp").alias("game_over_timestamp"), *game_report(), *more)
 
 
@@ -99,7 +85,7 @@ def build_sessions(events: DataFrame) -> DataFrame:
 
 def attempts_as_sent(events: DataFrame) -> DataFrame:
     """One row per submitted text, right or wrong, with every value unchanged."""
-    return route_by_type(events).typed.select(
+    return events.where(is_type(*TYPED_EVENTS)).select(
         F.col("event_id").alias("attempt_id"),
         "session_id",
         "timestamp",
@@ -159,7 +145,7 @@ def collapse_sessions(sessions: DataFrame) -> DataFrame:
 
 def reconcile_attempts(events: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per session, how the ids of its typed events differ from those of its stored attempts."""
-    sent = route_by_type(events).typed.select("session_id", "event_id", F.lit(False).alias("is_stored"))
+    sent = events.where(is_type(*TYPED_EVENTS)).select("session_id", "event_id", F.lit(False).alias("is_stored"))
     ids = (
         sent.union(attempts.select("session_id", "attempt_id", F.lit(True)))
         .groupBy("session_id", "event_id")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from typetrail.functions.times import utc_day
+
 ARRIVAL_ORDER = ("arrival_ts", "line_id")
 
 
@@ -22,6 +24,26 @@ def first_arrivals(events: DataFrame, *columns: Column | str, copies: bool = Fal
     return counted.select("event_id", "first.*", *(["copies"] if copies else [])).drop(*order)
 
 
+def duplicate_causes(events: DataFrame) -> DataFrame:
+    """Why the log has more rows than ids, by the day on which an id first arrived.
+
+    A surplus row is ``loaded_again`` if it repeats a raw line, which points to the load. It is
+    ``sent_again`` if it repeats the session, type and time of its id, which points to a browser's retry.
+    Otherwise it is a different event under a ``reused_id``, and deduplication loses it.
+    """
+    versions = events.groupBy("event_id", "session_id", "event_type", "timestamp").agg(
+        F.count("*").alias("rows"), F.count_distinct("line_id").alias("lines"), F.min("arrival_ts").alias("arrival_ts")
+    )
+    ids = versions.groupBy("event_id").agg(
+        utc_day(F.min("arrival_ts")).alias("day"),
+        F.sum(F.col("rows") - F.col("lines")).alias("loaded_again"),
+        F.sum(F.col("lines") - 1).alias("sent_again"),
+        (F.count("*") - 1).alias("reused_id"),
+    )
+    causes = (F.sum(name).alias(name) for name in ("loaded_again", "sent_again", "reused_id"))
+    return ids.groupBy("day").agg(F.count("*").alias("ids"), *causes)
+
+
 def one_row_per(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The least row of each key. Unlike ``dropDuplicates`` it picks the same row in every run."""
     return rows.groupBy(*keys).agg(F.min(F.struct(*rows.columns)).alias("least")).select("least.*")

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type, one_if, points, sent_with
-from typetrail.functions.times import instant, millis_between, utc_day
+from typetrail.functions.times import instant, millis_between, next_load_time, utc_day
 from typetrail.operators.curation import game_report
 from typetrail.operators.dedup import first_arrivals
 from typetrail.operators.running import Cuts, Total, max_before, sum_before, with_totals
 from typetrail.operators.skew import join_by_key
 from typetrail.operators.tracking import idle_millis
 from typetrail.schemas import (
+    GAME_BOUNDARIES,
     GAME_OVER,
     GAME_START,
     IDLE_THRESHOLD_MS,
@@ -48,7 +49,7 @@ class Games:
     def all_events(self) -> DataFrame:
         """Every event with its ``game_no``, 0 before the first start, and whether it is ``after_game_over``."""
         kept = first_arrivals(self._log, "session_id", "event_type", *PLAY_ORDER, *self._columns)
-        boundary = F.when(is_type(GAME_START, GAME_OVER), F.struct(*PLAY_ORDER, is_type(GAME_OVER).alias("is_over")))
+        boundary = F.when(is_type(*GAME_BOUNDARIES), F.struct(*PLAY_ORDER, is_type(GAME_OVER).alias("is_over")))
         before = with_totals(kept, self._session_cuts, starts=sum_before(one_if(GAME_START)), boundary=max_before(boundary))
         return before.select(
             *kept.columns,
@@ -196,9 +197,21 @@ def game_funnel(events: DataFrame) -> DataFrame:
     return stages.groupBy("day").agg(*(F.sum(name).alias(name) for name in names))
 
 
+def split_games(events: DataFrame) -> DataFrame:
+    """The finished games whose start and game over arrived for different scheduled loads, which never pair them."""
+    load = next_load_time("arrival_ts")
+    games = _finished(
+        events,
+        start_load=F.when(is_type(GAME_START), load),
+        over_load=F.when(is_type(GAME_OVER), load),
+        final_score=sent_with(GAME_OVER, "metadata.final_score"),
+    )
+    return games.where("start_load != over_load").drop("is_finished")
+
+
 def boundary_ids(events: DataFrame, since: datetime) -> DataFrame:
     """The ids of all starts and game overs of the sessions for which one has arrived since a time."""
-    boundaries = events.where(is_type(GAME_START, GAME_OVER))
+    boundaries = events.where(is_type(*GAME_BOUNDARIES))
     sessions = boundaries.where(F.col("arrival_ts") >= instant(since)).select("session_id").distinct()
     return join_by_key(boundaries, sessions, ["session_id"], "semi").select("event_id").distinct()
 
@@ -211,7 +224,7 @@ def games_changed_since(events: DataFrame, ids: DataFrame, since: datetime) -> D
     """
     order = ("micros", "is_over")
     log = events.withColumns({"micros": F.unix_micros("timestamp"), "is_over": is_type(GAME_OVER)})
-    is_boundary = is_type(GAME_START, GAME_OVER)
+    is_boundary = is_type(*GAME_BOUNDARIES)
     report = F.struct(*game_report()).alias("report")
     is_new = (F.col("arrival_ts") >= instant(since)).alias("is_new")
     copies = join_by_key(log, ids, ["event_id"], "semi")

@@ -13,12 +13,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.events import is_timed_word, is_type, one_if, words_on_screen
+from typetrail.functions.events import has_pace, is_type, one_if, words_on_screen
 from typetrail.functions.times import instant
 from typetrail.operators.dedup import first_arrivals
-from typetrail.operators.running import Cuts, sum_before, with_totals
+from typetrail.operators.running import Cuts, max_before, sum_before, with_totals
 from typetrail.operators.skew import join_by_key
-from typetrail.schemas import GAME_LENGTH_MS, TYPED_CORRECT, TYPED_EVENTS, TYPED_INCORRECT, WORD_MISSED
+from typetrail.schemas import GAME_LENGTH_MS, TYPED_CORRECT, TYPED_EVENTS, TYPED_INCORRECT
 from typetrail.session import checkpoint
 
 # A session's or word's own error rate outweighs the overall rate once it has this many attempts.
@@ -29,36 +29,46 @@ FOLDS = 5
 # Forged values are cut to these before they can pull a linear model.
 FULLEST_SCREEN = 15
 LONGEST_WORD = 100
-# Used when there is nothing to learn from.
+# The pace that others are measured against, and the guess when there is nothing to learn from.
 DEFAULT_MS_PER_CHAR = 200
 
 
-def with_session_history(events: DataFrame, example: Column, **evidence: Column) -> DataFrame:
-    """The fields of ``example`` wherever that struct is not null, with sums of the earlier evidence.
+def with_session_history(events: DataFrame, example: Column) -> DataFrame:
+    """The fields of ``example`` wherever that struct is not null, with what the session did before.
 
-    An event becomes a question and an answer. Questions sort before the answers of the same instant,
-    so a plain running sum leaves out simultaneous events, however many they are.
+    The history is ``last_was_wrong`` and the sums named ``earlier_*``. An event becomes a question and
+    an answer. Questions sort before the answers of the same instant, so plain running totals leave out
+    simultaneous events, however many they are.
     """
-    order = ("micros", "is_answer", "line_id")
+    evidence = {
+        "attempts": one_if(*TYPED_EVENTS),
+        "mistakes": one_if(TYPED_INCORRECT),
+        "timed_words": has_pace().cast("int"),
+        "log_pace": F.when(has_pace(), F.log(F.col("metadata.time_to_type_ms") / F.length("metadata.word"))),
+        "hangul": (has_pace() & _is_hangul("metadata.word")).cast("int"),
+    }
+    answer = F.when(is_type(*TYPED_EVENTS), F.struct(*(value.alias(name) for name, value in evidence.items())))
     log = events.withColumn("micros", F.unix_micros("timestamp"))
-    roles = F.explode(F.lit([False, True]))
-    cuts = Cuts.sample(log.withColumn("is_answer", F.xxhash64("line_id") > 0), "session_id", order)
-    values = [value.alias(name) for name, value in evidence.items()]
-    has_evidence = F.exists(F.array(*evidence), lambda value: value != 0)
+    is_answer = F.col("is_answer")
     rows = (
-        first_arrivals(log, "session_id", "micros", "line_id", example.alias("example"), *values)
-        .withColumn("is_answer", roles)
-        .withColumn("example", F.when(~F.col("is_answer"), F.col("example")))
-        .where(F.when(F.col("is_answer"), has_evidence).otherwise(F.isnotnull("example")))
+        first_arrivals(log, "session_id", "micros", "line_id", example.alias("example"), answer.alias("answer"))
+        .withColumn("is_answer", F.explode(F.lit([False, True])))
+        .withColumns({"example": F.when(~is_answer, F.col("example")), "answer": F.when(is_answer, F.col("answer"))})
+        .where("example IS NOT NULL OR answer IS NOT NULL")
     )
-    sums = {name: sum_before(F.when(F.col("is_answer"), F.col(name))) for name in evidence}
-    totalled = with_totals(rows, cuts, **{f"earlier_{name}": total for name, total in sums.items()})
-    return totalled.where("NOT is_answer").select(
+    # For the sample it is enough that half of the events stand for questions and half for answers.
+    halved = log.withColumn("is_answer", F.xxhash64("line_id") > 0)
+    cuts = Cuts.sample(halved, "session_id", ["micros", "is_answer", "line_id"])
+    sums = {f"earlier_{name}": sum_before(F.col(f"answer.{name}")) for name in evidence}
+    last = max_before(F.when(is_answer, F.struct("micros", "line_id", "answer.mistakes")))
+    questions = with_totals(rows, cuts, last=last, **sums).where(~is_answer)
+    return questions.select(
         "event_id",
         "session_id",
         F.timestamp_micros("micros").alias("timestamp"),
         "example.*",
-        *(f"earlier_{name}" for name in evidence),
+        F.col("last.mistakes").eqNullSafe(1).alias("last_was_wrong"),
+        *sums,
     )
 
 
@@ -67,15 +77,9 @@ def predict_mistakes(events: DataFrame, split: datetime) -> DataFrame:
     was_wrong = is_type(TYPED_INCORRECT)
     word = F.when(was_wrong, F.col("metadata.intended_word")).when(is_type(TYPED_CORRECT), F.col("metadata.word"))
     example = F.struct(was_wrong.alias("was_wrong"), word.alias("word"), "metadata.visible_words_count")
-    history = with_session_history(
-        events,
-        F.when(word != "", example),
-        attempts=one_if(*TYPED_EVENTS),
-        mistakes=one_if(TYPED_INCORRECT),
-        misses=one_if(WORD_MISSED),
-    )
     is_training = F.col("timestamp") < instant(split)
-    examples = checkpoint(history.withColumn("fold", F.when(is_training, F.pmod(F.xxhash64("session_id"), F.lit(FOLDS)))))
+    fold = F.when(is_training, F.pmod(F.xxhash64("session_id"), F.lit(FOLDS)))
+    examples = checkpoint(with_session_history(events, F.when(word != "", example)).withColumn("fold", fold))
     training = examples.where(is_training)
     attempts, mistakes = training.agg(F.count("*"), F.count_if("was_wrong")).first()
     overall = (mistakes + 1) / (attempts + 2)
@@ -83,11 +87,11 @@ def predict_mistakes(events: DataFrame, split: datetime) -> DataFrame:
         return examples.where(~is_training).select("event_id", "was_wrong", F.lit(overall).alias("risk"))
 
     features = _vector(
-        *_word_features(),
+        *_word_and_pace_features(),
         _clipped(F.col("visible_words_count"), 1, FULLEST_SCREEN),
         _log_odds("earlier_mistakes", "earlier_attempts", overall, SESSION_PRIOR),
         _log_odds("word_mistakes", "word_attempts", overall, WORD_PRIOR),
-        F.col("earlier_misses") / (F.col("earlier_misses") + F.col("earlier_attempts") + SESSION_PRIOR),
+        F.col("last_was_wrong"),
     )
     rows = join_by_key(examples, _word_counts_outside_fold(training), ["word", "fold"], "left").select(
         "event_id", "timestamp", "was_wrong", F.col("was_wrong").cast("double").alias("label"), features
@@ -103,20 +107,14 @@ def predict_typing_times(events: DataFrame, split: datetime) -> DataFrame:
     A typing time is roughly the word's length times the player's pace for its script, so the model is
     linear in logarithms. That also aims at the median, which a few long pauses do not move.
     """
-    is_example = is_timed_word() & (F.col("metadata.word") != "")
-    time = F.col("metadata.time_to_type_ms")
-    example = F.struct("metadata.word", time.alias("actual_ms"), F.size(words_on_screen()).alias("on_screen"))
-    history = with_session_history(
-        events,
-        F.when(is_example, example),
-        words=is_example.cast("int"),
-        log_pace=F.when(is_example, F.log(time / F.length("metadata.word"))),
-        hangul=(is_example & _is_hangul("metadata.word")).cast("int"),
+    example = F.struct(
+        "metadata.word",
+        F.col("metadata.time_to_type_ms").alias("actual_ms"),
+        F.size(words_on_screen()).alias("on_screen"),
     )
-    # Half a word in the denominator lets the history fade in, and leaves a new session at the average.
-    means = (F.col(f"earlier_{name}") / (F.col("earlier_words") + 0.5) for name in ("words", "log_pace", "hangul"))
-    features = _vector(*_word_features(), _clipped(F.col("on_screen"), 1, FULLEST_SCREEN), *means)
-    rows = checkpoint(history.select("event_id", "timestamp", "word", "actual_ms", F.log("actual_ms").alias("label"), features))
+    history = with_session_history(events, F.when(has_pace(), example)).withColumn("label", F.log("actual_ms"))
+    features = _vector(*_word_and_pace_features(), _clipped(F.col("on_screen"), 1, FULLEST_SCREEN))
+    rows = checkpoint(history.select("event_id", "timestamp", "word", "actual_ms", "label", features))
 
     is_training = F.col("timestamp") < instant(split)
     training, later = rows.where(is_training), rows.where(~is_training)
@@ -124,7 +122,8 @@ def predict_typing_times(events: DataFrame, split: datetime) -> DataFrame:
         scored = later.withColumn("prediction", F.log(F.length("word")) + math.log(DEFAULT_MS_PER_CHAR))
     else:
         scored = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(later)
-    return scored.select("event_id", "actual_ms", _clipped(F.exp("prediction"), 1, GAME_LENGTH_MS).alias("predicted_ms"))
+    predicted = _clipped(F.exp("prediction"), 1, GAME_LENGTH_MS)
+    return scored.select("event_id", "actual_ms", predicted.alias("predicted_ms"))
 
 
 def _word_counts_outside_fold(training: DataFrame) -> DataFrame:
@@ -140,8 +139,12 @@ def _word_counts_outside_fold(training: DataFrame) -> DataFrame:
     )
 
 
-def _word_features() -> tuple[Column, Column]:
-    return F.log(_clipped(F.length("word"), 1, LONGEST_WORD)), _is_hangul("word")
+def _word_and_pace_features() -> list[Column]:
+    # Half a word in the denominator lets the history fade in, and leaves a new session at the average.
+    words = F.col("earlier_timed_words")
+    slowness = F.col("earlier_log_pace") - words * math.log(DEFAULT_MS_PER_CHAR)
+    means = (total / (words + 0.5) for total in (words, slowness, F.col("earlier_hangul")))
+    return [F.log(_clipped(F.length("word"), 1, LONGEST_WORD)), _is_hangul("word"), *means]
 
 
 def _is_hangul(word: str) -> Column:

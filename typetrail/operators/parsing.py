@@ -5,7 +5,7 @@ string "5" as an integer. Reading field by field from a variant is exact but sev
 every line is read the fast way, and again the exact way if anything about the result is in doubt.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ from typetrail.functions.json_sql import (
 from typetrail.functions.times import iso_time
 from typetrail.schemas import ENVELOPE, METADATA, WEB_CONTEXT, Schema, ddl
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
 # How ``from_json`` spells a value that it was asked to read as a string but that was none.
 _MAYBE_NO_STRING = r'\A(?:["\[{]|(?:true|false|-?[\d.]++(?:[eE][+-]?\d++)?)\z)'
+_QUICK_EVENT = "get(_quick.items, 1)"
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,22 +38,26 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
-def parse_events(lines: DataFrame, null_matters: Collection[str] = ()) -> DataFrame:
+def parse_events(lines: DataFrame, fields: Collection[str] = METADATA, null_matters: Collection[str] = ()) -> DataFrame:
     """Add the event in each ``line``, with null for every value that is absent or unreadable.
 
     The new columns are ``event_id``, ``session_id``, ``event_type``, ``time_text``, its instant
-    ``timestamp``, ``web_context`` and ``metadata``, and three that say why a value is null:
+    ``timestamp``, ``web_context``, and ``metadata`` with the given ``fields``; the fewer, the faster.
+    Three more say why a value is null:
 
     - ``is_object``: whether the line is a JSON object at all.
     - ``has_sound_context``: whether the context, if there is one, is an object of optional strings.
     - ``was_filled``: maps a payload field to true if it held something unreadable. A field that is named
       in ``null_matters`` maps to false if it was sent as null.
     """
+    payload = {name: sql_type for name, sql_type in METADATA.items() if name in fields}
     # A region is often all digits, which only a variant tells from a number.
-    quick = _event_type(WEB_CONTEXT | {"region": "variant"}, METADATA | dict.fromkeys(null_matters, "variant"))
-    sealed = F.expr("""concat('{"items":[', line, ',{"seal":', xxhash64(line), '}]}')""")
+    quick = _event_type(WEB_CONTEXT | {"region": "variant"}, payload | dict.fromkeys(null_matters, "variant"))
+    # A line is one whole JSON value if it ends up between two copies of its hash, which it cannot forge.
+    sealed = F.expr("""concat('{"items":[{"seal":', xxhash64(line), '},', line, ',{"seal":', xxhash64(line), '}]}')""")
     wrapper = f"items array<struct<{ddl(quick)}, seal bigint>>, mismatch string"
-    reading = F.when(F.expr(_is_beyond_doubt(null_matters)), _quick_reading()).otherwise(_exact_reading())
+    is_beyond_doubt = F.expr(" AND ".join(_signs_of_a_regular_line(payload, null_matters)))
+    reading = F.when(is_beyond_doubt, _quick_reading(payload)).otherwise(_exact_reading(payload))
     return (
         with_computed(lines.withColumn("_quick", F.from_json(sealed, wrapper, _STRICT_JSON)), "_reading", reading)
         .select(
@@ -69,46 +78,45 @@ def parse_times(lines: DataFrame) -> DataFrame:
     return texts.withColumn("timestamp", iso_time("time_text"))
 
 
-def _event_type(context: Schema = WEB_CONTEXT, payload: Schema = METADATA) -> Schema:
-    return dict.fromkeys(ENVELOPE, "string") | {"web_context": f"struct<{ddl(context)}>", "metadata": f"struct<{ddl(payload)}>"}
+def _event_type(context: Schema, payload: Schema) -> Schema:
+    nested = {"web_context": f"struct<{ddl(context)}>", "metadata": f"struct<{ddl(payload)}>"}
+    return dict.fromkeys(ENVELOPE, "string") | nested
 
 
-def _is_beyond_doubt(null_matters: Collection[str]) -> str:
-    event = "_quick.items[0]"
-    payload = {f"metadata.{name}": sql_type for name, sql_type in METADATA.items() if name not in null_matters}
-    strings = [
-        *ENVELOPE,
-        *(f"web_context.{name}" for name in WEB_CONTEXT if name != "region"),
-        *(name for name, sql_type in payload.items() if sql_type == "string"),
-    ]
-    lists = [name for name, sql_type in payload.items() if sql_type == "array<string>"]
-    conditions = [
-        "_quick.mismatch IS NULL AND get(_quick.items, 1).seal <=> xxhash64(line)",
-        is_optional_string(f"{event}.web_context.region"),
-        *(f"({event}.{name} RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE" for name in strings),
-        *(f"exists({event}.{name}, w -> w IS NULL OR w RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE" for name in lists),
-        *(f"{event}.metadata.{name} IS NULL" for name in null_matters),
-    ]
-    return " AND ".join(conditions)
+def _signs_of_a_regular_line(payload: Schema, null_matters: Collection[str]) -> Iterator[str]:
+    yield "_quick.mismatch IS NULL"
+    yield "get(_quick.items, 0).seal <=> xxhash64(line) AND get(_quick.items, 2).seal <=> xxhash64(line)"
+    yield is_optional_string(f"{_QUICK_EVENT}.web_context.region")
+    for name in (*ENVELOPE, *(f"web_context.{name}" for name in WEB_CONTEXT if name != "region")):
+        yield f"({_QUICK_EVENT}.{name} RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE"
+    for name, sql_type in payload.items():
+        value = f"{_QUICK_EVENT}.metadata.{name}"
+        if name in null_matters:
+            yield f"{value} IS NULL"
+        elif sql_type == "string":
+            yield f"({value} RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE"
+        elif sql_type == "array<string>":
+            yield f"exists({value}, item -> item IS NULL OR item RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE"
 
 
-def _quick_reading() -> Column:
-    members = ", ".join(f"_quick.items[0].{name}" for name in _event_type())
+def _quick_reading(payload: Schema) -> Column:
+    event = _event_type(WEB_CONTEXT, payload)
+    members = ", ".join(f"{_QUICK_EVENT}.{name}" for name in event)
     return F.expr(f"""named_struct(
-        'event', IF(_quick.items[0] IS NULL, NULL, try_cast(struct({members}) AS struct<{ddl(_event_type())}>)),
+        'event', IF({_QUICK_EVENT} IS NULL, NULL, try_cast(struct({members}) AS struct<{ddl(event)}>)),
         'has_sound_context', true,
         'was_filled', CAST(NULL AS map<string, boolean>))""")
 
 
-def _exact_reading() -> Column:
+def _exact_reading(payload: Schema) -> Column:
     texts = ", ".join(f"'{name}', {as_string(f'sent.{name}')}" for name in ENVELOPE)
-    holds_strings = " AND ".join(is_optional_string(f"try_variant_get(sent.web_context, '$.{name}')") for name in WEB_CONTEXT)
+    strings = (is_optional_string(f"try_variant_get(sent.web_context, '$.{name}')") for name in WEB_CONTEXT)
     reading = f"""named_struct(
         'event', IF(sent IS NULL, NULL, named_struct(
             {texts},
             'web_context', {as_struct("sent.web_context", WEB_CONTEXT)},
-            'metadata', {as_struct("sent.metadata", METADATA)})),
+            'metadata', {as_struct("sent.metadata", payload)})),
         'has_sound_context', sent.web_context IS NULL OR is_variant_null(sent.web_context)
-            OR ({is_object("sent.web_context")} AND {holds_strings}),
+            OR ({is_object("sent.web_context")} AND {" AND ".join(strings)}),
         'was_filled', transform_values({as_members("sent.metadata")}, (name, member) -> NOT is_variant_null(member)))"""
-    return F.expr(let("sent", as_object(parse_json("line"), _event_type()), reading))
+    return F.expr(let("sent", as_object(parse_json("line"), _event_type(WEB_CONTEXT, payload)), reading))

@@ -6,13 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from typetrail.functions.events import is_type
 from typetrail.functions.json_sql import as_members, as_number, json_type, parse_json
 from typetrail.functions.times import BROWSER_TIME, LOAD_INTERVAL, epoch_time, next_load_time, short_date, utc_day
 from typetrail.operators.parsing import parse_times
 from typetrail.operators.skew import join_by_key
 from typetrail.operators.trailing import with_trailing_week
 from typetrail.operators.validation import ENVELOPE_ERROR, PAYLOAD_ERROR
-from typetrail.schemas import EVENT_TYPES, METADATA
+from typetrail.schemas import EVENT_TYPES, METADATA, TYPES_BY_TABLE
 from typetrail.session import checkpoint
 
 # A batch with more invalid lines than this is critical. It is loaded all the same.
@@ -58,12 +59,25 @@ def validation_trend(judged: DataFrame) -> DataFrame:
     return with_trailing_week(rated, [], rate_7d=F.sum(valid) / F.sum("total_events"))
 
 
+def error_summary(judged: DataFrame) -> DataFrame:
+    """The number of invalid lines of each error type."""
+    return judged.where("NOT is_valid").groupBy("error_type").agg(F.count("*").alias("errors"))
+
+
+def line_destinations(judged: DataFrame) -> DataFrame:
+    """Where a load sends lines, counted by type: 'sessions', 'attempts', 'quarantine' or 'nowhere'."""
+    destination = F.when(~F.col("is_valid"), "quarantine")
+    for table, event_types in TYPES_BY_TABLE.items():
+        destination = destination.when(is_type(*event_types), table)
+    groups = judged.groupBy(destination.otherwise("nowhere").alias("destination"), _known_type())
+    return groups.agg(F.count("*").alias("lines"))
+
+
 def rule_failures(judged: DataFrame) -> DataFrame:
     """How many lines each field's rule refused, and since when. Unknown event types are one null group."""
-    known_type = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type"))
     return (
         judged.withColumn("field", F.explode(F.split("errors", ",")))
-        .groupBy("error_type", known_type.alias("event_type"), "field")
+        .groupBy("error_type", _known_type(), "field")
         .agg(F.count("*").alias("lines"), *_seen())
     )
 
@@ -124,6 +138,10 @@ def with_date_label(lines: DataFrame) -> DataFrame:
     return parse_times(lines).withColumn("epoch", epoch).select(*lines.columns, label.alias("label"))
 
 
+def _known_type() -> Column:
+    return F.when(is_type(*EVENT_TYPES), F.col("event_type")).alias("event_type")
+
+
 def _seen() -> tuple[Column, Column]:
     return F.min("file_created_at").alias("first_seen"), F.max("file_created_at").alias("last_seen")
 

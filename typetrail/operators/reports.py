@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type
+from typetrail.functions.matching import common_prefix_length
 from typetrail.functions.times import utc_day
 from typetrail.operators.skew import repeat_rows
 from typetrail.schemas import GAME_LENGTH_MS, MISSES_TO_LOSE, TYPED_INCORRECT
@@ -64,6 +65,21 @@ def common_mistakes(attempts: DataFrame, size: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("mistakes"), *map(F.asc_nulls_last, pair)).limit(size)
 
 
+def character_confusions(attempts: DataFrame) -> DataFrame:
+    """Where wrong texts first leave the intended word: the character ``expected`` and the one ``typed``.
+
+    Case is ignored, as in the game. ``typed`` is empty if the text stops short, ``expected`` if it runs on.
+    """
+    text, word = F.lower("attempted_word"), F.lower("intended_word")
+    pairs = attempts.where(~F.col("was_correct")).groupBy("attempted_word", "intended_word").count()
+    return (
+        pairs.where(text != word)
+        .withColumn("place", common_prefix_length(text, word) + 1)
+        .groupBy(F.substring(word, "place", 1).alias("expected"), F.substring(text, "place", 1).alias("typed"))
+        .agg(F.sum("count").alias("mistakes"), F.count_distinct("intended_word").alias("words"))
+    )
+
+
 def correctness_by_country(sessions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Pairs of a session row and one of its attempts, counted by country and outcome.
 

@@ -19,9 +19,11 @@ from typetrail.session import task_slots
 # A key with fewer rows than this setting is never cut: one task sorts it faster than it could be split.
 MIN_HOT_ROWS_SETTING = "spark.typetrail.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 200_000
+# A hot key is cut finer than a task's share, so that the chunks even out when they are hashed to tasks.
+CHUNKS_PER_SHARE = 4
 # These two bound the sample and the list of cuts, whatever the size of the table.
 MAX_CHUNKS = 10_000
-SAMPLES_PER_CHUNK = 50
+SAMPLES_PER_CHUNK = 40
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Cuts:
 
     @classmethod
     def sample(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Cuts":
-        """Cut the hot keys of ``rows`` into chunks of about half a task's share.
+        """Find the keys that hold more than a task's share of ``rows``, and cut them into even chunks.
 
         ``rows`` only has to be distributed like the rows to be totalled, so pass a plain scan.
         """
@@ -45,18 +47,18 @@ class Cuts:
         total = positions.count()
         share = max(
             int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))),
-            total // min(task_slots(spark), MAX_CHUNKS // 2),
+            total // min(task_slots(spark), MAX_CHUNKS // CHUNKS_PER_SHARE),
         )
         if total <= share:
             return cls(positions.schema)
-        chunk_rows = max(1, share // 2)
+        chunk_rows = max(1, share // CHUNKS_PER_SHARE)
         step = min(SAMPLES_PER_CHUNK, chunk_rows)
         points = (
             positions.sample(step / chunk_rows, seed=0)
             .dropna()
             .withColumn("_sampled", F.count("*").over(Window.partitionBy(key)))
             .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-            .where((F.col("_sampled") > 2 * step) & (F.col("_place") % step == 0))
+            .where((F.col("_sampled") > CHUNKS_PER_SHARE * step) & (F.col("_place") % step == 0))
             .agg(F.transform(F.sort_array(F.collect_set(F.struct(key, *order))), lambda point: F.to_json(point)))
         )
         return cls(positions.schema, tuple(points.first()[0]))

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.events import is_timed_word, is_type
+from typetrail.functions.events import has_pace, is_type
 from typetrail.operators.dedup import first_arrivals
 from typetrail.schemas import TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED
 from typetrail.session import checkpoint
@@ -16,13 +16,12 @@ MEASURES = ("error_rate", "miss_rate", "ms_per_char")
 
 def session_measures(events: DataFrame) -> DataFrame:
     """The ``MEASURES`` of every session that has a timed word."""
-    is_timed = is_timed_word() & (F.col("metadata.word") != "")
     kept = first_arrivals(
         events,
         "session_id",
         "event_type",
-        F.when(is_timed, F.col("metadata.time_to_type_ms")).alias("millis"),
-        F.when(is_timed, F.length("metadata.word")).alias("chars"),
+        F.when(has_pace(), F.col("metadata.time_to_type_ms")).alias("millis"),
+        F.when(has_pace(), F.length("metadata.word")).alias("chars"),
     )
     correct, incorrect, missed = (F.count_if(is_type(name)) for name in (TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED))
     measures = kept.groupBy("session_id").agg(

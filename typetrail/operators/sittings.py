@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type
 from typetrail.functions.times import micros
-from typetrail.schemas import GAME_LENGTH_MS, GAME_OVER, GAME_START, Schema
+from typetrail.schemas import GAME_BOUNDARIES, GAME_LENGTH_MS, GAME_OVER, GAME_START, Schema
 
 # A longer pause ends a sitting.
 SITTING_GAP = timedelta(minutes=5)
@@ -69,7 +69,7 @@ def match_game_overs(events: DataFrame, within: timedelta = LONGEST_GAME) -> Dat
     next_over = F.min(F.when(is_over, F.col("timestamp"))).over(latest_first)
     is_in_time = F.unix_micros("next_over") - F.unix_micros("timestamp") <= micros(within)
     return (
-        events.where(is_type(GAME_START, GAME_OVER))
+        events.where(is_type(*GAME_BOUNDARIES))
         .select("session_id", "event_type", "timestamp")
         .distinct()
         .withColumn("slot", F.explode(slots))

@@ -7,7 +7,7 @@ deduplicated here: the raw zone keeps what was sent, so that rules can change an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_sql import as_elements, as_members, is_object, parse_json, with_members
+from typetrail.functions.json_sql import as_elements, as_members, as_string, is_object, parse_json, with_members
 from typetrail.functions.times import day_folder
 from typetrail.operators.parsing import with_computed
 from typetrail.schemas import UNKNOWN_PLACE
@@ -33,6 +33,22 @@ def explode_uploads(uploads: DataFrame) -> DataFrame:
     return events.select(*request, (F.col("pos") + 1).alias("position"), F.col("col").alias("event"))
 
 
+def geography_claims(uploads: DataFrame) -> DataFrame:
+    """Each uploaded event with the country that its browser claimed, beside the country of the request."""
+
+    def sent(path: str) -> str:
+        return as_string(f"try_variant_get(event, '$.{path}')")
+
+    events = explode_uploads(uploads).selectExpr(
+        "upload_id",
+        "position",
+        f"{sent('event_id')} AS event_id",
+        f"coalesce(country, '{UNKNOWN_PLACE}') AS country",
+        f"{sent('web_context.country')} AS claimed_country",
+    )
+    return events.withColumn("is_overridden", F.expr("(claimed_country != country) IS TRUE"))
+
+
 def with_geography(events: DataFrame) -> DataFrame:
     """Put the request's ``country`` and ``region`` into each ``event``, whatever the browser claimed."""
     context = with_members(

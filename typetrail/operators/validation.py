@@ -3,7 +3,7 @@
 Everything here is a projection: no shuffle, no Python, and no line can fail the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from typetrail.functions.text import failed_checks
 from typetrail.functions.times import instant
 from typetrail.operators.parsing import parse_events, with_computed
 from typetrail.operators.rules import PAYLOAD_RULES, RULE_HISTORY, PayloadRules, RuleVersion, fields_where_null_matters
-from typetrail.schemas import EVENT_TYPES
+from typetrail.schemas import EVENT_TYPES, METADATA
 
 # The error types in quarantine documents: for an unsound envelope and for a broken payload rule.
 ENVELOPE_ERROR = "ValidationError"
@@ -48,14 +48,15 @@ def payload_errors(rules: PayloadRules = PAYLOAD_RULES) -> Column:
     return errors
 
 
-def validate(lines: DataFrame, rules: PayloadRules | None = None) -> DataFrame:
+def validate(lines: DataFrame, rules: PayloadRules | None = None, fields: Collection[str] = METADATA) -> DataFrame:
     """Parse lines into nested events and add ``is_valid``, ``error_type`` and the fields at fault as ``errors``.
 
     By default only the envelope is judged, because browsers send payloads that are usable although they
     break a rule. With ``rules``, the payloads of events with a sound envelope are judged as well.
+    ``fields`` are the payload fields to read, which must include all that the rules mention.
     """
     rules = rules or {}
-    return _with_verdict(parse_events(lines, fields_where_null_matters(rules)), payload_errors(rules))
+    return _with_verdict(parse_events(lines, fields, fields_where_null_matters(rules)), payload_errors(rules))
 
 
 def validate_strictly(lines: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def validate_by_version(lines: DataFrame, history: Sequence[RuleVersion] = RULE_
     for version in history[1:]:
         number = F.when(sent_at >= instant(version.since), version.number).otherwise(number)
         errors = F.when(F.col("rules_version") == version.number, payload_errors(version.rules)).otherwise(errors)
-    events = parse_events(lines, fields_where_null_matters(*(version.rules for version in history)))
+    events = parse_events(lines, METADATA, fields_where_null_matters(*(version.rules for version in history)))
     judged = _with_verdict(events.withColumn("rules_version", number), errors)
     is_sound = ~F.col("error_type").eqNullSafe(ENVELOPE_ERROR)
     return judged.withColumn("passes_latest", is_sound & (payload_errors(history[-1].rules) == ""))

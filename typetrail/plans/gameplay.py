@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from typetrail.operators import games, grading, screen
-from typetrail.plans.shared_sql import GAME_REPORT, KEPT, PLAYED, TYPED, millis
+from typetrail.plans.shared_sql import GAME_REPORT, KEPT, PLAYED, TYPED, millis, next_load
 from typetrail.sources.exports import read_table
 
 GAME_SEQUENCE_SQL = f"""
@@ -27,6 +27,19 @@ def sessions_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.sessions_per_game(read_table(spark, data_dir, "game_events"))
 
 
+SPLIT_GAMES_SQL = f"""
+WITH {PLAYED}
+SELECT session_id, game_no, {next_load("starts.arrival_ts")} AS start_load,
+    {next_load("overs.arrival_ts")} AS over_load, overs.final_score
+FROM starts JOIN overs USING (session_id, game_no)
+WHERE start_load != over_load"""
+
+
+def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that the scheduled load loses because their start and end arrive for different loads."""
+    return games.split_games(read_table(spark, data_dir, "game_events"))
+
+
 GAME_TOTALS_SQL = f"""
 WITH {PLAYED}
 SELECT totals.*, final_score AS reported_score, overs.words_typed AS reported_typed, overs.words_missed AS reported_missed,

@@ -11,7 +11,7 @@ from typetrail.operators import uploads
 from typetrail.operators.curation import flatten_events, lists_as_json
 from typetrail.operators.dashboard import word_stats
 from typetrail.operators.parsing import parse_events
-from typetrail.plans.shared_sql import JUDGED, TYPED, millis
+from typetrail.plans.shared_sql import JUDGED, TYPED, json_string, millis
 from typetrail.session import scratch_folder
 from typetrail.sources.dated_files import zone_folder
 from typetrail.sources.exports import read_table, read_texts
@@ -44,6 +44,23 @@ def upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_receipts(read_texts(spark, data_dir, "uploads"))
 
 
+UPLOAD_EXPLODE_SQL = f"""
+WITH {_BODIES},
+events AS (
+    SELECT upload_id, generate_subscripts(sent, 1) AS place, unnest(sent) AS event,
+        coalesce(country, 'UNKNOWN') AS country
+    FROM bodies)
+SELECT upload_id, CAST(place AS INTEGER) AS position, {json_string("event", "event_id")} AS event_id, country,
+    {json_string("event", "web_context.country")} AS claimed_country,
+    coalesce(claimed_country != country, false) AS is_overridden
+FROM events"""
+
+
+def upload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded event with its place in the upload, and whether landing overrides its country."""
+    return uploads.geography_claims(read_texts(spark, data_dir, "uploads"))
+
+
 INGEST_UPLOADS_SQL = f"""
 WITH {_LANDED}
 SELECT folder, event_id, session_id, event_type, time_text AS timestamp, timezone, language, country, region FROM judged"""
@@ -53,7 +70,7 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads in a raw zone, and list the events that its files then hold."""
     lake = Lake.scratch(spark)
     land_uploads(lake, read_texts(spark, data_dir, "uploads"))
-    return parse_events(lake.raw.read()).select(
+    return parse_events(lake.raw.read(), fields=()).select(
         zone_folder("raw").alias("folder"),
         "event_id",
         "session_id",

@@ -22,7 +22,7 @@ SELECT file_path, line_no, envelope_errors IS NULL AS is_valid, envelope_errors
 
 def validate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid and the invalid raw lines to a folder each, and list every line with its faults."""
-    judged = validation.validate(read_event_lines(spark, data_dir)).select(*LINE, "line", "errors", "is_valid")
+    judged = _envelopes(spark, data_dir).select(*LINE, "line", "errors", "is_valid")
     valid, invalid = store_by_validity(judged, scratch_folder(spark))
     return valid.union(invalid).select(*LINE, "is_valid", "errors")
 
@@ -39,6 +39,54 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound.select(*LINE, "event_type", "is_valid", "errors")
 
 
+VALIDATE_STRICT_SQL = f"""
+WITH {LINES}, {JUDGED}
+SELECT file_path, line_no, error_type IS NULL AS is_valid, error_type,
+    coalesce(envelope_errors, payload_errors) AS errors
+FROM lines LEFT JOIN refused USING (file_path, line_no)"""
+
+
+def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of strict validation on every line: envelope first, payload second."""
+    judged = validation.validate_strictly(read_event_lines(spark, data_dir))
+    return judged.select(*LINE, "is_valid", "error_type", "errors")
+
+
+VALIDATION_STATS_SQL = f"""
+WITH {LINES}, {JUDGED}
+SELECT count(*) AS total_events, count(*) - count(envelope_errors) AS valid_count,
+    count(envelope_errors) AS invalid_count, IF(total_events = 0, 1, valid_count / total_events) AS validation_rate,
+    {ALERT} AS alert
+FROM judged"""
+
+
+def validation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts, validation rate and alert level that a single load of all raw lines would report."""
+    return quality.validation_stats(_envelopes(spark, data_dir))
+
+
+ROUTE_BY_TYPE_SQL = f"""
+WITH {LINES}, {JUDGED}
+SELECT CASE WHEN envelope_errors IS NOT NULL THEN 'quarantine' WHEN event_type LIKE 'game%' THEN 'sessions'
+            WHEN {TYPED} THEN 'attempts' ELSE 'nowhere' END AS destination,
+    IF(event_type IN {EVENT_TYPES}, event_type, NULL) AS event_type, count(*) AS lines
+FROM judged
+GROUP BY 1, 2"""
+
+
+def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw line: which table a load sends it to, if any, by event type."""
+    return quality.line_destinations(_envelopes(spark, data_dir))
+
+
+ERROR_SUMMARY_SQL = f"WITH {LINES}, {JUDGED} SELECT error_type, count(*) AS errors FROM refused GROUP BY ALL"
+
+
+def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw lines strict validation refuses for their envelope, and how many for their payload."""
+    return quality.error_summary(validation.validate_strictly(read_event_lines(spark, data_dir)))
+
+
 _SENT_MEMBERS = {
     name: f"IF(json_type(doc, '$.{name}') IS NULL, 'unknown', {json_label(f'json_extract(doc, {name!r})')}) AS {name}"
     for name in ("event_id", "event_type", "timestamp")
@@ -109,7 +157,7 @@ GROUP BY batch_timestamp"""
 
 def validation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation counts, rate and alert level of every scheduled load."""
-    return quality.scheduled_batch_stats(validation.validate(read_event_lines(spark, data_dir)))
+    return quality.scheduled_batch_stats(_envelopes(spark, data_dir))
 
 
 VALIDATION_TREND_SQL = f"""
@@ -145,7 +193,7 @@ GROUP BY ALL"""
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields and JSON types that each event type really carries, and since when."""
-    return quality.schema_drift(validation.validate(read_event_lines(spark, data_dir)).where("is_valid"))
+    return quality.schema_drift(_envelopes(spark, data_dir).where("is_valid"))
 
 
 PARSE_EVENT_TIME_SQL = f"""
@@ -249,3 +297,7 @@ FROM checked"""
 def conform_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts table in its declared schema, with the rows that break it flagged."""
     return lists_as_json(conform.conform_attempts(read_table(spark, data_dir, "word_attempts")))
+
+
+def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate(read_event_lines(spark, data_dir), fields=())

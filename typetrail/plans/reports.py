@@ -85,6 +85,22 @@ def common_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.common_mistakes(read_table(spark, data_dir, "word_attempts"))
 
 
+CHARACTER_CONFUSIONS_SQL = """
+WITH mistakes AS (
+    SELECT intended_word, lower(attempted_word) AS text, lower(intended_word) AS word,
+        [n FOR n IN range(1, length(word) + 2) IF text[n] != word[n]][1] AS place
+    FROM word_attempts
+    WHERE NOT was_correct AND text != word)
+SELECT word[place] AS expected, text[place] AS typed, count(*) AS mistakes, count(DISTINCT intended_word) AS words
+FROM mistakes
+GROUP BY ALL"""
+
+
+def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which character players type in place of which, where a wrong text first leaves its word."""
+    return reports.character_confusions(read_table(spark, data_dir, "word_attempts"))
+
+
 CORRECTNESS_BY_COUNTRY_SQL = """
 SELECT country, was_correct, count(*) AS count FROM game_sessions JOIN word_attempts USING (session_id) GROUP BY ALL"""
 

@@ -24,6 +24,11 @@ def millis(time: str) -> str:
     return f"epoch_ms(date_trunc('millisecond', {time}))"
 
 
+def next_load(time: str) -> str:
+    """SQL for the first six-hour mark at or after a timestamp."""
+    return f"time_bucket(INTERVAL 6 HOUR, {time} - INTERVAL 1 MICROSECOND) + INTERVAL 6 HOUR"
+
+
 def _payload_field(name: str, sql_type: str) -> str:
     path = f"'$.metadata.{name}'"
     kind, text = f"json_type(doc, {path})", f"json_extract_string(doc, {path})"
@@ -44,7 +49,7 @@ def _payload_field(name: str, sql_type: str) -> str:
 
 TYPED = f"event_type IN {TYPED_EVENTS}"
 GAME_REPORT = ", ".join([*WEB_CONTEXT, *GAME_METRICS])
-NEXT_LOAD = "time_bucket(INTERVAL 6 HOUR, file_created_at - INTERVAL 1 MICROSECOND) + INTERVAL 6 HOUR"
+NEXT_LOAD = next_load("file_created_at")
 ALERT = "CASE WHEN invalid_count * 2 > total_events THEN 'critical' WHEN invalid_count > 0 THEN 'warning' ELSE 'ok' END"
 
 LINES = """

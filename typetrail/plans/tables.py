@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from typetrail.jobs import backfill, maintenance
-from typetrail.operators import curation
+from typetrail.operators import curation, dedup
 from typetrail.plans.shared_sql import ATTEMPTS, EVENTS, KEPT, SESSIONS, TYPED
 from typetrail.schemas import GAME_METRICS, WEB_CONTEXT
 from typetrail.sources.exports import read_table, read_tables
@@ -90,6 +90,23 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("event_id", "line_id", "session_id", "event_type", "timestamp", "arrival_ts", "copies")
 
 
+DUPLICATE_CAUSES_SQL = f"""
+WITH {EVENTS},
+labelled AS (
+    SELECT CAST(min(arrival_ts) OVER (PARTITION BY event_id) AS DATE) AS day, event_id, line_id,
+        (event_id, session_id, event_type, timestamp) AS version
+    FROM events)
+SELECT day, count(DISTINCT event_id) AS ids, count(*) - count(DISTINCT line_id) AS loaded_again,
+    count(DISTINCT line_id) - count(DISTINCT version) AS sent_again, count(DISTINCT version) - ids AS reused_id
+FROM labelled
+GROUP BY day"""
+
+
+def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's surplus rows by cause: loaded again, sent again, or another event under a reused id."""
+    return dedup.duplicate_causes(read_table(spark, data_dir, "game_events"))
+
+
 SESSIONS_REPAIR_SQL = f"""
 WITH {SESSIONS}
 SELECT session_id, game_over_timestamp,

@@ -13,6 +13,9 @@ WORD_MISSED = "word_missed"
 GAME_OVER = "game_over"
 EVENT_TYPES = (GAME_START, WORD_SPAWN, TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED, GAME_OVER)
 TYPED_EVENTS = (TYPED_CORRECT, TYPED_INCORRECT)
+GAME_BOUNDARIES = (GAME_START, GAME_OVER)
+# Spawns and misses reach neither table.
+TYPES_BY_TABLE = {"sessions": GAME_BOUNDARIES, "attempts": TYPED_EVENTS}
 
 # Rules of the game, as the browser applies them.
 GAME_LANGUAGES = ("en", "ko")

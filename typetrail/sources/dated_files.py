@@ -14,7 +14,7 @@ PARALLEL_MOVES = 8
 
 def zone_folder(zone: str) -> Column:
     """'<zone>/YYYY/MM/DD' of the folder that a row's ``file_path`` lies in."""
-    return F.concat(F.lit(zone), F.regexp_extract("file_path", r"((?:/[^/]+){3})/[^/]+\z", 1))
+    return F.concat(F.lit(f"{zone}/"), F.substring_index(F.substring_index("file_path", "/", -4), "/", 3))
 
 
 def append_dated_files(

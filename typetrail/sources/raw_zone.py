@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typetrail.functions.times import day_start, epoch_micros, instant, utc_day
+from typetrail.session import task_slots
 from typetrail.sources.dated_files import append_dated_files
 from typetrail.sources.files import Folder, stream_options
 from typetrail.sources.journal import Batch
 
 EVENT_FILE_ENDING = ".json.gz"
-# The landing time in a file name. A file that is stored in pieces also numbers them here.
-LANDING_STAMP = r"\.at-(-?\d{1,18})(-\d+)?(?=\.json\.gz\z)"
+# Precedes the landing time in a file name. What follows it is no part of the file's identity.
+STAMP_MARK = ".at-"
+# Gzip cannot be split, so the lines of a larger file are dealt out to other tasks before they are parsed.
+LARGE_FILE_BYTES = 128 * 2**20
 
 _LINES = "file_path string, file_created_at timestamp, line string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EVENT_FILE_ENDING}", "lineSep": "\n"}
@@ -41,9 +44,10 @@ class RawZone:
     A filter on the first two columns skips files without opening them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._large_file_bytes = large_file_bytes
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The whole zone, or only the folders of a range of arrival days."""
@@ -55,7 +59,12 @@ class RawZone:
             paths = [self.folder.path] if self.folder.exists() else []
         if not paths:
             return self.spark.createDataFrame([], _LINES).limit(0)
-        return _as_lines(self.spark.read.format("text").options(**_READ_OPTIONS).load(paths))
+        text = self.spark.read.format("text").options(**_READ_OPTIONS).load(paths)
+        is_large = F.col("_metadata.file_size") > self._large_file_bytes
+        if text.where(is_large).isEmpty():
+            return _as_lines(text)
+        dealt_out = _as_lines(text.where(is_large)).repartition(task_slots(self.spark))
+        return _as_lines(text.where(~is_large)).union(dealt_out)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The zone as a stream that takes every file once, however old it is when it appears."""
@@ -75,14 +84,16 @@ class RawZone:
 
 
 def _file_name(landed_micros: int | str) -> str:
-    return f"events_{uuid.uuid4()}.at-{landed_micros}{EVENT_FILE_ENDING}"
+    return f"events_{uuid.uuid4()}{STAMP_MARK}{landed_micros}{EVENT_FILE_ENDING}"
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    stamp = F.regexp_extract("_metadata.file_name", LANDING_STAMP, 1)
-    landed = F.when(stamp != "", F.timestamp_micros(stamp.cast("bigint")))
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    tail = F.substring_index(name, STAMP_MARK, -1)
+    stamp = F.when(name.contains(STAMP_MARK), F.substring_index(tail, ".", 1).try_cast("bigint"))
+    unstamped = F.replace(path, F.concat(F.lit(STAMP_MARK), tail), F.lit(EVENT_FILE_ENDING))
     return text.where(F.trim("value") != "").select(
-        F.regexp_replace("_metadata.file_path", LANDING_STAMP, "").alias("file_path"),
-        landed.otherwise(F.col("_metadata.file_modification_time")).alias("file_created_at"),
+        F.when(stamp.isNull(), path).otherwise(unstamped).alias("file_path"),
+        F.coalesce(F.timestamp_micros(stamp), "_metadata.file_modification_time").alias("file_created_at"),
         F.col("value").alias("line"),
     )

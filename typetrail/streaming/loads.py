@@ -82,7 +82,7 @@ def start_dedup(lake: Lake, events: DataFrame, every: str | None = None) -> Stre
 def _new_pairs(boundaries: DayTable, events: DataFrame, batch: Batch) -> DataFrame:
     """The session rows in which the start, the game over or both are from this increment."""
     metrics = F.struct(*(f"metadata.{name}" for name in schemas.GAME_METRICS))
-    arrived = events.where(is_type(schemas.GAME_START, schemas.GAME_OVER))
+    arrived = events.where(is_type(*schemas.GAME_BOUNDARIES))
     new = boundaries.append(arrived.withColumns({"metadata": metrics, "increment": F.lit(batch.number)}), batch)
     sessions = new.select("session_id").distinct()
     known = checkpoint(join_by_key(boundaries.read(), sessions, ["session_id"], "semi"))

@@ -17,13 +17,17 @@ from typetrail.operators.merging import overlay
 from typetrail.operators.quality import validation_stats
 from typetrail.operators.validation import validate
 from typetrail.schemas import GAME_OVER
+from typetrail.session import overridden
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.streaming.runner import start_aggregation, start_stream
+from typetrail.streaming.runner import Handler, start_aggregation, start_stream
 
 log = logging.getLogger(__name__)
 
+# Rows are counted before they are shuffled and the groups are few. More state stores would only add files.
+STATE_PARTITIONS = 4
+
 
 def hourly_event_counts(lake: Lake) -> DayTable:
     """The table that ``start_event_counts`` keeps."""
@@ -38,7 +42,7 @@ def start_event_counts(lake: Lake, events: DataFrame, every: str | None = None)
     def store(changed: DataFrame, _: Batch) -> None:
         _update(hourly_event_counts(lake), changed, "hour_start", "event_type")
 
-    return start_aggregation(lake, "event_counts", counts.withColumn("hour_start", F.col("window.start")), store, every)
+    return _start(lake, "event_counts", counts.withColumn("hour_start", F.col("window.start")), store, every)
 
 
 def live_word_stats(lake: Lake) -> DayTable:
@@ -52,7 +56,7 @@ def start_word_stats(lake: Lake, attempts: DataFrame, catalog: DataFrame, every:
     def store(changed: DataFrame, _: Batch) -> None:
         _update(live_word_stats(lake), by_language(changed, catalog), "lang", "intended_word")
 
-    return start_aggregation(lake, "word_stats", word_totals(attempts), store, every)
+    return _start(lake, "word_stats", word_totals(attempts), store, every)
 
 
 def live_leaderboard(lake: Lake) -> DayTable:
@@ -84,14 +88,19 @@ def validation_windows(lake: Lake) -> DayTable:
 
 def start_validation_alerts(lake: Lake, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Rate raw lines in six-hour windows of landing time, one starting every hour, and log the alerts."""
-    windows = validation_stats(validate(lines), [F.window("file_created_at", "6 hours", "1 hour")])
+    windows = validation_stats(validate(lines, fields=()), [F.window("file_created_at", "6 hours", "1 hour")])
 
     def store(changed: DataFrame, _: Batch) -> None:
         _update(validation_windows(lake), changed, "window_start")
         for alert, count, latest in changed.groupBy("alert").agg(F.count("*"), iso_text(F.max("window_start"))).collect():
             log.log(LOG_LEVELS[alert], "%d windows of raw lines are rated %s, the latest from %s", count, alert, latest)
 
-    return start_aggregation(lake, "validation_alerts", windows.withColumn("window_start", F.col("window.start")), store, every)
+    return _start(lake, "validation_alerts", windows.withColumn("window_start", F.col("window.start")), store, every)
+
+
+def _start(lake: Lake, name: str, groups: DataFrame, store: Handler, every: str | None) -> StreamingQuery:
+    with overridden(groups.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start_aggregation(lake, name, groups, store, every)
 
 
 def _update(table: DayTable, changed: DataFrame, *keys: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from typetrail.functions.events import is_type
 from typetrail.functions.times import instant, shifted, utc_day
 from typetrail.operators.sittings import LONGEST_GAME, match_game_overs
-from typetrail.schemas import GAME_OVER, GAME_START
+from typetrail.schemas import GAME_BOUNDARIES
 from typetrail.sources.day_table import DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
@@ -38,7 +38,7 @@ def start_game_outcomes(lake: Lake, events: DataFrame, every: str | None = None)
         matches = match_game_overs(boundaries.read(days | following))
         _matches(lake).swap(days, matches.where(partition_name(MATCHES.day()).isin(days)), batch)
 
-    rows = BOUNDARIES.select_from(events.where(is_type(GAME_START, GAME_OVER)))
+    rows = BOUNDARIES.select_from(events.where(is_type(*GAME_BOUNDARIES)))
     return start_stream(lake, "game_outcomes", rows, match, every)
 
 
