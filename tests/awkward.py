@@ -30,7 +30,8 @@ JSON_VALUES = [
 TIME_VALUES = [
     *("2026-02-01", "2026-02-01T23:59", "2026-02-01 23:59Z", "2026-02-01T23:59-18:00", "2026-02-02T00:00:00+09:30"),
     *("2026-03-08T02:30:00", "2026-02-01T12:00:00.123456789Z", "2024-02-29T00:00:00.5", "2026-02-01T12:00+18:01"),
-    *("2026-02-30", "2026-02-01T24:00", "2026-02-01T12:00:60Z", "2026-02-01T12", "2026-02-01Z", "2026-2-3", "0000-01-01"),
+    *("2026-02-30", "2026-02-01T24:00", "2026-02-01T12:00:60Z", "0000-01-01"),
+    *("2026-02-01T12", "2026-02-01Z", "2026-2-3"),
     *(" 2026-02-01", "2026-02-01\n", "2026-02-01T12:00:00.1234567890Z", "2026-02-01T12:00+01:60", "2026", "0"),
     *("1769947200000", 1769947200, 1769947200123, 1769947200.5, 10**10, 10**10 + 1, 10**13 + 1, -1, 10**18),
 ]
@@ -56,7 +57,8 @@ def damaged_event(random: Random) -> dict:
             case "type":
                 members["event_type"] = random.choice([kind.upper(), f" {kind} ", "pause"])
             case "context":
-                members["web_context"] = {} if value is ABSENT else {random.choice([*schemas.WEB_CONTEXT, "screen"]): value}
+                names = [*schemas.WEB_CONTEXT, "screen"]
+                members["web_context"] = {} if value is ABSENT else {random.choice(names): value}
             case "own":
                 payload[random.choice([*sent_event(kind)["metadata"], "available_words", "page_url"])] = value
             case "any":
@@ -160,7 +162,8 @@ def _action(random: Random) -> dict:
 def _raw_file(random: Random, number: int) -> list[tuple]:
     path = f"raw/2026/02/01/events_{number}" + random.choice([".json.gz"] * 12 + [".json", ".JSON.GZ", ".json.gz.tmp"])
     times = [_instant(random) for _ in range(random.choice([1, 1, 1, 2]))]
-    return [(path, line_no, random.choice(times), damaged_line(random)) for line_no in range(1, random.randrange(2, 50))]
+    numbers = range(1, random.randrange(2, 50))
+    return [(path, line_no, random.choice(times), damaged_line(random)) for line_no in numbers]
 
 
 def _document(random: Random) -> str:

@@ -41,7 +41,8 @@ def test_players_are_estimated_from_overlapping_summaries(spark, lake):
 
 def test_quantiles_are_real_times_of_nearly_the_right_rank(spark):
     random = Random(9)
-    times = {"": [2**62 + 1], "사과": [0, 5, 5], "long": sorted(int(random.paretovariate(1) * 300) for _ in range(150_000))}
+    long_tailed = sorted(int(random.paretovariate(1) * 300) for _ in range(150_000))
+    times = {"": [2**62 + 1], "사과": [0, 5, 5], "long": long_tailed}
     rows = [(True, word, time) for word in times for time in times[word]]
     rows += [(False, "x", 1), (True, None, 1), (True, "x", None), (True, "x", -1)]
     attempts = frame(spark, {"was_correct": "boolean", "matched_word": "string", "time_to_type_ms": "bigint"}, rows)
@@ -53,7 +54,8 @@ def test_quantiles_are_real_times_of_nearly_the_right_rank(spark):
 
 
 def test_frequent_mistakes_stand_out_from_many_rare_ones(spark):
-    counts = Counter({"": 50_000} | {f"common {n}": 20 * n for n in range(1, 50)} | {f"rare {n}": 1 for n in range(120_000)})
+    common, rare = {f"common {n}": 20 * n for n in range(1, 50)}, {f"rare {n}": 1 for n in range(120_000)}
+    counts = Counter({"": 50_000} | common | rare)
     rows = [(False, text) for text in counts.elements()] + [(True, "right"), (False, None)] * 5_000
     attempts = frame(spark, {"was_correct": "boolean", "attempted_word": "string"}, rows)
     found, slack = dict(rows_of(sketches.frequent_mistakes(attempts.repartition(4)))), 0.001 * counts.total()
@@ -98,8 +100,10 @@ def test_models_answer_for_every_awkward_example(spark, awkward_dir, small_tasks
 @pytest.mark.parametrize("split", [0, 1])
 def test_models_cope_with_no_or_one_training_example(spark, split):
     events = event_log(spark, *(logged(TYPED_CORRECT, n, word="red", time_to_type_ms=600) for n in range(2)))
-    assert [0 < risk < 1 for risk in values_of(models.predict_mistakes(events, at(split)), "risk")] == [True] * (2 - split)
-    assert values_of(models.predict_typing_times(events, at(split)), "predicted_ms") == pytest.approx([600] * (2 - split))
+    risks = values_of(models.predict_mistakes(events, at(split)), "risk")
+    assert [0 < risk < 1 for risk in risks] == [True] * (2 - split)
+    times = values_of(models.predict_typing_times(events, at(split)), "predicted_ms")
+    assert times == pytest.approx([600] * (2 - split))
 
 
 def test_segments_are_tight_and_ordered(spark, sample_dir):
@@ -116,7 +120,8 @@ def test_session_measures(spark, awkward_dir):
     sql = f"""
         WITH {KEPT}
         SELECT session_id, avg(IF(event_type = 'word_typed_correct', 0, 1)) FILTER ({TYPED}) AS error_rate,
-            avg(IF(event_type = 'word_missed', 1, 0)) FILTER (event_type IN ('word_typed_correct', 'word_missed')) AS miss_rate,
+            avg(IF(event_type = 'word_missed', 1, 0)) FILTER (event_type IN ('word_typed_correct', 'word_missed'))
+            AS miss_rate,
             sum(time_to_type_ms) FILTER ({TIMED}) / sum(length(word)) FILTER ({TIMED}) AS ms_per_char
         FROM kept GROUP BY session_id HAVING ms_per_char IS NOT NULL"""
     assert_matches_sql(segments.session_measures(read_table(spark, awkward_dir, "game_events")), sql, awkward_dir)

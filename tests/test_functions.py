@@ -24,7 +24,8 @@ def utc(*parts):
 
 
 def test_iso_times(check):
-    unreal = ["2026", "2026-2-3", "2026-02-30", "2026-02-01T24:00", "2026-02-01T10:00+18:01", " 2026-02-01", "2026-02-01\n"]
+    unreal = ["2026-02-30", "2026-02-01T24:00", "2026-02-01T10:00+18:01"]
+    unreal += ["2026", "2026-2-3", " 2026-02-01", "2026-02-01\n"]
     expected = {
         "2026-01-27T08:15:02.417Z": utc(2026, 1, 27, 8, 15, 2, 417000),
         "2026-01-27": utc(2026, 1, 27),
@@ -52,7 +53,8 @@ def test_a_file_on_the_mark_belongs_to_that_load(check):
 
 def test_text_after_a_json_value_spoils_it(check):
     spoiled = ["{} x", "{}{}", "{},", "{}]", "{},1]", "", "{'a':1}", "NaN", None]
-    check("string", F.to_json(F.expr(json_sql.parse_json("x"))), {" { } ": "{}", "null": "null"} | dict.fromkeys(spoiled))
+    parsed = F.to_json(F.expr(json_sql.parse_json("x")))
+    check("string", parsed, {" { } ": "{}", "null": "null"} | dict.fromkeys(spoiled))
 
 
 def test_integers_are_read_by_type(check):

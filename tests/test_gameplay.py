@@ -44,9 +44,17 @@ def test_attempts_of_a_load_and_of_the_migration(one_game):
 
 
 def test_replays_under_the_three_definitions_of_a_session_row(spark):
-    rows_by_shape = {"so": (1, 1, 1), "s": (0, 0, 1), "o": (0, 0, 1), "sos": (2, 1, 1), "soso": (4, 2, 1), "ssoo": (4, 1, 1)}
+    rows_by_shape = {
+        "so": (1, 1, 1),
+        "s": (0, 0, 1),
+        "o": (0, 0, 1),
+        "sos": (2, 1, 1),
+        "soso": (4, 2, 1),
+        "ssoo": (4, 1, 1),
+    }
     kinds = {"s": GAME_START, "o": GAME_OVER}
-    events = event_log(spark, *(logged(kinds[kind], n, shape) for shape in rows_by_shape for n, kind in enumerate(shape)))
+    rows = (logged(kinds[kind], n, shape) for shape in rows_by_shape for n, kind in enumerate(shape))
+    events = event_log(spark, *rows)
     builders = (curation.build_sessions, games.sessions_per_game, curation.migrated_sessions)
     ids = [values_of(build(events), "session_id") for build in builders]
     assert {shape: tuple(found.count(shape) for found in ids) for shape in rows_by_shape} == rows_by_shape
@@ -54,7 +62,7 @@ def test_replays_under_the_three_definitions_of_a_session_row(spark):
 
 def test_idle_time_begins_above_five_seconds(spark):
     ends = {"a": 5, "b": 5.001}
-    events = [logged(kind, time, name) for name, end in ends.items() for kind, time in ((GAME_START, 0), (GAME_OVER, end))]
+    events = [logged(GAME_START, 0, name) for name in ends] + [logged(GAME_OVER, ends[name], name) for name in ends]
     assert sorted(rows_of(games.idle_time(event_log(spark, *events)), "gap_ms", "idle_ms")) == [(5000, 0), (5001, 5001)]
 
 
@@ -91,7 +99,8 @@ def test_closest_and_intended_word(spark):
         ("zz", [None, "", "bolt", "blue"], ("bolt", 0, 0.0), None),
         ("q", [], (None, 0, 0.0), None),
     ]
-    events = event_log(spark, *(logged(TYPED_INCORRECT, 0, attempted=text, visible_words=words) for text, words, *_ in cases))
+    mistakes = (logged(TYPED_INCORRECT, 0, attempted=text, visible_words=words) for text, words, *_ in cases)
+    events = event_log(spark, *mistakes)
     closest = grading.closest_match(events).orderBy("event_id")
     assert rows_of(closest, "closest_match", "chars_matched", "match_ratio") == [case[2] for case in cases]
     assert values_of(grading.intended_word(events).orderBy("event_id"), "intended_word") == [case[3] for case in cases]

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -34,7 +35,8 @@ def test_running_totals_do_not_depend_on_the_cuts(spark, cut_count):
 
     def by_hand(row):
         group = [other for other in data if (other[0], other[3]) == (row[0], row[3])]
-        before, after = ([other[4] for other in group if side(other[1:3])] for side in (row[1:3].__gt__, row[1:3].__lt__))
+        before = [other[4] for other in group if other[1:3] < row[1:3]]
+        after = [other[4] for other in group if other[1:3] > row[1:3]]
         return row[2], sum(before), sum(after), max(before, default=None)
 
     assert sorted(rows_of(totals, "n", "before", "after", "most")) == [by_hand(row) for row in data]
@@ -57,7 +59,8 @@ def test_keys_that_fit_a_task_are_not_cut(spark):
 @pytest.mark.parametrize("lot_size", [1, 4, 1000])
 def test_pairs_equal_a_plain_join(spark, lot_size):
     random = Random(lot_size)
-    left, right = ([(random.choice(keys), random.choice([1, 1, 1, 2, 3, None])) for _ in range(40)] for keys in ("aaabc", "aaabd"))
+    values = [1, 1, 1, 2, 3, None]
+    left, right = ([(random.choice(keys), random.choice(values)) for _ in range(40)] for keys in ("aaabc", "aaabd"))
     sides = (frame(spark, {"key": "string", name: "int"}, data) for name, data in (("l", left), ("r", right)))
     expected = Counter((key, x, y) for key, x in left for other, y in right if key == other)
     assert Counter(rows_of(pair_rows(*sides, ["key"], lot_size), "key", "l", "r")) == expected
@@ -99,7 +102,8 @@ def test_broadcasts_are_measured(spark):
 def test_skill_is_the_same_when_the_words_are_too_many_to_broadcast(spark, awkward_dir):
     attempts = read_table(spark, awkward_dir, "word_attempts")
     small, large = (skill_adjusted_difficulty(attempts, *limit) for limit in ((), (0,)))
-    assert dict(rows_of(large, "word", "adjusted_error_rate")) == pytest.approx(dict(rows_of(small, "word", "adjusted_error_rate")))
+    rates = ("word", "adjusted_error_rate")
+    assert dict(rows_of(large, *rates)) == pytest.approx(dict(rows_of(small, *rates)))
 
 
 def test_exact_percentiles(spark):
@@ -114,7 +118,8 @@ def test_exact_percentiles(spark):
 
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = Random(4).sample(range(1000, 1300), 300)
-    links = [*zip(range(200), range(1, 201)), *zip(shuffled, shuffled[1:]), *((2500, leaf) for leaf in range(2000, 2100))]
-    stars = connected_components(frame(spark, {"high": "int", "low": "int"}, [(max(link), min(link)) for link in links]))
+    links = [*pairwise(range(201)), *pairwise(shuffled), *((2500, leaf) for leaf in range(2000, 2100))]
+    descending = [(max(link), min(link)) for link in links]
+    stars = connected_components(frame(spark, {"high": "int", "low": "int"}, descending))
     nodes = {node for link in links for node in link}
     assert sorted(rows_of(stars)) == sorted((node, node // 1000 * 1000) for node in nodes if node % 1000)

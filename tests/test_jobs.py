@@ -53,7 +53,8 @@ def test_attempts_are_merged_by_the_first_arrival_of_their_id(spark, lake):
 
 
 def test_a_late_start_corrects_a_merged_game(spark, lake):
-    events = event_log(spark, logged(GAME_START, 0), logged(GAME_OVER, 200), logged(GAME_START, 110, arrival_ts=at(days=2)))
+    late = logged(GAME_START, 110, arrival_ts=at(days=2))
+    events = event_log(spark, logged(GAME_START, 0), logged(GAME_OVER, 200), late)
     backfill.upsert_sessions(lake, events.where(events.arrival_ts < at(days=1)), at())
     assert values_of(lake.sessions.read(), "game_start_timestamp") == [at(0)]
     backfill.upsert_sessions(lake, events, at(), since=at(days=1))
@@ -72,7 +73,8 @@ def test_merging_load_by_load_equals_brute_force(spark, lake, awkward_dir, small
     first = {}
     for row in sorted(rows_of(events, "arrival_ts", "line_id", "event_id", "session_id", "event_type", "timestamp")):
         first.setdefault(row[2], row[3:])
-    starts, overs = ({(s, time) for s, kind, time in first.values() if kind == wanted} for wanted in (GAME_START, GAME_OVER))
+    starts = {(session, time) for session, kind, time in first.values() if kind == GAME_START}
+    overs = {(session, time) for session, kind, time in first.values() if kind == GAME_OVER}
     expected = [(s, max((t for other, t in starts if other == s and t <= end), default=None), end) for s, end in overs]
     assert Counter(rows_of(lake.sessions.read(), *list(SESSIONS)[:3])) == Counter(expected)
 

@@ -115,7 +115,9 @@ def test_a_later_run_recovers_from_a_failure_at_any_step(lake, monkeypatch, fail
         (fail if is_watermark or f"tables/{failing}/" in journal._folder.path else write)(journal, version, state)
 
     with monkeypatch.context() as patch:
-        patch.setattr(*((QuarantineZone, "append", fail) if failing == "quarantine" else (Journal, "write", write_or_fail)))
+        patch.setattr(Journal, "write", write_or_fail)
+        if failing == "quarantine":
+            patch.setattr(QuarantineZone, "append", fail)
         report = ScheduledLoad(lake).run(at())
     assert (report.succeeded, report.watermark, ScheduledLoad(lake).progress().watermark) == (False, EPOCH, EPOCH)
 

@@ -37,7 +37,9 @@ def test_filters_reach_the_scan(plan):
     assert "GreaterThan(file_created_at" in plan("scan_after_watermark")
 
 
-@pytest.mark.parametrize("name", ["game_totals", "game_sequence", "running_scoreboard", "word_outcomes", "visible_words_replay"])
+@pytest.mark.parametrize(
+    "name", ["game_totals", "game_sequence", "running_scoreboard", "word_outcomes", "visible_words_replay"]
+)
 def test_games_need_one_shuffle_by_id_and_one_by_session(plan, name):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan(name)) == ["session_id", "event_id"]
 

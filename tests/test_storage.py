@@ -28,7 +28,11 @@ def table(lake):
 @pytest.fixture
 def things(spark):
     """Rows from ``(id, days after the first of February, value)``."""
-    return lambda *rows: frame(spark, LAYOUT.schema, [(name, None if day is None else at(days=day), n) for name, day, n in rows])
+
+    def build(*rows):
+        return frame(spark, LAYOUT.schema, [(name, None if day is None else at(days=day), n) for name, day, n in rows])
+
+    return build
 
 
 def contents(table):
@@ -79,7 +83,7 @@ def test_replacing_days_changes_no_file(table, things):
 
 
 def test_a_merge_moves_rows_between_days_and_can_be_repeated(table, things):
-    table.append(things(("moves", 0, 1), ("moves", None, 1), ("doubled", 1, 1), ("doubled", 1, 1), *[("stays", 1, 1)] * 2))
+    table.append(things(("moves", 0, 1), ("moves", None, 1), *[("doubled", 1, 1), ("stays", 1, 1)] * 2))
     source = things(("moves", 2, None), ("doubled", 1, 1), ("new", 3, 1))
     assert table.merge(source, ["id"]) == 3
     assert contents(table) == [("doubled", 1), ("moves", None), ("new", 1), ("stays", 1), ("stays", 1)]
@@ -164,4 +168,5 @@ def test_the_quarantine_reads_its_own_records_like_old_documents(spark, lake):
     assert summary == [(at(hours=12), 3, [("ValidationError", 2), ("ValueError", 1)])]
     assert sorted(values_of(lake.quarantine.records(), "line")) == ["timed out", "timed out", json.dumps(events[2])]
     assert rows_of(document_totals(lake.quarantine.documents())) == [(4, 0, 8)]
-    assert rows_of(errors_by_type(lake.quarantine.documents())) == [("ValidationError", 2), ("ValueError", 2), ("unknown", 1)]
+    by_type = rows_of(errors_by_type(lake.quarantine.documents()))
+    assert by_type == [("ValidationError", 2), ("ValueError", 2), ("unknown", 1)]

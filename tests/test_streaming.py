@@ -79,7 +79,8 @@ def test_the_continuous_load_pairs_across_increments(lake):
         loads.start_load(lake).awaitTermination()
         if number == 1:
             forget_last_commit(lake)
-    assert [rows.count() for rows in (lake.sessions.read(), lake.attempts.read(), lake.quarantine.records())] == [9, 2, 3]
+    outputs = (lake.sessions.read(), lake.attempts.read(), lake.quarantine.records())
+    assert [rows.count() for rows in outputs] == [9, 2, 3]
 
 
 def test_each_id_passes_once(lake, replay):
@@ -98,7 +99,8 @@ def test_hourly_counts(lake, replay):
 
 def test_live_word_stats_equal_the_batch_query(spark, lake, replay):
     tables = awkward_tables(7)
-    attempts, catalog = (frame(spark, EXPORTED_TABLES[name], tables[name]) for name in ("word_attempts", "word_catalog"))
+    attempts = frame(spark, schemas.ATTEMPTS, tables["word_attempts"])
+    catalog = frame(spark, schemas.WORD_CATALOG, tables["word_catalog"])
     replay(lambda lake, rows: monitors.start_word_stats(lake, rows, catalog), tables["word_attempts"], schemas.ATTEMPTS)
     expected = [pytest.approx(row) for row in sorted(rows_of(word_stats(attempts, catalog)))]
     assert sorted(rows_of(monitors.live_word_stats(lake).read())) == expected
@@ -106,7 +108,7 @@ def test_live_word_stats_equal_the_batch_query(spark, lake, replay):
 
 def test_live_leaderboard(lake, replay):
     replay(monitors.start_leaderboard)
-    overs = [e for e in EVENTS if e["event_type"] == GAME_OVER and e["metadata"] and e["metadata"]["final_score"] is not None]
+    overs = [e for e in EVENTS if e["event_type"] == GAME_OVER and (e["metadata"] or {}).get("final_score") is not None]
     best = sorted({(-e["metadata"]["final_score"], e["timestamp"], e["event_id"], e["session_id"]) for e in overs})[:10]
     expected = [(rank, name, session, time, -score) for rank, (score, time, name, session) in enumerate(best, start=1)]
     assert rows_of(monitors.live_leaderboard(lake).read()) == expected
@@ -158,7 +160,8 @@ def test_game_outcomes_equal_brute_force(lake, replay):
     replay(outcomes.start_game_outcomes)
     expected = []
     for session, start in times_of(GAME_START):
-        ends = [end for other, end in times_of(GAME_OVER) if other == session and start < end <= start + timedelta(seconds=95)]
+        deadline = start + timedelta(seconds=95)
+        ends = [end for other, end in times_of(GAME_OVER) if other == session and start < end <= deadline]
         expected.append((session, start, min(ends, default=None), not ends))
     assert sorted(rows_of(outcomes.game_outcomes(lake))) == sorted(expected)
 
@@ -177,7 +180,8 @@ def test_the_scoreboard_shows_the_last_game_of_the_batch_totals(spark, lake, rep
     totals = game_totals(frame(spark, EVENT_LOG, EVENTS)).selectExpr("*", "agrees IS NOT NULL AS finished")
     counters = ("score", "words_typed", "words_missed", "finished")
     last_games = {row[0]: row for row in sorted(rows_of(totals, "session_id", "game_no", *counters))}
-    assert sorted(rows_of(scoreboard.current_games(lake), "session_id", "games", *counters)) == list(last_games.values())
+    current = rows_of(scoreboard.current_games(lake), "session_id", "games", *counters)
+    assert sorted(current) == list(last_games.values())
 
 
 def test_an_earlier_copy_takes_a_start_back(lake, deliver):

@@ -75,7 +75,10 @@ PAYLOAD_CASES = [
     (TYPED_INCORRECT, "match_ratio", [None, 0, 1], [-0.01, 1.01]),
     (WORD_MISSED, "word", ["x"], [ABSENT]),
     (WORD_MISSED, "speed", ["2"], [0]),
-    *((GAME_OVER, name, [0], [-1, ABSENT]) for name in ("final_score", "words_typed", "words_missed", "active_play_time_ms")),
+    (GAME_OVER, "final_score", [0], [-1, ABSENT]),
+    (GAME_OVER, "words_typed", [0], [-1, ABSENT]),
+    (GAME_OVER, "words_missed", [0], [-1, ABSENT]),
+    (GAME_OVER, "active_play_time_ms", [0], [-1, ABSENT]),
     (GAME_OVER, "final_speed", [1], [0]),
     *((GAME_OVER, name, [ABSENT, None, 0], [-1]) for name in ("page_dwell_time_ms", "idle_time_ms")),
 ]
@@ -100,7 +103,8 @@ def test_payload_rules_apply_only_in_strict_validation(spark):
 
 
 def test_own_rules(spark):
-    rules = {GAME_OVER: {"final_score": Rule("{} <= 100 * metadata.words_typed"), "word": Rule(optional=True, null_fails=True)}}
+    plausible, not_null = Rule("{} <= 100 * metadata.words_typed"), Rule(optional=True, null_fails=True)
+    rules = {GAME_OVER: {"final_score": plausible, "word": not_null}}
     events = [sent_event(GAME_OVER), sent_event(GAME_OVER, {"final_score": 101, "word": None})]
     assert values_of(validate(raw_lines(spark, events), rules), "errors") == [None, "final_score,word"]
 
@@ -144,7 +148,8 @@ def test_fast_and_exact_parsing_both_agree_with_python(spark):
 
 
 def test_error_records_quote_what_was_sent(spark):
-    events = ["timed out", sent_event(event_id=17, event_type=None, timestamp=ABSENT), sent_event(WORD_MISSED, {"speed": 0})]
+    unsound = sent_event(event_id=17, event_type=None, timestamp=ABSENT)
+    events = ["timed out", unsound, sent_event(WORD_MISSED, {"speed": 0})]
     records = validate_strictly(raw_lines(spark, events)).select(error_record().alias("error"))
     assert rows_of(records, "error.*") == [
         ("unknown", "unknown", "ValidationError", "The line is not a JSON object", "unknown"),
@@ -155,7 +160,8 @@ def test_error_records_quote_what_was_sent(spark):
 
 def test_each_event_meets_the_rules_of_its_time(spark):
     first = RuleVersion(1, None, PAYLOAD_RULES)
-    second = first.amended(datetime(2026, 2, 1, tzinfo=UTC), {TYPED_CORRECT: {"time_to_type_ms": optional(NOT_NEGATIVE)}})
+    lenient = {TYPED_CORRECT: {"time_to_type_ms": optional(NOT_NEGATIVE)}}
+    second = first.amended(datetime(2026, 2, 1, tzinfo=UTC), lenient)
     third = second.amended(datetime(2026, 3, 1, tzinfo=UTC), {TYPED_CORRECT: {"page_url": Rule()}})
     times = ["2026-01-31T23:59:59.999Z", "2026-02-01", "2026-03-02"]
     events = [sent_event(TYPED_CORRECT, {"time_to_type_ms": None}, timestamp=time) for time in times]

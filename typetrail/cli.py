@@ -79,7 +79,8 @@ def _reprocess(lake: Lake, _: Arguments) -> None:
 
 def _compact_raw(lake: Lake, arguments: Arguments) -> None:
     """Copy the raw zone into a new one with a few large files per day."""
-    maintenance.compact_raw_zone(lake.raw, RawZone(lake.spark, arguments.target), arguments.first_day, arguments.last_day)
+    target = RawZone(lake.spark, arguments.target)
+    maintenance.compact_raw_zone(lake.raw, target, arguments.first_day, arguments.last_day)
 
 
 def _compact_tables(lake: Lake, arguments: Arguments) -> None:
@@ -131,7 +132,7 @@ def _stream(lake: Lake, arguments: Arguments) -> None:
     """Start or resume a stream."""
     name, every = arguments.name, arguments.every
     if (name in RAW_ZONE_STREAMS) == bool(arguments.input):
-        raise SystemExit(f"Every stream needs --input, except {' and '.join(RAW_ZONE_STREAMS)}, which read the raw zone.")
+        raise SystemExit(f"All streams need --input except {' and '.join(RAW_ZONE_STREAMS)}, which read the raw zone.")
 
     def rows(schema: schemas.Schema) -> DataFrame:
         return read_parquet_stream(lake.spark, arguments.input, schemas.ddl(schema), arguments.max_files)
@@ -183,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *positionals: str, on_lake: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        title = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if on_lake:
             added.add_argument("lake", help="the root folder of the lake")
@@ -193,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, "uploads")
     load = command(_load)
-    load.add_argument("--until", type=datetime.fromisoformat, help="the latest landing time to take (default: a minute ago)")
+    load.add_argument("--until", type=datetime.fromisoformat, help="the latest landing time (default: a minute ago)")
     load.add_argument("--flat", action="store_true", help="fill the flat events table, with strict validation")
     load.add_argument("--lookback-days", type=int, help="list no raw folder further back from the watermark")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")

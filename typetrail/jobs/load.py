@@ -83,7 +83,8 @@ def quarantine_by_schedule(lake: Lake, lines: DataFrame, batch: Batch | None = N
     """Judge lines strictly and quarantine the invalid ones under the scheduled load that each belongs to."""
     _, invalid = split_by_validity(validate_strictly(lines))
     batch_time = next_load_time("file_created_at").alias("batch_timestamp")
-    with cached(invalid.select("file_path", "file_created_at", "line", error_record().alias("error"), batch_time)) as refused:
+    refused = invalid.select("file_path", "file_created_at", "line", error_record().alias("error"), batch_time)
+    with cached(refused):
         lake.quarantine.append(refused, batch)
 
 

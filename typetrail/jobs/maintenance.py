@@ -40,7 +40,9 @@ def repair_sessions(lake: Lake, sessions: DataFrame) -> tuple[DayTable, DayTable
     return repaired, unfinished
 
 
-def rebuild_recent_attempts(lake: Lake, last_day: date, processed_at: datetime, lookback: timedelta = LOOKBACK) -> set[str]:
+def rebuild_recent_attempts(
+    lake: Lake, last_day: date, processed_at: datetime, lookback: timedelta = LOOKBACK
+) -> set[str]:
     """Build the latest days of the attempts table again from the raw folders of those same days.
 
     This takes in late files and leaves one row per day and id. A day for which those folders hold no
@@ -54,7 +56,9 @@ def rebuild_recent_attempts(lake: Lake, last_day: date, processed_at: datetime,
     return lake.attempts.replace_days(stamped(recent, processed_at))
 
 
-def compact_raw_zone(source: RawZone, target: RawZone, first_day: date | None = None, last_day: date | None = None) -> None:
+def compact_raw_zone(
+    source: RawZone, target: RawZone, first_day: date | None = None, last_day: date | None = None
+) -> None:
     """Copy a zone, or some of its days, into a few large files per day. The source is only read.
 
     Running it again for the same days adds nothing.

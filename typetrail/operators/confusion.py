@@ -13,9 +13,11 @@ def confusion_groups(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = attempts.where(~F.col("was_correct") & (typed != meant))
     for word in (typed, meant):
         pairs = pairs.join(catalog, word == F.col("word"), "semi")
-    links = checkpoint(pairs.select(F.greatest(typed, meant).alias("high"), F.least(typed, meant).alias("low")).distinct())
+    undirected = pairs.select(F.greatest(typed, meant).alias("high"), F.least(typed, meant).alias("low"))
+    links = checkpoint(undirected.distinct())
 
-    partners = links.select(F.explode(F.array("high", "low")).alias("word")).groupBy("word").agg(F.count("*").alias("partners"))
+    ends = links.select(F.explode(F.array("high", "low")).alias("word"))
+    partners = ends.groupBy("word").agg(F.count("*").alias("partners"))
     stars = connected_components(links).toDF("word", "group_word")
     members = partners.join(stars, "word", "left").withColumn("group_word", F.coalesce("group_word", "word"))
     sizes = stars.groupBy("group_word").agg((F.count("*") + 1).alias("group_size"))
@@ -43,4 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a link to a lesser node has no other link."""
     ends = links.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
-    return ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("links")).where("side = 0 AND links > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.some(F.col("side") == 0).alias("has_lesser"), F.count("*").alias("links"))
+    return nodes.where("has_lesser AND links > 1").isEmpty()

@@ -59,7 +59,8 @@ def game_report() -> list[str]:
 
 def game_starts(events: DataFrame, *more: Column) -> DataFrame:
     """The part of a session row that comes from its game start."""
-    return events.where(is_type(GAME_START)).select("session_id", F.col("timestamp").alias("game_start_timestamp"), *more)
+    starts = events.where(is_type(GAME_START))
+    return starts.select("session_id", F.col("timestamp").alias("game_start_timestamp"), *more)
 
 
 def game_overs(events: DataFrame, *more: Column) -> DataFrame:
@@ -97,7 +98,8 @@ def attempts_as_sent(events: DataFrame) -> DataFrame:
 def build_attempts(events: DataFrame) -> DataFrame:
     """Attempt rows as a load writes them: 32-bit integers, the speed to one decimal, the screen as JSON."""
     narrowed = {name: F.col(name).try_cast("int") for name in NARROW_ATTEMPT_COLUMNS}
-    return lists_as_json(attempts_as_sent(events)).withColumns(narrowed | {"current_speed": F.round("current_speed", 1)})
+    rounded = {"current_speed": F.round("current_speed", 1)}
+    return lists_as_json(attempts_as_sent(events)).withColumns(narrowed | rounded)
 
 
 def migrated_attempts(events: DataFrame) -> DataFrame:

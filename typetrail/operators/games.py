@@ -50,7 +50,8 @@ class Games:
         """Every event with its ``game_no``, 0 before the first start, and whether it is ``after_game_over``."""
         kept = first_arrivals(self._log, "session_id", "event_type", *PLAY_ORDER, *self._columns)
         boundary = F.when(is_type(*GAME_BOUNDARIES), F.struct(*PLAY_ORDER, is_type(GAME_OVER).alias("is_over")))
-        before = with_totals(kept, self._session_cuts, starts=sum_before(one_if(GAME_START)), boundary=max_before(boundary))
+        starts = sum_before(one_if(GAME_START))
+        before = with_totals(kept, self._session_cuts, starts=starts, boundary=max_before(boundary))
         return before.select(
             *kept.columns,
             (F.col("starts") + one_if(GAME_START)).alias("game_no"),
@@ -148,7 +149,8 @@ def game_timing(events: DataFrame) -> DataFrame:
     )
     active = millis_between("started_at", "ended_at")
     dwell = F.try_add(active, "waited_ms")
-    return games.select(*GAME, active.alias("active_ms"), dwell.alias("dwell_ms"), "reported_active_ms", "reported_dwell_ms")
+    reported = ("reported_active_ms", "reported_dwell_ms")
+    return games.select(*GAME, active.alias("active_ms"), dwell.alias("dwell_ms"), *reported)
 
 
 def idle_time(events: DataFrame, threshold_ms: int = IDLE_THRESHOLD_MS) -> DataFrame:
@@ -175,7 +177,8 @@ def verified_leaderboard(events: DataFrame, size: int = 10) -> DataFrame:
     verified = games.where("score = reported_score").fillna({"country": UNKNOWN_PLACE})
     # Spark applies the limit before the shuffle too, so a country never arrives whole in one task.
     rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("score"), "game_over_timestamp", *GAME))
-    return verified.select("country", rank.alias("rank"), *GAME, "game_over_timestamp", "score").where(F.col("rank") <= size)
+    ranked = verified.select("country", rank.alias("rank"), *GAME, "game_over_timestamp", "score")
+    return ranked.where(F.col("rank") <= size)
 
 
 def game_funnel(events: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def errors_with_events(documents: DataFrame) -> DataFrame:
         F.expr(as_elements("document.validation_errors")).alias("record"),
         F.coalesce(F.expr(as_elements("document.invalid_events")), F.array()).alias("event"),
     )
-    pairs = lists.select("file_path", "batch_timestamp", F.posexplode(F.arrays_zip("record", "event")).alias("pos", "pair"))
+    zipped = F.posexplode(F.arrays_zip("record", "event")).alias("pos", "pair")
+    pairs = lists.select("file_path", "batch_timestamp", zipped)
     return (
         pairs.where(F.isnotnull("pair.record"))
         .withColumn("error", F.expr(as_object("pair.record", ERROR_MEMBERS)))

@@ -101,7 +101,8 @@ class RuleVersion:
 
 _FIRST = RuleVersion(1, None, PAYLOAD_RULES)
 # Input methods for Korean hide the first keystroke, so their typing time is unknown rather than wrong.
-_SECOND = _FIRST.amended(datetime(2026, 1, 26, tzinfo=UTC), {TYPED_CORRECT: {"time_to_type_ms": optional(NOT_NEGATIVE)}})
+_UNTIMED = {"time_to_type_ms": optional(NOT_NEGATIVE)}
+_SECOND = _FIRST.amended(datetime(2026, 1, 26, tzinfo=UTC), {TYPED_CORRECT: _UNTIMED})
 # Attempts must list the screen under its current name; ``available_words`` no longer suffices.
 _SCREEN = {"visible_words": Rule(), "visible_words_count": Rule(NOT_NEGATIVE)}
 _THIRD = _SECOND.amended(datetime(2026, 2, 9, tzinfo=UTC), {TYPED_CORRECT: _SCREEN, TYPED_INCORRECT: _SCREEN})

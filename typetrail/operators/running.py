@@ -83,7 +83,7 @@ class Cuts:
         passed = F.aggregate(
             strides,
             F.lit(0),
-            lambda count, stride: F.when(F.get(points, count + stride - 1) <= position, count + stride).otherwise(count),
+            lambda done, stride: F.when(F.get(points, done + stride - 1) <= position, done + stride).otherwise(done),
         )
         return F.when(self.is_cut(), passed).otherwise(-1)
 

@@ -79,7 +79,8 @@ def _with_copy_no(games: Games, rows: DataFrame) -> DataFrame:
 
     The removals that found nothing are as many as removals have ever been ahead of spawns.
     """
-    counted = games.with_totals(rows, ["word"], spawns=sum_before(one_if(WORD_SPAWN)), removals=sum_before(one_if(*REMOVALS)))
+    spawns, removals = sum_before(one_if(WORD_SPAWN)), sum_before(one_if(*REMOVALS))
+    counted = games.with_totals(rows, ["word"], spawns=spawns, removals=removals)
     lead = F.when(is_type(*REMOVALS), F.col("removals") + 1 - F.col("spawns"))
     in_vain = F.greatest("greatest_lead", F.lit(0))
     copy_no = F.when(is_type(WORD_SPAWN), F.col("spawns") + 1).when(lead <= in_vain, F.col("removals") + 1 - in_vain)

@@ -48,4 +48,5 @@ def player_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> Data
     points = sessions.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
     ranks = np.argsort(np.argsort(np.sum(model.clusterCenters(), axis=1)))
-    return model.transform(points).select(*sessions.columns, F.get(F.lit(ranks.tolist()), "prediction").alias("segment"))
+    segment = F.get(F.lit(ranks.tolist()), "prediction")
+    return model.transform(points).select(*sessions.columns, segment.alias("segment"))

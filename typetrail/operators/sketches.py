@@ -21,12 +21,14 @@ def player_sketches(events: DataFrame) -> DataFrame:
     """A summary of the distinct sessions of each day and country."""
     # Hashing first, because the sketch would ignore a session id that is empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("session_id"), HLL_PRECISION)
-    return events.groupBy(day_start(utc_day("timestamp")).alias("day_start"), "web_context.country").agg(sketch.alias("sketch"))
+    day = day_start(utc_day("timestamp"))
+    return events.groupBy(day.alias("day_start"), "web_context.country").agg(sketch.alias("sketch"))
 
 
 def estimate_players(sketches: DataFrame) -> DataFrame:
     """Daily and trailing-week players per country. A day may have several sketches, which may overlap."""
-    daily = sketches.groupBy(utc_day("day_start").alias("day"), "country").agg(F.hll_union_agg("sketch").alias("sketch"))
+    day = utc_day("day_start")
+    daily = sketches.groupBy(day.alias("day"), "country").agg(F.hll_union_agg("sketch").alias("sketch"))
     weekly = with_trailing_week(daily, ["country"], players_7d=F.hll_sketch_estimate(F.hll_union_agg("sketch")))
     return weekly.select("day", "country", F.hll_sketch_estimate("sketch").alias("players"), "players_7d")
 
@@ -53,7 +55,7 @@ def frequent_mistakes(attempts: DataFrame, tolerance: float = 0.001) -> DataFram
         attempts.where("NOT was_correct AND attempted_word IS NOT NULL")
         .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(attempted_word, {10 * most})").alias("texts"))
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(attempted_word, {10 * most}) AS texts"))
         # Without any grouping key the merge would fail when there is nothing to merge.
         .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(texts, {10 * most})").alias("texts"))

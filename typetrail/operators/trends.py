@@ -73,7 +73,8 @@ def error_rates(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
 
     A session gets a single country first, so that its replays do not multiply its attempts.
     """
-    countries = sessions.where(F.col("country") != UNKNOWN_PLACE).groupBy("session_id").agg(F.min("country").alias("country"))
+    placed = sessions.where(F.col("country") != UNKNOWN_PLACE)
+    countries = placed.groupBy("session_id").agg(F.min("country").alias("country"))
     level = F.get(F.lit(["day_country", "day", "country", "all"]), F.grouping_id().cast("int"))
     return (
         attempts.select("attempt_id", "session_id", "timestamp", "was_correct")
@@ -91,7 +92,8 @@ def error_rates(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
 def arrival_lateness(events: DataFrame) -> DataFrame:
     """Per arrival day, how late events came: counts beyond one load and the lookback, and exact percentiles."""
     delay = millis_between("timestamp", "arrival_ts")
-    delays = first_arrivals(events, utc_day("arrival_ts").alias("day"), delay.alias("value")).groupBy("day", "value").count()
+    kept = first_arrivals(events, utc_day("arrival_ts").alias("day"), delay.alias("value"))
+    delays = kept.groupBy("day", "value").count()
 
     def events_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -103,6 +105,10 @@ def arrival_lateness(events: DataFrame) -> DataFrame:
         events_where(F.col("value") > LOOKBACK // timedelta(milliseconds=1)).alias("over_7d"),
     )
     percentiles = values_at(
-        delays, ["day"], p50_delay_ms=percentile_place(50), p99_delay_ms=percentile_place(99), max_delay_ms=percentile_place(100)
+        delays,
+        ["day"],
+        p50_delay_ms=percentile_place(50),
+        p99_delay_ms=percentile_place(99),
+        max_delay_ms=percentile_place(100),
     )
     return join_by_key(counts, percentiles, ["day"])

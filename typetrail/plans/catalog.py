@@ -13,11 +13,13 @@ scripts AS (
     FROM word_sources),
 padded AS (SELECT source_id, lang, generate_subscripts(found, 1) AS place, unnest(found) AS literal FROM scripts),
 literals AS (
-    SELECT *, regexp_replace(literal, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS word FROM padded WHERE word != '')"""
+    SELECT *, regexp_replace(literal, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS word
+    FROM padded WHERE word != '')"""
 
 WORD_LIST_EXTRACT_SQL = f"""
 WITH {_LITERALS}
-SELECT source_id, word, lang, CAST(row_number() OVER (PARTITION BY source_id ORDER BY min(place)) AS INTEGER) AS position,
+SELECT source_id, word, lang,
+    CAST(row_number() OVER (PARTITION BY source_id ORDER BY min(place)) AS INTEGER) AS position,
     count(*) AS occurrences
 FROM literals
 GROUP BY source_id, word, lang"""

@@ -77,7 +77,8 @@ SELECT 'top_rankings' AS section, rank AS position, session_id,
     strftime(game_start_timestamp, '%Y-%m-%dT%H:%M:%S.%gZ') AS game_start_timestamp, final_score
 FROM ranked
 UNION ALL BY NAME
-SELECT 'word_stats' AS section, CAST(row_number() OVER (ORDER BY lang, cnt DESC, intended_word) AS INTEGER) AS position, *
+SELECT 'word_stats' AS section,
+    CAST(row_number() OVER (ORDER BY lang, cnt DESC, intended_word) AS INTEGER) AS position, *
 FROM ({WORD_STATS_SQL})"""
 
 

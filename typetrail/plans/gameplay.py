@@ -19,7 +19,8 @@ def game_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSIONS_PER_GAME_SQL = f"""
 WITH {PLAYED}
 SELECT session_id, game_no, game_start_timestamp, timestamp AS game_over_timestamp, {GAME_REPORT}
-FROM overs JOIN (SELECT session_id, game_no, timestamp AS game_start_timestamp FROM starts) USING (session_id, game_no)"""
+FROM overs JOIN (SELECT session_id, game_no, timestamp AS game_start_timestamp FROM starts)
+    USING (session_id, game_no)"""
 
 
 def sessions_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GAME_TOTALS_SQL = f"""
 WITH {PLAYED}
-SELECT totals.*, final_score AS reported_score, overs.words_typed AS reported_typed, overs.words_missed AS reported_missed,
+SELECT totals.*, final_score AS reported_score,
+    overs.words_typed AS reported_typed, overs.words_missed AS reported_missed,
     CASE WHEN event_id IS NOT NULL
          THEN (score = final_score AND totals.words_typed = reported_typed AND totals.words_missed = reported_missed)
               IS TRUE END AS agrees
@@ -100,7 +102,8 @@ def running_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
 VERIFIED_LEADERBOARD_SQL = f"""
 WITH {PLAYED}
 SELECT coalesce(country, 'UNKNOWN') AS country,
-    CAST(row_number() OVER (PARTITION BY coalesce(country, 'UNKNOWN') ORDER BY score DESC, timestamp, session_id, game_no)
+    CAST(row_number() OVER (PARTITION BY coalesce(country, 'UNKNOWN')
+                            ORDER BY score DESC, timestamp, session_id, game_no)
          AS INTEGER) AS rank,
     session_id, game_no, timestamp AS game_over_timestamp, score
 FROM totals JOIN overs USING (session_id, game_no)
@@ -117,7 +120,8 @@ GAME_FUNNEL_SQL = f"""
 WITH {PLAYED},
 games AS (
     SELECT CAST(min(timestamp) AS DATE) AS day, bool_or({TYPED}) AS has_attempt,
-        bool_or(event_type = 'game_over') AS has_end, game_no < max(game_no) OVER (PARTITION BY session_id) AS has_replay
+        bool_or(event_type = 'game_over') AS has_end,
+        game_no < max(game_no) OVER (PARTITION BY session_id) AS has_replay
     FROM played
     GROUP BY session_id, game_no)
 SELECT day, count(*) AS started, count(*) FILTER (has_attempt) AS attempted,
@@ -134,7 +138,8 @@ def game_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Plays every game event by event. ``screen`` lists the spawns on screen before the event.
 _REPLAY = f"""{PLAYED},
-steps AS MATERIALIZED (SELECT session_id, game_no, event_no, event_id, event_type, timestamp, word, visible_words FROM played),
+steps AS MATERIALIZED (
+    SELECT session_id, game_no, event_no, event_id, event_type, timestamp, word, visible_words FROM played),
 screens AS (
     SELECT session_id, game_no, event_no, CAST([] AS STRUCT(id VARCHAR, text VARCHAR)[]) AS screen
     FROM steps
@@ -183,7 +188,8 @@ def word_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 _COMPARED = f"""{KEPT},
 compared AS (
     SELECT *, lower(coalesce(attempted, '')) AS typed,
-        [{{'word': w, 'chars': len([n FOR n IN range(1, least(length(w), length(typed)) + 1) IF lower(w)[:n] = typed[:n]])}}
+        [{{'word': w,
+           'chars': len([n FOR n IN range(1, least(length(w), length(typed)) + 1) IF lower(w)[:n] = typed[:n]])}}
          FOR w IN coalesce(visible_words, available_words, []) IF w != ''] AS candidates
     FROM kept
     WHERE {TYPED})"""

@@ -63,7 +63,8 @@ def upload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_UPLOADS_SQL = f"""
 WITH {_LANDED}
-SELECT folder, event_id, session_id, event_type, time_text AS timestamp, timezone, language, country, region FROM judged"""
+SELECT folder, event_id, session_id, event_type, time_text AS timestamp, timezone, language, country, region
+FROM judged"""
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,8 @@ def versioned_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATION_ALERTS_SQL = f"""
 WITH {LINES}, {JUDGED},
-marks AS (SELECT unnest(generate_series(min({NEXT_LOAD}), max({NEXT_LOAD}), INTERVAL 6 HOUR)) AS batch_timestamp FROM lines)
+marks AS (
+    SELECT unnest(generate_series(min({NEXT_LOAD}), max({NEXT_LOAD}), INTERVAL 6 HOUR)) AS batch_timestamp FROM lines)
 SELECT batch_timestamp, count(line) AS total_events, count(line) - count(envelope_errors) AS valid_count,
     count(envelope_errors) AS invalid_count, IF(total_events = 0, 1, valid_count / total_events) AS validation_rate,
     {ALERT} AS alert

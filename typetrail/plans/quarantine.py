@@ -111,5 +111,6 @@ FROM judged"""
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair quarantined events, resubmit those that now pass, and list the verdict on each."""
-    verdicts = reprocess_quarantine(Lake.scratch(spark), read_texts(spark, data_dir, "quarantine_docs"), datetime.now(UTC))
+    documents = read_texts(spark, data_dir, "quarantine_docs")
+    verdicts = reprocess_quarantine(Lake.scratch(spark), documents, datetime.now(UTC))
     return verdicts.read().select("file_path", "position", "status", "event_id", "event_type", "event_time")

@@ -87,7 +87,8 @@ judged AS (
             IF(event_type IN {EVENT_TYPES}, NULL, 'event_type'),
             IF(timestamp IS NOT NULL, NULL, 'timestamp'),
             IF(coalesce(json_type(doc, '$.web_context'), 'NULL') IN ('NULL', 'OBJECT')
-               AND list_has_all(['NULL', 'VARCHAR'], json_type(doc, {[f"$.web_context.{name}" for name in WEB_CONTEXT]})),
+               AND list_has_all(['NULL', 'VARCHAR'],
+                                json_type(doc, {[f"$.web_context.{name}" for name in WEB_CONTEXT]})),
                NULL, 'web_context'),
             IF(json_type(doc, '$.metadata') = 'OBJECT', NULL, 'metadata')), '')) AS envelope_errors,
         CASE event_type
@@ -108,7 +109,8 @@ judged AS (
                 'active_play_time_ms': active_play_time_ms >= 0, 'final_speed': final_speed > 0,
                 'page_dwell_time_ms?': page_dwell_time_ms >= 0, 'idle_time_ms?': idle_time_ms >= 0}}
         END AS type_rules,
-        map_concat(type_rules, MAP {{'page_url?': page_url IS NOT NULL, 'user_agent?': user_agent IS NOT NULL}}) AS rules,
+        map_concat(type_rules, MAP {{'page_url?': page_url IS NOT NULL, 'user_agent?': user_agent IS NOT NULL}})
+            AS rules,
         nullif(array_to_string(list_sort([
             rtrim(rule.key, '?') FOR rule IN map_entries(rules)
             IF rule.value IS NOT TRUE AND NOT (ends_with(rule.key, '?')
@@ -133,7 +135,8 @@ kept AS (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY event_id O
 PLAYED = f"""{KEPT},
 numbered AS (
     SELECT *,
-        count(*) FILTER (event_type = 'game_start') OVER (PARTITION BY session_id ORDER BY timestamp, line_id) AS game_no
+        count(*) FILTER (event_type = 'game_start') OVER (PARTITION BY session_id ORDER BY timestamp, line_id)
+            AS game_no
     FROM kept),
 sequenced AS (
     SELECT *, row_number() OVER game AS event_no,

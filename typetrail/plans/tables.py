@@ -69,7 +69,8 @@ def migration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENTS_FLATTEN_SQL = f"""
 WITH {EVENTS}
 SELECT * EXCLUDE (arrival_ts, line_id) REPLACE (
-    CAST(to_json(visible_words) AS VARCHAR) AS visible_words, CAST(to_json(available_words) AS VARCHAR) AS available_words)
+    CAST(to_json(visible_words) AS VARCHAR) AS visible_words,
+    CAST(to_json(available_words) AS VARCHAR) AS available_words)
 FROM events"""
 
 

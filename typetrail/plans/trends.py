@@ -32,7 +32,8 @@ def word_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 SPEED_TRENDS_SQL = f"""
 WITH {KEPT},
 daily AS (
-    SELECT CAST(timestamp AS DATE) AS day, lang, count(*) AS words, sum(length(word)) AS chars, sum(time_to_type_ms) AS ms
+    SELECT CAST(timestamp AS DATE) AS day, lang, count(*) AS words,
+        sum(length(word)) AS chars, sum(time_to_type_ms) AS ms
     FROM kept JOIN (SELECT DISTINCT lang, word FROM word_catalog) USING (word)
     WHERE event_type = 'word_typed_correct' AND time_to_type_ms BETWEEN 1 AND 90000
     GROUP BY ALL)

@@ -65,7 +65,9 @@ def live_leaderboard(lake: Lake) -> DayTable:
     return lake.table("live_leaderboard", Layout({"rank": "int", **entry}, cluster_by=("rank",)))
 
 
-def start_leaderboard(lake: Lake, events: DataFrame, every: str | None = None, size: int = RANKING_SIZE) -> StreamingQuery:
+def start_leaderboard(
+    lake: Lake, events: DataFrame, every: str | None = None, size: int = RANKING_SIZE
+) -> StreamingQuery:
     """Keep the best reported scores. The published list is all the state there is: who left it never returns."""
     table = live_leaderboard(lake)
     entries = events.where(is_type(GAME_OVER) & F.isnotnull("metadata.final_score")).select(
@@ -92,7 +94,8 @@ def start_validation_alerts(lake: Lake, lines: DataFrame, every: str | None = No
 
     def store(changed: DataFrame, _: Batch) -> None:
         _update(validation_windows(lake), changed, "window_start")
-        for alert, count, latest in changed.groupBy("alert").agg(F.count("*"), iso_text(F.max("window_start"))).collect():
+        levels = changed.groupBy("alert").agg(F.count("*"), iso_text(F.max("window_start")))
+        for alert, count, latest in levels.collect():
             log.log(LOG_LEVELS[alert], "%d windows of raw lines are rated %s, the latest from %s", count, alert, latest)
 
     return _start(lake, "validation_alerts", windows.withColumn("window_start", F.col("window.start")), store, every)

@@ -16,7 +16,9 @@ from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 from typetrail.streaming.runner import start_stream
 
-BOUNDARIES = Layout({"session_id": "string", "event_type": "string", "timestamp": "timestamp"}, "timestamp", ("session_id",))
+BOUNDARIES = Layout(
+    {"session_id": "string", "event_type": "string", "timestamp": "timestamp"}, "timestamp", ("session_id",)
+)
 MATCHES = Layout(
     {"session_id": "string", "game_start_timestamp": "timestamp", "game_over_timestamp": "timestamp"},
     "game_start_timestamp",

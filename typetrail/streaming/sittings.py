@@ -22,7 +22,9 @@ from typetrail.streaming.runner import start_stream
 SITTINGS = Layout(SPANS | {"closed_at": "timestamp"}, "closed_at", ("session_id",))
 
 
-def start_sittings(lake: Lake, events: DataFrame, every: str | None = None, gap: timedelta = SITTING_GAP) -> StreamingQuery:
+def start_sittings(
+    lake: Lake, events: DataFrame, every: str | None = None, gap: timedelta = SITTING_GAP
+) -> StreamingQuery:
     """Hold each sitting until nothing has arrived for it for the length of the gap, then release it.
 
     The clock is the latest ``arrival_ts`` of the increment, because the browsers' clocks disagree.
@@ -41,7 +43,8 @@ def start_sittings(lake: Lake, events: DataFrame, every: str | None = None, gap:
             is_quiet = F.unix_micros("last_arrival") < clock - micros(gap)
             table.swap(days, sittings.withColumn("closed_at", F.when(is_quiet, shifted("last_timestamp", gap))), batch)
 
-    return start_stream(lake, "sittings", events.select("session_id", "event_type", "timestamp", "arrival_ts"), assemble, every)
+    rows = events.select("session_id", "event_type", "timestamp", "arrival_ts")
+    return start_stream(lake, "sittings", rows, assemble, every)
 
 
 def release_held_sittings(lake: Lake, gap: timedelta = SITTING_GAP) -> None:
@@ -68,5 +71,6 @@ def _days_to_reopen(table: DayTable, spans: DataFrame, first_day: str, gap: time
     reach = spans.groupBy("session_id").agg(
         F.min("first_timestamp").alias("earliest"), shifted(F.max("last_timestamp"), gap).alias("latest")
     )
-    touched = table.read(candidates).join(reach, "session_id").where("closed_at >= earliest AND first_timestamp <= latest")
+    released = table.read(candidates).join(reach, "session_id")
+    touched = released.where("closed_at >= earliest AND first_timestamp <= latest")
     return distinct_days(touched, SITTINGS.day())
