@@ -13,6 +13,8 @@ from typetrail.sources.lake import Lake
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

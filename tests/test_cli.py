@@ -44,6 +44,7 @@ def test_from_uploads_to_the_dashboard(run, lake, tmp_path):
 def test_a_failed_load_exits_with_one(run, lake):
     folder = Path(lake.state_folder("scheduled_load"))
     folder.mkdir(parents=True)
+    # Made up for the test: a watermark file that was cut off.
     (folder / "000000000001.json").write_text("")
     assert json.loads(run("load", lake.root, exit_code=1))["succeeded"] is False
 

@@ -52,6 +52,7 @@ def test_a_file_on_the_mark_belongs_to_that_load(check):
 
 
 def test_text_after_a_json_value_spoils_it(check):
+    # Made up for the test: texts that a lenient parser would accept.
     spoiled = ["{} x", "{}{}", "{},", "{}]", "{},1]", "", "{'a':1}", "NaN", None]
     parsed = F.to_json(F.expr(json_sql.parse_json("x")))
     check("string", parsed, {" { } ": "{}", "null": "null"} | dict.fromkeys(spoiled))
@@ -63,6 +64,10 @@ def test_integers_are_read_by_type(check):
     check("string", F.expr(json_sql.as_integer("parse_json(x)")), readable | dict.fromkeys(unreadable))
 
 
+def test_lower_case_is_that_of_unicode(check):
+    check("string", text.lower_case("x"), {word: word.lower() for word in ("RED", "I사", "İ", "ΟΔΟΣ", "ẞ")})
+
+
 def test_literals_are_found_outside_comments(check):
     expected = {
         """/* "no" */ ["a", ' b '] // "no"\n'c" """: ["a", " b ", "c"],

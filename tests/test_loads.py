@@ -1,4 +1,4 @@
-"""The broken bodies and lines in this module are made up for the tests."""
+"""The broken bodies, lines and watermarks in this module are made up for the tests."""
 
 import json
 import logging

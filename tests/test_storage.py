@@ -110,6 +110,7 @@ def test_a_journal_refuses_a_second_writer_and_a_damaged_entry(spark, tmp_path):
     assert journal.read() == (10, {"n": 10})
     with pytest.raises(FileExistsError):
         journal.write(10, {"n": 0})
+    # Made up for the test: an entry that was cut off.
     (tmp_path / "000000000011.json").write_text('{"n"')
     with pytest.raises(UnreadableState):
         journal.read()

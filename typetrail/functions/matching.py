@@ -6,6 +6,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from typetrail.functions.text import lower_case
+
 
 def common_prefix_length(left: Column, right: Column) -> Column:
     """The number of leading code points that two texts share."""
@@ -29,7 +31,7 @@ def two_decimals(ratio: Column) -> Column:
 
 def equal_word(typed: Column, words: Column) -> Column:
     """The first word that equals the text, ignoring case."""
-    return F.get(F.filter(words, lambda word: F.lower(word) == typed), 0)
+    return F.get(F.filter(words, lambda word: lower_case(word) == typed), 0)
 
 
 def prefix_matches(typed: Column, words: Column) -> Column:
@@ -37,7 +39,7 @@ def prefix_matches(typed: Column, words: Column) -> Column:
     return F.transform(
         words,
         lambda word, place: F.struct(
-            common_prefix_length(typed, F.lower(word)).alias("chars"), place.alias("place"), word.alias("word")
+            common_prefix_length(typed, lower_case(word)).alias("chars"), place.alias("place"), word.alias("word")
         ),
     )
 
@@ -53,7 +55,7 @@ def closest_word(matches: Column) -> Column:
     first = F.struct(F.get(matches, 0)["word"].alias("word"), longest.alias("chars"), F.lit(0.0).alias("ratio"))
 
     def better(best: Column, match: Column) -> Column:
-        ratio = match["chars"] / F.length(F.lower(match["word"]))
+        ratio = match["chars"] / F.length(lower_case(match["word"]))
         winner = F.struct(match["word"].alias("word"), best["chars"].alias("chars"), two_decimals(ratio).alias("ratio"))
         return F.when((match["chars"] == best["chars"]) & (ratio > best["ratio"]), winner).otherwise(best)
 

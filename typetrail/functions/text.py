@@ -14,6 +14,11 @@ LONGEST_UNBROKEN_WORD = 16
 DISPLAY_LINE = r"(?s).{12,18}(?=.)"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case. Plain ``lower`` follows the JVM's locale, in which 'I' need not become 'i'."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def quoted_literals(script: Column | str) -> Column:
     """The contents of a script's quoted literals in text order, leaving out comments."""
     code = F.regexp_replace(F.regexp_replace(script, BLOCK_COMMENT, "$1"), LINE_COMMENT, "")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type, words_on_screen
 from typetrail.functions.matching import closest_word, equal_word, prefix_matches
+from typetrail.functions.text import lower_case
 from typetrail.operators.dedup import first_arrivals
 from typetrail.schemas import TYPED_CORRECT, TYPED_EVENTS, TYPED_INCORRECT
 
@@ -65,4 +66,5 @@ def _attempts(events: DataFrame, event_types: Sequence[str], logged: str) -> Dat
     # Events of other types take part in the deduplication, but without any payload.
     attempt = F.when(is_type(*event_types), F.struct("metadata.attempted", words_on_screen().alias("words"), logged))
     attempts = first_arrivals(events, attempt.alias("attempt")).where(F.isnotnull("attempt"))
-    return attempts.select("event_id", "attempt.*").withColumn("typed", F.lower(F.coalesce("attempted", F.lit(""))))
+    typed = lower_case(F.coalesce("attempted", F.lit("")))
+    return attempts.select("event_id", "attempt.*").withColumn("typed", typed)

@@ -17,6 +17,7 @@ from typetrail.functions.json_sql import (
     as_whole_number,
     parse_json,
 )
+from typetrail.functions.text import lower_case
 from typetrail.functions.times import epoch_time, iso_text
 from typetrail.operators.parsing import with_computed
 from typetrail.operators.validation import UNKNOWN
@@ -105,7 +106,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     epoch = F.expr(as_whole_number("_members['timestamp']"))
     fixes = members.withColumns(
         {
-            "_type": F.lower(F.trim(F.expr(as_string("_members['event_type']")))),
+            "_type": lower_case(F.trim(F.expr(as_string("_members['event_type']")))),
             "_time": F.when(epoch.between(*REPAIRABLE_EPOCHS), epoch_time(epoch.cast("bigint"))),
         }
     )

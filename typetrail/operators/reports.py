@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type
 from typetrail.functions.matching import common_prefix_length
+from typetrail.functions.text import lower_case
 from typetrail.functions.times import utc_day
 from typetrail.operators.skew import repeat_rows
 from typetrail.schemas import GAME_LENGTH_MS, MISSES_TO_LOSE, TYPED_INCORRECT
@@ -70,7 +71,7 @@ def character_confusions(attempts: DataFrame) -> DataFrame:
 
     Case is ignored, as in the game. ``typed`` is empty if the text stops short, ``expected`` if it runs on.
     """
-    text, word = F.lower("attempted_word"), F.lower("intended_word")
+    text, word = lower_case("attempted_word"), lower_case("intended_word")
     pairs = attempts.where(~F.col("was_correct")).groupBy("attempted_word", "intended_word").count()
     return (
         pairs.where(text != word)

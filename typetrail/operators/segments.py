@@ -1,5 +1,7 @@
 """Kinds of player, found by clustering sessions on accuracy, misses and pace."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from typetrail.functions.events import has_pace, is_type
 from typetrail.operators.dedup import first_arrivals
 from typetrail.schemas import TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED
-from typetrail.session import checkpoint
+from typetrail.session import checkpoint, run_together
 
 MEASURES = ("error_rate", "miss_rate", "ms_per_char")
+# K-means can settle for a poor grouping, so the best of a few tries is kept.
+RESTARTS = 3
 
 
 def session_measures(events: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def session_measures(events: DataFrame) -> DataFrame:
     return measures.where(F.isnotnull("ms_per_char"))
 
 
-def player_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
+def player_segments(events: DataFrame, segments: int = 4) -> DataFrame:
     """``session_measures`` with a ``segment`` from k-means on the standardized measures.
 
     Segments are numbered from the strongest players to the weakest, so they keep their meaning from one
@@ -46,7 +50,8 @@ def player_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> Data
         return sessions.withColumn("segment", F.lit(0))
     scores = ((F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in zip(MEASURES, means, deviations))
     points = sessions.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+    fits = (partial(KMeans(k=segments, seed=seed, tol=0.01).fit, points) for seed in range(RESTARTS))
+    model = min(run_together(events.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     ranks = np.argsort(np.argsort(np.sum(model.clusterCenters(), axis=1)))
     segment = F.get(F.lit(ranks.tolist()), "prediction")
     return model.transform(points).select(*sessions.columns, segment.alias("segment"))

@@ -16,7 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every Column triples the time it takes to build a plan.
+    # A load alone compiles about as many classes as the default of 100, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every Column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
