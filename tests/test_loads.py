@@ -2,7 +2,7 @@
 
 import json
 import logging
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -102,6 +102,13 @@ def test_a_lookback_limits_the_folders_that_are_listed(lake):
     assert stored(lake)[0] == ["4", "a"]
 
 
+def test_uploads_that_land_in_an_old_folder_are_found(spark, lake):
+    for name in ("a", "b"):
+        land_uploads(lake, frame(spark, UPLOADS, [(1, at(days=-900), "KR", "11", json.dumps(game(name)))]))
+        ScheduledLoad(lake).run(datetime.now(UTC))
+    assert stored(lake)[0] == ["a", "b"]
+
+
 @pytest.mark.parametrize("failing", ["sessions", "attempts", "quarantine", "watermark"])
 def test_a_later_run_recovers_from_a_failure_at_any_step(lake, monkeypatch, failing):
     land_file(lake, "a.json.gz", at(), [*game("a"), "oops"])

@@ -126,7 +126,7 @@ def test_the_raw_zone_gives_the_lines_of_event_files_unchanged(lake):
 def test_the_lines_of_a_large_file_are_spread_over_tasks(spark, lake):
     land_file(lake, "large.json.gz", at(), [str(number) for number in range(1000)])
     land_file(lake, "small.json.gz", at(), ["1000"])
-    lines = RawZone(spark, f"{lake.root}/raw", large_file_bytes=100).read()
+    lines = RawZone(spark, f"{lake.root}/raw", large_file_bytes=(100, 10**6)).read()
     assert sorted(map(int, values_of(lines, "line"))) == list(range(1001))
     assert max(values_of(lines.groupBy(F.spark_partition_id()).count(), "count")) < 200
 

@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from typetrail import schemas
+from typetrail.functions.times import LOOKBACK
 from typetrail.jobs import backfill, maintenance
 from typetrail.jobs.ingest import land_uploads
 from typetrail.jobs.load import load_flat_events, load_tables
@@ -59,7 +60,7 @@ def _ingest(lake: Lake, arguments: Arguments) -> None:
 def _load(lake: Lake, arguments: Arguments) -> int:
     """Load the raw files that are newer than the watermark, and print a report."""
     name, load = ("flat_load", load_flat_events) if arguments.flat else ("scheduled_load", load_tables)
-    lookback = None if arguments.lookback_days is None else timedelta(days=arguments.lookback_days)
+    lookback = timedelta(days=arguments.lookback_days)
     report = ScheduledLoad(lake, name, load, lookback).run(arguments.until or datetime.now(UTC) - SETTLING_TIME)
     outcome = {"succeeded": report.succeeded, "watermark": report.watermark, "error": report.error}
     print(json.dumps(outcome | asdict(report.counts), default=str))
@@ -197,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load)
     load.add_argument("--until", type=datetime.fromisoformat, help="the latest landing time (default: a minute ago)")
     load.add_argument("--flat", action="store_true", help="fill the flat events table, with strict validation")
-    load.add_argument("--lookback-days", type=int, help="list no raw folder further back from the watermark")
+    load.add_argument("--lookback-days", type=int, default=LOOKBACK.days, help="how far back to look for new files")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")
     command(_reprocess)
     for compaction in (command(_compact_raw, "target"), command(_compact_tables)):

@@ -12,11 +12,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from typetrail.functions.times import EPOCH, in_utc
+from typetrail.functions.times import EPOCH, LOOKBACK, in_utc
 from typetrail.jobs.load import Load, LoadCounts, load_tables
 from typetrail.sources.journal import Batch, Journal, UnreadableState
 from typetrail.sources.lake import Lake
-from typetrail.sources.raw_zone import landed_between
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +46,7 @@ class RunReport:
 class ScheduledLoad:
     """An incremental load with a watermark of its own, kept under ``name``.
 
-    With ``lookback``, only the raw folders from that long before the watermark on are listed. That keeps
-    listing cheap in an old zone, but misses files that land in still older folders.
+    ``lookback`` says how far before the watermark the raw folders are searched for new files.
     """
 
     def __init__(
@@ -56,7 +54,7 @@ class ScheduledLoad:
         lake: Lake,
         name: str = "scheduled_load",
         load: Callable[[Lake, DataFrame, Load], LoadCounts] = load_tables,
-        lookback: timedelta | None = None,
+        lookback: timedelta = LOOKBACK,
     ):
         self._lake = lake
         self._name = name
@@ -95,8 +93,7 @@ class ScheduledLoad:
 
     def _finish(self, progress: Progress) -> tuple[LoadCounts, Progress]:
         until = progress.pending_until
-        first_day = None if self._lookback is None else (progress.watermark - self._lookback).date()
-        lines = self._lake.raw.read(first_day).where(landed_between(progress.watermark, until))
+        lines = self._lake.raw.read_landed(progress.watermark, until, self._lookback)
         counts = self._load(self._lake, lines, Load(until, Batch(self._name, progress.version), progress.scanned_until))
         # A batch without one valid line points to a fault in the rules, so the next run takes it again.
         watermark = until if counts.valid_count else progress.watermark

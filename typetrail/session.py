@@ -78,6 +78,11 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it costs no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks over which a large shuffle should be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

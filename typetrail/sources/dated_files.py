@@ -11,6 +11,9 @@ from typetrail.sources.journal import Batch
 
 PARALLEL_MOVES = 8
 
+# Is called with a file's day and tag just before the file appears, and gives it a unique name.
+ClaimName = Callable[[str, str], str]
+
 
 def zone_folder(zone: str) -> Column:
     """'<zone>/YYYY/MM/DD' of the folder that a row's ``file_path`` lies in."""
@@ -18,30 +21,30 @@ def zone_folder(zone: str) -> Column:
 
 
 def append_dated_files(
-    lines: DataFrame, zone: Folder, file_name: Callable[[str], str], compression: str, batch: Batch | None = None
+    lines: DataFrame, zone: Folder, claim_name: ClaimName, compression: str, batch: Batch | None = None
 ) -> None:
     """Write rows of ``(day, tag, line)`` as a few large files per day and tag.
 
-    Executors write into a hidden folder of the zone. The finished files are then moved to their day's
-    folder under the unique name ``file_name(tag)``. A batch is noted between the two steps, so when it
-    is repeated it only moves what the first try left behind.
+    Executors write into a hidden folder of the zone, and the finished files are then moved to the folders
+    of their days. A batch is noted between the two steps, so when it is repeated it only moves what the
+    first try left behind.
     """
     receipt = f"_batches/{batch.writer}/{batch.number}" if batch else None
     if receipt and zone.exists(receipt):
-        _publish(zone, zone.read_text(receipt), file_name)
+        _publish(zone, zone.read_text(receipt), claim_name)
         return
     with zone.staging() as staging:
         writer = lines.select("day", "tag", "line").hint("rebalance", "day").write.partitionBy("day", "tag")
         writer.text(f"{zone.path}/{staging}", compression=compression)
         if receipt:
             zone.create_text(receipt, staging)
-        _publish(zone, staging, file_name)
+        _publish(zone, staging, claim_name)
 
 
-def _publish(zone: Folder, staging: str, file_name: Callable[[str], str]) -> None:
+def _publish(zone: Folder, staging: str, claim_name: ClaimName) -> None:
     def move(staged: str) -> None:
         day, tag = (part.partition("=")[2] for part in staged.split("/")[-3:-1])
-        zone.move(staged, f"{day.replace('-', '/')}/{file_name(tag)}")
+        zone.move(staged, f"{day.replace('-', '/')}/{claim_name(day, tag)}")
 
     with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
         list(pool.map(move, zone.glob(f"{staging}/day=*/tag=*/part-*")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from typetrail.functions.times import utc_day
 from typetrail.operators.merging import changed_rows, overlay
 from typetrail.schemas import Schema, ddl
-from typetrail.session import cached
+from typetrail.session import cached, no_rows
 from typetrail.sources.files import Folder
 from typetrail.sources.journal import Batch, Journal
 
@@ -158,7 +158,7 @@ class DayTable:
             if wanted is None or day in wanted
         ]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0).drop("write")
+            return no_rows(self.spark, schema).drop("write")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("write")
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:

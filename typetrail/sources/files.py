@@ -57,6 +57,10 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def create_folder(self, name: str) -> None:
+        if not self._file_system.mkdirs(self._at(name)):
+            raise OSError(f"Could not create {name} in {self.path}")
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file, but never over another one."""
         target = self._at(new_name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from typetrail.functions.times import utc_day
 from typetrail.operators.quarantine import batch_summaries, single_event_document
+from typetrail.session import no_rows
 from typetrail.sources.dated_files import append_dated_files
 from typetrail.sources.files import Folder
 from typetrail.sources.journal import Batch
@@ -39,7 +40,7 @@ class QuarantineZone:
         events = refused.select(day, F.lit(_EVENTS), F.to_json(single_event_document(), _JSON_OPTIONS))
         summaries = batch_summaries(refused).select(day, F.lit(_SUMMARY), F.to_json(F.struct("*"), _JSON_OPTIONS))
         lines = events.union(summaries).toDF("day", "tag", "line")
-        append_dated_files(lines, self.folder, lambda tag: f"{tag}_{uuid.uuid4()}.jsonl", "none", batch)
+        append_dated_files(lines, self.folder, lambda _, tag: f"{tag}_{uuid.uuid4()}.jsonl", "none", batch)
 
     def summaries(self) -> DataFrame:
         """One row per stored batch, with the ``file_path`` of its summary."""
@@ -63,7 +64,7 @@ class QuarantineZone:
 
     def _texts(self, pattern: str, whole_files: bool = False) -> DataFrame:
         if not self.folder.exists():
-            return self.spark.createDataFrame([], "file_path string, doc string").limit(0)
+            return no_rows(self.spark, "file_path string, doc string")
         texts = self.spark.read.text(
             self.folder.path, wholetext=whole_files, pathGlobFilter=pattern, recursiveFileLookup=True
         )

@@ -6,13 +6,13 @@ For files that other programs put into the zone, the modification time counts.
 """
 
 import uuid
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typetrail.functions.times import day_start, epoch_micros, instant, utc_day
-from typetrail.session import task_slots
+from typetrail.functions.times import LOOKBACK, day_start, epoch_micros, in_utc, instant, utc_day
+from typetrail.session import no_rows, task_slots
 from typetrail.sources.dated_files import append_dated_files
 from typetrail.sources.files import Folder, stream_options
 from typetrail.sources.journal import Batch
@@ -20,9 +20,11 @@ from typetrail.sources.journal import Batch
 EVENT_FILE_ENDING = ".json.gz"
 # Precedes the landing time in a file name. What follows it is no part of the file's identity.
 STAMP_MARK = ".at-"
-# Gzip cannot be split, so the lines of a larger file are dealt out to other tasks before they are parsed.
-LARGE_FILE_BYTES = 128 * 2**20
+# A file above the upper size is too large for one task to parse, and one below the lower size never is.
+LARGE_FILE_BYTES = (4 * 2**20, 128 * 2**20)
 
+# Holds an empty folder <landing day>/<arrival day> for every day on which files landed in an earlier day's folder.
+_LATE_LANDINGS = "_late"
 _LINES = "file_path string, file_created_at timestamp, line string"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EVENT_FILE_ENDING}", "lineSep": "\n"}
 
@@ -44,27 +46,29 @@ class RawZone:
     A filter on the first two columns skips files without opening them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, path: str, large_file_bytes: tuple[int, int] = LARGE_FILE_BYTES):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._large_file_bytes = large_file_bytes
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The whole zone, or only the folders of a range of arrival days."""
-        if first_day or last_day:
-            first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
-            days = self.folder.glob("[0-9]*/[0-9]*/[0-9]*")
-            paths = [f"{self.folder.path}/{day}" for day in days if first <= day.replace("/", "-") <= last]
-        else:
-            paths = [self.folder.path] if self.folder.exists() else []
-        if not paths:
-            return self.spark.createDataFrame([], _LINES).limit(0)
-        text = self.spark.read.format("text").options(**_READ_OPTIONS).load(paths)
-        is_large = F.col("_metadata.file_size") > self._large_file_bytes
-        if text.where(is_large).isEmpty():
-            return _as_lines(text)
-        dealt_out = _as_lines(text.where(is_large)).repartition(task_slots(self.spark))
-        return _as_lines(text.where(~is_large)).union(dealt_out)
+        if not first_day and not last_day:
+            return self._read_folders([""] if self.folder.exists() else [])
+        first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        return self._read_folders([folder for day, folder in self._day_folders().items() if first <= day <= last])
+
+    def read_landed(self, after: datetime, until: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
+        """The lines of the files that landed in an interval, found without listing the zone's whole history.
+
+        Listed are the folders from ``lookback`` before the interval on, and the older ones that ``append``
+        has added to since. Other programs must therefore not put new files into folders older than that.
+        """
+        first = (in_utc(after) - lookback).date().isoformat()
+        notes = [name for name in self.folder.glob(f"{_LATE_LANDINGS}/*") if name.rpartition("/")[2] >= first]
+        late = {name.rpartition("/")[2] for note in notes for name in self.folder.glob(f"{note}/*")}
+        folders = [folder for day, folder in self._day_folders().items() if day >= first or day in late]
+        return self._read_folders(folders).where(landed_between(after, until))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The zone as a stream that takes every file once, however old it is when it appears."""
@@ -73,14 +77,41 @@ class RawZone:
 
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Land rows of ``(arrival_ts, line)`` as new files, which the next load will take."""
+
+        def claim_name(day: str, _: str) -> str:
+            now = datetime.now(UTC)
+            if day < now.date().isoformat():
+                self.folder.create_folder(f"{_LATE_LANDINGS}/{now.date()}/{day}")
+            return _file_name(epoch_micros(now))
+
         dated = lines.select(utc_day("arrival_ts").alias("day"), F.lit("new").alias("tag"), "line")
-        append_dated_files(dated, self.folder, lambda _: _file_name(epoch_micros(datetime.now(UTC))), "gzip", batch)
+        append_dated_files(dated, self.folder, claim_name, "gzip", batch)
 
     def archive(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Store lines that landed earlier. Their files count as created when their day began."""
         day = utc_day("file_created_at")
         dated = lines.select(day.alias("day"), F.unix_micros(day_start(day)).alias("tag"), "line")
-        append_dated_files(dated, self.folder, _file_name, "gzip", batch)
+        append_dated_files(dated, self.folder, lambda _, stamp: _file_name(stamp), "gzip", batch)
+
+    def _day_folders(self) -> dict[str, str]:
+        return {folder.replace("/", "-"): folder for folder in self.folder.glob("[0-9]*/[0-9]*/[0-9]*")}
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, _LINES)
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        return self._evenly(self.spark.read.format("text").options(**_READ_OPTIONS).load(paths))
+
+    def _evenly(self, text: DataFrame) -> DataFrame:
+        """Gzip cannot be split, so the lines of a file well above a core's share are dealt out to all tasks."""
+        least, most = self._large_file_bytes
+        total_bytes = int(str(text._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        share = total_bytes // self.spark.sparkContext.defaultParallelism
+        is_large = F.col("_metadata.file_size") > min(max(2 * share, least), most)
+        if text.where(is_large).isEmpty():
+            return _as_lines(text)
+        dealt_out = _as_lines(text.where(is_large)).repartition(task_slots(self.spark))
+        return _as_lines(text.where(~is_large)).union(dealt_out)
 
 
 def _file_name(landed_micros: int | str) -> str:
