@@ -49,6 +49,12 @@ def test_a_failed_load_exits_with_one(run, lake):
     assert json.loads(run("load", lake.root, exit_code=1))["succeeded"] is False
 
 
+def test_a_load_cannot_reach_into_the_future(run, lake):
+    with pytest.raises(SystemExit):
+        run("load", lake.root, "--until", "2999-01-01")
+    assert not Path(lake.root).exists()
+
+
 @pytest.mark.parametrize("command", ["load", "rebuild-attempts", "reprocess", "repair-sessions", "compact-tables"])
 def test_jobs_accept_an_empty_lake(run, lake, command):
     run(command, lake.root)

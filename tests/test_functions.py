@@ -46,6 +46,10 @@ def test_epoch_numbers_are_seconds_up_to_ten_billion(check):
     check("double", times.short_date(times.epoch_time(F.col("x"))), expected | {1e300: "-", -1e12: "-", None: "-"})
 
 
+def test_a_date_label_follows_the_given_zone(check):
+    check("timestamp", times.short_date("x", "Asia/Seoul"), {utc(2026, 2, 2, 15): "Feb 3", None: "-"})
+
+
 def test_a_file_on_the_mark_belongs_to_that_load(check):
     mark = utc(2026, 2, 3, 6)
     check("timestamp", times.next_load_time("x"), {mark: mark, utc(2026, 2, 3, 6, 0, 0, 1): utc(2026, 2, 3, 12)})

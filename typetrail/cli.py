@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from typetrail import schemas
-from typetrail.functions.times import LOOKBACK
+from typetrail.functions.times import LOOKBACK, in_utc
 from typetrail.jobs import backfill, maintenance
 from typetrail.jobs.ingest import land_uploads
 from typetrail.jobs.load import load_flat_events, load_tables
@@ -168,6 +168,13 @@ def _queries() -> None:
         print(f"{name:30}{query.__doc__.splitlines()[0]}")
 
 
+def _past_time(text: str) -> datetime:
+    time = in_utc(datetime.fromisoformat(text))
+    if time > datetime.now(UTC):
+        raise argparse.ArgumentTypeError("a watermark in the future would skip the files that land until then")
+    return time
+
+
 def _read(lake: Lake, path: str, schema: schemas.Schema) -> DataFrame:
     return lake.spark.read.schema(schemas.ddl(schema)).parquet(path)
 
@@ -196,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, "uploads")
     load = command(_load)
-    load.add_argument("--until", type=datetime.fromisoformat, help="the latest landing time (default: a minute ago)")
+    load.add_argument("--until", type=_past_time, help="the latest landing time (default: a minute ago)")
     load.add_argument("--flat", action="store_true", help="fill the flat events table, with strict validation")
     load.add_argument("--lookback-days", type=int, default=LOOKBACK.days, help="how far back to look for new files")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")

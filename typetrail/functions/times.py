@@ -82,11 +82,12 @@ def day_folder(zone: str, time: Column | str) -> Column:
     return F.concat(F.lit(f"{zone}/"), F.translate(utc_day(time).cast("string"), "-", "/"))
 
 
-def short_date(time: Column | str) -> Column:
-    """A label such as 'Feb 3', or '-' for null and for times outside the years 1 to 9999."""
-    day = utc_day(time)
+def short_date(time: Column | str, zone: str = "UTC") -> Column:
+    """The date in a zone as a label such as 'Feb 3', or '-' for null and for times outside the years 1 to 9999."""
+    local = F.from_utc_timestamp(time, zone)
+    day = utc_day(local)
     label = F.concat_ws(" ", F.monthname(day), F.dayofmonth(day))
-    return F.when(_in_calendar(F.unix_millis(time)), label).otherwise("-")
+    return F.when(_in_calendar(F.unix_millis(local)), label).otherwise("-")
 
 
 def next_load_time(time: Column | str, interval: timedelta = LOAD_INTERVAL) -> Column:

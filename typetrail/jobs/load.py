@@ -20,6 +20,7 @@ from typetrail.schemas import EVENT_TYPES, GAME_BOUNDARIES, GAME_METRICS, TYPED_
 from typetrail.session import cached, run_together
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
+from typetrail.sources.raw_zone import file_count
 
 log = logging.getLogger(__name__)
 
@@ -113,12 +114,9 @@ def _slimmed(judged: DataFrame, event_types: Sequence[str]) -> DataFrame:
 
 def _run(lake: Lake, judged: DataFrame, load: Load, **writers: Callable[[DataFrame], DataFrame]) -> LoadCounts:
     with cached(judged):
-        stats = validation_stats(judged, (), F.count_distinct("file_path").alias("files")).first()
-        log.log(
-            LOG_LEVELS[stats.alert],
-            "Load of %s: %d lines in %d files, %d valid and %d invalid",
-            *(load.processed_at, stats.total_events, stats.files, stats.valid_count, stats.invalid_count),
-        )
+        stats = validation_stats(judged, (), file_count().alias("files")).first()
+        counts = (stats.total_events, stats.files, stats.valid_count, stats.invalid_count)
+        log.log(LOG_LEVELS[stats.alert], "Loading %d lines from %d files: %d valid, %d invalid", *counts)
         valid, invalid = split_by_validity(judged)
         if load.quarantined_until:
             invalid = invalid.where(F.col("file_created_at") > instant(load.quarantined_until))

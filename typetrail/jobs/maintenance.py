@@ -15,7 +15,7 @@ from typetrail.sources.dated_files import zone_folder
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import SESSIONS, Lake
-from typetrail.sources.raw_zone import RawZone
+from typetrail.sources.raw_zone import RawZone, file_count
 
 UNIQUE_EVENTS = Layout(schemas.EVENT_LOG | {"copies": "bigint"}, "timestamp", ("session_id", "event_type"))
 REPAIRED_SESSIONS = Layout(schemas.SESSIONS | {"rows_before": "bigint"}, "game_over_timestamp", ("session_id",))
@@ -75,7 +75,7 @@ def compaction_audit(source: RawZone, target: RawZone) -> DataFrame:
         F.count_distinct(F.unhex(F.sha2("line", 256))).alias("distinct_lines"),
         F.sum(F.length("line")).alias("characters"),
     )
-    return files.agg(F.count_distinct("file_path").alias("source_files")).join(contents, "folder", "full")
+    return files.agg(file_count().alias("source_files")).join(contents, "folder", "full")
 
 
 def compact_table(table: DayTable, first_day: date = date.min, last_day: date = date.max) -> set[str]:

@@ -16,9 +16,10 @@ def top_rankings(sessions: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     return sessions.select(*SESSIONS).orderBy(*_ranking_order()).limit(size)
 
 
-def leaderboard(sessions: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
-    """Rank, start date and score of the best games. Equal scores get different ranks."""
-    return _ranked(sessions, size).select("rank", short_date("game_start_timestamp").alias("date_label"), "final_score")
+def leaderboard(sessions: DataFrame, size: int = RANKING_SIZE, zone: str = "UTC") -> DataFrame:
+    """Rank, start date in the viewer's zone and score of the best games. Equal scores get different ranks."""
+    started = short_date("game_start_timestamp", zone)
+    return _ranked(sessions, size).select("rank", started.alias("date_label"), "final_score")
 
 
 def word_totals(attempts: DataFrame, *more: Column) -> DataFrame:

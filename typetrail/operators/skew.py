@@ -18,6 +18,15 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return (size or 0) <= max_bytes
 
 
+def over_all_cores(texts: DataFrame) -> DataFrame:
+    """Spread a scan of texts that are about to be parsed, if it has fewer partitions than there are cores.
+
+    Text compresses so well that even such a small input can hold minutes of parsing.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+
+
 def join_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with a side that has few rows per key. Null keys match each other.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typetrail import schemas
+from typetrail.operators.skew import over_all_cores
 from typetrail.sources.files import stream_options
 from typetrail.sources.raw_zone import event_lines
 
@@ -34,14 +35,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of texts that are about to be parsed.
-
-    Text compresses so well that a table too small to be split over all cores can still hold minutes of
-    parsing. Only such a table is shuffled; a large one is read as it is.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    """A table of texts that are about to be parsed, spread over all cores."""
+    return over_all_cores(read_table(spark, data_dir, name))
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:

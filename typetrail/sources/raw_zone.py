@@ -5,6 +5,7 @@ A file's landing time decides which load takes it. Files written here carry that
 For files that other programs put into the zone, the modification time counts.
 """
 
+import re
 import uuid
 from datetime import UTC, date, datetime, timedelta
 
@@ -18,7 +19,7 @@ from typetrail.sources.files import Folder, stream_options
 from typetrail.sources.journal import Batch
 
 EVENT_FILE_ENDING = ".json.gz"
-# Precedes the landing time in a file name. What follows it is no part of the file's identity.
+# Precedes the landing time in a file name.
 STAMP_MARK = ".at-"
 # A file above the upper size is too large for one task to parse, and one below the lower size never is.
 LARGE_FILE_BYTES = (4 * 2**20, 128 * 2**20)
@@ -40,6 +41,11 @@ def landed_between(after: datetime, until: datetime) -> Column:
     return (landed > instant(after)) & (landed <= instant(until))
 
 
+def file_count() -> Column:
+    """The number of files behind some lines. Pieces whose names agree up to the landing time are one file."""
+    return F.count_distinct(F.regexp_replace("file_path", rf"{re.escape(STAMP_MARK)}[^/]*\z", ""))
+
+
 class RawZone:
     """Reads give the non-blank lines as ``(file_path, file_created_at, line)``.
 
@@ -119,12 +125,11 @@ def _file_name(landed_micros: int | str) -> str:
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    tail = F.substring_index(name, STAMP_MARK, -1)
-    stamp = F.when(name.contains(STAMP_MARK), F.substring_index(tail, ".", 1).try_cast("bigint"))
-    unstamped = F.replace(path, F.concat(F.lit(STAMP_MARK), tail), F.lit(EVENT_FILE_ENDING))
+    name = F.col("_metadata.file_name")
+    digits = F.substring_index(F.substring_index(name, STAMP_MARK, -1), ".", 1)
+    stamp = F.when(name.contains(STAMP_MARK), F.timestamp_micros(digits.try_cast("bigint")))
     return text.where(F.trim("value") != "").select(
-        F.when(stamp.isNull(), path).otherwise(unstamped).alias("file_path"),
-        F.coalesce(F.timestamp_micros(stamp), "_metadata.file_modification_time").alias("file_created_at"),
+        "_metadata.file_path",
+        F.coalesce(stamp, "_metadata.file_modification_time").alias("file_created_at"),
         F.col("value").alias("line"),
     )

@@ -1,6 +1,7 @@
 """Streams that move rows: uploads into the raw zone, raw files into the tables, events past a duplicate filter."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
@@ -13,12 +14,12 @@ from typetrail.functions.events import is_type
 from typetrail.jobs.ingest import land_uploads
 from typetrail.jobs.load import Load, load_tables
 from typetrail.operators.curation import game_overs, game_starts, pair_sessions
-from typetrail.operators.skew import join_by_key
+from typetrail.operators.skew import join_by_key, over_all_cores
 from typetrail.session import checkpoint
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import EVENT_LOG, Lake
-from typetrail.streaming.runner import start_stream
+from typetrail.streaming.runner import start_stateful_stream, start_stream
 
 # The starts and game overs that a later one may still pair with.
 LOADED_BOUNDARIES = Layout(
@@ -48,7 +49,8 @@ def start_load(lake: Lake, every: str | None = None, max_files: int | None = Non
     boundaries = lake.table("loaded_boundaries", LOADED_BOUNDARIES)
 
     def load(lines: DataFrame, batch: Batch) -> None:
-        load_tables(lake, lines, Load(datetime.now(UTC), batch), lambda events: _new_pairs(boundaries, events, batch))
+        new_pairs = partial(_new_pairs, boundaries, batch)
+        load_tables(lake, over_all_cores(lines), Load(datetime.now(UTC), batch), new_pairs)
 
     return start_stream(lake, "continuous_load", lake.raw.stream(max_files), load, every)
 
@@ -67,19 +69,11 @@ def start_dedup(lake: Lake, events: DataFrame, every: str | None = None) -> Stre
             ids = pc.dictionary_encode(rows["event_id"], null_encoding="encode").indices
             yield rows.take(np.unique(ids, return_index=True)[1])
 
-    def store(increment: DataFrame, batch: Batch) -> None:
-        table = passed_events(lake)
-        if table.has_taken(batch):
-            # The rows are stored, but their ids are only remembered if the increment is computed again.
-            increment.count()
-        else:
-            table.append(increment, batch)
-
     unique = events.mapInArrow(drop_nearby_copies, events.schema).dropDuplicates(["event_id"])
-    return start_stream(lake, "dedup", unique, store, every)
+    return start_stateful_stream(lake, "dedup", unique, passed_events(lake).append, every, "append")
 
 
-def _new_pairs(boundaries: DayTable, events: DataFrame, batch: Batch) -> DataFrame:
+def _new_pairs(boundaries: DayTable, batch: Batch, events: DataFrame) -> DataFrame:
     """The session rows in which the start, the game over or both are from this increment."""
     metrics = F.struct(*(f"metadata.{name}" for name in schemas.GAME_METRICS))
     arrived = events.where(is_type(*schemas.GAME_BOUNDARIES))

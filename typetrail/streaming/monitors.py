@@ -21,7 +21,7 @@ from typetrail.session import overridden
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.streaming.runner import Handler, start_aggregation, start_stream
+from typetrail.streaming.runner import Handler, start_stateful_stream, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def start_validation_alerts(lake: Lake, lines: DataFrame, every: str | None = No
 
 def _start(lake: Lake, name: str, groups: DataFrame, store: Handler, every: str | None) -> StreamingQuery:
     with overridden(groups.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        return start_aggregation(lake, name, groups, store, every)
+        return start_stateful_stream(lake, name, groups, store, every)
 
 
 def _update(table: DayTable, changed: DataFrame, *keys: str) -> None:

@@ -41,10 +41,12 @@ def start_stream(
         return writer.start(checkpointLocation=lake.state_folder(name))
 
 
-def start_aggregation(lake: Lake, name: str, groups: DataFrame, handle: Handler, every: str | None) -> StreamingQuery:
-    """``start_stream`` for an aggregation; ``handle`` gets the groups that an increment changed.
+def start_stateful_stream(
+    lake: Lake, name: str, rows: DataFrame, handle: Handler, every: str | None, output_mode: str = "update"
+) -> StreamingQuery:
+    """``start_stream`` for rows that come out of an aggregation or a deduplication.
 
     State is saved as a side effect of computing an increment, which should happen in full and just
-    once. So that is done first, however often or little ``handle`` reads the result.
+    once. So that is done first, however often ``handle`` reads the result or loses an executor.
     """
-    return start_stream(lake, name, groups, lambda changed, batch: handle(checkpoint(changed), batch), every, "update")
+    return start_stream(lake, name, rows, lambda result, batch: handle(checkpoint(result), batch), every, output_mode)
