@@ -30,9 +30,8 @@ def migrate_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> N
 
 def upsert_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> DataFrame:
     """Merge the log's typed events into the attempts table by id, and return the rows that were offered."""
-    payload = F.struct(*(f"metadata.{field}" for field in curation.ATTEMPT_PAYLOAD.values()))
-    metadata = F.when(is_type(*TYPED_EVENTS), payload).alias("metadata")
-    kept = first_arrivals(events, "session_id", "event_type", "timestamp", metadata)
+    payload = F.struct(*(f"metadata.{field}" for field in curation.ATTEMPT_PAYLOAD.values())).alias("metadata")
+    kept = first_arrivals(events, "session_id", "event_type", "timestamp", payload, where=is_type(*TYPED_EVENTS))
     attempts = curation.stamped(curation.build_attempts(kept), processed_at)
     lake.attempts.merge(attempts, ATTEMPT_KEY)
     return attempts

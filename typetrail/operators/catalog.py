@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from typetrail.functions.events import sent_with
+from typetrail.functions.events import is_type
 from typetrail.functions.text import quoted_literals, strip_white_space
 from typetrail.operators.dedup import first_arrivals
 from typetrail.schemas import WORD_SPAWN
@@ -54,7 +54,7 @@ def attempts_with_catalog(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
 def catalog_gaps(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Words that are spawned but 'not_in_catalog', and words that are listed but 'never_played'."""
     played = (
-        first_arrivals(events, "session_id", sent_with(WORD_SPAWN, "metadata.word").alias("word"))
+        first_arrivals(events, "session_id", "metadata.word", where=is_type(WORD_SPAWN))
         .where(F.isnotnull("word"))
         .groupBy("word")
         .agg(F.count("*").alias("spawns"), F.count_distinct("session_id").alias("sessions"))

@@ -10,18 +10,24 @@ from typetrail.functions.times import utc_day
 ARRIVAL_ORDER = ("arrival_ts", "line_id")
 
 
-def first_arrivals(events: DataFrame, *columns: Column | str, copies: bool = False) -> DataFrame:
+def first_arrivals(
+    events: DataFrame, *columns: Column | str, where: Column | None = None, copies: bool = False
+) -> DataFrame:
     """One row per ``event_id``: the given columns, or all, of the row that arrived first.
 
-    Each map task keeps one row per id, so a flood of copies never reaches the shuffle. Only the given
-    columns are shuffled, and plans that use the result twice share that shuffle. With ``copies``, a
+    An id is left out if that row fails ``where``. Filtering beforehand would let a later row take its
+    place; this way such rows still compete, but carry nothing through the shuffle. With ``copies``, a
     column of that name counts the id's input rows.
+
+    Each map task keeps one row per id, so a flood of copies never reaches the shuffle. Plans that use
+    the result twice share that shuffle.
     """
-    kept = columns or [name for name in events.columns if name != "event_id"]
-    order = {f"_{name}": F.col(name).alias(f"_{name}") for name in ARRIVAL_ORDER}
-    first = F.min(F.struct(*order.values(), *kept))
-    counted = events.groupBy("event_id").agg(first.alias("first"), F.count("*").alias("copies"))
-    return counted.select("event_id", "first.*", *(["copies"] if copies else [])).drop(*order)
+    row = F.struct(*(columns or [name for name in events.columns if name != "event_id"]))
+    wanted = row if where is None else F.when(where, row)
+    firsts = events.groupBy("event_id").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, wanted.alias("row"))).alias("first"), F.count("*").alias("copies")
+    )
+    return firsts.where(F.isnotnull("first.row")).select("event_id", "first.row.*", *(["copies"] if copies else []))
 
 
 def duplicate_causes(events: DataFrame) -> DataFrame:

@@ -33,22 +33,25 @@ from typetrail.session import checkpoint
 
 GAME = ("session_id", "game_no")
 PLAY_ORDER = ("micros", "line_id")
+SCORED_EVENTS = (TYPED_CORRECT, WORD_MISSED)
 
 
 class Games:
     """An event log with every event assigned to a game.
 
-    Only the named ``columns`` are carried along, beside the ids, the type and the ``PLAY_ORDER``.
+    Only the starts, the game overs and the given ``event_types`` are kept, and of these only the ids, the
+    type, the ``PLAY_ORDER`` and the named ``columns``.
     """
 
-    def __init__(self, events: DataFrame, **columns: Column):
+    def __init__(self, events: DataFrame, event_types: Sequence[str] | None = None, **columns: Column):
         self._log = events.withColumn("micros", F.unix_micros("timestamp"))
-        self._session_cuts = Cuts.sample(self._log, "session_id", PLAY_ORDER)
+        self._is_wanted = F.lit(True) if event_types is None else is_type(*GAME_BOUNDARIES, *event_types)
+        self._session_cuts = Cuts.sample(self._log.where(self._is_wanted), "session_id", PLAY_ORDER)
         self._columns = [value.alias(name) for name, value in columns.items()]
 
     def all_events(self) -> DataFrame:
         """Every event with its ``game_no``, 0 before the first start, and whether it is ``after_game_over``."""
-        kept = first_arrivals(self._log, "session_id", "event_type", *PLAY_ORDER, *self._columns)
+        kept = first_arrivals(self._log, "session_id", "event_type", *PLAY_ORDER, *self._columns, where=self._is_wanted)
         boundary = F.when(is_type(*GAME_BOUNDARIES), F.struct(*PLAY_ORDER, is_type(GAME_OVER).alias("is_over")))
         starts = sum_before(one_if(GAME_START))
         before = with_totals(kept, self._session_cuts, starts=starts, boundary=max_before(boundary))
@@ -78,14 +81,17 @@ def score_counters() -> dict[str, Column]:
     return {"score": points(), "words_typed": one_if(TYPED_CORRECT), "words_missed": one_if(WORD_MISSED)}
 
 
-def per_game(events: DataFrame, sums: dict[str, Column] | None = None, **maxima: Column) -> DataFrame:
+def per_game(
+    events: DataFrame, event_types: Sequence[str] = (), sums: dict[str, Column] | None = None, **maxima: Column
+) -> DataFrame:
     """One row per game with ``is_finished`` and the sums and maxima of expressions over its events.
 
-    A game has one start and at most one game over, so a maximum also picks a value from either.
+    Those are its start, its game over and the events of the given types. As there is only one start and
+    at most one game over, a maximum also picks a value from either.
     """
     sums = sums or {}
     return (
-        Games(events, **sums, **maxima)
+        Games(events, event_types, **sums, **maxima)
         .events()
         .groupBy(*GAME)
         .agg(
@@ -128,6 +134,7 @@ def game_totals(events: DataFrame) -> DataFrame:
     """Each game's totals as its events give them, beside the totals that the browser reported."""
     games = per_game(
         events,
+        SCORED_EVENTS,
         score_counters(),
         reported_score=sent_with(GAME_OVER, "metadata.final_score"),
         reported_typed=sent_with(GAME_OVER, "metadata.words_typed"),
@@ -157,6 +164,7 @@ def idle_time(events: DataFrame, threshold_ms: int = IDLE_THRESHOLD_MS) -> DataF
     """How long the player had been inactive when each game ended. Starting and submitting are activity."""
     games = _finished(
         events,
+        TYPED_EVENTS,
         active_at=F.when(is_type(GAME_START, *TYPED_EVENTS), F.col("timestamp")),
         ended_at=sent_with(GAME_OVER, "timestamp"),
         reported_idle_ms=sent_with(GAME_OVER, "metadata.idle_time_ms"),
@@ -169,6 +177,7 @@ def verified_leaderboard(events: DataFrame, size: int = 10) -> DataFrame:
     """Each country's best games among those whose events add up to the reported score."""
     games = _finished(
         events,
+        [TYPED_CORRECT],
         {"score": points()},
         reported_score=sent_with(GAME_OVER, "metadata.final_score"),
         country=sent_with(GAME_OVER, "web_context.country"),
@@ -183,7 +192,8 @@ def verified_leaderboard(events: DataFrame, size: int = 10) -> DataFrame:
 
 def game_funnel(events: DataFrame) -> DataFrame:
     """Per day, the games started, and of these in turn those attempted, finished and followed by a replay."""
-    games = per_game(events, day=utc_day(sent_with(GAME_START, "timestamp")), is_attempted=is_type(*TYPED_EVENTS))
+    day = utc_day(sent_with(GAME_START, "timestamp"))
+    games = per_game(events, TYPED_EVENTS, day=day, is_attempted=is_type(*TYPED_EVENTS))
     is_played_out = F.col("is_attempted") & F.col("is_finished")
     session_days = games.groupBy("session_id", "day").agg(
         F.count("*").alias("started"),
@@ -232,8 +242,7 @@ def games_changed_since(events: DataFrame, ids: DataFrame, since: datetime) -> D
     is_new = (F.col("arrival_ts") >= instant(since)).alias("is_new")
     copies = join_by_key(log, ids, ["event_id"], "semi")
     boundaries = (
-        first_arrivals(copies, "session_id", "event_type", "line_id", *order, report, is_new)
-        .where(is_boundary)
+        first_arrivals(copies, "session_id", "line_id", *order, report, is_new, where=is_boundary)
         .groupBy("session_id", *order)
         .agg(F.min_by("report", "line_id").alias("report"), F.some("is_new").alias("is_new"))
     )
@@ -247,5 +256,7 @@ def games_changed_since(events: DataFrame, ids: DataFrame, since: datetime) -> D
     )
 
 
-def _finished(events: DataFrame, sums: dict[str, Column] | None = None, **maxima: Column) -> DataFrame:
-    return per_game(events, sums, **maxima).where("is_finished")
+def _finished(
+    events: DataFrame, event_types: Sequence[str] = (), sums: dict[str, Column] | None = None, **maxima: Column
+) -> DataFrame:
+    return per_game(events, event_types, sums, **maxima).where("is_finished")

@@ -63,8 +63,6 @@ def intended_word(events: DataFrame) -> DataFrame:
 
 
 def _attempts(events: DataFrame, event_types: Sequence[str], logged: str) -> DataFrame:
-    # Events of other types take part in the deduplication, but without any payload.
-    attempt = F.when(is_type(*event_types), F.struct("metadata.attempted", words_on_screen().alias("words"), logged))
-    attempts = first_arrivals(events, attempt.alias("attempt")).where(F.isnotnull("attempt"))
-    typed = lower_case(F.coalesce("attempted", F.lit("")))
-    return attempts.select("event_id", "attempt.*").withColumn("typed", typed)
+    words = words_on_screen().alias("words")
+    attempts = first_arrivals(events, "metadata.attempted", words, logged, where=is_type(*event_types))
+    return attempts.withColumn("typed", lower_case(F.coalesce("attempted", F.lit(""))))

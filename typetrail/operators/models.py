@@ -34,9 +34,9 @@ DEFAULT_MS_PER_CHAR = 200
 
 
 def with_session_history(events: DataFrame, example: Column) -> DataFrame:
-    """The fields of ``example`` wherever that struct is not null, with what the session did before.
+    """The fields of ``example`` for the attempts where that struct is not null, with what the session did before.
 
-    The history is ``last_was_wrong`` and the sums named ``earlier_*``. An event becomes a question and
+    The history is ``last_was_wrong`` and the sums named ``earlier_*``. An attempt becomes a question and
     an answer. Questions sort before the answers of the same instant, so plain running totals leave out
     simultaneous events, however many they are.
     """
@@ -47,11 +47,12 @@ def with_session_history(events: DataFrame, example: Column) -> DataFrame:
         "log_pace": F.when(has_pace(), F.log(F.col("metadata.time_to_type_ms") / F.length("metadata.word"))),
         "hangul": (has_pace() & _is_hangul("metadata.word")).cast("int"),
     }
-    answer = F.when(is_type(*TYPED_EVENTS), F.struct(*(value.alias(name) for name, value in evidence.items())))
+    answer = F.struct(*(value.alias(name) for name, value in evidence.items()))
+    columns = ("session_id", "micros", "line_id", example.alias("example"), answer.alias("answer"))
     log = events.withColumn("micros", F.unix_micros("timestamp"))
     is_answer = F.col("is_answer")
     rows = (
-        first_arrivals(log, "session_id", "micros", "line_id", example.alias("example"), answer.alias("answer"))
+        first_arrivals(log, *columns, where=is_type(*TYPED_EVENTS))
         .withColumn("is_answer", F.explode(F.lit([False, True])))
         .withColumns({"example": F.when(~is_answer, F.col("example")), "answer": F.when(is_answer, F.col("answer"))})
         .where("example IS NOT NULL OR answer IS NOT NULL")

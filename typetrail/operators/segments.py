@@ -26,6 +26,7 @@ def session_measures(events: DataFrame) -> DataFrame:
         "event_type",
         F.when(has_pace(), F.col("metadata.time_to_type_ms")).alias("millis"),
         F.when(has_pace(), F.length("metadata.word")).alias("chars"),
+        where=is_type(TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED),
     )
     correct, incorrect, missed = (F.count_if(is_type(name)) for name in (TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED))
     measures = kept.groupBy("session_id").agg(

@@ -21,7 +21,7 @@ def word_difficulty(events: DataFrame, catalog: DataFrame) -> DataFrame:
     word = F.when(is_type(TYPED_CORRECT, WORD_MISSED), F.col("metadata.word"))
     word = word.when(is_type(TYPED_INCORRECT), F.col("metadata.intended_word"))
     time = sent_with(TYPED_CORRECT, "metadata.time_to_type_ms")
-    uses = first_arrivals(events, "event_type", word.alias("word"), time.alias("value")).where(F.isnotnull("word"))
+    uses = first_arrivals(events, "event_type", word.alias("word"), time.alias("value"), where=word.isNotNull())
     counts = uses.groupBy("word").agg(
         F.count_if(is_type(TYPED_CORRECT)).alias("typed"),
         F.count_if(is_type(WORD_MISSED)).alias("missed"),
@@ -49,11 +49,11 @@ def word_difficulty(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def speed_trends(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Characters typed per minute by day and game language, and over the trailing week."""
-    timed = F.struct(utc_day("timestamp").alias("day"), "metadata.word", "metadata.time_to_type_ms")
+    day = utc_day("timestamp").alias("day")
     daily = (
-        first_arrivals(events, F.when(is_timed_word(), timed).alias("timed"))
-        .groupBy("timed.day", "timed.word")
-        .agg(F.count("*").alias("words"), F.sum("timed.time_to_type_ms").alias("millis"))
+        first_arrivals(events, day, "metadata.word", "metadata.time_to_type_ms", where=is_timed_word())
+        .groupBy("day", "word")
+        .agg(F.count("*").alias("words"), F.sum("time_to_type_ms").alias("millis"))
         .join(catalog.select("lang", "word").distinct(), "word")
         .withColumn("chars", F.col("words") * F.length("word"))
         .groupBy("day", "lang")

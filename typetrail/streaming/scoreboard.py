@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from typetrail.functions.events import is_type, points
 from typetrail.functions.times import utc_day
 from typetrail.operators.dedup import ARRIVAL_ORDER
-from typetrail.operators.games import per_game, score_counters
+from typetrail.operators.games import SCORED_EVENTS, per_game, score_counters
 from typetrail.operators.skew import join_by_key
 from typetrail.schemas import ENVELOPE, GAME_START
 from typetrail.session import cached
-from typetrail.sources.day_table import NO_DAY, DayTable, Layout, distinct_days, partition_name
+from typetrail.sources.day_table import NO_DAY, DayTable, Layout, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 from typetrail.streaming.runner import start_stateful_stream
@@ -46,7 +46,8 @@ def start_scoreboard(lake: Lake, events: DataFrame, every: str | None = None) ->
         .groupBy("event_id")
         .agg(
             F.min_by(F.struct(*(name for name in _PLAY if name != "event_id")), F.struct(*ARRIVAL_ORDER)).alias("play"),
-            F.collect_set(utc_day("timestamp")).alias("days"),
+            F.min("timestamp").alias("earliest"),
+            F.max("timestamp").alias("latest"),
         )
     )
 
@@ -80,8 +81,9 @@ def _net(entries: DataFrame) -> DataFrame:
 
 def _new_entries(ledger: DayTable, first_copies: DataFrame) -> DataFrame:
     """What turns the ledger's rows for these ids into the given ones. Only the days of their copies are read."""
-    days = distinct_days(first_copies, F.explode("days"))
-    known = join_by_key(ledger.read(days), first_copies.select("event_id"), ["event_id"], "semi")
+    first, last = first_copies.agg(*(F.unix_date(utc_day(end)) for end in (F.min("earliest"), F.max("latest")))).first()
+    nearby = ledger.read_with_day().where(F.unix_date("day").between(first, last)).drop("day")
+    known = join_by_key(nearby, first_copies.select("event_id"), ["event_id"], "semi")
     wanted = first_copies.select("event_id", "play.*", F.lit(1).alias("weight"))
     return _net(wanted.unionByName(known.withColumn("weight", F.negative("weight"))))
 
@@ -109,6 +111,6 @@ def _recent_plays(entries: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _last_games(plays: DataFrame) -> DataFrame:
     counters = score_counters() | {"score": F.col("points")}
-    games = per_game(plays, counters, started_at=F.when(is_type(GAME_START), F.col("timestamp")))
+    games = per_game(plays, SCORED_EVENTS, counters, started_at=F.when(is_type(GAME_START), F.col("timestamp")))
     game = F.struct("started_at", *counters, F.col("is_finished").alias("finished"))
     return games.groupBy("session_id").agg(F.max_by(game, "game_no").alias("game")).select("session_id", "game.*")
