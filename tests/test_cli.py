@@ -32,7 +32,8 @@ def test_from_uploads_to_the_dashboard(run, lake, tmp_path):
     assert json.loads(run("load", lake.root, "--until", datetime.now(UTC)))["invalid_count"] == 1
     run("reprocess", lake.root)
     assert json.loads(run("load", lake.root, "--until", datetime.now(UTC)))["attempts_written"] == 1
-    run("compact-tables", lake.root)
+    run("compact-tables", lake.root, "--more-than", 1)
+    assert "tables/attempts/write=" in run("unused-folders", lake.root)
     run("dashboard", lake.root, tmp_path / "dashboard")
 
     document = json.loads(next((tmp_path / "dashboard").glob("*.json")).read_text())

@@ -1,5 +1,6 @@
 import gzip
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.building import at, files_in, frame, land_file, raw_lines, rows_of, sent_event, values_of
 from typetrail.jobs.load import quarantine_by_schedule
-from typetrail.jobs.maintenance import compact_table
 from typetrail.operators.quarantine import document_totals, errors_by_type
 from typetrail.schemas import WORD_MISSED
 from typetrail.sources.day_table import NO_DAY, Layout
@@ -96,12 +96,22 @@ def test_a_merge_moves_rows_between_days_and_can_be_repeated(table, things):
 def test_compaction_keeps_the_rows_and_the_batches(table, things):
     for number in range(3):
         table.append(things(("a", 0, number)), Batch("w", number))
-    compact_table(table)
+    assert [table.compact(more_than) for more_than in (3, 2)] == [set(), {"2026-02-01"}]
     table.append(things(("a", 0, 2)), Batch("w", 2))
     assert contents(table) == [("a", 0), ("a", 1), ("a", 2)]
     assert len(table.read().inputFiles()) == 1
 
 
+def test_a_table_works_without_its_unused_folders(lake, table, things):
+    for number in range(2):
+        table.append(things(("a", 0, number), ("b", number + 1, number)), Batch("w", number))
+    table.compact()
+    before = contents(table)
+    (unused,) = lake.unused_folders()
+    shutil.rmtree(unused)
+    assert (contents(table), table.read_last_batch("w").count()) == (before, 2)
+
+
 def test_a_journal_refuses_a_second_writer_and_a_damaged_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.read() == (0, {})

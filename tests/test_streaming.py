@@ -29,6 +29,12 @@ def few_state_stores(spark):
         yield
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    for module in (loads, outcomes, scoreboard):
+        monkeypatch.setattr(module, "COMPACT_AFTER", 1)
+
+
 def forget_last_commit(lake):
     """Leave the stream as a crash would that came after its outputs were written."""
     commit = max(Path(lake.root).glob("state/*/commits/[0-9]*"))

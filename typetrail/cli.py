@@ -85,9 +85,15 @@ def _compact_raw(lake: Lake, arguments: Arguments) -> None:
 
 
 def _compact_tables(lake: Lake, arguments: Arguments) -> None:
-    """Rewrite days of the sessions, attempts and events tables as a few large files."""
-    for table in (lake.sessions, lake.attempts, lake.flat_events):
-        maintenance.compact_table(table, arguments.first_day or date.min, arguments.last_day or date.max)
+    """Rewrite the days of the curated tables that many loads have appended to."""
+    for table in lake.curated_tables():
+        table.compact(arguments.more_than)
+
+
+def _unused_folders(lake: Lake, _: Arguments) -> None:
+    """List the table folders that no longer count. Nothing is deleted."""
+    for folder in lake.unused_folders():
+        print(folder)
 
 
 def _migrate(lake: Lake, arguments: Arguments) -> None:
@@ -208,9 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--lookback-days", type=int, default=LOOKBACK.days, help="how far back to look for new files")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")
     command(_reprocess)
-    for compaction in (command(_compact_raw, "target"), command(_compact_tables)):
-        compaction.add_argument("--first-day", type=date.fromisoformat)
-        compaction.add_argument("--last-day", type=date.fromisoformat)
+    compaction = command(_compact_raw, "target")
+    compaction.add_argument("--first-day", type=date.fromisoformat)
+    compaction.add_argument("--last-day", type=date.fromisoformat)
+    command(_compact_tables).add_argument("--more-than", type=int, default=8, help="appends per day (default: 8)")
+    command(_unused_folders)
     command(_migrate, "events")
     command(_upsert_attempts, "events")
     upsert = command(_upsert_sessions, "events")

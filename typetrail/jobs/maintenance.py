@@ -76,8 +76,3 @@ def compaction_audit(source: RawZone, target: RawZone) -> DataFrame:
         F.sum(F.length("line")).alias("characters"),
     )
     return files.agg(file_count().alias("source_files")).join(contents, "folder", "full")
-
-
-def compact_table(table: DayTable, first_day: date = date.min, last_day: date = date.max) -> set[str]:
-    """Rewrite days that many small appends have filled, and return them."""
-    return table.replace_days(table.read_range(first_day, last_day))

@@ -6,6 +6,7 @@ job can read the days it replaces, and one that dies midway leaves the table as
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -127,6 +128,22 @@ class DayTable:
                     self.swap(days, overlay(self.read(days), changes, keys))
                 return count
 
+    def compact(self, more_than: int = 1) -> set[str]:
+        """Rewrite the days that are spread over more than so many writes as one each, and return them."""
+        writes_per_day = Counter(day for days in self._writes().values() for day in days)
+        crowded = {day for day, writes in writes_per_day.items() if writes > more_than}
+        if crowded:
+            self.swap(crowded, self.read(crowded))
+        return crowded
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced days and failed writes. They may go once no job or query is running."""
+        stored = Folder(self.spark, self.path).glob("write=*/day=*")
+        _, state = self._journal.read()
+        # A writer that is restarted reads its last batch again, even if that has been compacted since.
+        in_use = [state.get("writes", {}), *(batch["writes"] for batch in state.get("batches", {}).values())]
+        return sorted({f"{self.path}/{name}" for name in stored}.difference(*(self._folders(w, None) for w in in_use)))
+
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the batch was written before."""
         if batch is None:
@@ -153,14 +170,17 @@ class DayTable:
     def _writes(self) -> Writes:
         return self._journal.read()[1].get("writes", {})
 
-    def _scan(self, writes: Writes, wanted: Collection[str] | None) -> DataFrame:
-        schema = ddl(self.layout.schema | {"write": "string", "day": "date"})
-        folders = [
+    def _folders(self, writes: Writes, wanted: Collection[str] | None) -> list[str]:
+        return [
             f"{self.path}/write={write}/day={day}"
             for write, days in writes.items()
             for day in days
             if wanted is None or day in wanted
         ]
+
+    def _scan(self, writes: Writes, wanted: Collection[str] | None) -> DataFrame:
+        schema = ddl(self.layout.schema | {"write": "string", "day": "date"})
+        folders = self._folders(writes, wanted)
         if not folders:
             return no_rows(self.spark, schema).drop("write")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("write")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from typetrail import schemas
 from typetrail.session import scratch_folder
 from typetrail.sources.day_table import DayTable, Layout
+from typetrail.sources.files import Folder
 from typetrail.sources.quarantine_zone import QuarantineZone
 from typetrail.sources.raw_zone import RawZone
 
@@ -59,7 +60,15 @@ class Lake:
     def state_folder(self, job: str) -> str:
         return f"{self.root}/state/{job}"
 
+    def curated_tables(self) -> list[DayTable]:
+        return [self.sessions, self.attempts, self.flat_events, self.word_catalog]
+
     def create_views(self) -> None:
         """Offer the current contents of the curated tables to ``spark.sql`` under their names."""
-        for table in (self.sessions, self.attempts, self.flat_events, self.word_catalog):
+        for table in self.curated_tables():
             table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
+    def unused_folders(self) -> list[str]:
+        """``DayTable.unused_folders`` of all tables, those of the streams included."""
+        names = Folder(self.spark, f"{self.root}/tables").glob("*")
+        return [folder for name in names for folder in self.table(name, Layout({})).unused_folders()]

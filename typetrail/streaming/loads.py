@@ -19,7 +19,7 @@ from typetrail.session import checkpoint
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import EVENT_LOG, Lake
-from typetrail.streaming.runner import start_stateful_stream, start_stream
+from typetrail.streaming.runner import COMPACT_AFTER, start_stateful_stream, start_stream
 
 # The starts and game overs that a later one may still pair with.
 LOADED_BOUNDARIES = Layout(
@@ -49,6 +49,7 @@ def start_load(lake: Lake, every: str | None = None, max_files: int | None = Non
     boundaries = lake.table("loaded_boundaries", LOADED_BOUNDARIES)
 
     def load(lines: DataFrame, batch: Batch) -> None:
+        boundaries.compact(COMPACT_AFTER)
         new_pairs = partial(_new_pairs, boundaries, batch)
         load_tables(lake, over_all_cores(lines), Load(datetime.now(UTC), batch), new_pairs)
 

@@ -14,7 +14,7 @@ from typetrail.schemas import GAME_BOUNDARIES
 from typetrail.sources.day_table import DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.streaming.runner import start_stream
+from typetrail.streaming.runner import COMPACT_AFTER, start_stream
 
 BOUNDARIES = Layout(
     {"session_id": "string", "event_type": "string", "timestamp": "timestamp"}, "timestamp", ("session_id",)
@@ -31,6 +31,7 @@ def start_game_outcomes(lake: Lake, events: DataFrame, every: str | None = None)
     boundaries = lake.table("game_boundaries", BOUNDARIES)
 
     def match(increment: DataFrame, batch: Batch) -> None:
+        boundaries.compact(COMPACT_AFTER)
         arrived = boundaries.append(increment.distinct(), batch)
         # A game over just after midnight may end a game of the day before.
         reach = F.array(utc_day("timestamp"), utc_day(shifted("timestamp", -LONGEST_GAME)))

@@ -18,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A table that a stream appends to and reads back is compacted once a day of it has had this many appends.
+COMPACT_AFTER = 32
+
 Handler = Callable[[DataFrame, Batch], object]
 
 

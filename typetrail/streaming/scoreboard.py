@@ -19,7 +19,7 @@ from typetrail.session import cached
 from typetrail.sources.day_table import NO_DAY, DayTable, Layout, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.streaming.runner import start_stateful_stream
+from typetrail.streaming.runner import COMPACT_AFTER, start_stateful_stream
 
 _PLAY = ENVELOPE | {"arrival_ts": "timestamp", "line_id": "bigint", "points": "decimal(30, 0)"}
 LEDGER = Layout(_PLAY | {"weight": "bigint"}, "timestamp", ("session_id",))
@@ -52,6 +52,7 @@ def start_scoreboard(lake: Lake, events: DataFrame, every: str | None = None) ->
     )
 
     def update(changed: DataFrame, batch: Batch) -> None:
+        ledger.compact(COMPACT_AFTER)
         entries = ledger.append(_new_entries(ledger, changed), batch)
         with cached(_changed_sessions(board, entries)) as sessions:
             old_days, first_days = sessions.agg(F.collect_set("old_day"), F.collect_set("first_day")).first()
