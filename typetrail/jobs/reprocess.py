@@ -9,6 +9,7 @@ from typetrail.operators.curation import stamped
 from typetrail.operators.quarantine import quarantined_lines, repair_lines
 from typetrail.operators.skew import join_by_key
 from typetrail.operators.validation import validate_strictly
+from typetrail.session import task_slots
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
@@ -54,7 +55,9 @@ def reprocess_quarantine(lake: Lake, documents: DataFrame, processed_at: datetim
 
 def _judge_again(documents: DataFrame) -> DataFrame:
     passes = F.col("is_valid")
-    return validate_strictly(repair_lines(quarantined_lines(documents))).select(
+    # One old document can hold a whole spoiled batch, and repairing costs far more than unpacking.
+    lines = quarantined_lines(documents).repartition(task_slots(documents.sparkSession))
+    return validate_strictly(repair_lines(lines)).select(
         "file_path",
         "position",
         F.when(passes, RESUBMITTED).otherwise(KEPT).alias("status"),

@@ -57,8 +57,8 @@ def with_session_history(events: DataFrame, example: Column) -> DataFrame:
         .withColumns({"example": F.when(~is_answer, F.col("example")), "answer": F.when(is_answer, F.col("answer"))})
         .where("example IS NOT NULL OR answer IS NOT NULL")
     )
-    # For the sample it is enough that half of the events stand for questions and half for answers.
-    halved = log.withColumn("is_answer", F.xxhash64("line_id") > 0)
+    # For the sample it is enough that half of the attempts stand for questions and half for answers.
+    halved = log.where(is_type(*TYPED_EVENTS)).withColumn("is_answer", F.xxhash64("line_id") > 0)
     cuts = Cuts.sample(halved, "session_id", ["micros", "is_answer", "line_id"])
     sums = {f"earlier_{name}": sum_before(F.col(f"answer.{name}")) for name in evidence}
     last = max_before(F.when(is_answer, F.struct("micros", "line_id", "answer.mistakes")))
