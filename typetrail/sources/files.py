@@ -48,11 +48,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._file_system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
