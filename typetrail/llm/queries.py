@@ -5,20 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typetrail.llm.corpus import fold, read_corpus
+from typetrail.llm.corpus import fold, read_corpus, whole_text
 from typetrail.llm.decontamination import find_contamination
 from typetrail.llm.exact_dedup import exact_duplicates
+from typetrail.llm.jaccard_join import Similarity, near_duplicates
 from typetrail.llm.language_id import fit_language_profiles, identify_languages
 from typetrail.llm.language_model import score_texts
 from typetrail.llm.mixing import cyclic_weights, plan_mix
 from typetrail.llm.quality import fit_quality_model, score_quality
+from typetrail.llm.suffix_dedup import remove_repeats
 from typetrail.llm.token_records import read_token_records, write_token_records
+from typetrail.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from typetrail.operators.skew import over_all_cores
 from typetrail.session import scratch_folder
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
-GOOD_QUALITY = 0.7
+GOOD_QUALITY, TOXIC = 0.7, 0.3
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
 
 
@@ -32,6 +35,11 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_corpus(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(name).alias("label"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labelled documents of the folder give, without the held-out ones."""
+    return fit_toxicity_model(read_corpus(spark, data_dir), training_labels(spark, data_dir, "toxic"))
+
+
 def encode_and_verify(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token records, by default to the shared folder, and describe each record as it is read back."""
     spark = docs.sparkSession
@@ -104,5 +112,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_quality(over_all_cores(docs), model), GOOD_QUALITY)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, where links need 85% of the 4-word shingles in common."""
+    return near_duplicates(over_all_cores(read_corpus(spark, data_dir)), Similarity(shingle_words=4, threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all repeated strings of 200 bytes are removed."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(over_all_cores(read_corpus(spark, data_dir)), min_length=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = over_all_cores(read_corpus(spark, data_dir))
+    return _verdicts(score_toxicity(docs, toxicity_model(spark, data_dir)), TOXIC)
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
