@@ -76,17 +76,16 @@ def near_duplicates(
         schema = "digest binary, high bigint, low bigint, n_links bigint"
         linked = store(tiles.applyInArrow(lambda key, sets: _link_tile(similarity, key, sets), schema))
 
-        roots = least_reachable(linked.where("high != low"), store).toDF("doc_id", "root")
-        degrees = linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-        verdicts = classes.join(roots, "doc_id", "left").join(degrees, "digest", "left")
-        verdicts = verdicts.select(
-            "digest",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        )
-        members = join_by_key(candidates.select("doc_id", "n_shingles", "digest"), verdicts, ["digest"])
-        alone = profiles.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-        return stored(members.select("doc_id", "n_shingles", "component_id", "n_links").union(alone))
+        copies = join_by_key(candidates, classes.withColumnRenamed("doc_id", "low"), ["digest"])
+        links = store(linked.select("high", "low").union(copies.select("doc_id", "low")).where("high != low"))
+        roots = least_reachable(links, store).toDF("doc_id", "root")
+        degrees = linked.select("digest", "n_links").union(classes.select("digest", F.col("copies") - 1))
+        degrees = degrees.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
+        alone = profiles.where("digest IS NULL").withColumn("n_links", F.lit(0))
+        rows = join_by_key(join_by_key(candidates, degrees, ["digest"]).union(alone), roots, ["doc_id"], "left")
+        component_id = F.coalesce("root", "doc_id").alias("component_id")
+        return stored(rows.select("doc_id", "n_shingles", component_id, "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
