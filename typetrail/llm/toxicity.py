@@ -44,6 +44,8 @@ FOLDS = 3
 _LEAST_LIFT, _LEAST_EVIDENCE = 8, 10
 _STEM_LENGTHS = range(3, 9)
 _SKETCH_SIZE = 8
+# Every text is taken to have this many more windows that pass nothing, so that one word cannot decide a short text.
+_PRIOR_WINDOWS = 50
 # zstandard finds no match at the very edge of its input, and stores a block as it is unless it shrinks by some bytes.
 _HEAD, _TAIL, _DICTIONARY_EDGE = "\2", "\0" * 32, "\1" * 8
 _COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 6, "window_log": 18, "hash_log": 17, "search_log": 4}
@@ -142,7 +144,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
 
 
 def _features(dictionaries: Dictionaries, texts: pa.Array, window_words: int) -> np.ndarray:
-    """For each text, on a logarithmic scale: the rate of windows that pass each threshold, and its length. Then a 1."""
+    """For each text: the logarithmic rate of windows that pass each threshold, how sure these rates are, and a 1."""
     features = []
     for vocabulary, places, bounds in _words(texts):
         counts = -(-np.diff(bounds) // window_words)
@@ -154,9 +156,9 @@ def _features(dictionaries: Dictionaries, texts: pa.Array, window_words: int) ->
         wins = np.flatnonzero(toxic < ordinary)
         text = np.searchsorted(bounds_of(counts), wins, "right") - 1
         passed = *(ordinary[wins] - toxic[wins] >= SAVINGS[:, None]), *(toxic[wins] <= REMAINDERS[:, None])
-        # Rates are per hundred windows, and damped for short texts.
-        rates = [100 * np.bincount(text, passes, len(counts)) / (counts + 50) for passes in passed]
-        features.append(np.stack([*np.log1p([*rates, counts / 100]), np.ones(len(counts))], axis=1))
+        padded = counts + _PRIOR_WINDOWS
+        percentages = [100 * np.bincount(text, passes, len(counts)) / padded for passes in passed]
+        features.append(np.stack([*np.log1p(percentages), counts / padded, np.ones(len(counts))], axis=1))
     return np.concatenate(features)
 
 
