@@ -25,7 +25,7 @@ from typetrail.llm.arrays import (
     text_slices,
     window_hashes,
 )
-from typetrail.llm.workspace import ship_package
+from typetrail.shipping import ship_package
 
 _MATCHES = "array<struct<item_id: bigint, edits: bigint>>"
 _BUCKET_BITS = 21

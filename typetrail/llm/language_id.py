@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typetrail.llm.arrays import bounds_of, folded, ngram_keys, ranges, text_slices
-from typetrail.llm.workspace import ship_package
+from typetrail.shipping import ship_package
 
 UNDETERMINED = "und"
 ORDER = 4

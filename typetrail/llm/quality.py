@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from typetrail.llm.arrays import code_points, hash_words, ngram_keys, split_words, sums, text_slices
 from typetrail.llm.corpus import labelled_sample
-from typetrail.llm.workspace import ship_package
+from typetrail.shipping import ship_package
 
 BUCKET_BITS = 19
 SHORTEST_NGRAM, LONGEST_NGRAM = 2, 4

@@ -22,8 +22,9 @@ from xxhash import xxh3_64_intdigest
 from typetrail.llm.arrays import as_bytes, ranges, run_bounds, slices, text_slices, window_hashes
 from typetrail.llm.corpus import whole_text
 from typetrail.llm.suffix_sort import Suffixes
-from typetrail.llm.workspace import Store, ship_package, stored, workspace
+from typetrail.llm.workspace import Store, stored, workspace
 from typetrail.operators.skew import join_by_key
+from typetrail.shipping import ship_package
 
 BUCKET_SIZE = 1024
 # A bucket that is too large is divided among this many ranges of anchor offsets.

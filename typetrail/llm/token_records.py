@@ -28,8 +28,9 @@ from tokenizers import Tokenizer
 from typetrail.llm.arrays import bounds_of, run_bounds, slices, split_words, text_slices
 from typetrail.llm.corpus import whole_text
 from typetrail.llm.framing import CorruptRecord, frame, unframe
-from typetrail.llm.workspace import ship_package, stored
+from typetrail.llm.workspace import stored
 from typetrail.session import task_slots
+from typetrail.shipping import ship_package
 from typetrail.sources.files import Folder
 
 _HEADER = struct.Struct("<q?B")

@@ -32,7 +32,7 @@ from typetrail.llm.arrays import (
     text_slices,
 )
 from typetrail.llm.corpus import labelled_sample
-from typetrail.llm.workspace import ship_package
+from typetrail.shipping import ship_package
 
 # An insult saves only a few bytes, which the noise of a longer window would drown.
 WINDOW_WORDS = 1

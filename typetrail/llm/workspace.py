@@ -1,12 +1,8 @@
-"""Intermediate tables on shared storage, and the code that executors need."""
+"""Intermediate tables on shared storage."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +15,6 @@ Store = Callable[[DataFrame], DataFrame]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows may hold megabytes, so the writer has to watch the size of a row group from its first row.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
-_ARCHIVE = "typetrail-tasks.zip"
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -37,25 +32,3 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     shared = Folder(spark, shared_folder(spark))
     with shared.staging() as name:
         yield lambda rows: stored(rows, f"{shared.path}/{name}/{uuid.uuid4().hex}")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make typetrail importable in Python tasks, also on executors where it is not installed."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("typetrail"), "typetrail"):
-            archive.writestr(name, source)
-    folder = Folder(spark, scratch_folder(spark))
-    folder.create_file(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri.rstrip('/')}/{_ARCHIVE}")
-
-
-def _sources(package: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in package.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
