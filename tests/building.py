@@ -105,9 +105,9 @@ def raw_lines(spark: SparkSession, events: list, landed: datetime = NOON) -> Dat
     return frame(spark, EXPORTED_TABLES["raw_lines"], rows)
 
 
-def land_file(lake: Lake, name: str, landed: datetime, events: list) -> Path:
-    """Put a file into the raw zone the way another program would."""
-    path = Path(lake.root, "raw", f"{landed:%Y/%m/%d}", name)
+def land_file(lake: Lake, name: str, landed: datetime, events: list, arrived: datetime | None = None) -> Path:
+    """Put a file into the raw zone the way another program would, under the day on which it landed or ``arrived``."""
+    path = Path(lake.root, "raw", f"{arrived or landed:%Y/%m/%d}", name)
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(gzip.compress("\n".join(map(as_line, events)).encode()))
     os.utime(path, (landed.timestamp(), landed.timestamp()))

@@ -20,11 +20,11 @@ from typetrail.sources.exports import EXPORTED_TABLES, read_table, read_tables,
 from typetrail.sources.raw_zone import RawZone
 
 
-def test_a_lake_takes_the_migration_once(spark, lake):
+def test_a_lake_takes_the_migration_once_and_says_so(spark, lake, caplog):
     events = event_log(spark, logged(GAME_START, 0), logged(TYPED_CORRECT, 1))
-    for _ in range(2):
-        backfill.migrate_sessions(lake, events, at())
-        backfill.migrate_attempts(lake, events, at())
+    for migrate in (backfill.migrate_sessions, backfill.migrate_attempts):
+        assert [migrate(lake, events, at()) for _ in range(2)] == [True, False]
+    assert caplog.text.count("migrated before") == 2
     assert rows_of(lake.sessions.read(), "game_start_timestamp", "game_over_timestamp") == [(at(), None)]
     assert lake.attempts.read().count() == 1
 
@@ -107,6 +107,35 @@ def test_compaction_keeps_every_line_and_leaves_the_source_alone(spark, lake, tm
     assert audit == [("raw/2026/02/01", 6, 12, 7, 54), ("raw/2026/02/02", 6, 12, 7, 54)]
 
 
+def test_later_compactions_copy_exactly_the_new_files_even_after_a_failure(spark, lake, tmp_path, monkeypatch):
+    target = RawZone(spark, str(tmp_path / "compact"))
+    land_file(lake, "a.json.gz", at(), ["a"])
+    assert maintenance.compact_raw_zone(lake.raw, target, last_day=date(2026, 2, 1)) == 1
+    for name, hours in (("earlier", -1), ("later", 1)):
+        land_file(lake, f"{name}.json.gz", at(hours=hours), [name])
+
+    def fail_on_new_files(_, lines, batch, watermarks):
+        if batch.number:
+            raise OSError("storage is down")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+        patch.setattr(RawZone, "archive", fail_on_new_files)
+        maintenance.compact_raw_zone(lake.raw, target)
+    land_file(lake, "next day.json.gz", at(days=1), ["next day"], arrived=at(days=-99))
+    assert [maintenance.compact_raw_zone(lake.raw, target) for _ in range(2)] == [1, 0]
+    assert sorted(values_of(target.read(), "line")) == ["a", "earlier", "later", "next day"]
+
+
+def test_a_load_takes_the_same_lines_from_a_compacted_zone(spark, lake, tmp_path):
+    for hours in (-12, -7, -6, -2, 0, 0.5, 2, 11.9, 12):
+        land_file(lake, f"{hours}.json.gz", at(hours=hours), [str(hours)])
+    target = RawZone(spark, str(tmp_path / "compact"))
+    maintenance.compact_raw_zone(lake.raw, target, watermarks=[at(hours=1)])
+    for interval in pairwise(at(hours=hours) for hours in (-18, -12, -6, 0, 1, 12)):
+        original, compacted = (sorted(values_of(zone.read_landed(*interval), "line")) for zone in (lake.raw, target))
+        assert compacted == original != []
+
+
 def test_repaired_events_are_resubmitted_once_even_after_a_failure(spark, lake, monkeypatch):
     def documents(**lines):
         rows = [(name, json.dumps({"invalid_events": events})) for name, events in lines.items()]

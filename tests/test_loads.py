@@ -2,7 +2,8 @@
 
 import json
 import logging
-from datetime import UTC, datetime, timedelta
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.building import at, files_in, frame, land_file, rows_of, sent_event, values_of
 from typetrail.functions.times import EPOCH
 from typetrail.jobs.ingest import land_uploads
-from typetrail.jobs.load import Load, LoadCounts, load_flat_events, load_tables
+from typetrail.jobs.load import Load, LoadCounts, load_attempts, load_flat_events, load_tables
 from typetrail.jobs.scheduled import ScheduledLoad
 from typetrail.schemas import GAME_OVER, GAME_START, TYPED_CORRECT, TYPED_INCORRECT, UPLOADS, WORD_SPAWN
 from typetrail.sources.journal import Journal, UnreadableState
@@ -91,15 +92,21 @@ def test_a_batch_without_valid_lines_is_taken_again_but_quarantined_once(lake, c
     assert stored(lake) == (["b"], ["b", "b"], ["oops"])
 
 
-def test_a_lookback_limits_the_folders_that_are_listed(lake):
-    load = ScheduledLoad(lake, lookback=timedelta(days=1))
-    land_file(lake, "a.json.gz", at(days=5), game("a"))
-    load.run(at(days=5))
-    stamp = f"at-{int(at(days=6).timestamp())}000000"
-    for day in (3, 4):
-        land_file(lake, f"late.{stamp}.json.gz", at(days=day), game(str(day)))
-    load.run(at(days=6))
-    assert stored(lake)[0] == ["4", "a"]
+def test_a_file_in_a_year_old_folder_loads_once_and_others_stay_unopened(lake):
+    loaded = land_file(lake, "a.json.gz", at(), game("a"))
+    ScheduledLoad(lake).run(at())
+    # Made up for the test: opening this file again would fail.
+    loaded.write_text("not gzip")
+    os.utime(loaded, (at().timestamp(), at().timestamp()))
+    land_file(lake, "late.json.gz", at(hours=1), game("late"), arrived=at(days=-365))
+    assert [ScheduledLoad(lake).run(at(hours=hours)).counts.files for hours in (6, 12)] == [1, 0]
+    assert stored(lake)[0] == ["a", "late"]
+
+
+def test_a_load_of_attempts_writes_no_sessions(lake):
+    land_file(lake, "a.json.gz", at(), [*game("a"), "oops"])
+    assert load_attempts(lake, lake.raw.read(), Load(at())) == LoadCounts(1, 5, 1, attempts_written=2)
+    assert stored(lake) == ([], ["a", "a"], ["oops"])
 
 
 def test_uploads_that_land_in_an_old_folder_are_found(spark, lake):

@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from typetrail import schemas
-from typetrail.functions.times import LOOKBACK, in_utc
+from typetrail.functions.times import in_utc
 from typetrail.jobs import backfill, maintenance
 from typetrail.jobs.ingest import land_uploads
 from typetrail.jobs.load import load_flat_events, load_tables
@@ -27,6 +27,7 @@ from typetrail.streaming import loads, monitors, outcomes, scoreboard, sittings
 # A file may still be on its way into the raw zone when its landing time has passed.
 SETTLING_TIME = timedelta(minutes=1)
 
+LOADS = {"scheduled_load": load_tables, "flat_load": load_flat_events}
 EVENT_STREAMS = {
     "dedup": loads.start_dedup,
     "sittings": sittings.start_sittings,
@@ -59,9 +60,8 @@ def _ingest(lake: Lake, arguments: Arguments) -> None:
 
 def _load(lake: Lake, arguments: Arguments) -> int:
     """Load the raw files that are newer than the watermark, and print a report."""
-    name, load = ("flat_load", load_flat_events) if arguments.flat else ("scheduled_load", load_tables)
-    lookback = timedelta(days=arguments.lookback_days)
-    report = ScheduledLoad(lake, name, load, lookback).run(arguments.until or datetime.now(UTC) - SETTLING_TIME)
+    name = "flat_load" if arguments.flat else "scheduled_load"
+    report = ScheduledLoad(lake, name, LOADS[name]).run(arguments.until or datetime.now(UTC) - SETTLING_TIME)
     outcome = {"succeeded": report.succeeded, "watermark": report.watermark, "error": report.error}
     print(json.dumps(outcome | asdict(report.counts), default=str))
     return 0 if report.succeeded else 1
@@ -79,9 +79,11 @@ def _reprocess(lake: Lake, _: Arguments) -> None:
 
 
 def _compact_raw(lake: Lake, arguments: Arguments) -> None:
-    """Copy the raw zone into a new one with a few large files per day."""
+    """Copy the new files of the raw zone into another zone, as a few large files per day."""
     target = RawZone(lake.spark, arguments.target)
-    maintenance.compact_raw_zone(lake.raw, target, arguments.first_day, arguments.last_day)
+    watermarks = {time for name in LOADS for time in ScheduledLoad(lake, name).progress().borders}
+    copied = maintenance.compact_raw_zone(lake.raw, target, arguments.first_day, arguments.last_day, watermarks)
+    print(copied, "files copied")
 
 
 def _compact_tables(lake: Lake, arguments: Arguments) -> None:
@@ -96,11 +98,13 @@ def _unused_folders(lake: Lake, _: Arguments) -> None:
         print(folder)
 
 
-def _migrate(lake: Lake, arguments: Arguments) -> None:
-    """Fill the sessions and attempts tables from an event log, once."""
+def _migrate(lake: Lake, arguments: Arguments) -> int:
+    """Fill the sessions and attempts tables from an event log. Fails if both were migrated before."""
     events, now = _read(lake, arguments.events, schemas.EVENT_LOG), datetime.now(UTC)
-    backfill.migrate_sessions(lake, events, now)
-    backfill.migrate_attempts(lake, events, now)
+    migrations = {"sessions": backfill.migrate_sessions, "attempts": backfill.migrate_attempts}
+    outcome = {name: "migrated" if migrate(lake, events, now) else "skipped" for name, migrate in migrations.items()}
+    print(json.dumps(outcome))
+    return 0 if "migrated" in outcome.values() else 1
 
 
 def _upsert_attempts(lake: Lake, arguments: Arguments) -> None:
@@ -211,7 +215,6 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load)
     load.add_argument("--until", type=_past_time, help="the latest landing time (default: a minute ago)")
     load.add_argument("--flat", action="store_true", help="fill the flat events table, with strict validation")
-    load.add_argument("--lookback-days", type=int, default=LOOKBACK.days, help="how far back to look for new files")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")
     command(_reprocess)
     compaction = command(_compact_raw, "target")

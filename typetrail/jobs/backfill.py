@@ -1,5 +1,6 @@
 """Filling the sessions and attempts tables from the event log, the older single table of all events."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,24 @@ from typetrail.operators.dedup import first_arrivals
 from typetrail.operators.games import boundary_ids, games_changed_since
 from typetrail.schemas import TYPED_EVENTS
 from typetrail.session import cached, checkpoint
+from typetrail.sources.day_table import DayTable
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 ATTEMPT_KEY = ("attempt_id",)
 MIGRATION = Batch("migration", 0)
 
 
-def migrate_sessions(lake: Lake, events: DataFrame, processed_at: datetime) -> None:
-    """Append one row per session of the log. A lake takes this migration only once."""
-    lake.sessions.append(curation.stamped(curation.migrated_sessions(events), processed_at), MIGRATION)
+def migrate_sessions(lake: Lake, events: DataFrame, processed_at: datetime) -> bool:
+    """Append one row per session of the log. False means that the table was migrated before and took nothing."""
+    return _migrate(lake.sessions, curation.stamped(curation.migrated_sessions(events), processed_at))
 
 
-def migrate_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> None:
-    """Append one row per typed event of the log. A lake takes this migration only once."""
-    lake.attempts.append(curation.stamped(curation.migrated_attempts(events), processed_at), MIGRATION)
+def migrate_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> bool:
+    """Append one row per typed event of the log. False means that the table was migrated before and took nothing."""
+    return _migrate(lake.attempts, curation.stamped(curation.migrated_attempts(events), processed_at))
 
 
 def upsert_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> DataFrame:
@@ -49,3 +53,11 @@ def upsert_sessions(lake: Lake, events: DataFrame, processed_at: datetime, since
         games = checkpoint(curation.stamped(games_changed_since(events, ids, since), processed_at))
     lake.sessions.merge(games, curation.GAME_KEY)
     return games
+
+
+def _migrate(table: DayTable, rows: DataFrame) -> bool:
+    if table.has_taken(MIGRATION):
+        log.warning("Skipped %s, which was migrated before. Upsert the log to add its events.", table.path)
+        return False
+    table.append(rows, MIGRATION)
+    return True

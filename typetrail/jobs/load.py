@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,12 +64,15 @@ def load_tables(
     def write_sessions(events: DataFrame) -> DataFrame:
         return lake.sessions.append(stamped(sessions_of(events), load.processed_at), load.batch)
 
-    def write_attempts(events: DataFrame) -> DataFrame:
-        return lake.attempts.append(stamped(build_attempts(events), load.processed_at), load.batch)
-
     fields = [*GAME_METRICS, *ATTEMPT_PAYLOAD.values()]
     judged = _slimmed(validate(lines, fields=fields), (*GAME_BOUNDARIES, *TYPED_EVENTS))
-    return _run(lake, judged, load, sessions_written=write_sessions, attempts_written=write_attempts)
+    return _run(lake, judged, load, sessions_written=write_sessions, attempts_written=partial(_attempts, lake, load))
+
+
+def load_attempts(lake: Lake, lines: DataFrame, load: Load) -> LoadCounts:
+    """``load_tables`` for the attempts table alone, which pairs no games and parses none of their fields."""
+    judged = _slimmed(validate(lines, fields=ATTEMPT_PAYLOAD.values()), TYPED_EVENTS)
+    return _run(lake, judged, load, attempts_written=partial(_attempts, lake, load))
 
 
 def load_flat_events(lake: Lake, lines: DataFrame, load: Load) -> LoadCounts:
@@ -95,6 +99,10 @@ def store_by_validity(judged: DataFrame, path: str) -> tuple[DataFrame, DataFram
     return split_by_validity(judged.sparkSession.read.schema(judged.schema).parquet(path))
 
 
+def _attempts(lake: Lake, load: Load, events: DataFrame) -> DataFrame:
+    return lake.attempts.append(stamped(build_attempts(events), load.processed_at), load.batch)
+
+
 def _slimmed(judged: DataFrame, event_types: Sequence[str]) -> DataFrame:
     """What is worth caching: the text of refused lines, and the events of the types that reach a table."""
 

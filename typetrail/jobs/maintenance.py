@@ -1,14 +1,16 @@
 """Jobs that tidy up what loads leave behind: duplicates, multiplied sessions, late files and small files."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typetrail import schemas
-from typetrail.functions.times import LOOKBACK, day_folder, utc_day
+from typetrail.functions.times import EPOCH, LOOKBACK, day_folder, utc_day
 from typetrail.operators.curation import ATTEMPT_PAYLOAD, build_attempts, collapse_sessions, stamped
 from typetrail.operators.dedup import first_arrivals, one_row_per
+from typetrail.operators.skew import join_by_key
 from typetrail.operators.validation import validate
 from typetrail.session import run_together
 from typetrail.sources.dated_files import zone_folder
@@ -19,6 +21,8 @@ from typetrail.sources.raw_zone import RawZone, file_count
 
 UNIQUE_EVENTS = Layout(schemas.EVENT_LOG | {"copies": "bigint"}, "timestamp", ("session_id", "event_type"))
 REPAIRED_SESSIONS = Layout(schemas.SESSIONS | {"rows_before": "bigint"}, "game_over_timestamp", ("session_id",))
+COMPACTED_FILES = Layout({"name": "string", "file_created_at": "timestamp"}, cluster_by=("name",))
+_COMPACTION = "compaction"
 
 
 def deduplicate_events(lake: Lake, events: DataFrame) -> DayTable:
@@ -57,13 +61,35 @@ def rebuild_recent_attempts(
 
 
 def compact_raw_zone(
-    source: RawZone, target: RawZone, first_day: date | None = None, last_day: date | None = None
-) -> None:
-    """Copy a zone, or some of its days, into a few large files per day. The source is only read.
-
-    Running it again for the same days adds nothing.
+    source: RawZone,
+    target: RawZone,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    watermarks: Collection[datetime] = (),
+) -> int:
+    """Copy the files of a zone, or of some of its days, into a few large files per day. The source is only read.
+
+    The target remembers the files that it holds, so each run copies exactly the new ones, and returns their number.
+    A load takes the same lines from either zone if its watermark is a scheduled time or one of ``watermarks``.
     """
-    target.archive(source.read(first_day, last_day), Batch(f"compaction_{first_day}_{last_day}", 0))
+    copied = DayTable(target.spark, f"{target.folder.path}/_compacted", COMPACTED_FILES)
+    name = F.substring_index("file_path", "/", -4)
+
+    def copy(files: DataFrame, batch: Batch) -> int:
+        landed = F.unix_micros("file_created_at")
+        count, first, last = files.agg(F.count("*"), F.min(landed), F.max(landed)).first()
+        if count:
+            lines = source.read_landed(*(EPOCH + timedelta(microseconds=time) for time in (first - 1, last)))
+            chosen = join_by_key(lines.withColumn("name", name), files.select("name"), ["name"], "semi")
+            target.archive(chosen, batch, watermarks)
+        return count
+
+    # Files are noted before they are copied, so a run first finishes what the one before may have left undone.
+    previous = Batch(_COMPACTION, copied.last_batch(_COMPACTION))
+    copy(copied.read_last_batch(_COMPACTION), previous)
+    new = source.files(first_day, last_day).withColumn("name", name).join(copied.read(), "name", "anti")
+    batch = Batch(_COMPACTION, previous.number + 1)
+    return copy(copied.append(new, batch), batch)
 
 
 def compaction_audit(source: RawZone, target: RawZone) -> DataFrame:

@@ -8,11 +8,11 @@ run's batch skip it, so nothing is lost or doubled, wherever the failure struck.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from typetrail.functions.times import EPOCH, LOOKBACK, in_utc
+from typetrail.functions.times import EPOCH, in_utc
 from typetrail.jobs.load import Load, LoadCounts, load_tables
 from typetrail.sources.journal import Batch, Journal, UnreadableState
 from typetrail.sources.lake import Lake
@@ -29,6 +29,11 @@ class Progress:
     scanned_until: datetime = EPOCH
     pending_until: datetime | None = None
 
+    @property
+    def borders(self) -> set[datetime]:
+        """The landing times at which the next run tells files apart."""
+        return {self.watermark, self.scanned_until, self.pending_until} - {None}
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -44,22 +49,17 @@ class RunReport:
 
 
 class ScheduledLoad:
-    """An incremental load with a watermark of its own, kept under ``name``.
-
-    ``lookback`` says how far before the watermark the raw folders are searched for new files.
-    """
+    """An incremental load with a watermark of its own, kept under ``name``."""
 
     def __init__(
         self,
         lake: Lake,
         name: str = "scheduled_load",
         load: Callable[[Lake, DataFrame, Load], LoadCounts] = load_tables,
-        lookback: timedelta = LOOKBACK,
     ):
         self._lake = lake
         self._name = name
         self._load = load
-        self._lookback = lookback
         self._journal = Journal(lake.spark, lake.state_folder(name))
 
     def run(self, started_at: datetime) -> RunReport:
@@ -93,7 +93,7 @@ class ScheduledLoad:
 
     def _finish(self, progress: Progress) -> tuple[LoadCounts, Progress]:
         until = progress.pending_until
-        lines = self._lake.raw.read_landed(progress.watermark, until, self._lookback)
+        lines = self._lake.raw.read_landed(progress.watermark, until)
         counts = self._load(self._lake, lines, Load(until, Batch(self._name, progress.version), progress.scanned_until))
         # A batch without one valid line points to a fault in the rules, so the next run takes it again.
         watermark = until if counts.valid_count else progress.watermark

@@ -7,12 +7,13 @@ For files that other programs put into the zone, the modification time counts.
 
 import re
 import uuid
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typetrail.functions.times import LOOKBACK, day_start, epoch_micros, in_utc, instant, utc_day
+from typetrail.functions.times import LOAD_INTERVAL, day_start, epoch_micros, instant, next_load_time, utc_day
 from typetrail.session import no_rows, task_slots
 from typetrail.sources.dated_files import append_dated_files
 from typetrail.sources.files import Folder, stream_options
@@ -24,9 +25,7 @@ STAMP_MARK = ".at-"
 # A file above the upper size is too large for one task to parse, and one below the lower size never is.
 LARGE_FILE_BYTES = (4 * 2**20, 128 * 2**20)
 
-# Holds an empty folder <landing day>/<arrival day> for every day on which files landed in an earlier day's folder.
-_LATE_LANDINGS = "_late"
-_LINES = "file_path string, file_created_at timestamp, line string"
+_FILES = "file_path string, file_created_at timestamp"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EVENT_FILE_ENDING}", "lineSep": "\n"}
 
 
@@ -59,22 +58,18 @@ class RawZone:
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The whole zone, or only the folders of a range of arrival days."""
-        if not first_day and not last_day:
-            return self._read_folders([""] if self.folder.exists() else [])
-        first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
-        return self._read_folders([folder for day, folder in self._day_folders().items() if first <= day <= last])
+        return self._read_lines(self._paths(first_day, last_day), F.lit(True))
 
-    def read_landed(self, after: datetime, until: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
-        """The lines of the files that landed in an interval, found without listing the zone's whole history.
+    def read_landed(self, after: datetime, until: datetime) -> DataFrame:
+        """The lines of the files that landed in an interval, in whatever folder. Other files are only listed."""
+        return self._read_lines(self._paths(), landed_between(after, until))
 
-        Listed are the folders from ``lookback`` before the interval on, and the older ones that ``append``
-        has added to since. Other programs must therefore not put new files into folders older than that.
-        """
-        first = (in_utc(after) - lookback).date().isoformat()
-        notes = [name for name in self.folder.glob(f"{_LATE_LANDINGS}/*") if name.rpartition("/")[2] >= first]
-        late = {name.rpartition("/")[2] for note in notes for name in self.folder.glob(f"{note}/*")}
-        folders = [folder for day, folder in self._day_folders().items() if day >= first or day in late]
-        return self._read_folders(folders).where(landed_between(after, until))
+    def files(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """``file_path`` and ``file_created_at`` of the files that ``read`` would take. None is opened."""
+        paths = self._paths(first_day, last_day)
+        if not paths:
+            return no_rows(self.spark, _FILES)
+        return self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(paths).select(*_file_columns())
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The zone as a stream that takes every file once, however old it is when it appears."""
@@ -83,53 +78,60 @@ class RawZone:
 
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Land rows of ``(arrival_ts, line)`` as new files, which the next load will take."""
-
-        def claim_name(day: str, _: str) -> str:
-            now = datetime.now(UTC)
-            if day < now.date().isoformat():
-                self.folder.create_folder(f"{_LATE_LANDINGS}/{now.date()}/{day}")
-            return _file_name(epoch_micros(now))
-
         dated = lines.select(utc_day("arrival_ts").alias("day"), F.lit("new").alias("tag"), "line")
-        append_dated_files(dated, self.folder, claim_name, "gzip", batch)
-
-    def archive(self, lines: DataFrame, batch: Batch | None = None) -> None:
-        """Store lines that landed earlier. Their files count as created when their day began."""
-        day = utc_day("file_created_at")
-        dated = lines.select(day.alias("day"), F.unix_micros(day_start(day)).alias("tag"), "line")
+        append_dated_files(dated, self.folder, lambda *_: _file_name(epoch_micros(datetime.now(UTC))), "gzip", batch)
+
+    def archive(
+        self,
+        lines: DataFrame,
+        batch: Batch | None = None,
+        watermarks: Collection[datetime] = (),
+        interval: timedelta = LOAD_INTERVAL,
+    ) -> None:
+        """Store lines that landed earlier in a few files under the day of their ``file_created_at``.
+
+        No file spans a multiple of ``interval`` or one of the ``watermarks``, and each counts as landed at the end
+        of its span. A load between any two such times thus takes the same lines as from the original files.
+        """
+        day, landed = utc_day("file_created_at"), F.unix_micros("file_created_at")
+        span_end = F.least(
+            F.unix_micros(day_start(F.date_add(day, 1))) - 1,
+            F.unix_micros(next_load_time("file_created_at", interval)),
+            *(F.when(landed <= epoch_micros(time), epoch_micros(time)) for time in watermarks),
+        )
+        dated = lines.select(day.alias("day"), span_end.alias("tag"), "line")
         append_dated_files(dated, self.folder, lambda _, stamp: _file_name(stamp), "gzip", batch)
 
-    def _day_folders(self) -> dict[str, str]:
-        return {folder.replace("/", "-"): folder for folder in self.folder.glob("[0-9]*/[0-9]*/[0-9]*")}
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, _LINES)
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        return self._evenly(self.spark.read.format("text").options(**_READ_OPTIONS).load(paths))
+    def _paths(self, first_day: date | None = None, last_day: date | None = None) -> list[str]:
+        if not first_day and not last_day:
+            return [self.folder.path] if self.folder.exists() else []
+        first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        days = self.folder.glob("[0-9]*/[0-9]*/[0-9]*")
+        return [f"{self.folder.path}/{day}" for day in days if first <= day.replace("/", "-") <= last]
 
-    def _evenly(self, text: DataFrame) -> DataFrame:
+    def _read_lines(self, paths: list[str], is_wanted: Column) -> DataFrame:
         """Gzip cannot be split, so the lines of a file well above a core's share are dealt out to all tasks."""
+        if not paths:
+            return no_rows(self.spark, f"{_FILES}, line string")
+        text = self.spark.read.format("text").options(**_READ_OPTIONS).load(paths)
         least, most = self._large_file_bytes
         total_bytes = int(str(text._jdf.queryExecution().analyzed().stats().sizeInBytes()))
         share = total_bytes // self.spark.sparkContext.defaultParallelism
         is_large = F.col("_metadata.file_size") > min(max(2 * share, least), most)
-        if text.where(is_large).isEmpty():
-            return _as_lines(text)
-        dealt_out = _as_lines(text.where(is_large)).repartition(task_slots(self.spark))
-        return _as_lines(text.where(~is_large)).union(dealt_out)
+        large, small = (_as_lines(text.where(size)).where(is_wanted) for size in (is_large, ~is_large))
+        return small if large.isEmpty() else small.union(large.repartition(task_slots(self.spark)))
 
 
 def _file_name(landed_micros: int | str) -> str:
     return f"events_{uuid.uuid4()}{STAMP_MARK}{landed_micros}{EVENT_FILE_ENDING}"
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def _file_columns() -> tuple[Column, Column]:
     name = F.col("_metadata.file_name")
     digits = F.substring_index(F.substring_index(name, STAMP_MARK, -1), ".", 1)
     stamp = F.when(name.contains(STAMP_MARK), F.timestamp_micros(digits.try_cast("bigint")))
-    return text.where(F.trim("value") != "").select(
-        "_metadata.file_path",
-        F.coalesce(stamp, "_metadata.file_modification_time").alias("file_created_at"),
-        F.col("value").alias("line"),
-    )
+    return F.col("_metadata.file_path"), F.coalesce(stamp, "_metadata.file_modification_time").alias("file_created_at")
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.where(F.trim("value") != "").select(*_file_columns(), F.col("value").alias("line"))
