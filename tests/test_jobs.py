@@ -179,3 +179,13 @@ def test_the_dashboard_is_one_document_with_all_columns(spark, awkward_dir, empt
     assert [list(entry) for entry in document["top_rankings"]] == [list(SESSIONS)] * 10
     assert all(entry["processing_timestamp"].endswith("Z") for entry in document["top_rankings"])
     assert published(spark, empty_dir, tmp_path / "empty") == {"top_rankings": [], "word_stats": []}
+
+
+def test_a_refresh_replaces_the_document_unless_it_fails(spark, awkward_dir, empty_dir, tmp_path):
+    assert published(spark, empty_dir, tmp_path)["top_rankings"] == []
+    document = published(spark, awkward_dir, tmp_path)
+    sessions, attempts, catalog = read_tables(spark, awkward_dir, "game_sessions", "word_attempts", "word_catalog")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish_dashboard(sessions.where("final_score / 0 > 1"), attempts, catalog, str(tmp_path))
+    assert json.loads((tmp_path / "dashboard.json").read_text()) == document
+    assert len(document["top_rankings"]) == 10

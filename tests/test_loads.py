@@ -3,16 +3,17 @@
 import json
 import logging
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.building import at, files_in, frame, land_file, rows_of, sent_event, values_of
 from typetrail.functions.times import EPOCH
-from typetrail.jobs.ingest import land_uploads
+from typetrail.jobs.ingest import IngestCounts, audit_ingest, ingest, land_uploads
 from typetrail.jobs.load import Load, LoadCounts, load_attempts, load_flat_events, load_tables
 from typetrail.jobs.scheduled import ScheduledLoad
+from typetrail.operators.uploads import geography_claims, judge_uploads, landed_envelopes
 from typetrail.schemas import GAME_OVER, GAME_START, TYPED_CORRECT, TYPED_INCORRECT, UPLOADS, WORD_SPAWN
 from typetrail.sources.journal import Journal, UnreadableState
 from typetrail.sources.quarantine_zone import QuarantineZone
@@ -42,6 +43,41 @@ def test_landing_changes_nothing_but_the_geography(spark, lake):
     ]
 
 
+def test_values_that_a_parser_would_change_or_refuse_land_as_sent(spark, lake):
+    numbers = ["1e400", "-1E-400", "-0.0", "1234567890" * 5, "7" * 1100, "0." + "1" * 60]
+    values = [*numbers, r'"\ud83d"', r'"\udc00\ud83d"', r'"\\ud83d\udc00"', "[" * 50_000 + "]" * 50_000]
+    bodies = [f'[ {{"event_id": "e",\n"x": {value}, "web_context": {{"country": "US"}}}} ]' for value in values]
+    uploads = frame(spark, UPLOADS, [(number, at(), "KR", None, body) for number, body in enumerate(bodies)])
+    land_uploads(lake, uploads)
+    place = '"web_context":{"country":"KR","region":"UNKNOWN"}'
+    assert set(values_of(lake.raw.read(), "line")) == {f'{{"event_id":"e","x":{value},{place}}}' for value in values}
+    assert rows_of(landed_envelopes(lake.raw.read()), "event_id", "web_context.country") == [("e", "KR")] * len(values)
+    assert rows_of(geography_claims(uploads)) == [(n, 1, "e", "KR", "US", True) for n in range(len(values))]
+
+
+def test_ordinary_bodies_are_split_in_the_jvm(spark):
+    events = [*game("3e45-1e9"), sent_event(TYPED_CORRECT, {"word": "🌧 사과 한", "current_speed": 1.2000000000000002})]
+    judged = judge_uploads(frame(spark, UPLOADS, [(1, at(), "KR", "11", json.dumps(events))]))
+    assert rows_of(judged, "events_received", "texts") == [(6, None)]
+
+
+def test_ingest_keeps_a_receipt_for_every_upload_and_the_refused_bodies(spark, lake):
+    bodies = ["[{}, {}]", " [ ] ", None, "[{}, 1e3]", '[{"사과": 1e3}', '[{"a": 1e3}]']
+    uploads = frame(spark, UPLOADS, [(n, at(days=n // 5), None, None, body) for n, body in enumerate(bodies)])
+    assert ingest(lake, uploads) == IngestCounts(2, 1, 3, 3)
+    assert sorted(rows_of(lake.receipts.read().drop("arrival_ts"))) == [
+        (0, "success", 2, "raw/2026/02/01"),
+        (1, "empty", 0, None),
+        *((n, "malformed", 0, None) for n in (2, 3, 4)),
+        (5, "success", 1, "raw/2026/02/02"),
+    ]
+    assert sorted(rows_of(lake.refused_uploads.read(), "upload_id", "body")) == list(enumerate(bodies))[1:5]
+    assert sorted(rows_of(audit_ingest(lake))) == [
+        (date(2026, 2, 1), 1, 1, 3, 2, 2, 4, 26),
+        (date(2026, 2, 2), 1, 0, 0, 1, 1, 0, 0),
+    ]
+
+
 def test_a_load_fills_both_tables_and_the_quarantine(lake, caplog):
     land_file(lake, "a.json.gz", at(), [*game("a"), sent_event(GAME_OVER, {"final_score": -1}, session_id="a"), "oops"])
     with caplog.at_level(logging.INFO, "typetrail"):

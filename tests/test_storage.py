@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tests.building import at, files_in, frame, land_file, raw_lines, rows_of, sent_event, values_of
 from typetrail.jobs.load import quarantine_by_schedule
 from typetrail.operators.quarantine import document_totals, errors_by_type
+from typetrail.operators.validation import error_record, validate
 from typetrail.schemas import WORD_MISSED
 from typetrail.sources.day_table import NO_DAY, Layout
 from typetrail.sources.files import Folder
 from typetrail.sources.journal import Batch, Journal, UnreadableState
+from typetrail.sources.quarantine_zone import QuarantineZone
 from typetrail.sources.raw_zone import RawZone, landed_between
 
 LAYOUT = Layout({"id": "string", "time": "timestamp", "value": "int"}, "time", ("id",))
@@ -178,6 +180,20 @@ def test_the_quarantine_reads_its_own_records_like_old_documents(spark, lake):
     summary = rows_of(lake.quarantine.summaries(), "batch_timestamp", "invalid_count", "error_summary")
     assert summary == [(at(hours=12), 3, [("ValidationError", 2), ("ValueError", 1)])]
     assert sorted(values_of(lake.quarantine.records(), "line")) == ["timed out", "timed out", json.dumps(events[2])]
-    assert rows_of(document_totals(lake.quarantine.documents())) == [(4, 0, 8)]
+    assert rows_of(document_totals(lake.quarantine.documents())) == [(2, 0, 8)]
     by_type = rows_of(errors_by_type(lake.quarantine.documents()))
     assert by_type == [("ValidationError", 2), ("ValueError", 2), ("unknown", 1)]
+
+
+def test_a_large_batch_is_quarantined_in_several_whole_documents(spark, tmp_path):
+    # Made up for the test: broken lines, half of them copies of one.
+    lines = [f"broken {number}" for number in range(100)] + ["flood"] * 100
+    refused = validate(raw_lines(spark, lines)).withColumns({"error": error_record(), "batch_timestamp": F.lit(at())})
+    zone = QuarantineZone(spark, str(tmp_path), document_bytes=10_000)
+    zone.append(refused)
+    documents = [json.loads(file.read_text()) for file in tmp_path.glob("2026/02/01/invalid_events_*.json")]
+    assert sorted(line for document in documents for line in document["invalid_events"]) == sorted(lines)
+    for document in documents:
+        assert document["error_summary"] == {"ValidationError": document["invalid_count"]}
+        assert document["invalid_count"] == len(document["invalid_events"]) == len(document["validation_errors"]) <= 40
+    assert values_of(zone.summaries(), "invalid_count") == [200]

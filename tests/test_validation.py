@@ -43,6 +43,8 @@ ENVELOPE_CASES = [
     (sent_event(metadata=None), "metadata"),
     (sent_event(metadata="{}"), "metadata"),
     ("{}", "event_id,session_id,event_type,timestamp,metadata"),
+    *((json.dumps(sent_event(event_id=name))[:-1] + ', "x": 1, "x": 2}', None) for name in ("d1", "123")),
+    (json.dumps(sent_event(extra=10**1100)), None),
     ("null", "json"),
     ("]}", "json"),
     ('],"items":[{}', "json"),
@@ -66,7 +68,7 @@ PAYLOAD_CASES = [
     (WORD_SPAWN, "spawn_x", [0, -0.0, "2.5"], [-1, None, "NaN", "1e3"]),
     (WORD_SPAWN, "initial_speed", [True], [0, False, "fast", "Infinity"]),
     (TYPED_CORRECT, "word", ["x"], [""]),
-    (TYPED_CORRECT, "time_to_type_ms", [0, "5", 5.0, 2**63 - 1], [None, -1, 1.5, 2**63]),
+    (TYPED_CORRECT, "time_to_type_ms", [0, "5", 5.0, 2**63 - 1], [None, -1, 1.5, 2**63, 2.0**63]),
     (TYPED_CORRECT, "current_speed", [0.1], [0]),
     (TYPED_INCORRECT, "attempted", ["", "x" * 100], [None, "x" * 101]),
     (TYPED_INCORRECT, "available_words", [ABSENT, [], ["a"]], [None, "a", ["a", None], [1]]),
@@ -147,14 +149,21 @@ def test_fast_and_exact_parsing_both_agree_with_python(spark):
     assert 0.2 < sum(was_fast for _, was_fast, *_ in rows) / len(lines) < 0.8
 
 
-def test_error_records_quote_what_was_sent(spark):
-    unsound = sent_event(event_id=17, event_type=None, timestamp=ABSENT)
-    events = ["timed out", unsound, sent_event(WORD_MISSED, {"speed": 0})]
-    records = validate_strictly(raw_lines(spark, events)).select(error_record().alias("error"))
-    assert rows_of(records, "error.*") == [
-        ("unknown", "unknown", "ValidationError", "The line is not a JSON object", "unknown"),
-        ("17", None, "ValidationError", "Invalid envelope: event_id,event_type,timestamp", "unknown"),
-        ("e1", WORD_MISSED, "ValueError", "Invalid metadata: speed", "2026-02-01T12:00:00.000Z"),
+def test_error_records_quote_what_was_sent_and_say_why_it_fails(spark):
+    unsound = sent_event(event_id=17, session_id="", event_type=None, timestamp=ABSENT)
+    payload = {"page_url": 5, "speed": "0", "word": ABSENT}
+    events = ["timed out", unsound, sent_event(WORD_MISSED, payload)]
+    records = validate_strictly(raw_lines(spark, events)).select(error_record().alias("error")).select("error.*")
+    assert rows_of(records.drop("error_message")) == [
+        ("unknown", "unknown", "ValidationError", "unknown"),
+        ("17", None, "ValidationError", "unknown"),
+        ("e1", WORD_MISSED, "ValueError", "2026-02-01T12:00:00.000Z"),
+    ]
+    assert values_of(records, "error_message") == [
+        "The line is not a JSON object",
+        "Invalid envelope: event_id is mistyped, session_id has a refused value, event_type is null, "
+        "timestamp is absent",
+        "Invalid metadata: page_url is mistyped, speed has a refused value, word is absent",
     ]
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from typetrail import schemas
 from typetrail.functions.times import in_utc
 from typetrail.jobs import backfill, maintenance
-from typetrail.jobs.ingest import land_uploads
+from typetrail.jobs.ingest import audit_ingest, ingest
 from typetrail.jobs.load import load_flat_events, load_tables
-from typetrail.jobs.publish import publish_dashboard, seed_catalog
-from typetrail.jobs.reprocess import reprocess_quarantine
+from typetrail.jobs.publish import refresh_dashboard, seed_catalog
+from typetrail.jobs.reprocess import reprocess_stored
 from typetrail.jobs.scheduled import ScheduledLoad
 from typetrail.plans.index import named_queries
 from typetrail.session import build_session
@@ -54,8 +54,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _ingest(lake: Lake, arguments: Arguments) -> None:
-    """Land a Parquet table of uploads in the raw zone."""
-    land_uploads(lake, _read(lake, arguments.uploads, schemas.UPLOADS))
+    """Land a Parquet table of uploads in the raw zone, keep receipts and refused bodies, and print the counts."""
+    print(json.dumps(asdict(ingest(lake, _read(lake, arguments.uploads, schemas.UPLOADS)))))
+
+
+def _audit_ingest(lake: Lake, arguments: Arguments) -> None:
+    """Balance each day's receipts against the raw zone and the refused uploads."""
+    _deliver(audit_ingest(lake).orderBy("day", ascending=False), arguments)
 
 
 def _load(lake: Lake, arguments: Arguments) -> int:
@@ -64,6 +69,8 @@ def _load(lake: Lake, arguments: Arguments) -> int:
     report = ScheduledLoad(lake, name, LOADS[name]).run(arguments.until or datetime.now(UTC) - SETTLING_TIME)
     outcome = {"succeeded": report.succeeded, "watermark": report.watermark, "error": report.error}
     print(json.dumps(outcome | asdict(report.counts), default=str))
+    if report.succeeded and arguments.dashboard:
+        refresh_dashboard(lake, arguments.dashboard)
     return 0 if report.succeeded else 1
 
 
@@ -75,7 +82,7 @@ def _rebuild_attempts(lake: Lake, arguments: Arguments) -> None:
 
 def _reprocess(lake: Lake, _: Arguments) -> None:
     """Repair quarantined events and land those that now pass."""
-    reprocess_quarantine(lake, lake.quarantine.documents(), datetime.now(UTC))
+    reprocess_stored(lake, datetime.now(UTC))
 
 
 def _compact_raw(lake: Lake, arguments: Arguments) -> None:
@@ -135,8 +142,8 @@ def _seed_catalog(lake: Lake, arguments: Arguments) -> None:
 
 
 def _dashboard(lake: Lake, arguments: Arguments) -> None:
-    """Write the dashboard's JSON document to a new folder."""
-    publish_dashboard(lake.sessions.read(), lake.attempts.read(), lake.word_catalog.read(), arguments.output)
+    """Write or refresh dashboard.json in a folder."""
+    refresh_dashboard(lake, arguments.output)
 
 
 def _stream(lake: Lake, arguments: Arguments) -> None:
@@ -162,7 +169,7 @@ def _stream(lake: Lake, arguments: Arguments) -> None:
 
 
 def _sql(lake: Lake, arguments: Arguments) -> None:
-    """Run Spark SQL over the views sessions, attempts, events and word_catalog."""
+    """Run Spark SQL over the views sessions, attempts, events, word_catalog, receipts and refused_uploads."""
     lake.create_views()
     _deliver(lake.spark.sql(arguments.statement), arguments)
 
@@ -215,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load)
     load.add_argument("--until", type=_past_time, help="the latest landing time (default: a minute ago)")
     load.add_argument("--flat", action="store_true", help="fill the flat events table, with strict validation")
+    load.add_argument("--dashboard", metavar="FOLDER", help="refresh the dashboard there after a successful load")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")
     command(_reprocess)
     compaction = command(_compact_raw, "target")
@@ -241,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, on_lake=False)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
-    for reader in (query, command(_sql, "statement")):
+    for reader in (query, command(_sql, "statement"), command(_audit_ingest)):
         reader.add_argument("--output", help="write the whole result as Parquet to this new folder")
         reader.add_argument("--show", type=int, default=20, help="the number of rows to print otherwise")
     return parser

@@ -9,6 +9,11 @@ from collections.abc import Iterable
 from typetrail.schemas import Schema, ddl
 
 
+# What a variant does not give back as it was written. It is safe for these to match inside strings as well.
+_NUMBER_BEYOND_DECIMALS = r"[:,\[]\s*+(?:-0[.0]*+(?!\d)|-?(?:[\d.]++[eE]|[\d.]{38}))"
+_UNPAIRED_SURROGATE = r"\\(?:u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|[c-fC-F](?<!\\u[dD][89abAB]......))|\\u[dD])"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to a value that is computed just once."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -27,6 +32,11 @@ def parse_json(text: str) -> str:
     )
 
 
+def may_change_as_variant(text: str) -> str:
+    """Whether JSON text may hold a value that parsing and writing it again would change."""
+    return f"({text} RLIKE r'{_NUMBER_BEYOND_DECIMALS}' OR {text} RLIKE r'{_UNPAIRED_SURROGATE}')"
+
+
 def is_object(value: str) -> str:
     """Whether the value is a JSON object."""
     return f"(try_cast({value} AS struct<>) IS NOT NULL)"
@@ -69,6 +79,7 @@ def as_integer(value: str) -> str:
     return rf"""IF(
         CASE schema_of_variant({value})
             WHEN 'BOOLEAN' THEN true
+            WHEN 'DOUBLE' THEN try_cast({value} AS double) % 1 = 0 AND try_cast({value} AS double) < pow(2, 63)
             WHEN 'STRING' THEN CAST({value} AS string) RLIKE r'\A[+-]?\d+\z'
             ELSE {_is_whole_number(value)} END,
         try_cast({value} AS bigint), NULL)"""
@@ -106,23 +117,26 @@ def as_list(value: str) -> str:
     return let("list", as_list_with_nulls(value), "IF(forall(list, item -> item IS NOT NULL), list, NULL)")
 
 
+READERS = {"string": as_string, "bigint": as_integer, "double": as_double, "array<string>": as_list}
+
+
 def as_struct(value: str, schema: Schema) -> str:
     """An object as a struct whose fields are each read by their type. Other members are dropped."""
     if not schema:
         return as_object(value, ())
-    readers = {
-        "string": f"CAST({as_string('member')} AS variant)",
-        "bigint": f"CAST({as_integer('member')} AS variant)",
-        "double": f"CAST({as_double('member')} AS variant)",
-        "array<string>": f"CAST({as_list('member')} AS variant)",
-    }
+    readable = f"transform_values({as_members(value)}, (name, member) -> {read_member('name', 'member', schema)})"
+    return f"CAST(to_variant_object({readable}) AS struct<{ddl(schema)}>)"
+
+
+def read_member(name: str, value: str, schema: Schema) -> str:
+    """A value, again as a variant, read by the type that the schema gives to the member of that name."""
     cases = " ".join(
-        f"WHEN name IN ({', '.join(repr(name) for name in schema if schema[name] == sql_type)}) THEN {reader}"
-        for sql_type, reader in readers.items()
+        f"WHEN {name} IN ({', '.join(repr(field) for field in schema if schema[field] == sql_type)}) "
+        f"THEN CAST({reader(value)} AS variant)"
+        for sql_type, reader in READERS.items()
         if sql_type in schema.values()
     )
-    readable = f"transform_values({as_members(value)}, (name, member) -> CASE {cases} END)"
-    return f"CAST(to_variant_object({readable}) AS struct<{ddl(schema)}>)"
+    return f"CASE {cases} END"
 
 
 def with_members(members: str, **values: str) -> str:

@@ -1,20 +1,77 @@
 """Getting events into files."""
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from typetrail.functions.times import utc_day
 from typetrail.operators.tracking import shape_events
-from typetrail.operators.uploads import upload_lines
+from typetrail.operators.uploads import ACCEPTED, EMPTY, MALFORMED, explode_uploads, judge_uploads, upload_lines
+from typetrail.session import cached, run_together
+from typetrail.sources.dated_files import folder_day
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
+_STATUS_COUNTS = {"accepted_uploads": ACCEPTED, "empty_uploads": EMPTY, "malformed_uploads": MALFORMED}
+
+
+@dataclass(frozen=True)
+class IngestCounts:
+    """What became of some uploads."""
+
+    accepted_uploads: int
+    empty_uploads: int
+    malformed_uploads: int
+    events_received: int
+
 
 def land_uploads(lake: Lake, uploads: DataFrame, batch: Batch | None = None) -> None:
     """Append the events of all acceptable uploads to the raw zone, under their arrival day."""
     lake.raw.append(upload_lines(uploads), batch)
 
 
+def ingest(lake: Lake, uploads: DataFrame, batch: Batch | None = None) -> IngestCounts:
+    """``land_uploads``, and in the same pass store a receipt for every upload and keep the refused ones."""
+    is_refused = F.col("status") != ACCEPTED
+    with cached(judge_uploads(uploads).withColumn("body", F.when(is_refused, F.col("body")))) as judged:
+        counts = IngestCounts(*_receipt_totals(judged.groupBy()).first())
+        refused = counts.empty_uploads + counts.malformed_uploads
+        log.log(logging.WARNING if refused else logging.INFO, "Ingesting uploads: %s", counts)
+        run_together(
+            lake.spark,
+            lambda: lake.raw.append(explode_uploads(judged), batch),
+            lambda: lake.receipts.append(judged, batch),
+            lambda: lake.refused_uploads.append(judged.where(is_refused), batch),
+        )
+    return counts
+
+
+def audit_ingest(lake: Lake) -> DataFrame:
+    """Per arrival day, the stored receipts beside the lines in the raw zone and the refused uploads that were kept."""
+    day = utc_day("arrival_ts").alias("day")
+    stored = (
+        _receipt_totals(lake.receipts.read().groupBy(day)),
+        lake.raw.read().groupBy(folder_day().alias("day")).agg(F.count("*").alias("events_landed")),
+        lake.refused_uploads.read()
+        .groupBy(day)
+        .agg(F.count("*").alias("bodies_kept"), F.sum(F.length("body")).alias("characters_kept")),
+    )
+    days = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stored)
+    return days.groupBy("day").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in days.drop("day").columns))
+
+
 def export_events(actions: DataFrame, path: str) -> DataFrame:
     """Write player actions to a new folder as nested events in JSON Lines, and return them as written."""
     events = shape_events(actions)
     events.write.json(path)
     return actions.sparkSession.read.json(path, events.schema)
+
+
+def _receipt_totals(receipts: GroupedData) -> DataFrame:
+    uploads = (F.count_if(F.col("status") == status).alias(name) for name, status in _STATUS_COUNTS.items())
+    return receipts.agg(*uploads, F.zeroifnull(F.sum("events_received")).alias("events_received"))

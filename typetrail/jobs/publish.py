@@ -6,8 +6,11 @@ from typetrail.operators.catalog import catalog_entries
 from typetrail.operators.dashboard import dashboard_document
 from typetrail.operators.sketches import PLAYER_SKETCHES, player_sketches
 from typetrail.sources.day_table import DayTable, Layout
+from typetrail.sources.files import Folder
 from typetrail.sources.lake import Lake
 
+DASHBOARD_FILE = "dashboard.json"
+
 
 def seed_catalog(lake: Lake, packs: DataFrame) -> DataFrame:
     """Add the words of the packs that the catalog lacks, and return the rows added."""
@@ -26,7 +29,18 @@ def store_player_sketches(lake: Lake, events: DataFrame) -> DayTable:
 
 
 def publish_dashboard(sessions: DataFrame, attempts: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
-    """Write the dashboard's JSON document as the only data file of a new folder, and return it as written."""
-    document = dashboard_document(sessions, attempts, catalog)
-    document.write.json(path, ignoreNullFields=False)
-    return sessions.sparkSession.read.json(path, document.schema)
+    """Write or refresh ``dashboard.json`` in a folder, and return the document as written.
+
+    The new document replaces the old one only when it is complete, so a failure leaves the old one in place.
+    """
+    document, folder = dashboard_document(sessions, attempts, catalog), Folder(sessions.sparkSession, path)
+    with folder.staging() as staging:
+        document.write.json(f"{folder.path}/{staging}", ignoreNullFields=False)
+        (draft,) = folder.glob(f"{staging}/part-*")
+        folder.replace(draft, DASHBOARD_FILE)
+    return folder.spark.read.json(f"{folder.path}/{DASHBOARD_FILE}", document.schema)
+
+
+def refresh_dashboard(lake: Lake, path: str) -> DataFrame:
+    """``publish_dashboard`` from everything that the lake holds."""
+    return publish_dashboard(lake.sessions.read(), lake.attempts.read(), lake.word_catalog.read(), path)

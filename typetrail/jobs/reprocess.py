@@ -10,7 +10,8 @@ from typetrail.operators.quarantine import quarantined_lines, repair_lines
 from typetrail.operators.skew import join_by_key
 from typetrail.operators.validation import validate_strictly
 from typetrail.session import task_slots
-from typetrail.sources.day_table import DayTable, Layout
+from typetrail.sources.dated_files import folder_day
+from typetrail.sources.day_table import DayTable, Layout, distinct_days
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 
@@ -43,7 +44,7 @@ def reprocess_quarantine(lake: Lake, documents: DataFrame, processed_at: datetim
     if it was resubmitted, else the original one and its ``errors``. Verdicts are stored before anything
     lands, so neither a second run nor a restart resubmits an event twice.
     """
-    verdicts = lake.table("reprocessed_events", VERDICTS)
+    verdicts = _verdicts(lake)
     last = verdicts.last_batch(_WRITER)
     if last >= 0:
         _resubmit(lake, verdicts.read_last_batch(_WRITER), Batch(_WRITER, last))
@@ -53,6 +54,22 @@ def reprocess_quarantine(lake: Lake, documents: DataFrame, processed_at: datetim
     return verdicts
 
 
+def reprocess_stored(lake: Lake, processed_at: datetime) -> DayTable:
+    """``reprocess_quarantine`` for the lake's own quarantine. Only the days that have new files are opened."""
+    new = lake.quarantine.files().join(_verdicts(lake).read().select("file_path").distinct(), "file_path", "anti")
+    return reprocess_quarantine(lake, lake.quarantine.documents(distinct_days(new, folder_day())), processed_at)
+
+
+def still_quarantined(lake: Lake) -> DataFrame:
+    """The quarantined lines that have not been resubmitted, as ``(file_path, position, line)``."""
+    resubmitted = _verdicts(lake).read().where(F.col("status") == RESUBMITTED)
+    return quarantined_lines(lake.quarantine.documents()).join(resubmitted, ["file_path", "position"], "anti")
+
+
+def _verdicts(lake: Lake) -> DayTable:
+    return lake.table("reprocessed_events", VERDICTS)
+
+
 def _judge_again(documents: DataFrame) -> DataFrame:
     passes = F.col("is_valid")
     # One old document can hold a whole spoiled batch, and repairing costs far more than unpacking.

@@ -79,6 +79,18 @@ def dashboard_document(sessions: DataFrame, attempts: DataFrame, catalog: DataFr
     )
 
 
+def document_entries(document: DataFrame, *ranking_columns: str) -> DataFrame:
+    """One row per entry of a dashboard document, with its ``section`` and ``position``."""
+
+    def entries(section: str, *fields: str) -> DataFrame:
+        return document.select(F.posexplode(section)).select(
+            F.lit(section).alias("section"), (F.col("pos") + 1).alias("position"), *(f"col.{name}" for name in fields)
+        )
+
+    rankings = entries("top_rankings", *ranking_columns)
+    return rankings.unionByName(entries("word_stats", *WORD_STATS), allowMissingColumns=True)
+
+
 def _ranking_order() -> list[Column]:
     return [F.desc_nulls_last("final_score"), *(F.asc_nulls_last(name) for name in SESSIONS if name != "final_score")]
 

@@ -27,6 +27,9 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
+    # Unknown members are skipped, so no number or string in them is too long.
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 # How ``from_json`` spells a value that it was asked to read as a string but that was none.
 _MAYBE_NO_STRING = r'\A(?:["\[{]|(?:true|false|-?[\d.]++(?:[eE][+-]?\d++)?)\z)'

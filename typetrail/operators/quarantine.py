@@ -5,7 +5,7 @@ parallel lists ``invalid_events`` and ``validation_errors``. Readers take rows o
 and pass over documents that are cut off or otherwise unreadable.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typetrail.functions.json_sql import (
@@ -20,34 +20,49 @@ from typetrail.functions.json_sql import (
 from typetrail.functions.text import lower_case
 from typetrail.functions.times import epoch_time, iso_text
 from typetrail.operators.parsing import with_computed
+from typetrail.operators.skew import join_by_key
 from typetrail.operators.validation import UNKNOWN
 
 DOCUMENT_MEMBERS = ("batch_timestamp", "invalid_count", "invalid_events", "validation_errors")
 ERROR_MEMBERS = ("event_id", "event_type", "error_type", "error_message", "timestamp")
 # Numbers in this range are taken for epoch times when an event is repaired.
 REPAIRABLE_EPOCHS = (1, 10**13)
+DOCUMENT_BYTES = 8 * 2**20
+# About what a line's error record and origin add to a document.
+_RECORD_BYTES = 500
 
 
-def single_event_document() -> Column:
-    """A document for one refused ``line`` with its ``error`` record, which also says where it came from."""
-    return F.struct(
+def build_documents(refused: DataFrame, document_bytes: int = DOCUMENT_BYTES) -> DataFrame:
+    """Documents for refused lines that have a ``batch_timestamp`` and an ``error`` record. They are read twice.
+
+    A faulty release can spoil a whole batch, so a batch gets as many documents as it needs to keep each near
+    ``document_bytes``. A third parallel list, ``origins``, says which file each line came from.
+    """
+    sized = refused.withColumn("size", F.octet_length("line") + _RECORD_BYTES)
+    batches = sized.groupBy("batch_timestamp").agg(F.ceil(F.sum("size") / document_bytes).alias("lots"))
+    order = "file_created_at", "file_path", "line"
+    lot = Window.partitionBy("batch_timestamp", "lot").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    origin = F.struct("file_created_at", F.col("file_path").alias("source_file")).alias("origin")
+    documents = (
+        join_by_key(sized, batches, ["batch_timestamp"])
+        .withColumn("lot", F.pmod(F.xxhash64(*order), F.col("lots")))
+        # Copies of one line share a lot, which may thus still be too large.
+        .withColumn("piece", F.floor(F.sum("size").over(lot) / (2 * document_bytes)))
+        .groupBy("batch_timestamp", "lot", "piece")
+        .agg(F.sort_array(F.collect_list(F.struct(origin, "line", "error"))).alias("events"))
+    )
+    types = F.col("events.error.error_type")
+    counts = F.transform(F.array_distinct(types), lambda name: F.struct(name, F.size(F.filter(types, name.eqNullSafe))))
+    return documents.select(
         "batch_timestamp",
-        F.lit(1).alias("invalid_count"),
-        F.create_map("error.error_type", F.lit(1)).alias("error_summary"),
-        F.array("line").alias("invalid_events"),
-        F.array("error").alias("validation_errors"),
-        F.col("file_path").alias("source_file"),
-        "file_created_at",
+        F.size("events").alias("invalid_count"),
+        F.map_from_entries(F.sort_array(counts)).alias("error_summary"),
+        F.col("events.line").alias("invalid_events"),
+        F.col("events.error").alias("validation_errors"),
+        F.col("events.origin").alias("origins"),
     )
 
 
-def batch_summaries(refused: DataFrame) -> DataFrame:
-    """Per ``batch_timestamp``, the number of refused lines and a map from error type to its count."""
-    counts = refused.groupBy("batch_timestamp", "error.error_type").count()
-    summary = F.map_from_entries(F.sort_array(F.collect_list(F.struct("error_type", "count"))))
-    return counts.groupBy("batch_timestamp").agg(F.sum("count").alias("invalid_count"), summary.alias("error_summary"))
-
-
 def document_totals(documents: DataFrame) -> DataFrame:
     """One row: the readable and the unreadable documents, and the sum of the counts they state."""
     stated = F.coalesce(F.sum(F.expr(as_whole_number("document.invalid_count"))), F.lit(0))

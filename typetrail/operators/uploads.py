@@ -2,70 +2,126 @@
 
 A body is accepted if it is a JSON array of one or more objects. Its events are neither validated nor
 deduplicated here: the raw zone keeps what was sent, so that rules can change and be applied again.
+
+Bodies are split in the JVM. Only those that its parser would change or refuse are handed to Python,
+which splits their text.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.functions.json_sql import as_elements, as_members, as_string, is_object, parse_json, with_members
+from typetrail.functions import json_text
+from typetrail.functions.json_sql import (
+    as_elements,
+    as_members,
+    as_string,
+    is_object,
+    may_change_as_variant,
+    parse_json,
+    with_members,
+)
 from typetrail.functions.times import day_folder
-from typetrail.operators.parsing import with_computed
+from typetrail.operators.parsing import parse_events, with_computed
 from typetrail.schemas import UNKNOWN_PLACE
+from typetrail.shipping import ship_package
 
-ACCEPTED = "success"
+ACCEPTED, EMPTY, MALFORMED = "success", "empty", "malformed"
 
+_SPLIT_EVENT = ("line", "event_id", "claimed_country")
+# The JVM's parser reads every line that is shorter than this.
+_SAFE_LINE_BYTES = 1000
 
-def upload_receipts(uploads: DataFrame) -> DataFrame:
-    """Each upload's ``status`` ('success', 'empty' or 'malformed'), event count and raw folder."""
+
+def judge_uploads(uploads: DataFrame) -> DataFrame:
+    """Add each upload's ``status``, ``events_received`` and raw ``folder``, and what ``explode_uploads`` needs."""
+    ship_package(uploads.sparkSession)
+    placed = uploads.fillna({"country": UNKNOWN_PLACE, "region": UNKNOWN_PLACE})
+    variants = F.expr(f"IF({may_change_as_variant('body')}, NULL, {as_elements(parse_json('body'))})")
+    split = F.arrow_udf(_split_bodies, f"array<struct<{', '.join(f'{name} string' for name in _SPLIT_EVENT)}>>")
+    texts = split(F.when(F.isnull("variants"), F.col("body")), "country", "region")
+
+    size = F.coalesce(F.array_size("variants"), F.array_size("texts"))
+    all_objects = F.isnotnull("texts") | F.expr(f"forall(variants, event -> {is_object('event')})")
     accepted = F.col("status") == ACCEPTED
-    return _with_status(uploads).select(
-        "upload_id",
-        "status",
-        F.when(accepted, F.size("events")).otherwise(0).cast("bigint").alias("events_received"),
-        F.when(accepted, day_folder("raw", "arrival_ts")).alias("folder"),
+    return (
+        with_computed(with_computed(placed, "variants", variants), "texts", texts)
+        .withColumn("status", F.when(size == 0, EMPTY).when(all_objects, ACCEPTED).otherwise(MALFORMED))
+        .withColumn("events_received", F.when(accepted, size).otherwise(0).cast("bigint"))
+        .withColumn("folder", F.when(accepted, day_folder("raw", "arrival_ts")))
     )
 
 
-def explode_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per event of an accepted upload, with its ``position`` and the ``event`` as a variant."""
-    request = [name for name in uploads.columns if name != "body"]
-    events = _with_status(uploads).where(F.col("status") == ACCEPTED).select(*request, F.posexplode("events"))
-    return events.select(*request, (F.col("pos") + 1).alias("position"), F.col("col").alias("event"))
+def upload_receipts(uploads: DataFrame) -> DataFrame:
+    """Each upload's ``status`` ('success', 'empty' or 'malformed'), event count and raw folder."""
+    return judge_uploads(uploads).select("upload_id", "status", "events_received", "folder")
 
 
-def geography_claims(uploads: DataFrame) -> DataFrame:
-    """Each uploaded event with the country that its browser claimed, beside the country of the request."""
+def explode_uploads(judged: DataFrame) -> DataFrame:
+    """One row per event of an accepted upload, with its ``position``, ``event_id`` and ``claimed_country``.
+
+    ``line`` is the event as it lands: with the request's country and region, whatever the browser claimed.
+    """
+    request = "upload_id", "arrival_ts", "country", "region"
+    either = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in ("variants", "texts")))
+    events = judged.where(F.col("status") == ACCEPTED).select(*request, F.posexplode(either).alias("pos", "sent"))
 
     def sent(path: str) -> str:
-        return as_string(f"try_variant_get(event, '$.{path}')")
-
-    events = explode_uploads(uploads).selectExpr(
-        "upload_id",
-        "position",
-        f"{sent('event_id')} AS event_id",
-        f"coalesce(country, '{UNKNOWN_PLACE}') AS country",
-        f"{sent('web_context.country')} AS claimed_country",
-    )
-    return events.withColumn("is_overridden", F.expr("(claimed_country != country) IS TRUE"))
+        return f"try_variant_get(sent.variants, '$.{path}')"
 
+    context = with_members(as_members(sent("web_context")), country="country", region="region")
+    from_variant = {
+        "line": f"to_json({with_members(as_members('sent.variants'), web_context=context)})",
+        "event_id": as_string(sent("event_id")),
+        "claimed_country": as_string(sent("web_context.country")),
+    }
+    columns = (f"IF(sent.texts IS NULL, {from_variant[name]}, sent.texts.{name}) AS {name}" for name in _SPLIT_EVENT)
+    return events.selectExpr(*request, "pos + 1 AS position", *columns)
 
-def with_geography(events: DataFrame) -> DataFrame:
-    """Put the request's ``country`` and ``region`` into each ``event``, whatever the browser claimed."""
-    context = with_members(
-        as_members("try_variant_get(event, '$.web_context')"),
-        country=f"coalesce(country, '{UNKNOWN_PLACE}')",
-        region=f"coalesce(region, '{UNKNOWN_PLACE}')",
-    )
-    return events.withColumn("event", F.expr(with_members(as_members("event"), web_context=context)))
+
+def geography_claims(uploads: DataFrame) -> DataFrame:
+    """Each uploaded event with the country that its browser claimed, beside the country of the request."""
+    events = explode_uploads(judge_uploads(uploads))
+    is_overridden = "(claimed_country != country) IS TRUE AS is_overridden"
+    return events.selectExpr("upload_id", "position", "event_id", "country", "claimed_country", is_overridden)
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The raw zone's lines for some uploads, as ``(upload_id, position, arrival_ts, line)``."""
-    events = with_geography(explode_uploads(uploads))
-    return events.select("upload_id", "position", "arrival_ts", F.to_json("event").alias("line"))
+    return explode_uploads(judge_uploads(uploads)).select("upload_id", "position", "arrival_ts", "line")
+
+
+def landed_envelopes(lines: DataFrame) -> DataFrame:
+    """``parse_events`` without the payload, also for lines whose numbers or nesting are beyond the JVM's parser."""
+    ship_package(lines.sparkSession)
+    is_unreadable = (F.octet_length("line") >= _SAFE_LINE_BYTES) & F.isnull(F.try_parse_json("line"))
+    outlined = F.arrow_udf(_outline_lines, "string")(F.when(is_unreadable, F.col("line")))
+    return parse_events(lines.withColumn("line", F.coalesce(outlined, "line")), fields=()).drop("line")
+
+
+def _split_bodies(bodies: pa.Array, countries: pa.Array, regions: pa.Array) -> pa.Array:
+    events = map(_split_body, bodies.to_pylist(), countries.to_pylist(), regions.to_pylist())
+    return pa.array(events, pa.list_(pa.struct(dict.fromkeys(_SPLIT_EVENT, pa.string()))))
+
+
+def _split_body(body: str | None, country: str, region: str) -> list[tuple[str | None, ...]] | None:
+    """The events of an array of objects. Any other body has none."""
+    tokens = body and json_text.tokenize(body)
+    if not tokens or tokens[0] != "[":
+        return None
+    events = []
+    for event in json_text.items(tokens):
+        if event[0] != "{":
+            return None
+        context = json_text.member(event, "web_context")
+        placed = json_text.with_members(context, country=json.dumps(country), region=json.dumps(region))
+        claims = json_text.member(event, "event_id"), json_text.member(context, "country")
+        events.append((json_text.with_members(event, web_context=placed), *map(json_text.string_of, claims)))
+    return events
 
 
-def _with_status(uploads: DataFrame) -> DataFrame:
-    all_objects = F.expr(f"forall(events, event -> {is_object('event')})")
-    status = F.when(F.size("events") == 0, "empty").when(all_objects, ACCEPTED).otherwise("malformed")
-    return with_computed(uploads, "events", F.expr(as_elements(parse_json("body")))).withColumn("status", status)
+def _outline_lines(lines: pa.Array) -> pa.Array:
+    tokenized = (line and json_text.tokenize(line) for line in lines.to_pylist())
+    return pa.array((tokens and json_text.outline(tokens, depth=2, token_length=99) for tokens in tokenized), pa.string())

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type
-from typetrail.functions.json_sql import as_label, as_object, let, parse_json
+from typetrail.functions.json_sql import as_label, as_members, let, parse_json, read_member
 from typetrail.functions.text import failed_checks
 from typetrail.functions.times import instant
 from typetrail.operators.parsing import parse_events, with_computed
 from typetrail.operators.rules import PAYLOAD_RULES, RULE_HISTORY, PayloadRules, RuleVersion, fields_where_null_matters
-from typetrail.schemas import EVENT_TYPES, METADATA
+from typetrail.schemas import ENVELOPE, EVENT_TYPES, METADATA, Schema
 
 # The error types in quarantine documents: for an unsound envelope and for a broken payload rule.
 ENVELOPE_ERROR = "ValidationError"
@@ -89,7 +89,10 @@ def split_by_validity(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def error_record() -> Column:
-    """What the quarantine notes about an invalid line, as a struct. It quotes the members as they were sent."""
+    """What the quarantine notes about an invalid line, as a struct. It quotes the members as they were sent.
+
+    The message says of each field at fault whether it is absent, null, mistyped or has a refused value.
+    """
     labels = {
         name: f"IF(sent.{name} IS NULL, '{UNKNOWN}', {as_label(f'sent.{name}')})"
         for name in ("event_id", "event_type", "timestamp")
@@ -98,11 +101,20 @@ def error_record() -> Column:
         'event_id', {labels["event_id"]},
         'event_type', {labels["event_type"]},
         'error_type', error_type,
-        'error_message', CASE WHEN sent IS NULL THEN 'The line is not a JSON object'
-                              WHEN error_type = '{ENVELOPE_ERROR}' THEN 'Invalid envelope: ' || errors
-                              ELSE 'Invalid metadata: ' || errors END,
+        'error_message', CASE
+            WHEN sent IS NULL THEN 'The line is not a JSON object'
+            WHEN error_type = '{ENVELOPE_ERROR}'
+            THEN 'Invalid envelope: ' || {_reasons("sent", dict.fromkeys(ENVELOPE, "string"))}
+            ELSE 'Invalid metadata: ' || {_reasons(as_members("sent.metadata"), METADATA)} END,
         'timestamp', {labels["timestamp"]})"""
-    return F.expr(let("sent", as_object(parse_json("line"), labels), record))
+    return F.expr(let("sent", as_members(parse_json("line")), record))
+
+
+def _reasons(members: str, schema: Schema) -> str:
+    reason = f"""CASE WHEN member IS NULL THEN 'is absent' WHEN is_variant_null(member) THEN 'is null'
+        WHEN {read_member("field", "member", schema)} IS NULL THEN 'is mistyped' ELSE 'has a refused value' END"""
+    described = f"field || ' ' || {let('member', f'{members}[field]', reason)}"
+    return f"array_join(transform(split(errors, ','), field -> {described}), ', ')"
 
 
 def _with_verdict(events: DataFrame, payload: Column) -> DataFrame:

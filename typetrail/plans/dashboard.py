@@ -1,7 +1,6 @@
 """The dashboard's queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from typetrail.jobs.publish import publish_dashboard
 from typetrail.operators import dashboard
@@ -86,11 +85,4 @@ def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's JSON document and list the entries that a browser would find in it."""
     tables = read_tables(spark, data_dir, "game_sessions", "word_attempts", "word_catalog")
     document = publish_dashboard(*tables, scratch_folder(spark))
-
-    def entries(section: str, *fields: str) -> DataFrame:
-        return document.select(F.posexplode(section)).select(
-            F.lit(section).alias("section"), (F.col("pos") + 1).alias("position"), *(f"col.{name}" for name in fields)
-        )
-
-    rankings = entries("top_rankings", "session_id", "game_start_timestamp", "final_score")
-    return rankings.unionByName(entries("word_stats", *dashboard.WORD_STATS), allowMissingColumns=True)
+    return dashboard.document_entries(document, "session_id", "game_start_timestamp", "final_score")

@@ -5,12 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typetrail.jobs.ingest import export_events, land_uploads
+from typetrail.jobs.ingest import audit_ingest, export_events, ingest, land_uploads
 from typetrail.jobs.load import Load, load_tables
 from typetrail.operators import uploads
 from typetrail.operators.curation import flatten_events, lists_as_json
 from typetrail.operators.dashboard import word_stats
-from typetrail.operators.parsing import parse_events
 from typetrail.plans.shared_sql import JUDGED, TYPED, json_string, millis
 from typetrail.session import scratch_folder
 from typetrail.sources.dated_files import zone_folder
@@ -71,7 +70,7 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads in a raw zone, and list the events that its files then hold."""
     lake = Lake.scratch(spark)
     land_uploads(lake, read_texts(spark, data_dir, "uploads"))
-    return parse_events(lake.raw.read(), fields=()).select(
+    return uploads.landed_envelopes(lake.raw.read()).select(
         zone_folder("raw").alias("folder"),
         "event_id",
         "session_id",
@@ -81,6 +80,24 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+INGEST_AUDIT_SQL = f"""
+WITH {_BODIES}
+SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS day, count(*) FILTER (status = 'success') AS accepted_uploads,
+    count(*) FILTER (status = 'empty') AS empty_uploads, count(*) FILTER (status = 'malformed') AS malformed_uploads,
+    CAST(sum(len(sent)) AS BIGINT) AS events_received, events_received AS events_landed,
+    empty_uploads + malformed_uploads AS bodies_kept,
+    CAST(coalesce(sum(length(body)) FILTER (status != 'success'), 0) AS BIGINT) AS characters_kept
+FROM bodies
+GROUP BY day"""
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploads, and balance each day's receipts against the raw zone and the refused bodies."""
+    lake = Lake.scratch(spark)
+    ingest(lake, read_texts(spark, data_dir, "uploads"))
+    return audit_ingest(lake)
+
+
 UPLOADS_TO_WORD_STATS_SQL = f"""
 WITH {_LANDED}
 SELECT lang, intended_word, count(*) AS cnt, avg(match_ratio) AS avg_match_ratio

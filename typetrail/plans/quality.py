@@ -8,7 +8,7 @@ from typetrail.jobs.load import store_by_validity
 from typetrail.operators import conform, quality, validation
 from typetrail.operators.curation import lists_as_json
 from typetrail.plans.shared_sql import ALERT, ATTEMPTS, JUDGED, LINES, NEXT_LOAD, SESSIONS, TYPED, json_label
-from typetrail.schemas import EVENT_TYPES, METADATA
+from typetrail.schemas import ENVELOPE, EVENT_TYPES, METADATA
 from typetrail.session import scratch_folder
 from typetrail.sources.exports import read_event_lines, read_table
 from typetrail.sources.raw_zone import landed_between
@@ -92,13 +92,24 @@ _SENT_MEMBERS = {
     for name in ("event_id", "event_type", "timestamp")
 }
 
+_READ_VALUES = {name: name for name in (*ENVELOPE, *METADATA)} | {"timestamp": "time_text"}
+
 ERROR_RECORDS_SQL = f"""
-WITH {LINES}, {JUDGED}
+WITH {LINES}, {JUDGED},
+explained AS (
+    SELECT *, IF(envelope_errors IS NULL, '$.metadata.', '$.') AS parent,
+        [{", ".join(f"IF({value} IS NULL, '', '{name}')" for name, value in _READ_VALUES.items())}] AS readable,
+        [field || CASE WHEN json_type(doc, parent || field) IS NULL THEN ' is absent'
+                       WHEN json_type(doc, parent || field) = 'NULL' THEN ' is null'
+                       WHEN list_contains(readable, field) THEN ' has a refused value' ELSE ' is mistyped' END
+         FOR field IN split(coalesce(envelope_errors, payload_errors), ',')] AS reasons
+    FROM refused)
 SELECT file_path, line_no, {_SENT_MEMBERS["event_id"]}, {_SENT_MEMBERS["event_type"]}, error_type,
     IF(doc IS NULL, 'The line is not a JSON object',
-       coalesce('Invalid envelope: ' || envelope_errors, 'Invalid metadata: ' || payload_errors)) AS error_message,
+       IF(envelope_errors IS NULL, 'Invalid metadata: ', 'Invalid envelope: ') || array_to_string(reasons, ', '))
+        AS error_message,
     {_SENT_MEMBERS["timestamp"]}
-FROM refused"""
+FROM explained"""
 
 
 def error_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from typetrail.jobs.load import quarantine_by_schedule
 from typetrail.jobs.reprocess import reprocess_quarantine
 from typetrail.operators import quarantine
 from typetrail.plans.shared_sql import JUDGED, LINES, NEXT_LOAD, json_label, json_object_in, json_string
-from typetrail.sources.dated_files import zone_folder
 from typetrail.sources.exports import read_event_lines, read_texts
 from typetrail.sources.lake import Lake
 
@@ -25,12 +24,8 @@ def quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid lines of every scheduled load, and list the stored summaries."""
     lake = Lake.scratch(spark)
     quarantine_by_schedule(lake, read_event_lines(spark, data_dir))
-    return lake.quarantine.summaries().select(
-        "batch_timestamp",
-        F.explode("error_summary").alias("error_type", "error_count"),
-        "invalid_count",
-        zone_folder("quarantine").alias("folder"),
-    )
+    errors = F.explode("error_summary").alias("error_type", "error_count")
+    return lake.quarantine.summaries().select("batch_timestamp", errors, "invalid_count", "folder")
 
 
 _DOCUMENTS = f"documents AS (SELECT file_path, {json_object_in('doc')} AS document FROM quarantine_docs)"

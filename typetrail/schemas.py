@@ -104,6 +104,15 @@ UPLOADS: Schema = {
     "body": "string",
 }
 
+# The ingest's answer to an upload. ``folder`` says where in the raw zone its events landed.
+RECEIPTS: Schema = {
+    "upload_id": "bigint",
+    "arrival_ts": "timestamp",
+    "status": "string",
+    "events_received": "bigint",
+    "folder": "string",
+}
+
 # What the game knows about an action before it is shaped into an event.
 PLAYER_ACTIONS: Schema = {
     "event_id": "string",

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Unlike the default INT96, this type has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of a repeated key in a JSON object the last counts, as it does for Spark's typed JSON reader.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load alone compiles about as many classes as the default of 100, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -17,13 +17,18 @@ ClaimName = Callable[[str, str], str]
 
 def zone_folder(zone: str) -> Column:
     """'<zone>/YYYY/MM/DD' of the folder that a row's ``file_path`` lies in."""
-    return F.concat(F.lit(f"{zone}/"), F.substring_index(F.substring_index("file_path", "/", -4), "/", 3))
+    return F.concat(F.lit(f"{zone}/"), _folder())
+
+
+def folder_day() -> Column:
+    """The date of the folder that a row's ``file_path`` lies in."""
+    return F.translate(_folder(), "/", "-").try_cast("date")
 
 
 def append_dated_files(
-    lines: DataFrame, zone: Folder, claim_name: ClaimName, compression: str, batch: Batch | None = None
+    lines: DataFrame, zone: Folder, claim_name: ClaimName, options: dict[str, str], batch: Batch | None = None
 ) -> None:
-    """Write rows of ``(day, tag, line)`` as a few large files per day and tag.
+    """Write rows of ``(day, tag, line)`` as a few large files per day and tag, with options of the text writer.
 
     Executors write into a hidden folder of the zone, and the finished files are then moved to the folders
     of their days. A batch is noted between the two steps, so when it is repeated it only moves what the
@@ -35,12 +40,16 @@ def append_dated_files(
         return
     with zone.staging() as staging:
         writer = lines.select("day", "tag", "line").hint("rebalance", "day").write.partitionBy("day", "tag")
-        writer.text(f"{zone.path}/{staging}", compression=compression)
+        writer.options(**options).text(f"{zone.path}/{staging}")
         if receipt:
             zone.create_text(receipt, staging)
         _publish(zone, staging, claim_name)
 
 
+def _folder() -> Column:
+    return F.substring_index(F.substring_index("file_path", "/", -4), "/", 3)
+
+
 def _publish(zone: Folder, staging: str, claim_name: ClaimName) -> None:
     def move(staged: str) -> None:
         day, tag = (part.partition("=")[2] for part in staged.split("/")[-3:-1])

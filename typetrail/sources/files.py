@@ -60,6 +60,16 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def replace(self, name: str, new_name: str) -> None:
+        """Rename a file, in one step over the one that may have that name. Readers see either of them whole."""
+        hadoop, source, target = self.spark._jvm.org.apache.hadoop.fs, self._at(name), self._at(new_name)
+        # The local file system would move a checksum file in a second step.
+        is_local = self._file_system.getUri().getScheme() == "file"
+        if not (self._file_system.getRawFileSystem() if is_local else self._file_system).rename(source, target):
+            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(self._file_system.getConf()).rename(source, target, overwrite)
+
     def create_folder(self, name: str) -> None:
         if not self._file_system.mkdirs(self._at(name)):
             raise OSError(f"Could not create {name} in {self.path}")

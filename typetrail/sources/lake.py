@@ -16,6 +16,8 @@ ATTEMPTS = Layout(schemas.ATTEMPTS, "timestamp", ("session_id", "was_correct"))
 FLAT_EVENTS = Layout(schemas.FLAT_EVENTS, "timestamp", ("session_id", "event_type"))
 EVENT_LOG = Layout(schemas.EVENT_LOG, "timestamp", ("session_id", "event_type"))
 WORD_CATALOG = Layout(schemas.WORD_CATALOG, cluster_by=("lang", "word"))
+RECEIPTS = Layout(schemas.RECEIPTS, "arrival_ts", ("upload_id",))
+REFUSED_UPLOADS = Layout(schemas.UPLOADS | {"status": "string"}, "arrival_ts", ("upload_id",))
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,14 @@ class Lake:
     def word_catalog(self) -> DayTable:
         return self.table("word_catalog", WORD_CATALOG)
 
+    @property
+    def receipts(self) -> DayTable:
+        return self.table("receipts", RECEIPTS)
+
+    @property
+    def refused_uploads(self) -> DayTable:
+        return self.table("refused_uploads", REFUSED_UPLOADS)
+
     def table(self, name: str, layout: Layout) -> DayTable:
         return DayTable(self.spark, f"{self.root}/tables/{name}", layout)
 
@@ -61,7 +71,7 @@ class Lake:
         return f"{self.root}/state/{job}"
 
     def curated_tables(self) -> list[DayTable]:
-        return [self.sessions, self.attempts, self.flat_events, self.word_catalog]
+        return [self.sessions, self.attempts, self.flat_events, self.word_catalog, self.receipts, self.refused_uploads]
 
     def create_views(self) -> None:
         """Offer the current contents of the curated tables to ``spark.sql`` under their names."""

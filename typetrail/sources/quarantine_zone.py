@@ -1,71 +1,78 @@
-"""The quarantine: refused events and their batches' summaries, as JSON under YYYY/MM/DD of the batch.
+"""The quarantine: refused events as ``YYYY/MM/DD/invalid_events_<uuid>.json``, by the day of their batch.
 
-Earlier loads kept a batch in one multi-line document, ``*.json``. A faulty release can spoil a whole
-batch, which no single document could hold. So ``invalid_events_*.jsonl`` has one line per event, each
-a complete document of that same format, and ``batch_summary_*.jsonl`` one line per batch.
+Each file is one JSON document, and a large batch has several.
 """
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typetrail.functions.times import utc_day
-from typetrail.operators.quarantine import batch_summaries, single_event_document
+from typetrail.operators.quarantine import DOCUMENT_BYTES, build_documents
 from typetrail.session import no_rows
-from typetrail.sources.dated_files import append_dated_files
+from typetrail.sources.dated_files import append_dated_files, folder_day, zone_folder
+from typetrail.sources.day_table import partition_name
 from typetrail.sources.files import Folder
 from typetrail.sources.journal import Batch
 
-_EVENTS = "invalid_events"
-_SUMMARY = "batch_summary"
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
-_SUMMARY_SCHEMA = "batch_timestamp timestamp, invalid_count bigint, error_summary map<string, bigint>"
-_EVENT_SCHEMA = """
-    batch_timestamp timestamp, source_file string, file_created_at timestamp, invalid_events array<string>,
+_READ_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+_DOCUMENT = """
+    batch_timestamp timestamp, error_summary map<string, bigint>, invalid_events array<string>,
     validation_errors array<struct<
-        event_id string, event_type string, error_type string, error_message string, timestamp string>>"""
+        event_id string, event_type string, error_type string, error_message string, timestamp string>>,
+    origins array<struct<source_file string, file_created_at timestamp>>"""
 
 
 class QuarantineZone:
     """An append-only folder of refused events."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, document_bytes: int = DOCUMENT_BYTES):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._document_bytes = document_bytes
 
     def append(self, refused: DataFrame, batch: Batch | None = None) -> None:
         """Store invalid lines that have a ``batch_timestamp``. They are read twice, so cache them."""
-        day = utc_day("batch_timestamp").alias("day")
-        events = refused.select(day, F.lit(_EVENTS), F.to_json(single_event_document(), _JSON_OPTIONS))
-        summaries = batch_summaries(refused).select(day, F.lit(_SUMMARY), F.to_json(F.struct("*"), _JSON_OPTIONS))
-        lines = events.union(summaries).toDF("day", "tag", "line")
-        append_dated_files(lines, self.folder, lambda _, tag: f"{tag}_{uuid.uuid4()}.jsonl", "none", batch)
-
-    def summaries(self) -> DataFrame:
-        """One row per stored batch, with the ``file_path`` of its summary."""
-        stored = self._texts(f"{_SUMMARY}_*.jsonl")
-        return stored.select("file_path", F.inline(F.array(F.from_json("doc", _SUMMARY_SCHEMA, _JSON_OPTIONS))))
-
-    def records(self) -> DataFrame:
-        """One row per event stored by ``append``: its origin, its original line and its error."""
-        stored = self._texts(f"{_EVENTS}_*.jsonl")
-        return stored.select(F.inline(F.array(F.from_json("doc", _EVENT_SCHEMA, _JSON_OPTIONS)))).select(
-            "batch_timestamp",
-            "source_file",
-            "file_created_at",
-            F.get("invalid_events", 0).alias("line"),
-            F.inline("validation_errors"),
+        documents = build_documents(refused, self._document_bytes).select(
+            utc_day("batch_timestamp").alias("day"),
+            F.lit("invalid_events").alias("tag"),
+            F.to_json(F.struct("*"), _JSON_OPTIONS).alias("line"),
         )
+        one_per_file = {"maxRecordsPerFile": "1"}
+        append_dated_files(documents, self.folder, lambda _, tag: f"{tag}_{uuid.uuid4()}.json", one_per_file, batch)
 
-    def documents(self) -> DataFrame:
-        """All documents as ``(file_path, doc)``, those of earlier loads included."""
-        return self._texts("*.json", whole_files=True).union(self._texts(f"{_EVENTS}_*.jsonl"))
+    def files(self) -> DataFrame:
+        """The ``file_path`` of every document. None is opened."""
+        if not self.folder.exists():
+            return no_rows(self.spark, "file_path string")
+        return self.spark.read.load(self.folder.path, "binaryFile", **_READ_OPTIONS).select("_metadata.file_path")
 
-    def _texts(self, pattern: str, whole_files: bool = False) -> DataFrame:
+    def documents(self, days: Collection[str] | None = None) -> DataFrame:
+        """The documents of all days, or of the named ones, as ``(file_path, doc)``."""
         if not self.folder.exists():
             return no_rows(self.spark, "file_path string, doc string")
-        texts = self.spark.read.text(
-            self.folder.path, wholetext=whole_files, pathGlobFilter=pattern, recursiveFileLookup=True
-        )
-        return texts.select("_metadata.file_path", F.col("value").alias("doc"))
+        texts = self.spark.read.load(self.folder.path, "text", **_READ_OPTIONS)
+        documents = texts.select("_metadata.file_path", F.col("value").alias("doc"))
+        return documents if days is None else documents.where(partition_name(folder_day()).isin(list(days)))
+
+    def summaries(self) -> DataFrame:
+        """One row per batch, with its ``folder`` and the ``invalid_count`` and ``error_summary`` of its documents."""
+        batch = "batch_timestamp", "folder"
+        stated = self._parsed().where("batch_timestamp IS NOT NULL").select(*batch, F.explode("error_summary"))
+        counts = stated.groupBy(*batch, "key").agg(F.sum("value").alias("value"))
+        summary = F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value"))))
+        return counts.groupBy(*batch).agg(F.sum("value").alias("invalid_count"), summary.alias("error_summary"))
+
+    def records(self) -> DataFrame:
+        """One row per stored event: its origin, if that was noted, its original line and its error."""
+        lists = (F.coalesce(name, F.array()).alias(name) for name in ("origins", "invalid_events", "validation_errors"))
+        events = self._parsed().select("batch_timestamp", F.inline(F.arrays_zip(*lists)))
+        line = F.col("invalid_events").alias("line")
+        return events.select("batch_timestamp", "origins.*", line, "validation_errors.*").where("line IS NOT NULL")
+
+    def _parsed(self) -> DataFrame:
+        document = F.inline(F.array(F.from_json("doc", _DOCUMENT, _JSON_OPTIONS)))
+        return self.documents().select(zone_folder("quarantine").alias("folder"), document)

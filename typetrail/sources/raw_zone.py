@@ -26,6 +26,7 @@ STAMP_MARK = ".at-"
 LARGE_FILE_BYTES = (4 * 2**20, 128 * 2**20)
 
 _FILES = "file_path string, file_created_at timestamp"
+_WRITE_OPTIONS = {"compression": "gzip"}
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EVENT_FILE_ENDING}", "lineSep": "\n"}
 
 
@@ -79,7 +80,7 @@ class RawZone:
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Land rows of ``(arrival_ts, line)`` as new files, which the next load will take."""
         dated = lines.select(utc_day("arrival_ts").alias("day"), F.lit("new").alias("tag"), "line")
-        append_dated_files(dated, self.folder, lambda *_: _file_name(epoch_micros(datetime.now(UTC))), "gzip", batch)
+        append_dated_files(dated, self.folder, lambda *_: _file_name(), _WRITE_OPTIONS, batch)
 
     def archive(
         self,
@@ -100,7 +101,7 @@ class RawZone:
             *(F.when(landed <= epoch_micros(time), epoch_micros(time)) for time in watermarks),
         )
         dated = lines.select(day.alias("day"), span_end.alias("tag"), "line")
-        append_dated_files(dated, self.folder, lambda _, stamp: _file_name(stamp), "gzip", batch)
+        append_dated_files(dated, self.folder, lambda _, stamp: _file_name(stamp), _WRITE_OPTIONS, batch)
 
     def _paths(self, first_day: date | None = None, last_day: date | None = None) -> list[str]:
         if not first_day and not last_day:
@@ -122,8 +123,8 @@ class RawZone:
         return small if large.isEmpty() else small.union(large.repartition(task_slots(self.spark)))
 
 
-def _file_name(landed_micros: int | str) -> str:
-    return f"events_{uuid.uuid4()}{STAMP_MARK}{landed_micros}{EVENT_FILE_ENDING}"
+def _file_name(landed_micros: str | None = None) -> str:
+    return f"events_{uuid.uuid4()}{STAMP_MARK}{landed_micros or epoch_micros(datetime.now(UTC))}{EVENT_FILE_ENDING}"
 
 
 def _file_columns() -> tuple[Column, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from typetrail import schemas
 from typetrail.functions.events import is_type
-from typetrail.jobs.ingest import land_uploads
+from typetrail.jobs.ingest import ingest
 from typetrail.jobs.load import Load, load_tables
 from typetrail.operators.curation import game_overs, game_starts, pair_sessions
 from typetrail.operators.skew import join_by_key, over_all_cores
@@ -36,8 +36,8 @@ LOADED_BOUNDARIES = Layout(
 
 
 def start_ingest(lake: Lake, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Land a stream of uploads in the raw zone, each exactly once."""
-    return start_stream(lake, "ingest", uploads, lambda increment, batch: land_uploads(lake, increment, batch), every)
+    """Land a stream of uploads in the raw zone, each exactly once and with its receipt."""
+    return start_stream(lake, "ingest", uploads, partial(ingest, lake), every)
 
 
 def start_load(lake: Lake, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
