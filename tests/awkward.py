@@ -118,6 +118,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "word_attempts": _with_repeats(random, [_attempt(random) for _ in range(300)]),
         "word_catalog": _with_repeats(random, catalog),
         "word_sources": [(number, random.choice(["en", "ko"]), _script(random)) for number in range(30)],
+        "rule_versions": [(1, EDGES[1]), (2, EDGES[3]), (3, EDGES[3]), (4, EDGES[2])],
+        "payload_rules": _with_repeats(random, [_rule(random) for _ in range(60)]),
     }
 
 
@@ -193,6 +195,13 @@ def _attempt(random: Random) -> dict:
     return row | {"attempt_id": f"e{random.randrange(600)}", "visible_words": random.choice(screens)}
 
 
+def _rule(random: Random) -> tuple:
+    kind, field = random.choice([*schemas.EVENT_TYPES, "pause", None]), random.choice([*schemas.METADATA, "lane"])
+    value_type = random.choice(["string", "integer", "double", "list"])
+    bounds = random.choices([None, None, None, 0.0, 1.0, 5.0], k=3)
+    return random.randrange(1, 6), kind, field, value_type, random.random() < 0.1, random.random() < 0.5, *bounds
+
+
 def _script(random: Random) -> str:
     parts = ["'red'", '"rod"', "' 사과 '", "'a//b'", "''", "' '", "'mixed\"", "'", "/*", "*/", "//", "\r\n", "\n", ", "]
     return "".join(random.choices(parts, k=random.randrange(40)))

@@ -77,3 +77,17 @@ def test_queries_can_be_listed_and_run(run, awkward_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(named_queries())
     run("query", "leaderboard", awkward_dir, "--output", tmp_path / "result")
     assert pq.read_table(tmp_path / "result").num_rows == 10
+
+
+def test_a_query_takes_its_dates_as_options(run, awkward_dir, tmp_path):
+    days = "--first-day", "2026-02-09", "--last-day", "2026-02-09"
+    run("query", "attempts_day_range_scan", awkward_dir, *days, "--output", tmp_path / "result")
+    assert {str(day) for day in pq.read_table(tmp_path / "result")["day"]} == {"2026-02-09"}
+    with pytest.raises(SystemExit, match="takes no first_day or last_day"):
+        run("query", "leaderboard", awkward_dir, *days)
+
+
+def test_a_second_migration_reports_that_it_was_skipped(run, lake, awkward_dir):
+    run("migrate", lake.root, f"{awkward_dir}/game_events.parquet")
+    report = run("migrate", lake.root, f"{awkward_dir}/game_events.parquet", exit_code=1)
+    assert json.loads(report) == {"sessions": "skipped", "attempts": "skipped"}

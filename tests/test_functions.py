@@ -99,7 +99,8 @@ def test_long_words_are_broken_for_display(check):
 
 def test_percentages_round_half_up(check):
     expected = {Decimal("0.825"): "41.3%", Decimal("0.824999"): "41.2%", Decimal("-0.825"): "-41.3%", None: "0.0%"}
-    check("decimal(20, 6)", text.percent_text(F.col("x"), F.lit(2)), expected)
+    sums = F.array(F.struct(F.col("x").alias("amount"), F.lit(0).alias("power")))
+    check("decimal(20, 6)", text.percent_text(sums, F.lit(2)), expected)
 
 
 def test_ratios_round_by_their_exact_binary_value(check):

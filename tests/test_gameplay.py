@@ -66,12 +66,15 @@ def test_idle_time_begins_above_five_seconds(spark):
     assert sorted(rows_of(games.idle_time(event_log(spark, *events)), "gap_ms", "idle_ms")) == [(5000, 0), (5001, 5001)]
 
 
-def test_forged_speeds_do_not_fail_the_job(spark):
+def test_a_score_beyond_64_bits_is_null_and_never_verified(spark):
     speeds = {"nan": float("nan"), "huge": 1e300, "overflowing": 9e18, "negative": -0.5}
     starts = [logged(GAME_START, 0, name) for name in speeds]
     words = [logged(TYPED_CORRECT, 1, name, word="abc", current_speed=speed) for name, speed in speeds.items()]
-    totals = games.game_totals(event_log(spark, *starts, *words))
-    assert dict(rows_of(totals, "session_id", "score")) == {"nan": 0, "huge": 0, "overflowing": None, "negative": -3}
+    overs = [logged(GAME_OVER, 3, name, final_score=0) for name in speeds]
+    events = event_log(spark, *starts, *words, logged(TYPED_CORRECT, 2, "huge", word="a", current_speed=-2e300), *overs)
+    scores = dict(rows_of(games.game_totals(events), "session_id", "score"))
+    assert scores == {"nan": 0, "huge": None, "overflowing": None, "negative": -3}
+    assert values_of(games.verified_leaderboard(events), "session_id") == ["nan"]
 
 
 def test_a_removal_takes_the_oldest_copy_or_nothing(spark):
@@ -110,3 +113,84 @@ def test_end_reasons(spark):
     cases = {(10, None): "missed", (9, 89_900): "timeout", (9, 89_899): "completed", (None, 5): "unknown"}
     sessions = frame(spark, SESSIONS, [{"words_missed": misses, "active_play_time_ms": time} for misses, time in cases])
     assert values_of(reports.with_end_reason(sessions), "end_reason") == list(cases.values())
+
+
+def test_events_are_numbered_within_the_games_of_their_session(spark):
+    kinds = [WORD_SPAWN, GAME_START, GAME_OVER, WORD_MISSED, GAME_START, GAME_START, TYPED_CORRECT]
+    sent_again = logged(GAME_START, 9, event_id="e1")
+    events = event_log(spark, *(logged(kind, n // 2) for n, kind in enumerate(kinds)), sent_again)
+    assert sorted(rows_of(games.game_sequence(events), "event_id", "game_no", "event_no", "after_game_over")) == [
+        ("e0", 0, 1, False),
+        ("e1", 1, 1, False),
+        ("e2", 1, 2, False),
+        ("e3", 1, 3, True),
+        ("e4", 2, 1, False),
+        ("e5", 3, 1, False),
+        ("e6", 3, 2, False),
+    ]
+
+
+def test_only_the_tenth_miss_loses_a_game_and_a_replay_starts_afresh(spark):
+    kinds = [GAME_START, *[WORD_MISSED] * 10, TYPED_CORRECT, WORD_MISSED, GAME_START, WORD_MISSED]
+    rows = (logged(kind, n, event_id=f"{n:02}", word="사과", current_speed=2.9) for n, kind in enumerate(kinds))
+    board = games.running_scoreboard(event_log(spark, *rows)).orderBy("event_id")
+    assert rows_of(board, "game_no", "score", "words_typed", "words_missed", "is_tenth_miss") == [
+        *((1, 0, 0, misses, False) for misses in range(10)),
+        (1, 0, 0, 10, True),
+        (1, 4, 1, 10, False),
+        (1, 4, 1, 11, False),
+        (2, 0, 0, 0, False),
+        (2, 0, 0, 1, False),
+    ]
+
+
+def test_the_funnel_narrows_from_start_to_replay(spark):
+    kinds = {"s": GAME_START, "t": TYPED_INCORRECT, "o": GAME_OVER}
+    rows = (logged(kinds[kind], n, shape) for shape in ("s", "so", "st", "sto", "stos") for n, kind in enumerate(shape))
+    assert rows_of(games.game_funnel(event_log(spark, *rows))) == [(at().date(), 6, 3, 2, 1, 3)]
+
+
+def test_survival_counts_giving_up_but_not_finishing(spark):
+    events = event_log(
+        spark,
+        *(logged(GAME_START, 100, name) for name in "abcd"),
+        logged(TYPED_CORRECT, 104.999999, "b"),
+        logged(GAME_OVER, 105, "b"),
+        logged(WORD_MISSED, 106, "b"),
+        logged(TYPED_INCORRECT, 115, "c"),
+        logged(WORD_MISSED, 190, "d"),
+        logged(GAME_OVER, 900, "d"),
+    )
+    assert sorted(rows_of(games.game_survival(events))) == [
+        (0, 4, 0, 1, 1, 0, 0, 0.75),
+        (1, 3, 1, 0, 0, 0, 0, 0.75),
+        (2, 2, 0, 0, 0, 0, 0, 0.75),
+        (3, 2, 0, 1, 0, 1, 0, 0.375),
+        *((step, 1, 0, 0, 0, 0, 0, 0.375) for step in range(4, 18)),
+        (18, 1, 1, 0, 0, 0, 1, 0.375),
+    ]
+
+
+def test_a_game_is_not_split_if_a_copy_of_its_start_came_with_its_end(spark):
+    next_load = {"arrival_ts": at(hours=7)}
+    events = event_log(
+        spark,
+        *(logged(GAME_START, 1, name, event_id=name) for name in ("whole", "split", "sent again", "again too late")),
+        logged(GAME_OVER, 2, "whole"),
+        *(logged(GAME_OVER, 2, name, final_score=7, **next_load) for name in ("split", "sent again", "again too late")),
+        logged(GAME_START, 1, "sent again", event_id="sent again", **next_load),
+        logged(GAME_START, 1, "again too late", event_id="again too late", arrival_ts=at(days=1)),
+    )
+    lost = [(name, 1, at(hours=6), at(hours=12), 7) for name in ("again too late", "split")]
+    assert sorted(rows_of(games.split_games(events))) == lost
+
+
+def test_attempts_are_graded_ignoring_case_but_not_spaces(spark):
+    sent = [(TYPED_CORRECT, "BOLT"), (TYPED_CORRECT, "bolt "), (TYPED_INCORRECT, "blue"), (TYPED_INCORRECT, "")]
+    screen_words = ["Bolt", "bolt", "blue"]
+    events = event_log(spark, *(logged(kind, 0, attempted=text, visible_words=screen_words) for kind, text in sent))
+    assert sorted(rows_of(grading.grade_attempts(events))) == [
+        ("e0", "BOLT", True, "Bolt", True),
+        ("e1", "bolt ", False, None, False),
+        ("e2", "blue", True, "blue", False),
+    ]

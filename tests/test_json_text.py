@@ -5,7 +5,7 @@ from random import Random
 
 from typetrail.functions import json_text
 
-PIECES = [*"[]{}:,", *"[]{}:,", '"a"', '"a":', '"\\u00e9"', '"\\x"', '"\n"', "1", "-0.5e+3", "01", "1.", "true", "nul", " "]
+PIECES = [*"[]{}:," * 2, '"a"', '"a":', '"\\u00e9"', '"\\x"', '"\n"', "1", "-0.5e+3", "01", "1.", "true", "nul", " "]
 
 
 def test_exactly_the_valid_texts_have_tokens():

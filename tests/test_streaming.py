@@ -12,6 +12,7 @@ import pytest
 from tests.awkward import awkward_tables, game_events
 from tests.building import arrow_table, at, frame, land_file, logged, numbered, rows_of, sent_event, values_of
 from typetrail import schemas
+from typetrail.jobs.reprocess import still_quarantined
 from typetrail.operators.dashboard import word_stats
 from typetrail.operators.games import game_totals
 from typetrail.operators.uploads import upload_lines
@@ -204,3 +205,86 @@ def test_an_earlier_copy_takes_a_start_back(lake, deliver):
     assert sorted(rows_of(scoreboard.current_games(lake), "games", "score")) == [(1, 0), (2, 0)]
     deliver(scoreboard.start_scoreboard, events[4:])
     assert rows_of(scoreboard.current_games(lake)) == [("s1", 1, at(), 6, 1, 0, False)]
+
+
+def spoil(lake, table, *days):
+    """Make the files of a table's days unreadable, so that a stream fails if it opens one."""
+    files = [file for day in days for file in Path(lake.root).glob(f"tables/{table}/*/day={at(days=day):%F}/*.parquet")]
+    assert len(files) >= len(days)
+    for file in files:
+        file.write_text("damaged for the test")
+
+
+def test_the_continuous_load_opens_only_the_days_of_its_own_sessions(lake):
+    for day in range(20):
+        land_file(lake, "old.json.gz", at(days=day), [sent_event(GAME_START, session_id=f"s{day}")])
+    loads.start_load(lake).awaitTermination()
+    spoil(lake, "loaded_boundaries", *range(1, 20))
+    for name in ("a", "b", "c"):
+        game = [sent_event(kind, session_id=name) for kind in (GAME_START, GAME_OVER)]
+        land_file(lake, f"{name}.json.gz", at(days=40), game)
+        loads.start_load(lake).awaitTermination()
+    escaped = json.dumps(sent_event(GAME_OVER, session_id="s0")).replace("game_over", r"\u0067ame_over")
+    land_file(lake, "late.json.gz", at(days=41), [escaped])
+    loads.start_load(lake).awaitTermination()
+    assert sorted(values_of(lake.sessions.read(), "session_id")) == ["a", "b", "c", "s0"]
+
+
+def test_an_ancient_clock_and_a_repeated_start_open_only_their_days_of_the_scoreboard(lake, deliver):
+    day = 86_400
+    *old, ancient, word, current = numbered(
+        [
+            *(logged(GAME_START, n * day, f"s{n}") for n in range(10)),
+            logged(GAME_START, -999 * day, "new"),
+            logged(TYPED_CORRECT, 20 * day, "new", word="abc", current_speed=2.0),
+            logged(TYPED_CORRECT, 20 * day, "s0", word="ab", current_speed=1.0),
+        ]
+    )
+    deliver(scoreboard.start_scoreboard, old)
+    for table in ("scoreboard", "scoreboard_ledger"):
+        spoil(lake, table, *range(1, 10))
+    deliver(scoreboard.start_scoreboard, [ancient, word, current, old[0] | {"arrival_ts": at(-1)}])
+    board = lake.table("scoreboard", scoreboard.BOARD).read({f"{at(days=n):%F}" for n in (-999, 0)})
+    assert sorted(rows_of(board, "session_id", "games", "score")) == [("new", 1, 6), ("s0", 1, 2)]
+
+
+def test_an_ancient_clock_opens_only_its_days_of_the_sittings(lake, deliver):
+    spawns = [logged(WORD_SPAWN, day * 86_400, "kiosk") for day in (*range(11), -999, 0, 20)]
+    *old, ancient, late, current = numbered(spawns)
+    deliver(sittings.start_sittings, old)
+    spoil(lake, "sittings", *range(2, 10))
+    deliver(sittings.start_sittings, [ancient, late, current])
+    days = {f"{at(days=n):%F}" for n in (-999, 0, 1)}
+    filed = rows_of(lake.table("sittings", sittings.SITTINGS).read(days), "first_timestamp", "events")
+    assert sorted(filed) == [(at(days=-999), 1), (at(), 2), (at(days=1), 1)]
+
+
+def test_a_late_row_joins_a_sitting_that_closed_days_later(lake, deliver):
+    *marathon, other, late = numbered(
+        [*(logged(WORD_SPAWN, 300 * n) for n in range(900)), logged(WORD_SPAWN, 10**6, "other"), logged(WORD_SPAWN, 1)]
+    )
+    deliver(sittings.start_sittings, [*marathon, other])
+    assert values_of(sittings.released_sittings(lake), "events") == [900]
+    deliver(sittings.start_sittings, [late, other])
+    assert values_of(sittings.released_sittings(lake), "events") == [901]
+
+
+def test_only_catalog_words_get_state(spark, lake, deliver):
+    catalog = frame(spark, schemas.WORD_CATALOG, [("id", "en", "word 0", 6)])
+    attempts = [{"intended_word": f"word {number}"} for number in range(50)]
+    deliver(lambda lake, rows: monitors.start_word_stats(lake, rows, catalog), attempts, schemas.ATTEMPTS)
+    state = spark.read.format("statestore").load(lake.state_folder("word_stats"))
+    assert values_of(state, "key.intended_word") == ["word 0"]
+
+
+def test_recovery_adds_each_repaired_event_once_and_pairs_it_with_earlier_ones(lake):
+    # Made up for the test: what a faulty release sends, and a line beyond repair.
+    faulty = [sent_event(GAME_OVER, event_type="GAME_OVER "), sent_event(TYPED_CORRECT, timestamp=1769947200), "oops"]
+    land_file(lake, "a.json.gz", at(), [sent_event(GAME_START), *faulty])
+    with pytest.raises(ValueError, match="not filled by the continuous load"):
+        loads.recover(lake)
+    loads.start_load(lake).awaitTermination()
+    for _ in range(2):
+        loads.recover(lake)
+        assert (lake.sessions.read().count(), lake.attempts.read().count()) == (1, 1)
+        assert values_of(still_quarantined(lake), "line") == ["oops"]

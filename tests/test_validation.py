@@ -2,17 +2,18 @@
 
 import json
 import re
-from datetime import UTC, datetime
 from random import Random
 
 from pyspark.sql import functions as F
 
 from tests.awkward import damaged_line
-from tests.building import ABSENT, at, raw_lines, rows_of, sent_event, values_of
+from tests.building import ABSENT, at, frame, raw_lines, rows_of, sent_event, values_of
+from typetrail import schemas
 from typetrail.operators.parsing import parse_events
 from typetrail.operators.quality import scheduled_batch_stats, validation_stats
-from typetrail.operators.rules import NOT_NEGATIVE, PAYLOAD_RULES, Rule, RuleVersion, optional
-from typetrail.operators.validation import error_record, validate, validate_by_version, validate_strictly
+from typetrail.operators.rule_tables import validate_by_version
+from typetrail.operators.rules import Rule
+from typetrail.operators.validation import error_record, validate, validate_strictly
 from typetrail.schemas import (
     GAME_OVER,
     GAME_START,
@@ -168,17 +169,29 @@ def test_error_records_quote_what_was_sent_and_say_why_it_fails(spark):
 
 
 def test_each_event_meets_the_rules_of_its_time(spark):
-    first = RuleVersion(1, None, PAYLOAD_RULES)
-    lenient = {TYPED_CORRECT: {"time_to_type_ms": optional(NOT_NEGATIVE)}}
-    second = first.amended(datetime(2026, 2, 1, tzinfo=UTC), lenient)
-    third = second.amended(datetime(2026, 3, 1, tzinfo=UTC), {TYPED_CORRECT: {"page_url": Rule()}})
-    times = ["2026-01-31T23:59:59.999Z", "2026-02-01", "2026-03-02"]
-    events = [sent_event(TYPED_CORRECT, {"time_to_type_ms": None}, timestamp=time) for time in times]
-    judged = validate_by_version(raw_lines(spark, events), [first, second, third])
-    assert rows_of(judged, "rules_version", "errors", "passes_latest") == [
-        (1, "time_to_type_ms", False),
-        (2, None, False),
-        (2, None, False),
+    versions = frame(spark, schemas.RULE_VERSIONS, [(1, at(days=-9)), (2, at()), (3, at()), (0, at(days=9))])
+    rules = [
+        (1, TYPED_CORRECT, "time_to_type_ms", "integer", True, False, 0.0, None, None),
+        (2, None, "never", "string", True, False, None, None, None),
+        (3, TYPED_CORRECT, "time_to_type_ms", "integer", True, True, None, None, None),
+        (3, TYPED_CORRECT, "lane", "double", False, True, None, 0.0, None),
+        (3, None, "lane", "integer", False, True, None, None, 2.0),
+        (0, None, "lane", "list", False, True, 1.0, None, None),
+    ]
+    lanes = [("01-01", ABSENT), ("02-01", "2"), ("02-01", 0), ("02-02", 1.5), ("02-10", ["left"]), ("02-10", [])]
+    events = [
+        sent_event(TYPED_CORRECT, {"time_to_type_ms": None, "lane": lane}, timestamp=f"2026-{day}T12:00")
+        for day, lane in lanes
+    ]
+    judged = validate_by_version(raw_lines(spark, [*events, "x"]), versions, frame(spark, schemas.PAYLOAD_RULES, rules))
+    assert rows_of(judged.orderBy("line_no"), "rules_version", "errors", "passes_latest") == [
+        (1, "time_to_type_ms", True),
+        (3, None, False),
+        (3, "lane", False),
+        (3, "lane", False),
+        (0, None, True),
+        (0, "lane", False),
+        (3, "json", False),
     ]
 
 

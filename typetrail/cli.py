@@ -1,6 +1,7 @@
 """Run the jobs, streams and named queries from a shell or a scheduler. The exit code is 0 on success."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from typetrail.jobs import backfill, maintenance
 from typetrail.jobs.ingest import audit_ingest, ingest
 from typetrail.jobs.load import load_flat_events, load_tables
 from typetrail.jobs.publish import refresh_dashboard, seed_catalog
-from typetrail.jobs.reprocess import reprocess_stored
+from typetrail.jobs.reprocess import reprocess_stored, still_quarantined
 from typetrail.jobs.scheduled import ScheduledLoad
 from typetrail.plans.index import named_queries
 from typetrail.session import build_session
@@ -37,6 +38,8 @@ EVENT_STREAMS = {
     "scoreboard": scoreboard.start_scoreboard,
 }
 RAW_ZONE_STREAMS = ("load", "validation-alerts")
+# The times and days that some named queries take.
+QUERY_OPTIONS = {"watermark": datetime, "batch_start": datetime, "split": datetime, "first_day": date, "last_day": date}
 
 Arguments = argparse.Namespace
 
@@ -85,6 +88,12 @@ def _reprocess(lake: Lake, _: Arguments) -> None:
     reprocess_stored(lake, datetime.now(UTC))
 
 
+def _recover(lake: Lake, _: Arguments) -> None:
+    """Reprocess the quarantine and run the continuous load, which pairs repaired games with what it loaded before."""
+    loads.recover(lake)
+    print(still_quarantined(lake).count(), "events remain in quarantine")
+
+
 def _compact_raw(lake: Lake, arguments: Arguments) -> None:
     """Copy the new files of the raw zone into another zone, as a few large files per day."""
     target = RawZone(lake.spark, arguments.target)
@@ -176,7 +185,11 @@ def _sql(lake: Lake, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query over a folder of exported tables."""
-    _deliver(named_queries()[arguments.name](spark, arguments.data_dir), arguments)
+    query = named_queries()[arguments.name]
+    options = {name: getattr(arguments, name) for name in QUERY_OPTIONS if getattr(arguments, name)}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.name} takes no {' or '.join(sorted(unknown))}.")
+    _deliver(query(spark, arguments.data_dir, **options), arguments)
 
 
 def _queries() -> None:
@@ -225,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--dashboard", metavar="FOLDER", help="refresh the dashboard there after a successful load")
     command(_rebuild_attempts).add_argument("--last-day", type=date.fromisoformat, help="default: today")
     command(_reprocess)
+    command(_recover)
     compaction = command(_compact_raw, "target")
     compaction.add_argument("--first-day", type=date.fromisoformat)
     compaction.add_argument("--last-day", type=date.fromisoformat)
@@ -249,6 +263,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, on_lake=False)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
+    for option, kind in QUERY_OPTIONS.items():
+        takers = [name for name, run in named_queries().items() if option in inspect.signature(run).parameters]
+        query.add_argument(f"--{option.replace('_', '-')}", type=kind.fromisoformat, help=f"for {', '.join(takers)}")
     for reader in (query, command(_sql, "statement"), command(_audit_ingest)):
         reader.add_argument("--output", help="write the whole result as Parquet to this new folder")
         reader.add_argument("--show", type=int, default=20, help="the number of rows to print otherwise")

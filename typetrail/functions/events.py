@@ -1,10 +1,16 @@
 """Expressions over the columns of a typed event."""
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from typetrail.schemas import GAME_LENGTH_MS, TYPED_CORRECT
 
+# So far beyond 64 bits that the other words of a game cannot bring its sum back.
+OVERFLOW = Decimal(10**27)
+
 
 def is_type(*event_types: str) -> Column:
     """Whether the event is of one of the given types."""
@@ -24,12 +30,13 @@ def sent_with(event_type: str, field: str) -> Column:
 def points() -> Column:
     """What an event scores: a correct word's length times the whole part of the game speed.
 
-    Missing words and speeds that are no 64-bit number score nothing. The result is a decimal, so
-    that a forged speed cannot overflow a sum and fail the job.
+    A missing word, and a speed that is missing or not finite, score nothing. Points beyond 64 bits count as
+    ``OVERFLOW``, so that the game's score is null. The result is a decimal, in which no sum can fail the job.
     """
-    speed = F.col("metadata.current_speed")
-    level = F.when(F.abs(speed) < 2.0**63, F.floor(speed)).cast("decimal(19, 0)")
-    return F.coalesce(F.when(is_type(TYPED_CORRECT), F.length("metadata.word") * level), F.lit(0))
+    speed, length = F.col("metadata.current_speed"), F.length("metadata.word")
+    exact = F.try_multiply(length, F.when(F.abs(speed) < 2.0**63, F.floor(speed)))
+    scores = is_type(TYPED_CORRECT) & (length > 0) & (F.abs(speed) < math.inf)
+    return F.when(scores, F.coalesce(exact, F.lit(OVERFLOW))).otherwise(0)
 
 
 def is_timed_word() -> Column:

@@ -1,5 +1,9 @@
 """Text helpers for word packs, error lists and display."""
 
+import math
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +41,31 @@ def with_line_breaks(word: Column | str) -> Column:
     return F.when(F.length(text) > LONGEST_UNBROKEN_WORD, broken).otherwise(text)
 
 
-def percent_text(total: Column, count: Column) -> Column:
-    """A mean ratio such as '41.3%', rounded half up without error. ``total`` is a decimal."""
-    tenths = F.call_function("div", F.abs(total) * 2000 + count, F.nullif(count, F.lit(0)) * 2)
-    signed = F.coalesce(F.when(total < 0, -tenths).otherwise(tenths), F.lit(0))
-    return F.concat((signed.cast("decimal(20, 0)") / 10).cast("decimal(20, 1)").cast("string"), F.lit("%"))
+def exact_summand(ratio: Column) -> tuple[Column, Column]:
+    """A finite double, rounded to six decimals, as a decimal ``amount`` times two to a ``power``.
+
+    Amounts with equal power add up without error, in any order. The power is 0 unless no decimal could hold the value.
+    """
+    magnitude = F.when(F.abs(ratio) < math.inf, F.abs(ratio))
+    power = F.when(magnitude >= 1e15, F.floor(F.log2(magnitude)) - 54).otherwise(0)
+    whole = (ratio / F.pow(F.lit(2), power)).try_cast("bigint").cast("decimal(25, 6)")
+    amount = F.when(magnitude >= 1e15, whole).otherwise(ratio.try_cast("decimal(25, 6)"))
+    return amount.alias("amount"), power.alias("power")
+
+
+def percent_text(sums: Column, count: Column) -> Column:
+    """A mean ratio such as '41.3%', rounded half up without error, from an array of ``(amount, power)``."""
+
+    def percentage(parts: list[dict], values: int) -> str:
+        total = sum(Fraction(part["amount"] or 0) * Fraction(2) ** part["power"] for part in parts)
+        tenths = (abs(total) * 2000 + values) // (2 * values) if values else 0
+        return f"{'-' if total < 0 and tenths else ''}{tenths // 10}.{tenths % 10}%"
+
+    @F.arrow_udf("string")
+    def percentages(all_parts: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array(map(percentage, all_parts.to_pylist(), counts.to_pylist()), pa.string())
+
+    return percentages(sums, count)
 
 
 def failed_checks(checks: dict[str, str]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from typetrail.functions.text import percent_text, with_line_breaks
+from typetrail.functions.text import exact_summand, percent_text, with_line_breaks
 from typetrail.functions.times import iso_text, short_date
 from typetrail.schemas import GAME_LANGUAGES, SESSIONS, Schema
 
@@ -22,12 +22,12 @@ def leaderboard(sessions: DataFrame, size: int = RANKING_SIZE, zone: str = "UTC"
     return _ranked(sessions, size).select("rank", started.alias("date_label"), "final_score")
 
 
-def word_totals(attempts: DataFrame, *more: Column) -> DataFrame:
+def word_totals(attempts: DataFrame) -> DataFrame:
     """Attempts and mean match ratio per intended word. Works on streams too."""
     return (
         attempts.where(F.isnotnull("intended_word"))
         .groupBy("intended_word")
-        .agg(F.count("*").alias("attempts"), F.avg("match_ratio").alias("avg_match_ratio"), *more)
+        .agg(F.count("*").alias("attempts"), F.avg("match_ratio").alias("avg_match_ratio"))
     )
 
 
@@ -51,9 +51,16 @@ def word_stats(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def word_stats_report(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
     """``word_stats`` for the game's languages, numbered and formatted for display."""
-    # Decimals make the sum, and with it the rounding, independent of the order of the rows.
-    ratio = F.col("match_ratio").try_cast("decimal(21, 6)")
-    totals = word_totals(attempts, percent_text(F.sum(ratio), F.count(ratio)).alias("accuracy"))
+    totals = (
+        attempts.select("intended_word", *exact_summand(F.col("match_ratio")))
+        .groupBy("intended_word", "power")
+        .agg(F.count("*").alias("attempts"), F.count("amount").alias("rated"), F.sum("amount").alias("amount"))
+        .groupBy("intended_word")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("attempts", "rated")),
+            F.collect_list(F.struct("amount", "power")).alias("sums"),
+        )
+    )
     # A window holds at most one row per catalog word, however many attempts there are.
     position = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cnt"), "intended_word"))
     return by_language(totals, catalog.where(F.col("lang").isin(*GAME_LANGUAGES))).select(
@@ -62,7 +69,7 @@ def word_stats_report(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
         position.alias("position"),
         with_line_breaks("intended_word").alias("display_word"),
         F.col("cnt").alias("tries"),
-        "accuracy",
+        percent_text(F.col("sums"), F.col("rated")).alias("accuracy"),
     )
 
 

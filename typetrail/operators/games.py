@@ -20,16 +20,18 @@ from typetrail.operators.skew import join_by_key
 from typetrail.operators.tracking import idle_millis
 from typetrail.schemas import (
     GAME_BOUNDARIES,
+    GAME_LENGTH_MS,
     GAME_OVER,
     GAME_START,
     IDLE_THRESHOLD_MS,
     MISSES_TO_LOSE,
     TYPED_CORRECT,
     TYPED_EVENTS,
+    TYPED_INCORRECT,
     UNKNOWN_PLACE,
     WORD_MISSED,
 )
-from typetrail.session import checkpoint
+from typetrail.session import checkpoint, shared_folder
 
 GAME = ("session_id", "game_no")
 PLAY_ORDER = ("micros", "line_id")
@@ -67,6 +69,8 @@ class Games:
 
     def with_totals(self, rows: DataFrame, within: Sequence[str] = (), **totals: Total) -> DataFrame:
         """Add running totals per game, or per game and ``within`` columns, to some of the events."""
+        # A missing folder should show at once, and not only when a game has grown large.
+        shared_folder(rows.sparkSession)
         # With cuts the rows are read twice, which would double the plan at every step of a chain.
         source = checkpoint(rows) if self._game_cuts.points else rows
         return with_totals(source, self._game_cuts, ["game_no", *within], **totals)
@@ -210,16 +214,52 @@ def game_funnel(events: DataFrame) -> DataFrame:
     return stages.groupBy("day").agg(*(F.sum(name).alias(name) for name in names))
 
 
+def game_survival(events: DataFrame, step_ms: int = 5_000) -> DataFrame:
+    """Per step of game time: the games that reach it, those that end in it, what is played, and the ``stay_rate``.
+
+    All time from the full length of a game on is one last step. ``stay_rate`` is the Kaplan-Meier estimate of not
+    having given up, in which finished games leave without counting against it.
+    """
+    games = Games(events)
+    timed = games.with_totals(games.events(), start=max_before(sent_with(GAME_START, "micros")))
+    elapsed = F.least(F.col("micros") - F.coalesce("start", "micros"), F.lit(GAME_LENGTH_MS * 1000))
+    counted = {"finished": GAME_OVER, "typed": TYPED_CORRECT, "mistakes": TYPED_INCORRECT, "missed": WORD_MISSED}
+    game_steps = timed.groupBy(*GAME, F.floor(elapsed / (step_ms * 1000)).cast("int").alias("step")).agg(
+        *(F.count_if(is_type(event_type)).alias(name) for name, event_type in counted.items())
+    )
+    # Each row also stands for the steps without events before it. The window sees one row per step of a game.
+    in_order = Window.partitionBy(*GAME).orderBy("step")
+    spans = game_steps.withColumns(
+        {"first_step": F.lag("step", 1, -1).over(in_order) + 1, "is_last": F.isnull(F.lead("step").over(in_order))}
+    ).withColumn("abandoned", (F.col("is_last") & (F.col("finished") == 0)).cast("bigint"))
+    reached = spans.withColumns({"own_step": F.col("step"), "step": F.explode(F.sequence("first_step", "step"))})
+    names = "finished", "abandoned", "typed", "mistakes", "missed"
+    steps = reached.groupBy("step").agg(
+        F.count("*").alias("games"), *(F.expr(f"sum(IF(step = own_step, {name}, 0)) AS {name}") for name in names)
+    )
+    stay_rate = F.product(1 - F.col("abandoned") / F.col("games")).over(Window.orderBy("step"))
+    return steps.withColumn("stay_rate", stay_rate)
+
+
 def split_games(events: DataFrame) -> DataFrame:
-    """The finished games whose start and game over arrived for different scheduled loads, which never pair them."""
+    """The finished games that the scheduled load never pairs, because no load has both their start and game over.
+
+    Loads do not deduplicate, so a copy that was sent again counts. The columns name the loads of the first arrivals.
+    """
     load = next_load_time("arrival_ts")
     games = _finished(
         events,
+        start_id=sent_with(GAME_START, "event_id"),
+        over_id=sent_with(GAME_OVER, "event_id"),
         start_load=F.when(is_type(GAME_START), load),
         over_load=F.when(is_type(GAME_OVER), load),
         final_score=sent_with(GAME_OVER, "metadata.final_score"),
-    )
-    return games.where("start_load != over_load").drop("is_finished")
+    ).where("start_load != over_load")
+    for end, event_type in (("start", GAME_START), ("over", GAME_OVER)):
+        copies = events.where(is_type(event_type)).groupBy("session_id", F.col("event_id").alias(f"{end}_id"))
+        games = games.join(copies.agg(F.collect_set(load).alias(f"{end}_loads")), ["session_id", f"{end}_id"])
+    lost = games.where(~F.arrays_overlap("start_loads", "over_loads"))
+    return lost.select(*GAME, "start_load", "over_load", "final_score")
 
 
 def boundary_ids(events: DataFrame, since: datetime) -> DataFrame:

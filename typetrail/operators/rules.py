@@ -1,8 +1,7 @@
 """What the payload of each event type must hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from typetrail.schemas import GAME_OVER, GAME_START, TYPED_CORRECT, TYPED_INCORRECT, WORD_MISSED, WORD_SPAWN
 
@@ -76,36 +75,6 @@ PAYLOAD_RULES: PayloadRules = {
 }
 
 
-def fields_where_null_matters(*rule_sets: PayloadRules) -> list[str]:
+def fields_where_null_matters(rules: PayloadRules) -> list[str]:
     """The fields for which the parser has to tell null from absent."""
-    fields = (fields for rules in rule_sets for fields in rules.values())
-    return sorted({name for by_name in fields for name, rule in by_name.items() if rule.null_fails})
-
-
-@dataclass(frozen=True)
-class RuleVersion:
-    """The payload rules for events sent from ``since`` until the next version begins.
-
-    The first version has no beginning, so every event has a version however wrong its clock is.
-    """
-
-    number: int
-    since: datetime | None
-    rules: PayloadRules
-
-    def amended(self, since: datetime, changes: PayloadRules) -> "RuleVersion":
-        """The next version, in which some fields have new rules."""
-        rules = {event_type: {**fields, **changes.get(event_type, {})} for event_type, fields in self.rules.items()}
-        return RuleVersion(self.number + 1, since, rules)
-
-
-_FIRST = RuleVersion(1, None, PAYLOAD_RULES)
-# Input methods for Korean hide the first keystroke, so their typing time is unknown rather than wrong.
-_UNTIMED = {"time_to_type_ms": optional(NOT_NEGATIVE)}
-_SECOND = _FIRST.amended(datetime(2026, 1, 26, tzinfo=UTC), {TYPED_CORRECT: _UNTIMED})
-# Attempts must list the screen under its current name; ``available_words`` no longer suffices.
-_SCREEN = {"visible_words": Rule(), "visible_words_count": Rule(NOT_NEGATIVE)}
-_THIRD = _SECOND.amended(datetime(2026, 2, 9, tzinfo=UTC), {TYPED_CORRECT: _SCREEN, TYPED_INCORRECT: _SCREEN})
-
-# The default history of the rules. A deployment passes its own, with the dates of its releases.
-RULE_HISTORY: Sequence[RuleVersion] = (_FIRST, _SECOND, _THIRD)
+    return sorted({name for by_name in rules.values() for name, rule in by_name.items() if rule.null_fails})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.session import checkpoint, task_slots
+from typetrail.session import checkpoint, shared_folder, task_slots
 
 # The most copies that one row stands for, and roughly the most rows per side in a block of pairs.
 LOT_SIZE = 1_000
@@ -53,6 +53,8 @@ def pair_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], lot_size:
     rows of each side are hashed into blocks of about that size, and every combination of two blocks is
     joined on its own. Ordinary keys have one block and are not copied.
     """
+    # A missing folder should show at once, and not only when a key has grown large.
+    shared_folder(left.sparkSession)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     large_keys = (
         sides.groupBy(*keys)

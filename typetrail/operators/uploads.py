@@ -124,4 +124,5 @@ def _split_body(body: str | None, country: str, region: str) -> list[tuple[str |
 
 def _outline_lines(lines: pa.Array) -> pa.Array:
     tokenized = (line and json_text.tokenize(line) for line in lines.to_pylist())
-    return pa.array((tokens and json_text.outline(tokens, depth=2, token_length=99) for tokens in tokenized), pa.string())
+    outlines = (tokens and json_text.outline(tokens, depth=2, token_length=99) for tokens in tokenized)
+    return pa.array(outlines, pa.string())

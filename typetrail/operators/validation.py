@@ -3,7 +3,7 @@
 Everything here is a projection: no shuffle, no Python, and no line can fail the job.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from typetrail.functions.events import is_type
 from typetrail.functions.json_sql import as_label, as_members, let, parse_json, read_member
 from typetrail.functions.text import failed_checks
-from typetrail.functions.times import instant
 from typetrail.operators.parsing import parse_events, with_computed
-from typetrail.operators.rules import PAYLOAD_RULES, RULE_HISTORY, PayloadRules, RuleVersion, fields_where_null_matters
+from typetrail.operators.rules import PAYLOAD_RULES, PayloadRules, fields_where_null_matters
 from typetrail.schemas import ENVELOPE, EVENT_TYPES, METADATA, Schema
 
 # The error types in quarantine documents: for an unsound envelope and for a broken payload rule.
@@ -64,25 +63,6 @@ def validate_strictly(lines: DataFrame) -> DataFrame:
     return validate(lines, PAYLOAD_RULES)
 
 
-def validate_by_version(lines: DataFrame, history: Sequence[RuleVersion] = RULE_HISTORY) -> DataFrame:
-    """``validate`` each event by the rules that applied when it was sent. ``history`` is oldest first.
-
-    Also adds ``rules_version`` and ``passes_latest``, which shows what a backfill under today's rules
-    would refuse. An event cannot have been sent after it landed, so a clock that runs ahead, like one
-    that is unreadable, is replaced by ``file_created_at``.
-    """
-    sent_at = F.least("timestamp", "file_created_at")
-    number = F.lit(history[0].number)
-    errors = payload_errors(history[0].rules)
-    for version in history[1:]:
-        number = F.when(sent_at >= instant(version.since), version.number).otherwise(number)
-        errors = F.when(F.col("rules_version") == version.number, payload_errors(version.rules)).otherwise(errors)
-    events = parse_events(lines, METADATA, fields_where_null_matters(*(version.rules for version in history)))
-    judged = _with_verdict(events.withColumn("rules_version", number), errors)
-    is_sound = ~F.col("error_type").eqNullSafe(ENVELOPE_ERROR)
-    return judged.withColumn("passes_latest", is_sound & (payload_errors(history[-1].rules) == ""))
-
-
 def split_by_validity(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid and the invalid lines, which together are all. Cache ``judged`` to parse only once."""
     return judged.where("is_valid"), judged.where("NOT is_valid")

@@ -33,11 +33,15 @@ WITH {PLAYED}
 SELECT session_id, game_no, {next_load("starts.arrival_ts")} AS start_load,
     {next_load("overs.arrival_ts")} AS over_load, overs.final_score
 FROM starts JOIN overs USING (session_id, game_no)
-WHERE start_load != over_load"""
+WHERE NOT EXISTS (
+    FROM events AS a JOIN events AS b USING (session_id)
+    WHERE a.session_id = starts.session_id AND {next_load("a.arrival_ts")} = {next_load("b.arrival_ts")}
+        AND a.event_id = starts.event_id AND a.event_type = 'game_start'
+        AND b.event_id = overs.event_id AND b.event_type = 'game_over')"""
 
 
 def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games that the scheduled load loses because their start and end arrive for different loads."""
+    """The games that the scheduled load loses because no load gets both their start and their end."""
     return games.split_games(read_table(spark, data_dir, "game_events"))
 
 
@@ -136,6 +140,32 @@ def game_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.game_funnel(read_table(spark, data_dir, "game_events"))
 
 
+GAME_SURVIVAL_SQL = f"""
+WITH {PLAYED},
+stepped AS (
+    SELECT session_id, game_no, event_type,
+        least((epoch_us(timestamp) - min(epoch_us(timestamp)) OVER (PARTITION BY session_id, game_no)) // 5000000, 18)
+            AS own_step
+    FROM played),
+ends AS (
+    SELECT max(own_step) AS last_step, bool_or(event_type = 'game_over') AS is_over FROM stepped
+    GROUP BY session_id, game_no),
+steps AS (
+    SELECT step, count(*) AS games, count(*) FILTER (step = last_step AND is_over) AS finished,
+        count(*) FILTER (step = last_step AND NOT is_over) AS abandoned,
+        (SELECT count(*) FROM stepped WHERE own_step = step AND event_type = 'word_typed_correct') AS typed,
+        (SELECT count(*) FROM stepped WHERE own_step = step AND event_type = 'word_typed_incorrect') AS mistakes,
+        (SELECT count(*) FROM stepped WHERE own_step = step AND event_type = 'word_missed') AS missed
+    FROM (SELECT *, CAST(unnest(range(last_step + 1)) AS INTEGER) AS step FROM ends)
+    GROUP BY step)
+SELECT *, product(1 - abandoned / games) OVER (ORDER BY step) AS stay_rate FROM steps"""
+
+
+def game_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All games followed five seconds at a time, to see where players start to miss words and where they give up."""
+    return games.game_survival(read_table(spark, data_dir, "game_events"))
+
+
 # Plays every game event by event. ``screen`` lists the spawns on screen before the event.
 _REPLAY = f"""{PLAYED},
 steps AS MATERIALIZED (

@@ -7,10 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from typetrail.jobs.load import store_by_validity
 from typetrail.operators import conform, quality, validation
 from typetrail.operators.curation import lists_as_json
-from typetrail.plans.shared_sql import ALERT, ATTEMPTS, JUDGED, LINES, NEXT_LOAD, SESSIONS, TYPED, json_label
+from typetrail.operators.rule_tables import validate_by_version
+from typetrail.plans.shared_sql import (
+    ALERT,
+    ATTEMPTS,
+    JUDGED,
+    LINES,
+    NEXT_LOAD,
+    SESSIONS,
+    TYPED,
+    json_label,
+    read_by_type,
+)
 from typetrail.schemas import ENVELOPE, EVENT_TYPES, METADATA
 from typetrail.session import scratch_folder
-from typetrail.sources.exports import read_event_lines, read_table
+from typetrail.sources.exports import read_event_lines, read_table, read_tables
 from typetrail.sources.raw_zone import landed_between
 
 LINE = ("file_path", "line_no")
@@ -133,26 +144,41 @@ def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERSIONED_VALIDATION_SQL = f"""
 WITH {LINES}, {JUDGED},
-versions AS (
-    SELECT *, least(timestamp, file_created_at) AS sent_at,
-        CASE WHEN sent_at >= '2026-02-09' THEN 3 WHEN sent_at >= '2026-01-26' THEN 2 ELSE 1 END AS rules_version,
-        coalesce(split(payload_errors, ','), []) AS first_faults,
-        [field FOR field IN first_faults
-         IF field != 'time_to_type_ms' OR json_type(doc, '$.metadata.time_to_type_ms') != 'NULL'] AS second_faults,
-        list_sort(second_faults
-            || IF({TYPED} AND visible_words IS NULL, ['visible_words'], [])
-            || IF({TYPED} AND (visible_words_count >= 0) IS NOT TRUE, ['visible_words_count'], [])) AS third_faults,
-        coalesce(envelope_errors,
-                 nullif(array_to_string([first_faults, second_faults, third_faults][rules_version], ','), '')) AS errors
-    FROM judged)
-SELECT file_path, line_no, event_type, rules_version, errors IS NULL AS is_valid, errors,
-    envelope_errors IS NULL AND third_faults = [] AS passes_latest
-FROM versions"""
+schedule AS (SELECT timezone('UTC', valid_from) AS since, max(version) AS version FROM rule_versions GROUP BY ALL),
+versioned AS (
+    SELECT *, (SELECT arg_max(version, since) FROM schedule) AS latest, coalesce(
+        (SELECT arg_max(version, since) FROM schedule WHERE since <= coalesce(timestamp, file_created_at)),
+        (SELECT arg_min(version, since) FROM schedule)) AS rules_version
+    FROM judged),
+checks AS (
+    SELECT file_path, line_no, version, rules_version, latest, field, '$.metadata."' || field || '"' AS path,
+        CASE value_type
+            WHEN 'string' THEN length({read_by_type("path", "string")})
+            WHEN 'integer' THEN {read_by_type("path", "bigint")}
+            WHEN 'double' THEN {read_by_type("path", "double")}
+            WHEN 'list' THEN IF(
+                json_type(doc, path) = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(doc -> path, '$[*]')),
+                json_array_length(doc, path), NULL) END AS measure,
+        CASE WHEN json_type(doc, path) IS NULL THEN NOT required WHEN json_type(doc, path) = 'NULL' THEN nullable
+             ELSE measure IS NOT NULL AND (measure >= at_least AND measure > above AND measure <= at_most) IS NOT FALSE
+        END AS holds
+    FROM versioned JOIN payload_rules AS rule
+        ON version IN (rules_version, latest) AND (rule.event_type = versioned.event_type) IS NOT FALSE),
+faults AS (
+    SELECT file_path, line_no, bool_or(version = latest) AS fails_latest,
+        string_agg(DISTINCT field, ',' ORDER BY field) FILTER (version = rules_version) AS fields
+    FROM checks
+    WHERE NOT holds
+    GROUP BY ALL)
+SELECT file_path, line_no, event_type, rules_version, coalesce(envelope_errors, fields) IS NULL AS is_valid,
+    coalesce(envelope_errors, fields) AS errors, envelope_errors IS NULL AND fails_latest IS NOT TRUE AS passes_latest
+FROM versioned LEFT JOIN faults USING (file_path, line_no)"""
 
 
 def versioned_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line judged by the rules that applied when it was sent, and by the latest ones."""
-    judged = validation.validate_by_version(read_event_lines(spark, data_dir))
+    rules = read_tables(spark, data_dir, "rule_versions", "payload_rules")
+    judged = validate_by_version(read_event_lines(spark, data_dir), *rules)
     return judged.select(*LINE, "event_type", "rules_version", "is_valid", "errors", "passes_latest")
 
 

@@ -76,27 +76,33 @@ def quarantine_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.errors_with_events(read_texts(spark, data_dir, "quarantine_docs"))
 
 
-QUARANTINE_REPROCESS_SQL = f"""
-WITH {_DOCUMENTS},
-elements AS (
-    SELECT file_path, generate_subscripts(json_extract(document, '$.invalid_events[*]'), 1) AS position,
-        unnest(json_extract(document, '$.invalid_events[*]')) AS element
-    FROM documents),
+# Reads the ``text`` of ``quarantined`` lines, and judges them once they are repaired.
+REPAIRED = f"""
 originals AS (
-    SELECT file_path, position, json_extract_string(element, '$') AS text, {json_object_in("text")} AS original,
+    SELECT file_path, position, {json_object_in("text")} AS original,
         IF(json_type(original, 'timestamp') = 'VARCHAR', NULL,
            try_cast(json_extract_string(original, 'timestamp') AS DOUBLE)) AS number,
         CASE WHEN number % 1 = 0 AND number BETWEEN 1 AND 1e13
              THEN epoch_ms(CAST(IF(number > 1e10, number, number * 1000) AS BIGINT)) END AS time
-    FROM elements
-    WHERE json_type(element) = 'VARCHAR'),
+    FROM quarantined),
 lines AS (
     SELECT file_path, position,
         IF(original IS NULL, 'null', json_merge_patch(original, json_object(
             'event_type', lower(trim({json_string("original", "event_type")}, ' ')),
             'timestamp', coalesce(CAST(time AS VARCHAR), {json_string("original", "timestamp")})))) AS line
     FROM originals),
-{JUDGED}
+{JUDGED}"""
+
+QUARANTINE_REPROCESS_SQL = f"""
+WITH {_DOCUMENTS},
+elements AS (
+    SELECT file_path, generate_subscripts(json_extract(document, '$.invalid_events[*]'), 1) AS position,
+        unnest(json_extract(document, '$.invalid_events[*]')) AS element
+    FROM documents),
+quarantined AS (
+    SELECT file_path, position, json_extract_string(element, '$') AS text FROM elements
+    WHERE json_type(element) = 'VARCHAR'),
+{REPAIRED}
 SELECT file_path, CAST(position AS INTEGER) AS position,
     IF(coalesce(envelope_errors, payload_errors) IS NULL, 'resubmitted', 'kept') AS status,
     IF(status = 'kept', NULL, event_id) AS event_id, IF(status = 'kept', NULL, event_type) AS event_type,

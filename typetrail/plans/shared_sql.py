@@ -29,12 +29,12 @@ def next_load(time: str) -> str:
     return f"time_bucket(INTERVAL 6 HOUR, {time} - INTERVAL 1 MICROSECOND) + INTERVAL 6 HOUR"
 
 
-def _payload_field(name: str, sql_type: str) -> str:
-    path = f"'$.metadata.{name}'"
+def read_by_type(path: str, sql_type: str) -> str:
+    """SQL for the value of ``doc`` at a path, which is SQL too, if it can be read as that type."""
     kind, text = f"json_type(doc, {path})", f"json_extract_string(doc, {path})"
-    elements = f"'$.metadata.{name}[*]'"
+    elements = f"{path} || '[*]'"
     readers = {
-        "string": json_string("doc", f"metadata.{name}"),
+        "string": f"IF({kind} = 'VARCHAR', {text}, NULL)",
         "bigint": rf"""CASE WHEN {kind} = 'BOOLEAN' THEN CAST({text} = 'true' AS BIGINT)
             WHEN regexp_full_match({text}, '[+-]?\d+') OR ({kind} = 'DOUBLE' AND try_cast({text} AS DOUBLE) % 1 = 0)
             THEN try_cast({text} AS BIGINT) END""",
@@ -44,7 +44,11 @@ def _payload_field(name: str, sql_type: str) -> str:
         "array<string>": f"""CASE WHEN {kind} = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(doc, {elements}))
             THEN json_extract_string(doc, {elements}) END""",
     }
-    return f"{readers[sql_type]} AS {name}"
+    return readers[sql_type]
+
+
+def _payload_field(name: str, sql_type: str) -> str:
+    return f"{read_by_type(repr(f'$.metadata.{name}'), sql_type)} AS {name}"
 
 
 TYPED = f"event_type IN {TYPED_EVENTS}"

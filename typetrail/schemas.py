@@ -140,6 +140,22 @@ PLAYER_ACTIONS: Schema = {
     "words_missed": "bigint",
 }
 
+RULE_VERSIONS: Schema = {"version": "bigint", "valid_from": "timestamp"}
+
+# One rule of one version. A null ``event_type`` means every type. ``value_type`` is 'string', 'integer', 'double' or
+# 'list', and the three bounds apply to a number or to the length of a string or list.
+PAYLOAD_RULES: Schema = {
+    "version": "bigint",
+    "event_type": "string",
+    "field": "string",
+    "value_type": "string",
+    "required": "boolean",
+    "nullable": "boolean",
+    "at_least": "double",
+    "above": "double",
+    "at_most": "double",
+}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as text that ``DataFrameReader.schema`` accepts."""

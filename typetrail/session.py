@@ -31,14 +31,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession, default: str | None = None) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    If that is unset, a local session takes a temporary folder, and a cluster the first ``default`` that it is given.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="typetrail-")
+        folder = tempfile.mkdtemp(prefix="typetrail-") if is_local(spark) else default
+    if not folder:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,15 +1,17 @@
 """Getting this package to the executors, for the few steps that run Python there."""
 
 import io
+import os
 import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import SparkSession
 
-from typetrail.session import scratch_folder
+from typetrail.session import is_local, scratch_folder
 from typetrail.sources.files import Folder
 
 _ARCHIVE = "typetrail-tasks.zip"
@@ -20,15 +22,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make typetrail importable in Python tasks, also on executors where it is not installed."""
     context = spark.sparkContext
     with _shipping:
-        if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for name, source in _sources(files("typetrail"), "typetrail"):
-                archive.writestr(name, source)
-        folder = Folder(spark, scratch_folder(spark))
-        folder.create_file(_ARCHIVE, content.getvalue())
-        context.addPyFile(f"{folder.uri.rstrip('/')}/{_ARCHIVE}")
+        if is_local(spark):
+            paths = [*context.environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+            context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+        elif not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark))
+            folder.create_file(_ARCHIVE, package_archive())
+            context.addPyFile(f"{folder.uri.rstrip('/')}/{_ARCHIVE}")
+
+
+def package_archive() -> bytes:
+    """The package's source files as a zip archive."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(files("typetrail"), "typetrail"):
+            archive.writestr(name, source)
+    return content.getvalue()
 
 
 def _sources(package: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -67,10 +67,6 @@ class DayTable:
         """The rows of all days or of the named ones. Other days are not even listed."""
         return self._scan(self._writes(), days).drop("day")
 
-    def read_with_day(self) -> DataFrame:
-        """All rows with their ``day``. A filter on that column skips the files of other days."""
-        return self._scan(self._writes(), None)
-
     def read_range(self, first_day: date, last_day: date) -> DataFrame:
         """The rows of a range of days, both ends included, with their ``day``."""
         first, last = first_day.isoformat(), last_day.isoformat()

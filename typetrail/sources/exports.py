@@ -21,6 +21,8 @@ EXPORTED_TABLES: dict[str, schemas.Schema] = {
     "word_attempts": schemas.ATTEMPTS,
     "word_catalog": schemas.WORD_CATALOG,
     "word_sources": {"source_id": "bigint", "lang": "string", "source_text": "string"},
+    "rule_versions": schemas.RULE_VERSIONS,
+    "payload_rules": schemas.PAYLOAD_RULES,
 }
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from typetrail import schemas
-from typetrail.session import scratch_folder
+from typetrail.session import scratch_folder, shared_folder
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.files import Folder
 from typetrail.sources.quarantine_zone import QuarantineZone
@@ -22,11 +22,17 @@ REFUSED_UPLOADS = Layout(schemas.UPLOADS | {"status": "string"}, "arrival_ts", (
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder with ``raw/``, ``quarantine/``, ``tables/`` and the ``state/`` of the jobs."""
+    """A root folder with ``raw/``, ``quarantine/``, ``tables/`` and the ``state/`` of the jobs.
+
+    On a cluster without ``spark.checkpoint.dir``, intermediate results go to its ``scratch/``.
+    """
 
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        shared_folder(self.spark, default=f"{self.root}/scratch")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake on shared storage, for trying a job out."""

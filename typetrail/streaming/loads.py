@@ -13,10 +13,14 @@ from typetrail import schemas
 from typetrail.functions.events import is_type
 from typetrail.jobs.ingest import ingest
 from typetrail.jobs.load import Load, load_tables
+from typetrail.jobs.reprocess import reprocess_stored
 from typetrail.operators.curation import game_overs, game_starts, pair_sessions
+from typetrail.operators.parsing import parse_events
 from typetrail.operators.skew import join_by_key, over_all_cores
 from typetrail.session import checkpoint
-from typetrail.sources.day_table import DayTable, Layout
+from typetrail.shipping import ship_package
+from typetrail.sources.day_table import DayTable, Layout, distinct_days
+from typetrail.sources.files import Folder
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import EVENT_LOG, Lake
 from typetrail.streaming.runner import COMPACT_AFTER, start_stateful_stream, start_stream
@@ -30,13 +34,20 @@ LOADED_BOUNDARIES = Layout(
         "web_context": schemas.EVENT_LOG["web_context"],
         "metadata": f"struct<{schemas.ddl(schemas.GAME_METRICS)}>",
         "increment": "bigint",
+        "file_created_at": "timestamp",
     },
-    cluster_by=("event_type", "session_id"),
+    "file_created_at",
+    ("session_id",),
 )
+_LOAD = "continuous_load"
+# Every line of a start or a game over matches, even if it spells the letters of its type as escapes.
+_MAY_BE_BOUNDARY = r"game_|\\u00[5-7]"
 
 
 def start_ingest(lake: Lake, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Land a stream of uploads in the raw zone, each exactly once and with its receipt."""
+    # Files that are added during an increment would belong to the stream's own session only.
+    ship_package(lake.spark)
     return start_stream(lake, "ingest", uploads, partial(ingest, lake), every)
 
 
@@ -45,15 +56,39 @@ def start_load(lake: Lake, every: str | None = None, max_files: int | None = Non
 
     Unlike the scheduled load, this pairs a start and a game over even if they land far apart. Use one or
     the other on a lake.
+
+    The stream's state knows on which days each session's starts and game overs landed, so an increment reads
+    only the days of its own sessions, however long the history is.
     """
     boundaries = lake.table("loaded_boundaries", LOADED_BOUNDARIES)
-
-    def load(lines: DataFrame, batch: Batch) -> None:
+    lines = lake.raw.stream(max_files)
+    session_days = (
+        parse_events(lines.where(F.col("line").rlike(_MAY_BE_BOUNDARY)), fields=())
+        .where(is_type(*schemas.GAME_BOUNDARIES) & (F.col("session_id") != ""))
+        .groupBy("session_id")
+        .agg(F.collect_set(LOADED_BOUNDARIES.day()).alias("days"))
+    )
+
+    def load(increment: DataFrame, batch: Batch) -> None:
         boundaries.compact(COMPACT_AFTER)
-        new_pairs = partial(_new_pairs, boundaries, batch)
-        load_tables(lake, over_all_cores(lines), Load(datetime.now(UTC), batch), new_pairs)
+        new_pairs = partial(_new_pairs, boundaries, distinct_days(increment, F.explode("days")), batch)
+        new_lines = over_all_cores(increment.where(F.isnotnull("line")).drop("days"))
+        load_tables(lake, new_lines, Load(datetime.now(UTC), batch), new_pairs)
+
+    rows = lines.unionByName(session_days.select("days"), allowMissingColumns=True)
+    return start_stateful_stream(lake, _LOAD, rows, load, every)
 
-    return start_stream(lake, "continuous_load", lake.raw.stream(max_files), load, every)
+
+def recover(lake: Lake) -> None:
+    """After a faulty release: repair what the quarantine holds, and let the continuous load take the repaired events.
+
+    They pair with the starts and game overs that were loaded before. Doing this again adds nothing. If the continuous
+    load is running, ``reprocess_stored`` alone has the same effect.
+    """
+    if not Folder(lake.spark, lake.state_folder(_LOAD)).exists():
+        raise ValueError(f"{lake.root} is not filled by the continuous load, which would take all its files again.")
+    reprocess_stored(lake, datetime.now(UTC))
+    start_load(lake).awaitTermination()
 
 
 def passed_events(lake: Lake) -> DayTable:
@@ -74,13 +109,13 @@ def start_dedup(lake: Lake, events: DataFrame, every: str | None = None) -> Stre
     return start_stateful_stream(lake, "dedup", unique, passed_events(lake).append, every, "append")
 
 
-def _new_pairs(boundaries: DayTable, batch: Batch, events: DataFrame) -> DataFrame:
+def _new_pairs(boundaries: DayTable, days: set[str], batch: Batch, events: DataFrame) -> DataFrame:
     """The session rows in which the start, the game over or both are from this increment."""
     metrics = F.struct(*(f"metadata.{name}" for name in schemas.GAME_METRICS))
     arrived = events.where(is_type(*schemas.GAME_BOUNDARIES))
     new = boundaries.append(arrived.withColumns({"metadata": metrics, "increment": F.lit(batch.number)}), batch)
     sessions = new.select("session_id").distinct()
-    known = checkpoint(join_by_key(boundaries.read(), sessions, ["session_id"], "semi"))
+    known = checkpoint(join_by_key(boundaries.read(days), sessions, ["session_id"], "semi"))
     # A new game over meets all starts of its session, and an old one only the new starts.
     is_new = F.col("increment") == batch.number
     meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))

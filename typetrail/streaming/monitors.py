@@ -50,13 +50,20 @@ def live_word_stats(lake: Lake) -> DayTable:
     return lake.table("live_word_stats", Layout(WORD_STATS))
 
 
-def start_word_stats(lake: Lake, attempts: DataFrame, catalog: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the dashboard's word statistics. Only the words that an increment changed meet the catalog."""
+def start_word_stats(
+    lake: Lake, attempts: DataFrame, catalog: DataFrame, every: str | None = None, partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
+    """Keep the dashboard's word statistics, with state in that many ``partitions``.
+
+    Clients can name any word, so only those of the catalog get state. A word that is added to the catalog counts from
+    the next start of the stream on.
+    """
 
     def store(changed: DataFrame, _: Batch) -> None:
         _update(live_word_stats(lake), by_language(changed, catalog), "lang", "intended_word")
 
-    return _start(lake, "word_stats", word_totals(attempts), store, every)
+    listed = attempts.join(catalog.select(F.col("word").alias("intended_word")), "intended_word", "semi")
+    return _start(lake, "word_stats", word_totals(listed), store, every, partitions)
 
 
 def live_leaderboard(lake: Lake) -> DayTable:
@@ -101,8 +108,10 @@ def start_validation_alerts(lake: Lake, lines: DataFrame, every: str | None = No
     return _start(lake, "validation_alerts", windows.withColumn("window_start", F.col("window.start")), store, every)
 
 
-def _start(lake: Lake, name: str, groups: DataFrame, store: Handler, every: str | None) -> StreamingQuery:
-    with overridden(groups.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+def _start(
+    lake: Lake, name: str, groups: DataFrame, store: Handler, every: str | None, partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
+    with overridden(groups.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
         return start_stateful_stream(lake, name, groups, store, every)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from typetrail.functions.events import is_type
 from typetrail.functions.times import instant, shifted, utc_day
 from typetrail.operators.sittings import LONGEST_GAME, match_game_overs
+from typetrail.operators.skew import join_by_key
 from typetrail.schemas import GAME_BOUNDARIES
 from typetrail.sources.day_table import DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
@@ -27,7 +28,7 @@ MATCHES = Layout(
 
 
 def start_game_outcomes(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep every start with its game over. An increment revisits only the days that it touches."""
+    """Keep every start with its game over. An increment revisits only the sessions and days that it touches."""
     boundaries = lake.table("game_boundaries", BOUNDARIES)
 
     def match(increment: DataFrame, batch: Batch) -> None:
@@ -38,8 +39,10 @@ def start_game_outcomes(lake: Lake, events: DataFrame, every: str | None = None)
         days = distinct_days(arrived, F.explode(reach))
         stored = sorted(boundaries.days())
         following = {after for day, after in pairwise(stored) if day in days}
-        matches = match_game_overs(boundaries.read(days | following))
-        _matches(lake).swap(days, matches.where(partition_name(MATCHES.day()).isin(days)), batch)
+        changed = arrived.select("session_id").distinct()
+        matches = match_game_overs(join_by_key(boundaries.read(days | following), changed, ["session_id"], "semi"))
+        others = join_by_key(_matches(lake).read(days), changed, ["session_id"], "anti")
+        _matches(lake).swap(days, matches.where(partition_name(MATCHES.day()).isin(days)).union(others), batch)
 
     rows = BOUNDARIES.select_from(events.where(is_type(*GAME_BOUNDARIES)))
     return start_stream(lake, "game_outcomes", rows, match, every)

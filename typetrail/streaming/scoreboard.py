@@ -2,7 +2,8 @@
 
 The stream's state knows which copy of every event arrived first. That can change when input comes out
 of order, so the events are kept as a ledger in which a row with weight -1 takes an earlier one back.
-An increment reads the ledger only from the start of the current games of the sessions that it changed.
+The state also knows the days on which each event id and each session has rows. An increment reads only
+those days of the ledger and the board, and of the ledger only those since a session's current game began.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from typetrail.operators.games import SCORED_EVENTS, per_game, score_counters
 from typetrail.operators.skew import join_by_key
 from typetrail.schemas import ENVELOPE, GAME_START
 from typetrail.session import cached
-from typetrail.sources.day_table import NO_DAY, DayTable, Layout, partition_name
+from typetrail.sources.day_table import NO_DAY, DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 from typetrail.streaming.runner import COMPACT_AFTER, start_stateful_stream
@@ -41,30 +42,25 @@ BOARD = Layout(
 def start_scoreboard(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table behind ``current_games`` up to date."""
     ledger, board = lake.table("scoreboard_ledger", LEDGER), _board(lake)
-    first_copies = (
+    # One aggregation holds both kinds of state: each row counts for its event id and for its session.
+    is_event = F.col("is_event")
+    play = F.when(is_event, F.struct(*ARRIVAL_ORDER, *(name for name in _PLAY if name not in ARRIVAL_ORDER)))
+    known = (
         events.withColumn("points", points().cast(_PLAY["points"]))
-        .groupBy("event_id")
-        .agg(
-            F.min_by(F.struct(*(name for name in _PLAY if name != "event_id")), F.struct(*ARRIVAL_ORDER)).alias("play"),
-            F.min("timestamp").alias("earliest"),
-            F.max("timestamp").alias("latest"),
-        )
+        .withColumn("is_event", F.explode(F.lit([True, False])))
+        .groupBy("is_event", F.when(is_event, F.col("event_id")).otherwise(F.col("session_id")).alias("id"))
+        .agg(F.min(play).alias("first"), F.count("*").alias("rows"), F.collect_set(LEDGER.day()).alias("days"))
     )
 
     def update(changed: DataFrame, batch: Batch) -> None:
         ledger.compact(COMPACT_AFTER)
-        entries = ledger.append(_new_entries(ledger, changed), batch)
-        with cached(_changed_sessions(board, entries)) as sessions:
-            old_days, first_days = sessions.agg(F.collect_set("old_day"), F.collect_set("first_day")).first()
-            if not first_days:
-                return
-            days = None if NO_DAY in first_days else [day for day in ledger.days() if day >= min(first_days)]
-            with cached(_recent_plays(ledger.read(days), sessions)) as plays:
-                current = sessions.join(_last_games(plays), "session_id", "left").select(*BOARD.schema)
-                others = join_by_key(board.read(old_days), sessions.select("session_id"), ["session_id"], "anti")
-                board.swap(old_days, others.union(current), batch)
+        entries = ledger.append(_new_entries(ledger, changed.where(is_event)), batch)
+        session_days = changed.where(~is_event).selectExpr("id AS session_id", "days")
+        with cached(_changes(entries).join(session_days, "session_id", "left")) as changes:
+            with cached(_changed_sessions(board.read(_days_of(changes)), changes)) as sessions:
+                _update_board(board, ledger, sessions, batch)
 
-    return start_stateful_stream(lake, "scoreboard", first_copies, update, every)
+    return start_stateful_stream(lake, "scoreboard", known, update, every)
 
 
 def current_games(lake: Lake) -> DataFrame:
@@ -80,32 +76,54 @@ def _net(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_PLAY).agg(F.sum("weight").alias("weight")).where("weight != 0")
 
 
-def _new_entries(ledger: DayTable, first_copies: DataFrame) -> DataFrame:
-    """What turns the ledger's rows for these ids into the given ones. Only the days of their copies are read."""
-    first, last = first_copies.agg(*(F.unix_date(utc_day(end)) for end in (F.min("earliest"), F.max("latest")))).first()
-    nearby = ledger.read_with_day().where(F.unix_date("day").between(first, last)).drop("day")
-    known = join_by_key(nearby, first_copies.select("event_id"), ["event_id"], "semi")
-    wanted = first_copies.select("event_id", "play.*", F.lit(1).alias("weight"))
-    return _net(wanted.unionByName(known.withColumn("weight", F.negative("weight"))))
+def _days_of(sessions: DataFrame) -> set[str] | None:
+    """All ``days`` of the sessions.
 
+    They are unknown only for a session that sent nothing, but lost an event to an earlier copy in another session.
+    """
+    days = distinct_days(sessions, F.explode(F.coalesce("days", F.array(F.lit(None)))))
+    return None if NO_DAY in days else days | {NO_DAY}
 
-def _changed_sessions(board: DayTable, entries: DataFrame) -> DataFrame:
-    """The new number of games, and the time ``since`` which events matter: null if a start was taken back."""
+
+def _new_entries(ledger: DayTable, ids: DataFrame) -> DataFrame:
+    """What turns the ledger's rows for these ids into their first copies. An id with one row cannot be there yet."""
+    repeated = ids.where("rows > 1")
+    nearby = ledger.read(distinct_days(repeated, F.explode("days")))
+    known = join_by_key(nearby, repeated.select("first.event_id"), ["event_id"], "semi")
+    single, contested = (rows.selectExpr("first.*", "1L AS weight") for rows in (ids.where("rows = 1"), repeated))
+    return single.unionByName(_net(contested.unionByName(known.withColumn("weight", F.negative("weight")))))
+
+
+def _changes(entries: DataFrame) -> DataFrame:
     start = is_type(GAME_START)
-    changes = entries.groupBy("session_id").agg(
+    return entries.groupBy("session_id").agg(
         F.sum(F.when(start, F.col("weight")).otherwise(0)).alias("new_games"),
         F.max(F.when(start, F.col("timestamp"))).alias("new_start"),
         F.some(start & (F.col("weight") < 0)).alias("lost_start"),
     )
+
+
+def _changed_sessions(board: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new number of games, and ``since`` when and on which ``days`` events matter: ever, if a start was lost."""
+    days = F.filter("days", lambda day: F.isnull("since") | (day >= utc_day("since")))
     return (
-        changes.join(board.read().withColumn("old_day", partition_name(BOARD.day())), "session_id", "left")
+        changes.join(board.withColumn("old_day", partition_name(BOARD.day())), "session_id", "left")
         .withColumn("games", F.zeroifnull("games") + F.col("new_games"))
         .where("games > 0 OR lost_start")
         .withColumn("since", F.when(~F.col("lost_start"), F.greatest("started_at", "new_start")))
-        .select("session_id", "games", "since", partition_name(utc_day("since")).alias("first_day"), "old_day")
+        .select("session_id", "games", "since", days.alias("days"), "old_day")
     )
 
 
+def _update_board(board: DayTable, ledger: DayTable, sessions: DataFrame, batch: Batch) -> None:
+    count, old_days = sessions.agg(F.count("*"), F.collect_set("old_day")).first()
+    if count:
+        with cached(_recent_plays(ledger.read(_days_of(sessions)), sessions.select("session_id", "since"))) as plays:
+            current = sessions.join(_last_games(plays), "session_id", "left").select(*BOARD.schema)
+            others = join_by_key(board.read(old_days), sessions.select("session_id"), ["session_id"], "anti")
+            board.swap(old_days, others.union(current), batch)
+
+
 def _recent_plays(entries: DataFrame, sessions: DataFrame) -> DataFrame:
     return _net(join_by_key(entries, sessions, ["session_id"]).where("since IS NULL OR timestamp >= since"))
 

@@ -6,7 +6,7 @@ that it touches, even released ones, and they are released again as one.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,10 @@ from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 from typetrail.streaming.runner import start_stream
 
-# ``closed_at`` is null while a sitting is held, which keeps all held sittings in one small partition.
-SITTINGS = Layout(SPANS | {"closed_at": "timestamp"}, "closed_at", ("session_id",))
+# ``closed_at`` is null while a sitting is held. Released sittings are filed under the day on which they closed, and
+# can thus be found from any time that they cover. Those that are held or very long stay in the partition without a day.
+SITTINGS = Layout(SPANS | {"closed_at": "timestamp", "filed_at": "timestamp"}, "filed_at", ("session_id",))
+LONGEST_FILED = timedelta(days=1)
 
 
 def start_sittings(
@@ -27,21 +29,19 @@ def start_sittings(
 ) -> StreamingQuery:
     """Hold each sitting until nothing has arrived for it for the length of the gap, then release it.
 
-    The clock is the latest ``arrival_ts`` of the increment, because the browsers' clocks disagree.
+    The clock is the latest ``arrival_ts`` of the increment, because the browsers' clocks disagree. An increment
+    reads only the days next to its own events.
     """
     table = _table(lake)
 
     def assemble(increment: DataFrame, batch: Batch) -> None:
         with cached(activity_spans(increment, gap)) as spans:
-            clock, first_day = spans.agg(
-                F.max(F.unix_micros("last_arrival")), utc_day(F.min("first_timestamp")).cast("string")
-            ).first()
+            (clock,) = spans.agg(F.max(F.unix_micros("last_arrival"))).first()
             if clock is None:
                 return
-            days = _days_to_reopen(table, spans, first_day, gap) | {NO_DAY}
-            sittings = merge_spans(table.read(days).drop("closed_at").unionByName(spans), gap)
-            is_quiet = F.unix_micros("last_arrival") < clock - micros(gap)
-            table.swap(days, sittings.withColumn("closed_at", F.when(is_quiet, shifted("last_timestamp", gap))), batch)
+            days = _days_to_reopen(table, spans, gap) | {NO_DAY}
+            sittings = merge_spans(table.read(days).select(*SPANS).unionByName(spans), gap)
+            table.swap(days, _closed(sittings, F.unix_micros("last_arrival") < clock - micros(gap), gap), batch)
 
     rows = events.select("session_id", "event_type", "timestamp", "arrival_ts")
     return start_stream(lake, "sittings", rows, assemble, every)
@@ -50,27 +50,34 @@ def start_sittings(
 def release_held_sittings(lake: Lake, gap: timedelta = SITTING_GAP) -> None:
     """Release the sittings that are still held. Call it when the stream has ended."""
     table = _table(lake)
-    table.swap({NO_DAY}, table.read({NO_DAY}).withColumn("closed_at", shifted("last_timestamp", gap)))
+    table.swap({NO_DAY}, _closed(table.read({NO_DAY}), F.lit(True), gap))
 
 
 def released_sittings(lake: Lake) -> DataFrame:
     """The sittings that are currently released."""
-    table = _table(lake)
-    return table.read(table.days() - {NO_DAY}).drop("last_arrival", "closed_at")
+    return _table(lake).read().where(F.isnotnull("closed_at")).drop("last_arrival", "closed_at", "filed_at")
 
 
 def _table(lake: Lake) -> DayTable:
     return lake.table("sittings", SITTINGS)
 
 
-def _days_to_reopen(table: DayTable, spans: DataFrame, first_day: str, gap: timedelta) -> set[str]:
-    """The days with a released sitting that lies within reach of its session's new spans."""
-    candidates = {day for day in table.days() - {NO_DAY} if day >= first_day}
-    if not candidates:
+def _closed(sittings: DataFrame, is_quiet: Column, gap: timedelta) -> DataFrame:
+    closed_at = F.when(is_quiet, shifted("last_timestamp", gap))
+    filed_at = F.when(closed_at <= shifted("first_timestamp", LONGEST_FILED - gap), closed_at)
+    return sittings.withColumns({"closed_at": closed_at, "filed_at": filed_at})
+
+
+def _days_to_reopen(table: DayTable, spans: DataFrame, gap: timedelta) -> set[str]:
+    """The days with a filed sitting that lies within reach of its session's new spans."""
+    if not table.days() - {NO_DAY}:
         return set()
-    reach = spans.groupBy("session_id").agg(
+    first, last = utc_day("first_timestamp"), utc_day(shifted("last_timestamp", LONGEST_FILED))
+    days = F.sequence(F.unix_date(first), F.unix_date(last))
+    nearby = spans.withColumn("day", F.explode(days)).withColumn("day", F.date_from_unix_date("day"))
+    reach = nearby.groupBy("session_id", "day").agg(
         F.min("first_timestamp").alias("earliest"), shifted(F.max("last_timestamp"), gap).alias("latest")
     )
-    released = table.read(candidates).join(reach, "session_id")
-    touched = released.where("closed_at >= earliest AND first_timestamp <= latest")
-    return distinct_days(touched, SITTINGS.day())
+    filed = table.read(distinct_days(nearby, F.col("day"))).withColumn("day", SITTINGS.day())
+    touched = filed.join(reach, ["session_id", "day"]).where("closed_at >= earliest AND first_timestamp <= latest")
+    return distinct_days(touched, F.col("day"))
