@@ -104,6 +104,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     places, bounds = words.indices.to_numpy(), lists.offsets.to_numpy()
     # White space at either end of a text leaves an empty word.
     empty = np.flatnonzero(places == pc.index(words.dictionary, "").as_py())
+    # Arrow would keep the memory that it has freed, although what follows is mostly NumPy's work.
+    del lists
+    pa.default_memory_pool().release_unused()
     return words.dictionary, np.delete(places, empty), bounds - np.searchsorted(empty, bounds)
 
 

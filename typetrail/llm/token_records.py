@@ -35,8 +35,8 @@ from typetrail.sources.files import Folder
 
 _HEADER = struct.Struct("<q?B")
 _MANIFEST = "shard string, n_records bigint, n_tokens bigint"
-_READ_BYTES = 4 * 2**20
-_REMEMBERED_WORDS = 2**21
+_ENCODE_BYTES = _READ_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def write_token_records(
@@ -65,11 +65,15 @@ def write_token_records(
         encode = _encoder(definition, wordwise)
         shards = (batch[rows] for batch in batches for rows in text_slices(batch["text"], shard_bytes))
         for number, shard in enumerate(shards):
-            ids, bounds = encode(shard["text"])
-            ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
-            name = f"{TaskContext.get().partitionId():07}-{number:05}"
-            _write_shard(address, name, shard["doc_id"].to_pylist(), ids, bounds)
-            yield pa.record_batch({"shard": [name], "n_records": [len(shard)], "n_tokens": [len(ids)]})
+            name, records, n_tokens = f"{TaskContext.get().partitionId():07}-{number:05}", [], 0
+            for rows in text_slices(shard["text"], _ENCODE_BYTES):
+                ids, bounds = encode(shard["text"][rows])
+                ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
+                records += _records(shard["doc_id"][rows].to_pylist(), ids, bounds)
+                n_tokens += len(ids)
+            _put(address, f"{name}.records", records)
+            _put(address, f"{name}.index", [bounds_of([len(record) for record in records]).astype("<u8").tobytes()])
+            yield pa.record_batch({"shard": [name], "n_records": [len(records)], "n_tokens": [n_tokens]})
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -129,19 +133,21 @@ class _WordwiseEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.int32()))
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, places, bounds = split_words(texts.cast(pa.string()))
-        entries = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        # Looking the remembered words up among the present ones needs the smaller hash table.
+        present, entries = pc.index_in(self.words, words), np.full(len(words), -1)
+        entries[present.drop_null().to_numpy()] = np.flatnonzero(present.is_valid())
         unknown = entries < 0
         new_words = words.filter(unknown)
         new_ids, new_bounds = _encode(self.tokenizer, new_words)
-        table = pa.concat_arrays([self.ids, pa.LargeListArray.from_arrays(new_bounds, new_ids)])
+        table = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(new_bounds.astype(np.int32), new_ids)])
         entries[unknown] = np.arange(len(self.ids), len(table))
-        if len(table) <= _REMEMBERED_WORDS:
+        if self.words.nbytes + new_words.nbytes + table.nbytes <= _REMEMBERED_BYTES:
             self.words, self.ids = pa.concat_arrays([self.words, new_words]), table
-        ids = table.take(entries[places])
+        ids = table.take(entries).take(places)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
 
@@ -178,22 +184,20 @@ def _address(folder: Folder) -> str:
     return quote(folder.uri.rstrip("/"), safe=":/%@")
 
 
-def _write_shard(address: str, name: str, doc_ids: list[int | None], ids: np.ndarray, bounds: np.ndarray) -> None:
+def _records(doc_ids: list[int | None], ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     payloads = [
         _HEADER.pack(doc_id or 0, doc_id is not None, ids.itemsize) + ids[start:end].tobytes()
         for doc_id, start, end in zip(doc_ids, bounds, bounds[1:])
     ]
-    records = frame(payloads)
-    _put(address, f"{name}.records", b"".join(records))
-    _put(address, f"{name}.index", bounds_of([len(record) for record in records]).astype("<u8").tobytes())
+    return frame(payloads)
 
 
-def _put(address: str, name: str, content: bytes) -> None:
+def _put(address: str, name: str, parts: list[bytes]) -> None:
     """Write a file whole or not at all, so that a repeated task can safely write it again."""
     file_system, folder = FileSystem.from_uri(address)
     draft = f"{folder}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft) as file:
-        file.write(content)
+    with file_system.open_output_stream(draft, buffer_size=2**20) as file:
+        file.writelines(parts)
     file_system.move(draft, f"{folder}/{name}")
 
 

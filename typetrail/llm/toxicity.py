@@ -133,12 +133,17 @@ def _toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
     return F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)), "double")("text")
 
 
+def _letters(texts: pa.Array) -> Iterator[pa.Array]:
+    for rows in text_slices(texts):
+        letters, bounds = folded(texts[rows], digits=False)
+        joined = letters.tobytes().decode("utf-32-le")
+        yield pa.array([joined[start:end] for start, end in zip(bounds, bounds[1:])])
+
+
 def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """``split_words`` of the lower-case letters, for some texts at a time. Stammered words count once."""
     for rows in text_slices(texts, 2**22):
-        letters, bounds = folded(texts[rows], digits=False)
-        joined = letters.tobytes().decode("utf-32-le")
-        vocabulary, places, bounds = split_words(pa.array([joined[a:b] for a, b in zip(bounds, bounds[1:])]))
+        vocabulary, places, bounds = split_words(pa.concat_arrays(list(_letters(texts[rows]))))
         firsts = run_bounds(places, owners(bounds))[:-1]
         yield vocabulary, places[firsts], np.searchsorted(firsts, bounds)
 
@@ -148,14 +153,16 @@ def _features(dictionaries: Dictionaries, texts: pa.Array, window_words: int) ->
     features = []
     for vocabulary, places, bounds in _words(texts):
         counts = -(-np.diff(bounds) // window_words)
-        starts = np.repeat(bounds[:-1], counts) + window_words * ranges(np.zeros_like(counts), counts)
-        lists = pa.LargeListArray.from_arrays(np.append(starts, len(places)), vocabulary.take(places))
-        windows = pc.binary_join(lists, " ").dictionary_encode()
-        ordinary, toxic = (lengths[windows.indices.to_numpy()] for lengths in dictionaries.lengths(windows.dictionary))
-
-        wins = np.flatnonzero(toxic < ordinary)
-        text = np.searchsorted(bounds_of(counts), wins, "right") - 1
-        passed = *(ordinary[wins] - toxic[wins] >= SAVINGS[:, None]), *(toxic[wins] <= REMAINDERS[:, None])
+        if window_words > 1:
+            starts = np.repeat(bounds[:-1], counts) + window_words * ranges(np.zeros_like(counts), counts)
+            lists = pa.LargeListArray.from_arrays(np.append(starts, len(places)), vocabulary.take(places))
+            windows = pc.binary_join(lists, " ").dictionary_encode()
+            vocabulary, places = windows.dictionary, windows.indices.to_numpy()
+        ordinary, toxic = dictionaries.lengths(vocabulary)
+
+        wins = np.flatnonzero((toxic < ordinary)[places])
+        text, window = np.searchsorted(bounds_of(counts), wins, "right") - 1, places[wins]
+        passed = *((ordinary - toxic)[window] >= SAVINGS[:, None]), *(toxic[window] <= REMAINDERS[:, None])
         padded = counts + _PRIOR_WINDOWS
         percentages = [100 * np.bincount(text, passes, len(counts)) / padded for passes in passed]
         features.append(np.stack([*np.log1p(percentages), counts / padded, np.ones(len(counts))], axis=1))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from typetrail.llm.arrays import bounds_of, hash_words, split_words, text_slices
 from typetrail.shipping import ship_package
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 WORDS_PER_RANGE = 2**21
 
 

@@ -11,8 +11,12 @@ from typetrail.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, the shuffle files behind it are never read again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a table is written, the shuffle files behind it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python tasks hold two batches at a time, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 # Rows may hold megabytes, so the writer has to watch the size of a row group from its first row.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
@@ -21,7 +25,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows now and read them back from a new table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    with overridden(spark, _RELEASE_SHUFFLES):
+    with overridden(spark, _SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
