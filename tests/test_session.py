@@ -40,5 +40,5 @@ def test_a_lake_provides_the_folder(cluster, tmp_path):
 
 def test_the_package_can_be_imported_from_its_archive(tmp_path):
     (tmp_path / "package.zip").write_bytes(package_archive())
-    script = "import sys; sys.path.insert(0, 'package.zip'); import typetrail.functions.json_text as m; print(m.__file__)"
+    script = "import sys; sys.path.insert(0, 'package.zip'); import typetrail.sources as it; print(it.__file__)"
     assert "package.zip" in subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, text=True)

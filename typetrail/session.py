@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load alone compiles about as many classes as the default of 100, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # For a JVM that is started from Python: collect garbage for throughput, and compile Spark's large methods too.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
     # Recording a Python call site for every Column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
