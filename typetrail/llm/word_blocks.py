@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typetrail.llm.arrays import bounds_of, hash_words, split_words, text_slices
+from typetrail.llm.arrays import as_bytes, bounds_of, hash_words, run_bounds, split_words, sums, text_slices
 from typetrail.shipping import ship_package
 
 BLOCK_BYTES = 4 * 2**20
@@ -35,7 +35,7 @@ class WordBlock:
     def read(cls, table: pa.Table | pa.RecordBatch, row: int = 0) -> "WordBlock":
         """Unpack one row of ``word_blocks``."""
         vocabulary = np.frombuffer(table["vocabulary"][row].as_py(), np.uint64)
-        places, lengths = _unpack(table["places"][row], np.int32), _unpack(table["lengths"][row], np.int64)
+        places, lengths = (_decompress(table[name][row].as_py()) for name in ("places", "lengths"))
         return cls(table["rows"][row].values, vocabulary[places], bounds_of(lengths))
 
 
@@ -54,8 +54,8 @@ def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                     "rows": pa.ListArray.from_arrays([0, len(block)], block["row"]),
                     "n_words": [len(places)],
                     "vocabulary": [hash_words(vocabulary).tobytes()],
-                    "places": [_pack(places)],
-                    "lengths": [_pack(np.diff(bounds))],
+                    "places": [_compress(places)],
+                    "lengths": [_compress(np.diff(bounds))],
                 }
             )
 
@@ -75,44 +75,43 @@ def count_across_blocks(
     """
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     n_ranges = max(n_words // WORDS_PER_RANGE + 1, blocks.sparkSession.sparkContext.defaultParallelism)
+    range_width = np.uint64((2**64 - 1) // n_ranges)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        range_starts = np.arange(n_ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // n_ranges)
         for batch in batches:
             for row, block in enumerate(batch["block"]):
                 keys, counts = count_block(WordBlock.read(batch, row))
-                cuts = np.append(np.searchsorted(keys, range_starts), len(keys))
-                filled = np.flatnonzero(np.diff(cuts))
-                parts = [slice(cuts[number], cuts[number + 1]) for number in filled]
-                gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
+                numbers, offsets = np.divmod(keys, range_width)
+                bounds, gaps = run_bounds(numbers), np.diff(offsets, prepend=np.uint64(0))
+                gaps[bounds[:-1]] = offsets[bounds[:-1]]
                 yield pa.record_batch(
                     {
-                        "block": pa.repeat(block, len(parts)),
-                        "range": filled,
-                        "gaps": pa.array(gaps, pa.binary()),
-                        "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
+                        "block": pa.repeat(block, len(bounds) - 1),
+                        "range": numbers[bounds[:-1]].view(np.int64),
+                        "n_keys": np.diff(bounds),
+                        "gaps": _pack(gaps, bounds),
+                        "counts": _pack(counts, bounds),
                     }
                 )
 
     def answer(questions: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(gaps, np.uint64)) for gaps in questions["gaps"]]
-        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        n_keys = questions["n_keys"].to_numpy()
+        gaps, counts = (_unpack(questions[name], n_keys) for name in ("gaps", "counts"))
+        bounds, running = bounds_of(n_keys), np.cumsum(gaps)
+        distinct, places = np.unique(running - np.repeat((running - gaps)[bounds[:-1]], n_keys), return_inverse=True)
         totals = np.zeros(len(distinct), np.int64)
-        counts = [_unpack(of_block, np.int64) for of_block in questions["counts"]]
-        np.add.at(totals, places, np.concatenate(counts))
-        bounds = bounds_of([len(of_block) for of_block in keys])
+        np.add.at(totals, places, counts)
         return pa.table(
             {
-                "block": questions["block"],
-                "range": questions["range"],
-                "totals": [_pack(totals[places[start:end]]) for start, end in zip(bounds, bounds[1:])],
-                "n_counted": [int(np.count_nonzero(totals))] + [0] * (len(keys) - 1),
-                "n_occurrences": [int(of_block.sum()) for of_block in counts],
+                **{name: questions[name] for name in ("block", "range", "n_keys")},
+                "totals": _pack(totals[places], bounds),
+                "n_counted": np.count_nonzero(totals) * (np.arange(len(n_keys)) == 0),
+                "n_occurrences": sums(counts, bounds, np.int64),
             }
         )
 
-    questions = blocks.mapInArrow(ask, "block bigint, range bigint, gaps binary, counts binary")
-    schema = "block bigint, range bigint, totals binary, n_counted bigint, n_occurrences bigint"
+    questions = blocks.mapInArrow(ask, "block bigint, range bigint, n_keys bigint, gaps binary, counts binary")
+    schema = "block bigint, range bigint, n_keys bigint, totals binary, n_counted bigint, n_occurrences bigint"
     return questions.groupBy("range").applyInArrow(answer, schema)
 
 
@@ -126,21 +125,34 @@ def map_with_counts(
     numbers = range(len(counts))
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers, totals = answers.sort_by("range"), []
-        for number in numbers:
-            parts = answers.filter(pc.field("number") == number)["totals"]
-            totals.append(np.concatenate([np.empty(0, np.int64), *(_unpack(part, np.int64) for part in parts)]))
-        return function(WordBlock.read(block), totals)
+        parts = (answers.filter(pc.equal(answers["number"], number)).sort_by("range") for number in numbers)
+        return function(WordBlock.read(block), [_unpack(part["totals"], part["n_keys"].to_numpy()) for part in parts])
 
     answers = reduce(DataFrame.union, (counts[number].withColumn("number", F.lit(number)) for number in numbers))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers. Bytes of equal significance are put together, since the high ones are mostly zero."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+def _compress(numbers: np.ndarray) -> bytes:
+    """32-bit integers with the bytes of equal significance put together, since the high ones are mostly zero."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpack(packed: pa.BinaryScalar, dtype) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+def _decompress(content: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1).T.flatten().view("<i4")
+
+
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each run of 64-bit numbers as one value, without the high bytes that are zero throughout the run."""
+    largest = np.maximum.reduceat(numbers.view(np.uint64), bounds[:-1])
+    needed = largest[:, None] >> np.arange(0, 64, 8, dtype=np.uint64) > 0
+    content = numbers.view(np.uint8)[np.repeat(needed, np.diff(bounds), axis=0).ravel()]
+    offsets = bounds_of(needed.sum(axis=1) * np.diff(bounds)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(largest), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def _unpack(packed: pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
+    content, bounds = as_bytes(packed.combine_chunks())
+    needed = np.arange(8) < (np.diff(bounds) // lengths)[:, None]
+    numbers = np.zeros(lengths.sum(), np.int64)
+    numbers.view(np.uint8)[np.repeat(needed, lengths, axis=0).ravel()] = content
+    return numbers
