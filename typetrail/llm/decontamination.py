@@ -8,9 +8,11 @@ Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Ma
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from typetrail.llm.arrays import (
     text_slices,
     window_hashes,
 )
+from typetrail.llm.workspace import stored
+from typetrail.operators.skew import join_by_key
 from typetrail.shipping import ship_package
 
 _MATCHES = "array<struct<item_id: bigint, edits: bigint>>"
@@ -68,19 +72,22 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``matches``: by ascending ``item_id``, the items that occur in the whole ``text``, with their fewest edits.
 
-    The corpus is not shuffled. The benchmark (``item_id``, ``text``) is indexed and broadcast in blocks of about
-    ``block_length`` characters. Null and empty texts match nothing on either side, nor does an empty benchmark.
-    Repeated benchmark rows count once, and an item without an id is listed with null. Documents are judged one by one,
-    so repeated rows agree and no rows give no rows. An existing ``matches`` column is replaced.
+    The benchmark (``item_id``, ``text``) is indexed and broadcast in blocks of ``block_length`` characters, or of one
+    longer item. Each block takes one pass over the corpus, which for a single block needs no shuffle.
+
+    Null and empty texts match nothing on either side, nor does an empty benchmark. Repeated benchmark rows count once,
+    and an item without an id is listed with null. Documents are judged one by one, so repeated rows agree and no rows
+    give no rows. An existing ``matches`` column is replaced.
     """
-    return docs.withColumn("matches", _matches(benchmark, rule, block_length))
+    found = _rows_with_matches(docs, benchmark, rule, block_length)
+    return found.select(F.col("row").withField("matches", F.col("matches")).alias("row")).select("row.*")
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_length: int = 2**21
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
-    return docs.where(F.size(_matches(benchmark, rule, block_length)) == 0)
+    return _rows_with_matches(docs, benchmark, rule, block_length).where(F.size("matches") == 0).select("row.*")
 
 
 class BenchmarkIndex:
@@ -190,21 +197,30 @@ class BenchmarkIndex:
         return costs.min(axis=0), left + costs.argmin(axis=0) + lengths
 
 
-def _matches(benchmark: DataFrame, rule: MatchRule, block_length: int) -> Column:
-    spark = benchmark.sparkSession
-    ship_package(spark)
-
-    def search_with(index: BenchmarkIndex) -> Column:
-        shared = spark.sparkContext.broadcast(index)
-
-        @F.arrow_udf(_MATCHES)
-        def search(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.search(texts[rows]) for rows in text_slices(texts)])
-
-        return search("text")
-
-    found = [search_with(index) for index in _index_blocks(benchmark, rule, block_length)]
-    return F.sort_array(F.concat(F.array().cast(_MATCHES), *found))
+def _rows_with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_length: int) -> DataFrame:
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.struct("*").alias("row"), "text", F.sha2("text", 256).alias("digest"))
+    block, matches, earlier = None, F.array().cast(_MATCHES), []
+    for index in _index_blocks(benchmark, rule, block_length):
+        # Executors hold one block at a time, so what the block before finds is put aside.
+        if block:
+            earlier.append(stored(rows.select("digest", F.explode(matches).alias("match")).distinct()))
+            block.destroy()
+        block = docs.sparkSession.sparkContext.broadcast(index)
+        matches = _search(block)
+    if earlier:
+        found = reduce(DataFrame.union, earlier).groupBy("digest").agg(F.collect_list("match").alias("earlier"))
+        rows = join_by_key(rows, found, ["digest"], "left")
+        matches = F.concat(matches, F.coalesce("earlier", F.array()))
+    return rows.select("row", F.sort_array(F.array_distinct(matches)).alias("matches"))
+
+
+def _search(index: Broadcast) -> Column:
+    @F.arrow_udf(_MATCHES)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([index.value.search(texts[rows]) for rows in text_slices(texts)])
+
+    return search("text")
 
 
 def _index_blocks(benchmark: DataFrame, rule: MatchRule, block_length: int) -> Iterator[BenchmarkIndex]:
