@@ -49,7 +49,8 @@ def test_odd_rows_and_whole_texts(spark, name):
     fit, score = CLASSIFIERS[name]
     random = Random(21)
     # The long marked text has an unmarked beginning.
-    texts = [prose(random, 60), marked(random, 60), prose(random, 10**5), f"{prose(random, 5000)} {marked(random, 10**5)}"]
+    texts = [prose(random, 60), marked(random, 60), prose(random, 10**5)]
+    texts.append(f"{prose(random, 5000)} {marked(random, 10**5)}")
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *ODD_ROWS]))
     rows = rows_of(score(docs, fit(*training_set(spark))), "text", "score")
     scores = dict(rows)

@@ -81,11 +81,11 @@ def test_round_trip_of_odd_rows_in_order_and_shuffled(spark, tmp_path, name, wor
     assert manifest.count() == len(list(Path(path).glob("*.index"))) > 8
 
     records = read_token_records(spark, path).orderBy("start").collect()
-    assert Counter((r.doc_id, tuple(r.token_ids)) for r in records) == Counter(encoded(tokenizer_file(name), rows, end_id))
+    in_order = [(r.doc_id, tuple(r.token_ids)) for r in records]
+    assert Counter(in_order) == Counter(encoded(tokenizer_file(name), rows, end_id))
     assert [r.doc_id for r in records] == [*sorted(doc_id for doc_id, _ in rows if doc_id is not None), None, None]
     assert [r.start for r in records] == list(accumulate((r.n_tokens for r in records[:-1]), initial=0))
 
-    in_order = [(r.doc_id, tuple(r.token_ids)) for r in records]
     first, again, other = (
         [(r.doc_id, tuple(r.token_ids)) for r in read_shuffled(spark, path, seed).collect()] for seed in (1, 1, 2)
     )

@@ -1,4 +1,8 @@
-"""The tables of a corpus folder, and the folds and samples that models learn from."""
+"""The tables of a corpus folder, and the folds and samples that models learn from.
+
+A folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``, ``quality``,
+``toxic``) and ``benchmark`` (``item_id``, ``text``), each as ``<name>.parquet``.
+"""
 
 from itertools import accumulate
 
@@ -6,12 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CORPUS_TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
 # Words are separated by ASCII white space only.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"

@@ -12,7 +12,6 @@ import numpy as np
 
 from typetrail.llm.arrays import bounds_of
 
-FRAME_BYTES = 16
 # The reflected Castagnoli polynomial, and the offset of the mask.
 _POLYNOMIAL = np.uint32(0x82F63B78)
 _MASK_OFFSET = np.uint32(0xA282EAD8)

@@ -18,6 +18,8 @@ from typetrail.shipping import ship_package
 
 BUCKET_BITS = 19
 SHORTEST_NGRAM, LONGEST_NGRAM = 2, 4
+# Averaging thins the gradient out over thousands of features, so the embeddings take longer steps than the softmax.
+_EMBEDDING_STEP, _SOFTMAX_STEP = 100, 0.01
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,9 @@ def fit_quality_model(
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp(*logits)) - targets[example]
         error *= learning_rate * (1 - step / len(order))
-        # Averaging thins the gradient out over the features, so the embeddings take longer steps than the softmax.
-        embeddings[buckets] = vectors - np.outer(shares, (100 * output @ error).astype(np.float32))
-        output -= 0.01 * np.outer(hidden, error)
-        bias -= 0.01 * error
+        embeddings[buckets] = vectors - np.outer(shares, (_EMBEDDING_STEP * output @ error).astype(np.float32))
+        output -= _SOFTMAX_STEP * np.outer(hidden, error)
+        bias -= _SOFTMAX_STEP * error
     return QualityModel(embeddings, output, bias)
 
 

@@ -76,7 +76,7 @@ def write_token_records(
             yield pa.record_batch({"shard": [name], "n_records": [len(records)], "n_tokens": [n_tokens]})
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     ordered = texts.repartitionByRange(task_slots(spark), *order).sortWithinPartitions(*order)
     return stored(ordered.mapInArrow(write_shards, _MANIFEST), f"{folder.path}/manifest")
 
@@ -181,7 +181,8 @@ def _token_columns(packed: bool) -> str:
 
 
 def _address(folder: Folder) -> str:
-    return quote(folder.uri.rstrip("/"), safe=":/%@")
+    """The folder as Arrow's file systems name it."""
+    return quote(folder.uri.rstrip("/"), safe=":/%@").replace("s3a://", "s3://")
 
 
 def _records(doc_ids: list[int | None], ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
