@@ -48,6 +48,17 @@ def test_components_and_links_match_brute_force(spark, similarity, tile_sets):
     assert Counter(rows_of(result)) == brute_force(rows, similarity)
 
 
+def test_filled_in_templates_link_with_each_other_or_only_through_the_blank_one(spark):
+    random, texts = Random(22), []
+    for own_words, has_blank in ((2, False), (20, False), (20, True)):
+        template = prose(random, 104)
+        texts += [f"{template} own{len(texts) + n} {prose(random, own_words - 1)}" for n in range(30)]
+        texts += [template] * has_blank
+    expected = brute_force(list(enumerate(texts)), Similarity())
+    assert Counter(rows_of(near_duplicates(documents(spark, texts)))) == expected
+    assert Counter(n_links for *_, n_links in expected) == {29: 30, 0: 30, 1: 30, 30: 1}
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = rows_of(read_corpus(spark, sample_dir), "doc_id", "text")
     assert Counter(rows_of(queries.near_copies(spark, sample_dir))) == brute_force(rows, Similarity(4, 0.85))

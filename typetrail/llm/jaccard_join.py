@@ -5,8 +5,9 @@ under any order of the tokens. The first order here is by corpus frequency, rare
 meet. The others are independent permutations. A pair is verified only if it shares a prefix token under every order.
 See Rong et al., "Efficient and Scalable Processing of String Similarity Join" (2013).
 
-Pairs never become rows. Equal sets are collapsed, the others meet in tiles of bounded size, and a tile reports only a
-spanning forest and numbers of links.
+Pairs never become rows. Sets of one size that differ only in shingles that no other document has are one *class*, which
+covers exact copies and filled-in templates. Classes meet in tiles of bounded size, and a tile reports only a spanning
+forest and numbers of links.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,11 +27,13 @@ from typetrail.llm.workspace import Store, stored, workspace
 from typetrail.operators.skew import join_by_key
 from typetrail.session import task_slots
 
-# One side of a tile holds about this many sets, or fewer where they are larger than _SHINGLES_PER_SET.
+# One side of a tile holds about this many sets at most, and fewer where they are larger than _SHINGLES_PER_SET.
 TILE_SETS = 256
 _SHINGLES_PER_SET = 2048
 _WORDS_AT_ONCE = 2**20
-_PROFILE = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>, shared array<bigint>"
+_PROFILE = """
+    doc_id bigint, n_shingles bigint, digest binary, links_in_class boolean, prefix array<bigint>, shared array<bigint>
+"""
 
 
 @dataclass(frozen=True)
@@ -76,16 +79,18 @@ def near_duplicates(
         schema = "digest binary, high bigint, low bigint, n_links bigint"
         linked = store(tiles.applyInArrow(lambda key, sets: _link_tile(similarity, key, sets), schema))
 
-        copies = join_by_key(candidates, classes.withColumnRenamed("doc_id", "low"), ["digest"])
-        links = store(linked.select("high", "low").union(copies.select("doc_id", "low")).where("high != low"))
-        roots = least_reachable(links, store).toDF("doc_id", "root")
-        degrees = linked.select("digest", "n_links").union(classes.select("digest", F.col("copies") - 1))
-        degrees = degrees.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        degrees = linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        of_class = classes.withColumnRenamed("doc_id", "low").join(degrees, "digest", "left")
+        n_links = F.zeroifnull("n_links") + F.when(F.col("links_in_class"), F.col("copies") - 1).otherwise(0)
+        members = join_by_key(candidates, of_class, ["digest"]).withColumn("n_links", n_links)
+        alone = profiles.where("digest IS NULL").select("doc_id", "n_shingles", F.lit(0), "doc_id")
+        rows = store(members.select("doc_id", "n_shingles", "n_links", "low").union(alone))
 
-        alone = profiles.where("digest IS NULL").withColumn("n_links", F.lit(0))
-        rows = join_by_key(join_by_key(candidates, degrees, ["digest"]).union(alone), roots, ["doc_id"], "left")
-        component_id = F.coalesce("root", "doc_id").alias("component_id")
-        return stored(rows.select("doc_id", "n_shingles", component_id, "n_links"))
+        # A class holds together if its members link with one another, or all with some other document.
+        links = linked.select("high", "low").union(rows.where("n_links > 0").select("doc_id", "low"))
+        roots = least_reachable(store(links.where("high != low")), store).toDF("doc_id", "root")
+        rooted = join_by_key(rows, roots, ["doc_id"], "left").withColumn("component_id", F.coalesce("root", "doc_id"))
+        return stored(rooted.select("doc_id", "n_shingles", "component_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -119,27 +124,29 @@ def _profile(similarity: Similarity, block: WordBlock, counts: list[np.ndarray])
     """Each document's size. If its prefix holds a shingle of any other document, also what the join needs of it."""
     distinct, places, bounds = _shingle_sets(similarity, block)
     frequency, sizes, doc_ids = counts[0][places], np.diff(bounds), block.rows.field("doc_id")
-    reach = similarity.shared_prefix(sizes, sums(frequency > 1, bounds, np.int64))
+    n_shared = sums(frequency > 1, bounds, np.int64)
+    reach = similarity.shared_prefix(sizes, n_shared)
     digests, prefixes, shared = ([None] * len(sizes) for _ in range(3))
     for row in np.flatnonzero((reach > 0) & (sizes > 0) & np.asarray(doc_ids.is_valid())):
         own = slice(bounds[row], bounds[row + 1])
         shingles = distinct[places[own]].view(np.int64)
         rarest_first = np.argsort(frequency[own], kind="stable")
         shared[row] = shingles[rarest_first[frequency[own][rarest_first] > 1]]
-        digests[row], prefixes[row] = xxh3_128_digest(shingles), shared[row][: reach[row]]
+        digests[row], prefixes[row] = xxh3_128_digest(shared[row], seed=len(shingles)), shared[row][: reach[row]]
     return pa.table(
         {
             "doc_id": doc_ids,
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
+            "links_in_class": n_shared >= similarity.least_overlap(2 * sizes - n_shared),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "shared": pa.array(shared, pa.list_(pa.int64())),
         }
     )
 
 
-def _tiles(candidates: DataFrame, classes: DataFrame, tile_sets: int, store: Store):
-    """Group distinct sets so that any two that share a token of their first prefix meet.
+def _tiles(candidates: DataFrame, classes: DataFrame, tile_sets: int, store: Store) -> GroupedData:
+    """Group one set of each class so that any two that share a token of their first prefix meet.
 
     Near copies share most of their prefix, so a group per token would carry each set many times. Tokens are therefore
     pooled under their leader, the least document that has them in its prefix. A large group is hashed into sides, and
@@ -156,13 +163,15 @@ def _tiles(candidates: DataFrame, classes: DataFrame, tile_sets: int, store: Sto
 
     members = memberships.withColumn("leader", F.explode("leaders"))
     room = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_SET)))
-    groups = members.groupBy("leader").agg(F.ceil(room / (tile_sets * _SHINGLES_PER_SET)).alias("sides"))
+    room_per_side = tile_sets * _SHINGLES_PER_SET
+    groups = members.groupBy("leader").agg(F.ceil(room / room_per_side).alias("sides"))
     placed = (
         join_by_key(members.drop("leaders"), groups, ["leader"])
         .groupBy("doc_id", "digest")
         .agg(F.collect_list(F.struct("leader", "sides")).alias("groups"))
     )
-    sets = representatives.drop("prefix").join(placed, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+    sets = representatives.select("doc_id", "digest", "n_shingles", "copies", "shared")
+    sets = sets.join(placed, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     side, other = F.pmod(F.xxhash64("digest"), F.col("sides")), F.col("other_side")
     tiles = (
         sets.select("*", F.col("groups.leader").alias("leaders"), F.inline("groups"))
