@@ -31,7 +31,8 @@ def brute_force(rows, length):
 
 
 def outcomes(result):
-    return Counter((r.doc_id, r.text, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in result.collect())
+    rows = result.collect()
+    return Counter((r.doc_id, r.text, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in rows)
 
 
 # With base 1 all anagrams collide, and with base 0 everything does.
@@ -76,6 +77,11 @@ def test_a_repeat_at_the_end_of_a_very_long_text(spark):
     assert (first.kept_bytes == long.encode(), second.kept_bytes) == (True, b"<>")
 
 
+def test_a_very_long_run_of_one_byte(spark):
+    result = remove_repeats(documents(spark, ["<" + "a" * 2_000_000 + ">"])).first()
+    assert (list(map(tuple, result.removed_spans)), result.kept_bytes) == ([(1, 2_000_001)], b"<>")
+
+
 def test_the_query_matches_brute_force(spark, small_dir):
     rows = rows_of(read_corpus(spark, small_dir), "doc_id", "text")
     assert sorted(rows_of(queries.repeated_passages(spark, small_dir))) == sorted(

@@ -33,9 +33,8 @@ _PIECES_AT_ONCE = 2**12
 _WINDOWS_AT_ONCE = 2**16
 # Rows are told apart by their id and a hash of their text.
 _ROW = ["doc_id", "text_hash"]
-_SPAN = [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64())]
-_PIECES = pa.schema([*_SPAN, ("key", pa.int64()), ("lead", pa.int64()), ("piece", pa.binary())])
-_FINDINGS = _PIECES.append(pa.field("end", pa.int64()))
+# A finding is either a repeated span, which has an ``end``, or a piece that has yet to be sorted.
+_FINDINGS = pa.schema(dict.fromkeys([*_ROW, "start", "end", "key", "parts", "lead"], "int64") | {"piece": "binary"})
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -61,12 +60,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = BU
         edges = spans.groupBy(*_ROW).agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
         runs = stored(edges.select(*_ROW, _maximal_runs(F.col("start"), F.col("end")).alias("runs")))
 
-    removed = F.coalesce("runs", F.array())
+    shortened = F.arrow_udf(_without_runs, "binary")(F.when(F.isnotnull("runs"), F.col("bytes")), "runs")
     rows = join_by_key(texts, runs, _ROW, "left").select(
         F.col("row")
         .withField("text", F.when(~F.col("is_null"), F.col("bytes").cast("string")))
-        .withField("removed_spans", removed)
-        .withField("kept_bytes", _without(F.col("bytes"), removed))
+        .withField("removed_spans", F.coalesce("runs", F.array()))
+        .withField("kept_bytes", F.coalesce(shortened, "bytes"))
         .alias("row")
     )
     return rows.select("row.*")
@@ -79,12 +78,13 @@ def _maximal_runs(starts: Column, ends: Column) -> Column:
     return F.zip_with(first, last, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
-def _without(content: Column, runs: Column) -> Column:
-    def gap(place: Column) -> Column:
-        start, end = F.zeroifnull(F.get(runs, place - 1)["end"]), F.get(runs, place)["start"]
-        return F.substring(content, start + 1, F.coalesce(end, F.length(content)) - start).cast("string")
+def _without_runs(contents: pa.Array, runs: pa.Array) -> pa.Array:
+    def without(content: bytes, removed: list[dict]) -> bytes:
+        starts, ends = [0, *(run["end"] for run in removed)], [*(run["start"] for run in removed), None]
+        return b"".join(content[start:end] for start, end in zip(starts, ends))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), gap), "").cast("binary")
+    rows = zip(contents.to_pylist(), runs.to_pylist())
+    return pa.array((removed and without(content, removed) for content, removed in rows), pa.binary())
 
 
 def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int, store: Store) -> DataFrame:
@@ -94,18 +94,17 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int, store:
     buckets = store(_bucket_parts(anchors, F.sum("pieces"), bucket_size))
     wanted = join_by_key(anchors, buckets, ["key"]).groupBy(*_ROW)
     wanted = wanted.agg(F.collect_list(F.struct("key", "parts")).alias("buckets"))
-    schema = from_arrow_schema(_PIECES).add("parts", "long")
-    pieces = join_by_key(texts, wanted, _ROW).mapInArrow(partial(_cut_pieces, min_length), schema)
+    pieces = join_by_key(texts, wanted, _ROW).mapInArrow(partial(_cut_pieces, min_length), from_arrow_schema(_FINDINGS))
 
     found, offsets = [], min_length - _anchor_length(min_length) + 1
     while True:
         offsets = -(-offsets // _REFINEMENT)
-        part = F.pmod(F.xxhash64(*_ROW, "start"), F.col("parts"))
+        part = F.pmod(F.xxhash64(*_ROW, "start"), F.coalesce("parts", F.lit(2**31)))
         by_bucket = pieces.withColumn("part", part).repartition("key", "part").sortWithinPartitions("key", "part")
         sort_buckets = partial(_sort_buckets, min_length, offsets)
         findings = store(by_bucket.mapInArrow(sort_buckets, from_arrow_schema(_FINDINGS)))
         found.append(findings.where("end IS NOT NULL").select(*_ROW, "start", "end"))
-        finer = findings.where("key IS NOT NULL").drop("end")
+        finer = findings.where("key IS NOT NULL").drop("parts")
         if finer.isEmpty():
             return reduce(DataFrame.union, found)
         pieces = join_by_key(finer, _bucket_parts(finer, F.count("*"), bucket_size), ["key"])
@@ -169,24 +168,47 @@ def _cut_pieces(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             for chosen in np.array_split(repeated, len(repeated) // _PIECES_AT_ONCE + 1):
                 first = bounds[rows[chosen]] + starts[chosen]
                 content = [data[a:b].tobytes() for a, b in zip(first.tolist(), (first + lengths[chosen]).tolist())]
-                columns = *batch.select(_ROW).take(rows[chosen]).columns, starts[chosen], keys[chosen], leads[chosen]
-                pieces = pa.record_batch([*columns, content], _PIECES)
-                yield pieces.append_column("parts", pa.array(parts[bucket[chosen]]))
+                found = {"start": starts[chosen], "key": keys[chosen], "lead": leads[chosen], "piece": content}
+                pieces = _findings(batch.select(_ROW).take(rows[chosen]), **found, parts=parts[bucket[chosen]])
+                yield from _collapse_copies(pieces, rows[chosen], starts[chosen] + lengths[chosen])
+
+
+def _collapse_copies(pieces: pa.RecordBatch, rows: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Equal pieces repeat one another whole, so they become spans before the shuffle, and one of them is sorted."""
+    kinds = pieces["piece"].dictionary_encode().indices.to_numpy()
+    _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+    yield pieces.take(firsts)
+    twins = np.flatnonzero(copies[kinds] > 1)
+    starts, ends = pieces["start"].to_numpy()[twins], ends[twins]
+    runs = run_bounds(rows[twins], np.cumsum(starts > np.roll(ends, 1)))
+    yield _findings(pieces.take(twins[runs[:-1]]), start=starts[runs[:-1]], end=ends[runs[1:] - 1])
+
+
+def _findings(rows: pa.RecordBatch, **columns) -> pa.RecordBatch:
+    columns |= {name: rows[name] for name in _ROW}
+    return pa.record_batch([columns.get(field.name, pa.nulls(len(rows), field.type)) for field in _FINDINGS], _FINDINGS)
 
 
 def _sort_buckets(min_length: int, offsets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans in each part of a bucket. Parts cannot see one another, so they also hand on finer pieces."""
     for pieces, bounds in _whole_parts(batches):
+        if bounds is None:
+            yield pieces.select(_FINDINGS.names)
+            continue
         yield _spans(min_length, pieces, bounds)
         divided = pieces.filter(pieces["parts"].to_numpy() > 1)
         yield pa.RecordBatch.from_pylist(list(_finer_pieces(min_length, offsets, divided)), _FINDINGS)
 
 
-def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cut sorted batches anew, so that no part of a bucket straddles two of them."""
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray | None]]:
+    """Cut sorted batches anew, so that no part of a bucket straddles two of them. Spans come first, without bounds."""
     rest = []
     for batch in batches:
-        batch = pa.concat_batches([*rest, batch])
+        spans = batch["key"].null_count
+        yield batch[:spans], None
+        if spans == len(batch):
+            continue
+        batch = pa.concat_batches([*rest, batch[spans:]])
         bounds = run_bounds(batch["key"].to_numpy(), batch["part"].to_numpy())[:-1]
         for parts in slices(np.diff(bounds), _PIECES_AT_ONCE):
             cuts = bounds[parts.start : parts.stop + 1]
@@ -215,9 +237,7 @@ def _spans(min_length: int, pieces: pa.RecordBatch, bounds: np.ndarray) -> pa.Re
         nearest[repeated], furthest[repeated] = np.minimum(nearest[repeated], offset), offset
 
     anchors = pieces["start"].to_numpy() + leads
-    unused = [pa.nulls(len(pieces), _FINDINGS.field(name).type) for name in ("key", "lead", "piece")]
-    columns = *pieces.select(_ROW).columns, anchors - furthest, *unused, anchors - nearest + min_length
-    return pa.record_batch(list(columns), _FINDINGS).filter(furthest >= 0)
+    return _findings(pieces, start=anchors - furthest, end=anchors - nearest + min_length).filter(furthest >= 0)
 
 
 def _finer_pieces(min_length: int, offsets: int, pieces: pa.RecordBatch) -> Iterator[dict]:
