@@ -111,16 +111,21 @@ def migrated_attempts(events: DataFrame) -> DataFrame:
 def migrated_sessions(events: DataFrame) -> DataFrame:
     """Exactly one row per session, finished or not: its first start and its last game over.
 
-    Each context field is the latest one that the session sent.
+    Each context field is the latest one that the session sent, and the greatest of those sent at one time.
     """
-    order = F.struct("timestamp", "line_id")
-    metrics = F.struct(*(f"metadata.{name}" for name in GAME_METRICS))
-    context = {name: F.col(f"web_context.{name}") for name in WEB_CONTEXT}
-    sessions = events.groupBy("session_id").agg(
-        F.min(sent_with(GAME_START, "timestamp")).alias("game_start_timestamp"),
-        F.max(sent_with(GAME_OVER, "timestamp")).alias("game_over_timestamp"),
-        *(F.max_by(value, F.when(value.isNotNull(), order)).alias(name) for name, value in context.items()),
-        F.max_by(metrics, F.when(is_type(GAME_OVER), order)).alias("metrics"),
+    metrics = F.struct(*(f"metadata.{name}" for name in GAME_METRICS)).alias("metrics")
+    game_over = F.when(is_type(GAME_OVER), F.struct("timestamp", "line_id", metrics)).alias("game_over")
+    # Picking strings and structs needs a sort. This step needs none, and leaves a few rows per session.
+    contexts = events.select("session_id", "event_type", "timestamp", "web_context.*", game_over)
+    contexts = contexts.groupBy("session_id", *WEB_CONTEXT, "game_over").agg(
+        F.min(sent_with(GAME_START, "timestamp")).alias("started_at"), F.max("timestamp").alias("seen_at")
+    )
+    latest = {name: F.max(F.when(F.isnotnull(name), F.struct("seen_at", name)))[name] for name in WEB_CONTEXT}
+    sessions = contexts.groupBy("session_id").agg(
+        F.min("started_at").alias("game_start_timestamp"),
+        F.max("game_over.timestamp").alias("game_over_timestamp"),
+        *(value.alias(name) for name, value in latest.items()),
+        F.max("game_over")["metrics"].alias("metrics"),
     )
     return sessions.select("*", "metrics.*").drop("metrics")
 

@@ -16,7 +16,7 @@ WITH {EVENTS},
 sessions AS (
     SELECT session_id, min(timestamp) FILTER (event_type = 'game_start') AS game_start_timestamp,
         max(timestamp) FILTER (event_type = 'game_over') AS game_over_timestamp,
-        {", ".join(f"any_value({name} ORDER BY timestamp DESC, line_id DESC) AS {name}" for name in WEB_CONTEXT)}
+        {", ".join(f"any_value({name} ORDER BY timestamp DESC, {name} DESC) AS {name}" for name in WEB_CONTEXT)}
     FROM events
     GROUP BY session_id),
 last_overs AS (
