@@ -23,6 +23,10 @@ class UnreadableState(RuntimeError):
     """Stored progress exists but cannot be read. Starting afresh would load data twice."""
 
 
+# The newest version that this process has read of each journal.
+_versions_seen: dict[str, int] = {}
+
+
 class Journal:
     """A small JSON state, kept as numbered files of which the newest counts. None is ever changed."""
 
@@ -31,17 +35,29 @@ class Journal:
 
     def read(self) -> tuple[int, dict]:
         """The newest version and its state, or version 0 and an empty state."""
-        name = self._folder.last_match("[0-9]*.json")
+        name = self._newest_file()
         if name is None:
             return 0, {}
         try:
             state = json.loads(self._folder.read_text(name))
             if not state or not isinstance(state, dict):
                 raise ValueError("a state must be an object with members")
-            return int(name.removesuffix(".json")), state
+            version = _versions_seen[self._folder.path] = int(name.removesuffix(".json"))
+            return version, state
         except (ValueError, Py4JJavaError) as error:
             raise UnreadableState(f"Cannot read {self._folder.path}/{name}") from error
 
     def write(self, version: int, state: dict) -> None:
         """Store a version atomically. Raises ``FileExistsError`` if another writer was first."""
-        self._folder.create_text(f"{version:012d}.json", json.dumps(state))
+        self._folder.create_text(_file_name(version), json.dumps(state))
+
+    def _newest_file(self) -> str | None:
+        """Versions are consecutive, so only a process's first read has to list them all."""
+        name, version = None, _versions_seen.get(self._folder.path, 0)
+        while version and self._folder.exists(_file_name(version)):
+            name, version = _file_name(version), version + 1
+        return name or self._folder.last_match("[0-9]*.json")
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"
