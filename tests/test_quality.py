@@ -5,7 +5,7 @@ from datetime import date
 
 from tests.building import at, frame, raw_lines, rows_of, sent_event, values_of
 from typetrail.operators import quality
-from typetrail.operators.quarantine import errors_with_events
+from typetrail.operators.quarantine import errors_with_events, repair_lines
 from typetrail.operators.tracking import shape_events
 from typetrail.operators.uploads import upload_receipts
 from typetrail.operators.validation import validate, validate_strictly
@@ -55,6 +55,14 @@ def test_errors_are_read_beside_the_line_at_their_position(spark):
     ]
 
 
+def test_a_repair_leaves_other_values_as_they_were_sent(spark):
+    others = r'"big":1e400,"half":"\ud83d"'
+    repaired = repair_lines(raw_lines(spark, [f'{{"event_type": " GAME_START", "timestamp": 1769947200, {others}}}']))
+    assert values_of(repaired, "line") == [
+        f'{{{others},"event_type":"game_start","timestamp":"2026-02-01T12:00:00.000Z"}}'
+    ]
+
+
 def test_drift_shows_when_a_field_changed_its_type(spark):
     before = raw_lines(spark, [sent_event(), sent_event(), sent_event(metadata={})], at())
     after = raw_lines(spark, [sent_event(GAME_START, {"page_dwell_time_ms": "5", "lane": None})], at(days=1))

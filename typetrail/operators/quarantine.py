@@ -5,9 +5,13 @@ parallel lists ``invalid_events`` and ``validation_errors``. Readers take rows o
 and pass over documents that are cut off or otherwise unreadable.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from typetrail.functions import json_text
 from typetrail.functions.json_sql import (
     as_elements,
     as_label,
@@ -15,6 +19,7 @@ from typetrail.functions.json_sql import (
     as_object,
     as_string,
     as_whole_number,
+    may_change_as_variant,
     parse_json,
 )
 from typetrail.functions.text import lower_case
@@ -22,6 +27,7 @@ from typetrail.functions.times import epoch_time, iso_text
 from typetrail.operators.parsing import with_computed
 from typetrail.operators.skew import join_by_key
 from typetrail.operators.validation import UNKNOWN
+from typetrail.shipping import ship_package
 
 DOCUMENT_MEMBERS = ("batch_timestamp", "invalid_count", "invalid_events", "validation_errors")
 ERROR_MEMBERS = ("event_id", "event_type", "error_type", "error_message", "timestamp")
@@ -131,8 +137,20 @@ def repair_lines(lines: DataFrame) -> DataFrame:
         return F.coalesce(fix.cast("variant"), value)
 
     repaired = F.to_json(F.to_variant_object(F.transform_values("_members", mended)))
-    others = [name for name in lines.columns if name != "line"]
-    return fixes.select(*others, F.col("line").alias("original_line"), F.coalesce(repaired, "line").alias("line"))
+    ship_package(lines.sparkSession)
+    delicate = F.when(F.isnotnull("_members") & F.expr(may_change_as_variant("line")), F.col("line"))
+    line = F.coalesce(F.arrow_udf(_repair_as_text, "string")(delicate, "_type", iso_text("_time")), repaired, "line")
+    return fixes.select(*lines.drop("line").columns, F.col("line").alias("original_line"), line.alias("line"))
+
+
+def _repair_as_text(lines: pa.Array, event_types: pa.Array, times: pa.Array) -> pa.Array:
+    def repair(line: str | None, event_type: str | None, time: str | None) -> str | None:
+        tokens = line and json_text.tokenize(line)
+        fixes = {"event_type": event_type, "timestamp": time}
+        updates = {name: json.dumps(value) for name, value in fixes.items() if value is not None}
+        return tokens and json_text.with_members(tokens, **updates)
+
+    return pa.array(map(repair, lines.to_pylist(), event_types.to_pylist(), times.to_pylist()), pa.string())
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
