@@ -50,10 +50,17 @@ class Games:
         self._is_wanted = F.lit(True) if event_types is None else is_type(*GAME_BOUNDARIES, *event_types)
         self._session_cuts = Cuts.sample(self._log.where(self._is_wanted), "session_id", PLAY_ORDER)
         self._columns = [value.alias(name) for name, value in columns.items()]
+        if event_types is not None and not event_types:
+            # Starts and game overs are so few that it pays to deduplicate only their ids.
+            ids = self._log.where(self._is_wanted).select("event_id").distinct()
+            self._copies = join_by_key(self._log, ids, ["event_id"], "semi")
+        else:
+            self._copies = self._log
 
     def all_events(self) -> DataFrame:
         """Every event with its ``game_no``, 0 before the first start, and whether it is ``after_game_over``."""
-        kept = first_arrivals(self._log, "session_id", "event_type", *PLAY_ORDER, *self._columns, where=self._is_wanted)
+        columns = "session_id", "event_type", *PLAY_ORDER, *self._columns
+        kept = first_arrivals(self._copies, *columns, where=self._is_wanted)
         boundary = F.when(is_type(*GAME_BOUNDARIES), F.struct(*PLAY_ORDER, is_type(GAME_OVER).alias("is_over")))
         starts = sum_before(one_if(GAME_START))
         before = with_totals(kept, self._session_cuts, starts=starts, boundary=max_before(boundary))
