@@ -5,6 +5,8 @@ All but the last return rows of ``docs`` with their columns unchanged. Odd rows
 ``typetrail.llm`` describe, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from typetrail.llm.corpus import read_corpus
@@ -15,6 +17,7 @@ from typetrail.llm.queries import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS, TOXIC,
 from typetrail.llm.toxicity import drop_toxic
 from typetrail.llm.workspace import stored, workspace
 from typetrail.operators.skew import over_all_cores
+from typetrail.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write a token record for each row, and list the records as they are read back. A null text is the end id."""
-    return encode_and_verify(docs)
+    return encode_and_verify(docs, output)
 
 
 STAGES = [
@@ -51,11 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    The token records go to the new folder ``output``, or else to the shared folder.
+    """
     docs = read_corpus(spark, sf_dir)
     with workspace(spark) as store:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
         _, last = STAGES[-1]
-        return stored(last(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir, output))
+
+
+def main() -> None:
+    """Run the pipeline from a shell."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token records")
+    arguments = parser.parse_args()
+    records = run(build_session(), arguments.corpus, arguments.output)
+    records.selectExpr("count(*) AS records", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
