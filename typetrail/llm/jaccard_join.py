@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from typetrail.llm.arrays import bounds_of, ngram_keys, owners, run_bounds, scrambled, sums
 from typetrail.llm.components import least_reachable, local_components
 from typetrail.llm.word_blocks import BLOCK_BYTES, WordBlock, count_across_blocks, map_with_counts, word_blocks
-from typetrail.llm.workspace import Store, stored, workspace
+from typetrail.llm.workspace import Store, stored, task_share, workspace
 from typetrail.operators.skew import join_by_key
 from typetrail.session import task_slots
 
@@ -163,7 +163,7 @@ def _tiles(candidates: DataFrame, classes: DataFrame, tile_sets: int, store: Sto
 
     members = memberships.withColumn("leader", F.explode("leaders"))
     room = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_SET)))
-    room_per_side = tile_sets * _SHINGLES_PER_SET
+    room_per_side = task_share(classes.sparkSession, members.count(), tile_sets) * _SHINGLES_PER_SET
     groups = members.groupBy("leader").agg(F.ceil(room / room_per_side).alias("sides"))
     placed = (
         join_by_key(members.drop("leaders"), groups, ["leader"])

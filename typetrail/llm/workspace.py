@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from typetrail.session import overridden, scratch_folder, shared_folder
+from typetrail.session import overridden, scratch_folder, shared_folder, task_slots
 from typetrail.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -19,6 +19,8 @@ _SETTINGS = {
 }
 # Rows may hold megabytes, so the writer has to watch the size of a row group from its first row.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+# Dividing a group any further costs more than it saves.
+_SMALLEST_SHARE = 64
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -36,3 +38,8 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     shared = Folder(spark, shared_folder(spark))
     with shared.staging() as name:
         yield lambda rows: stored(rows, f"{shared.path}/{name}/{uuid.uuid4().hex}")
+
+
+def task_share(spark: SparkSession, rows: int, most: int) -> int:
+    """A size for groups of so many rows that lets every task get some, up to ``most``. It decides no result."""
+    return min(max(rows // task_slots(spark), _SMALLEST_SHARE), most)
