@@ -38,6 +38,11 @@ def test_sources_take_their_weights_by_code_point_with_null_last(spark):
     assert dict(rows_of(cyclic_weights(docs, (3, 1, 2)))) == {"": 3, "B": 1, "a": 2, "é": 3, None: 1}
 
 
+def test_many_sources_are_numbered_in_several_tasks(spark, small_tasks):
+    docs = documents(spark, [(1, "", source) for source in (*(f"{n:03}" for n in range(200)), None)], source="string")
+    assert dict(rows_of(cyclic_weights(docs, range(7)))) == {f"{n:03}": n % 7 for n in range(200)} | {None: 200 % 7}
+
+
 def test_every_source_is_within_half_a_document_of_its_target(spark, sample_dir):
     by_source = defaultdict(list)
     for row in queries.source_mix(spark, sample_dir).collect():

@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typetrail.llm.corpus import WORD, whole_text
-from typetrail.llm.workspace import stored
+from typetrail.llm.workspace import stored, workspace
+from typetrail.operators.running import Cuts, sum_before, with_totals
 from typetrail.operators.skew import join_by_key
 
-# The seeded order of a source is cut into this many lots, so that no window sees a whole source.
-LOTS = 1024
-_ROW = ["draw", "doc_id", "source"]
+# The seeded order of a source is divided into 2**LOT_BITS lots, of which only one has to be sorted.
+LOT_BITS = 10
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the distinct sources by code point, null last, take the weights in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(cycle)), place % len(cycle)))
+    sources = stored(docs.select("source").distinct()).withColumns({"all": F.lit(0), "is_null": F.isnull("source")})
+    numbered = with_totals(sources, Cuts.sample(sources, "all", ["is_null", "source"]), place=sum_before(F.lit(1)))
+    weight = F.get(F.lit(list(cycle)), (F.col("place") % len(cycle)).cast("int"))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
@@ -28,23 +30,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: flo
     partial epoch takes whole documents in a seeded order, so a source misses its target by half a document at most.
 
     A null source is a source, and one without a positive weight gets nothing. A null text has size 0 and is repeated
-    like any other, unless its whole source has no words. Repeated rows and rows without an id are documents of their
-    own. No rows give no rows, and other columns are ignored.
+    like any other, unless its whole source has no words. Rows without an id take part like any other. Repeated rows all
+    count, and are taken or left together. No rows give no rows, and other columns are ignored.
     """
-    plan = _plan_distinct_rows(docs, weights, budget, max_epochs, seed)
-    rows = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    repeats = F.col("epochs") + (F.col("copy") <= F.col("extra")).cast("long")
-    return rows.select("doc_id", "source", "size", "source_size", "target", repeats.alias("repeats"))
+    sizes = stored(_sizes(docs, seed))
+    planned = join_by_key(sizes, _plan_sources(sizes, weights, budget, max_epochs), ["source"])
+    return planned.select("doc_id", "source", "size", "source_size", "target", _repeats().alias("repeats"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says."""
-    plan = _plan_distinct_rows(docs, weights, budget, max_epochs, seed).select(*_ROW, "epochs", "extra")
-    rows = docs.select(F.struct(_draw(seed), "doc_id", "source").alias("key"), F.struct("*").alias("row"))
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    planned = numbered.join(plan.select(F.struct(*_ROW).alias("key"), "epochs", "extra"), "key")
-    repeats = F.col("epochs") + (F.col("copy") <= F.col("extra")).cast("long")
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), repeats.cast("int")))).select("row.*")
+    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says.
+
+    The texts only meet a plan with one row per source, so they are not shuffled while Spark can broadcast that.
+    """
+    with workspace(docs.sparkSession) as store:
+        plan = _plan_sources(store(_sizes(docs, seed)), weights, budget, max_epochs)
+    planned = join_by_key(docs.select("source", _draw(seed), F.struct("*").alias("row")), plan, ["source"])
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), _repeats().cast("int")))).select("row.*")
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -53,6 +55,8 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
     Each pass clamps the sources that the level has reached and shares the rest of the budget among the others by
     weight. The level only rises, so the passes end when it reaches no further source.
     """
+    if budget < 0 or max_epochs < 0:
+        raise ValueError("budget and max_epochs must not be negative")
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
     level, open_before = 0.0, None
     while True:
@@ -72,32 +76,38 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
 
 
-def _plan_distinct_rows(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: float, seed: int) -> DataFrame:
-    """Distinct rows with their ``copies``, their whole ``epochs`` and how many copies are taken once more."""
-    if budget < 0 or max_epochs < 0:
-        raise ValueError("budget and max_epochs must not be negative")
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sizes = docs.select(_draw(seed), "doc_id", "source", size.alias("size"))
-    lot = F.pmod("draw", F.lit(LOTS)).alias("lot")
-    rows = stored(sizes.groupBy(*_ROW, "size", lot).agg(F.count("*").alias("copies")))
-    words = F.col("size") * F.col("copies")
+    return docs.select("doc_id", "source", _draw(seed), size.alias("size"))
 
-    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    source_weights = weights.groupBy("source").agg(F.max(weight).alias("weight"))
-    source_sizes = rows.groupBy("source").agg(F.sum(words).alias("source_size"))
-    sources = stored(join_by_key(source_sizes, source_weights, ["source"], "left").fillna({"weight": 0.0}))
-    targets = water_fill(sources, budget, max_epochs)
-
-    lots = rows.groupBy("source", "lot").agg(F.sum(words).alias("lot_size"))
-    lots = lots.withColumn("before_lot", _sum_before(F.col("lot_size"), Window.partitionBy("source").orderBy("lot")))
-    lots = join_by_key(lots, targets, ["source"])
-    rows = rows.withColumn("before", _sum_before(words, Window.partitionBy("source", "lot").orderBy("draw", "doc_id")))
 
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    missing = F.col("target") - epochs * F.col("source_size") - F.col("before_lot") - F.col("before")
-    extra = F.round(missing / F.greatest("size", F.lit(1)))
-    return join_by_key(rows, lots, ["source", "lot"]).withColumns({"epochs": epochs, "extra": extra})
+def _repeats() -> Column:
+    return F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
 
 
-def _sum_before(value: Column, window) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+def _plan_sources(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Each source with its ``target``, its whole ``epochs`` and the ``last_draw`` that its partial epoch takes."""
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    source_weights = weights.groupBy("source").agg(F.max(weight).alias("weight"))
+    sizes = sizes.withColumn("lot", F.shiftright("draw", 64 - LOT_BITS))
+    with workspace(sizes.sparkSession) as store:
+        lots = store(sizes.groupBy("source", "lot").agg(F.sum("size").alias("size")))
+        totals = lots.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = store(join_by_key(totals, source_weights, ["source"], "left").fillna({"weight": 0.0}))
+        epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+        targets = water_fill(sources, budget, max_epochs).withColumn("epochs", epochs)
+
+        # The partial epoch ends within one lot of its source, and within that lot at one document.
+        missing = F.col("target") - F.col("epochs") * F.col("source_size") - F.col("before")
+        last_lots = join_by_key(_with_size_before(lots, "lot"), targets, ["source"]).withColumn("missing", missing)
+        last_lots = last_lots.where("missing > 0 AND missing <= size").select("source", "lot", "missing")
+        draws = join_by_key(sizes, last_lots, ["source", "lot"]).groupBy("source", "missing", "draw")
+        draws = _with_size_before(draws.agg(F.sum("size").alias("size")), "draw")
+        last_taken = F.max(F.when(F.col("before") + F.col("size") / 2 < F.col("missing"), F.col("draw")))
+        before_first = F.try_subtract(F.min("draw"), F.lit(1))
+        ends = draws.groupBy("source").agg(F.coalesce(last_taken, before_first).alias("last_draw"))
+        return stored(join_by_key(targets, ends, ["source"], "left"))
+
+
+def _with_size_before(rows: DataFrame, order: str) -> DataFrame:
+    return rows.withColumn("before", F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size"))
