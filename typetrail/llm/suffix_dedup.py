@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from typetrail.llm.arrays import as_bytes, ranges, run_bounds, slices, text_slices, window_hashes
 from typetrail.llm.corpus import whole_text
 from typetrail.llm.suffix_sort import Suffixes
-from typetrail.llm.workspace import Store, stored, workspace
+from typetrail.llm.workspace import Store, stored, task_share, workspace
 from typetrail.operators.skew import join_by_key
 from typetrail.shipping import ship_package
 
@@ -91,7 +91,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int, store:
     """Spans, which may overlap, that together cover the repeated windows."""
     schema = "doc_id bigint, text_hash bigint, key bigint, pieces bigint"
     anchors = store(texts.mapInArrow(partial(_list_anchors, min_length), schema))
-    buckets = store(_bucket_parts(anchors, F.sum("pieces"), bucket_size))
+    buckets = _bucket_parts(anchors, F.sum("pieces"), bucket_size, store)
     wanted = join_by_key(anchors, buckets, ["key"]).groupBy(*_ROW)
     wanted = wanted.agg(F.collect_list(F.struct("key", "parts")).alias("buckets"))
     pieces = join_by_key(texts, wanted, _ROW).mapInArrow(partial(_cut_pieces, min_length), from_arrow_schema(_FINDINGS))
@@ -107,13 +107,14 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int, store:
         finer = findings.where("key IS NOT NULL").drop("parts")
         if finer.isEmpty():
             return reduce(DataFrame.union, found)
-        pieces = join_by_key(finer, _bucket_parts(finer, F.count("*"), bucket_size), ["key"])
+        pieces = join_by_key(finer, _bucket_parts(finer, F.count("*"), bucket_size, store), ["key"])
 
 
-def _bucket_parts(rows: DataFrame, pieces: Column, bucket_size: int) -> DataFrame:
+def _bucket_parts(rows: DataFrame, pieces: Column, bucket_size: int, store: Store) -> DataFrame:
     """The keys that more than one piece has, with the number of parts in which their bucket is sorted."""
-    repeated = rows.groupBy("key").agg(pieces.alias("pieces")).where("pieces > 1")
-    return repeated.select("key", F.ceil(F.col("pieces") / bucket_size).alias("parts"))
+    repeated = store(rows.groupBy("key").agg(pieces.alias("pieces")).where("pieces > 1"))
+    part_size = task_share(rows.sparkSession, repeated.agg(F.sum("pieces")).first()[0] or 0, bucket_size)
+    return repeated.select("key", F.ceil(F.col("pieces") / part_size).alias("parts"))
 
 
 def _anchor_length(min_length: int) -> int:
