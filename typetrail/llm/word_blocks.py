@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typetrail.llm.arrays import as_bytes, bounds_of, hash_words, run_bounds, split_words, sums, text_slices
+from typetrail.session import task_slots
 from typetrail.shipping import ship_package
 
 BLOCK_BYTES = 4 * 2**20
@@ -87,7 +88,7 @@ def count_across_blocks(
                 yield pa.record_batch(
                     {
                         "block": pa.repeat(block, len(bounds) - 1),
-                        "range": numbers[bounds[:-1]].view(np.int64),
+                        "range": numbers[bounds[:-1]].astype(np.int32),
                         "n_keys": np.diff(bounds),
                         "gaps": _pack(gaps, bounds),
                         "counts": _pack(counts, bounds),
@@ -110,9 +111,9 @@ def count_across_blocks(
             }
         )
 
-    questions = blocks.mapInArrow(ask, "block bigint, range bigint, n_keys bigint, gaps binary, counts binary")
-    schema = "block bigint, range bigint, n_keys bigint, totals binary, n_counted bigint, n_occurrences bigint"
-    return questions.groupBy("range").applyInArrow(answer, schema)
+    questions = blocks.mapInArrow(ask, "block bigint, range int, n_keys bigint, gaps binary, counts binary")
+    schema = "block bigint, range int, n_keys bigint, totals binary, n_counted bigint, n_occurrences bigint"
+    return questions.repartitionById(_tasks(blocks, n_ranges), "range").groupBy("range").applyInArrow(answer, schema)
 
 
 def map_with_counts(
@@ -129,7 +130,14 @@ def map_with_counts(
         return function(WordBlock.read(block), [_unpack(part["totals"], part["n_keys"].to_numpy()) for part in parts])
 
     answers = reduce(DataFrame.union, (counts[number].withColumn("number", F.lit(number)) for number in numbers))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    tasks = _tasks(blocks, blocks.count())
+    left, right = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    return left.cogroup(right).applyInArrow(apply, schema)
+
+
+def _tasks(blocks: DataFrame, groups: int) -> int:
+    """Groups are few and large, so they even out only over more tasks than a shuffle of rows would take."""
+    return min(max(groups, 1), 4 * task_slots(blocks.sparkSession))
 
 
 def _compress(numbers: np.ndarray) -> bytes:
