@@ -39,9 +39,9 @@ WINDOW_WORDS = 1
 # The thresholds, in bytes: the least that the toxic dictionary saves, and the most that it leaves.
 SAVINGS, REMAINDERS = np.arange(1, 7), np.arange(2, 8)
 TOXIC_WORDS, HARMLESS_WORDS = 1_000, 4_000
-FOLDS = 3
+FOLDS = 5
 # A word or stem is typical of toxic text if it is this many times as common there, with this log-likelihood ratio.
-_LEAST_LIFT, _LEAST_EVIDENCE = 8, 10
+_LEAST_LIFT, _LEAST_EVIDENCE = 16, 8
 _STEM_LENGTHS = range(3, 9)
 _SKETCH_SIZE = 8
 # Every text is taken to have this many more windows that pass nothing, so that one word cannot decide a short text.
