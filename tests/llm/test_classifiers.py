@@ -59,6 +59,12 @@ def test_odd_rows_and_whole_texts(spark, name):
     assert scores[None] == scores[""]
 
 
+def test_a_long_harmless_text_does_not_hide_a_toxic_passage(spark):
+    random = Random(23)
+    docs = documents(spark, [f"{prose(random, 50_000)} {marked(random, 300)} {prose(random, 999)}"])
+    assert score_toxicity(docs, fit_toxicity_model(*training_set(spark))).first().score > 0.5
+
+
 def test_toxic_rows_are_dropped_and_the_others_unchanged(spark):
     docs, labels = training_set(spark)
     kept = drop_toxic(docs, fit_toxicity_model(docs, labels, window_words=3), 0.5)

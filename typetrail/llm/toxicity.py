@@ -36,6 +36,8 @@ from typetrail.shipping import ship_package
 
 # An insult saves only a few bytes, which the noise of a longer window would drown.
 WINDOW_WORDS = 1
+# A long text is judged by its worst passage of this many windows or more, so that harmless text cannot hide it.
+PASSAGE_WINDOWS = 300
 # The thresholds, in bytes: the least that the toxic dictionary saves, and the most that it leaves.
 SAVINGS, REMAINDERS = np.arange(1, 7), np.arange(2, 8)
 TOXIC_WORDS, HARMLESS_WORDS = 1_000, 4_000
@@ -149,7 +151,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
 
 
 def _features(dictionaries: Dictionaries, texts: pa.Array, window_words: int) -> np.ndarray:
-    """For each text: the logarithmic rate of windows that pass each threshold, how sure these rates are, and a 1."""
+    """For each text: the logarithmic rates of windows that pass the thresholds, how sure these are, and a 1."""
     features = []
     for vocabulary, places, bounds in _words(texts):
         counts = -(-np.diff(bounds) // window_words)
@@ -161,14 +163,24 @@ def _features(dictionaries: Dictionaries, texts: pa.Array, window_words: int) ->
         ordinary, toxic = dictionaries.lengths(vocabulary)
 
         wins = np.flatnonzero((toxic < ordinary)[places])
-        text, window = np.searchsorted(bounds_of(counts), wins, "right") - 1, places[wins]
-        passed = *((ordinary - toxic)[window] >= SAVINGS[:, None]), *(toxic[window] <= REMAINDERS[:, None])
-        padded = counts + _PRIOR_WINDOWS
-        percentages = [100 * np.bincount(text, passes, len(counts)) / padded for passes in passed]
-        features.append(np.stack([*np.log1p(percentages), counts / padded, np.ones(len(counts))], axis=1))
+        saved, left = (ordinary - toxic)[places[wins]], toxic[places[wins]]
+        features.append(_worst_passages(counts, wins, [*(saved >= SAVINGS[:, None]), *(left <= REMAINDERS[:, None])]))
     return np.concatenate(features)
 
 
+def _worst_passages(counts: np.ndarray, wins: np.ndarray, passed: list[np.ndarray]) -> np.ndarray:
+    """Cut texts of so many windows into even passages, and describe the one of each that passes most thresholds."""
+    cuts = np.maximum(counts // PASSAGE_WINDOWS, 1)
+    bounds = bounds_of(cuts)
+    text = owners(bounds)
+    starts = bounds_of(counts)[text] + ranges(np.zeros_like(cuts), cuts) * counts[text] // cuts[text]
+    sizes, passage = np.diff(starts, append=counts.sum()), np.searchsorted(starts, wins, "right") - 1
+    padded = sizes + _PRIOR_WINDOWS
+    rates = np.log1p([100 * np.bincount(passage, passes, len(sizes)) / padded for passes in passed])
+    worst = np.lexsort([rates.sum(axis=0), text])[bounds[1:] - 1]
+    return np.stack([*rates, sizes / padded, np.ones(len(sizes))], axis=1)[worst]
+
+
 def _are_original(texts: pa.Array) -> Iterator[bool]:
     """Whether each text is more than a near copy of earlier ones. A text that is copied often would look typical."""
     seen = set()
