@@ -164,7 +164,8 @@ def _encoder(definition: Broadcast, wordwise: bool) -> Callable[[pa.Array], tupl
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts, lengths = [np.empty(0, np.int32)], []
-    for rows in text_slices(texts, 2**14):
+    # An encoding is many times the size of its text, and only a few at a time stay in the processor's cache.
+    for rows in text_slices(texts, 2**10):
         ids = [text.ids for text in tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)]
         parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
         lengths.extend(map(len, ids))
