@@ -89,6 +89,16 @@ def test_a_removal_takes_the_oldest_copy_or_nothing(spark):
     assert sorted(rows_of(screens, "event_id", "visible_words")) == [("e4", '["red","red"]'), ("e6", "[]")]
 
 
+def test_the_screens_of_an_endless_game_are_put_together_by_several_tasks(spark):
+    words = [f"w{number}" for number in range(500)]
+    spawns = [logged(WORD_SPAWN, 2 * number + 1, word=word) for number, word in enumerate(words)]
+    attempts = [logged(TYPED_INCORRECT, 2 * shown, visible_words=words[:shown]) for shown in range(1, 501)]
+    events = event_log(spark, logged(GAME_START, 0), *spawns, *attempts)
+    screens = screen.visible_words_replay(events, max_sightings=100_000)
+    agrees, tasks = zip(*screens.selectExpr("agrees", "spark_partition_id()").collect())
+    assert agrees == (True,) * 500 and len(set(tasks)) > 3
+
+
 def test_closest_and_intended_word(spark):
     cases = [
         ("사", ["사과"], ("사과", 1, 0.5), "사과"),

@@ -13,8 +13,12 @@ from typetrail.functions.times import millis_between
 from typetrail.operators.games import GAME, PLAY_ORDER, Games
 from typetrail.operators.running import max_before, sum_after, sum_before
 from typetrail.schemas import TYPED_CORRECT, TYPED_EVENTS, WORD_MISSED, WORD_SPAWN
+from typetrail.session import task_slots
 
 REMOVALS = (TYPED_CORRECT, WORD_MISSED)
+# The most words that one task should put on the screens of one session.
+MAX_SIGHTINGS = 50_000_000
+_ATTEMPTS_PER_BLOCK = 64
 
 
 def word_outcomes(events: DataFrame) -> DataFrame:
@@ -33,11 +37,12 @@ def word_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def visible_words_replay(events: DataFrame) -> DataFrame:
+def visible_words_replay(events: DataFrame, max_sightings: int = MAX_SIGHTINGS) -> DataFrame:
     """The words on screen just before each attempt, in spawn order, and whether the browser listed the same.
 
     A word is on screen for a consecutive range of its game's attempts and is sent to exactly those, so
-    the work is proportional to the size of the result.
+    the work is proportional to the size of the result. That is quadratic in an endless game. If any
+    session could exceed ``max_sightings``, ranges are shuffled by blocks of attempts before they are expanded.
     """
     is_attempt = is_type(*TYPED_EVENTS)
     games = Games(events, word=_moved_word(), listed=F.when(is_attempt, F.col("metadata.visible_words")))
@@ -52,12 +57,17 @@ def visible_words_replay(events: DataFrame) -> DataFrame:
     fate = Window.partitionBy(*GAME, "word", F.coalesce("copy_no", F.negative("attempt_no"))).orderBy(*PLAY_ORDER)
     first, last = F.col("earlier") + 1, F.col("last_attempt")
     last_seen = F.coalesce(F.lead("attempt_no").over(fate), F.col("earlier") + F.col("later"))
-    sightings = (
+    blocks = F.sequence(first - first % _ATTEMPTS_PER_BLOCK, last, F.lit(_ATTEMPTS_PER_BLOCK))
+    ranges = (
         copies.withColumn("last_attempt", F.when(is_attempt, first).when(is_type(WORD_SPAWN), last_seen))
         .where(first <= last)
-        .withColumn("attempt_no", F.explode(F.sequence(first, last)))
+        .withColumn("block", F.explode(blocks))
     )
-    screens = sightings.groupBy(*GAME, "attempt_no").agg(
+    if _most_sightings(events) > max_sightings:
+        ranges = ranges.repartition(task_slots(events.sparkSession), *GAME, "block")
+    in_block = F.sequence(F.greatest(first, "block"), F.least(last, F.col("block") + _ATTEMPTS_PER_BLOCK - 1))
+    sightings = ranges.withColumn("attempt_no", F.explode(in_block))
+    screens = sightings.groupBy(*GAME, "block", "attempt_no").agg(
         F.any_value(F.when(is_attempt, F.struct("event_id", "listed")), True).alias("attempt"),
         F.sort_array(F.collect_list(F.when(~is_attempt, F.struct(*PLAY_ORDER, "word"))))["word"].alias("words"),
     )
@@ -70,6 +80,13 @@ def visible_words_replay(events: DataFrame) -> DataFrame:
     )
 
 
+def _most_sightings(events: DataFrame) -> float:
+    """An upper bound for any session: every one of its attempts sees every one of its words."""
+    spawns, attempts = F.count_if(is_type(WORD_SPAWN)), F.count_if(is_type(*TYPED_EVENTS))
+    sessions = events.groupBy("session_id").agg((spawns.cast("double") * attempts).alias("sightings"))
+    return sessions.agg(F.max("sightings")).first()[0] or 0
+
+
 def _moved_word() -> Column:
     return F.when(is_type(WORD_SPAWN, *REMOVALS), F.col("metadata.word"))
 
