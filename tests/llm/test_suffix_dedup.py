@@ -9,7 +9,7 @@ import pytest
 
 from tests.building import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
-from typetrail.llm import queries
+from typetrail.llm import queries, suffix_dedup
 from typetrail.llm.arrays import MULTIPLIER
 from typetrail.llm.corpus import read_corpus
 from typetrail.llm.suffix_dedup import remove_repeats
@@ -77,6 +77,20 @@ def test_a_repeat_at_the_end_of_a_very_long_text(spark):
     assert (first.kept_bytes == long.encode(), second.kept_bytes) == (True, b"<>")
 
 
+def test_a_row_that_repeats_often_meets_each_of_its_buckets_once(spark, monkeypatch):
+    cut_pieces, met = suffix_dedup._cut_pieces, spark.sparkContext.accumulator(0)
+
+    def counting(min_length, batches):
+        for batch in batches:
+            met.add(len(batch["buckets"].flatten()))
+            yield from cut_pieces(min_length, [batch])
+
+    monkeypatch.setattr(suffix_dedup, "_cut_pieces", counting)
+    rows = [(None, prose(Random(25), 100))] * 500
+    assert outcomes(remove_repeats(documents(spark, rows))) == Counter(brute_force(rows, 200))
+    assert 0 < met.value <= 20 * len(rows)
+
+
 def test_a_very_long_run_of_one_byte(spark):
     result = remove_repeats(documents(spark, ["<" + "a" * 2_000_000 + ">"])).first()
     assert (list(map(tuple, result.removed_spans)), result.kept_bytes) == ([(1, 2_000_001)], b"<>")

@@ -57,8 +57,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = BU
     )
     with workspace(docs.sparkSession) as store:
         spans = _repeated_spans(texts.select(*_ROW, "bytes"), min_length, bucket_size, store)
-        edges = spans.groupBy(*_ROW).agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
-        runs = stored(edges.select(*_ROW, _maximal_runs(F.col("start"), F.col("end")).alias("runs")))
+        of_row = _gathered(spans, "spans", "start", "end")
+        starts, ends = F.sort_array("spans.start"), F.sort_array("spans.end")
+        runs = stored(of_row.select(*_ROW, _maximal_runs(starts, ends).alias("runs")))
 
     shortened = F.arrow_udf(_without_runs, "binary")(F.when(F.isnotnull("runs"), F.col("bytes")), "runs")
     rows = join_by_key(texts, runs, _ROW, "left").select(
@@ -71,6 +72,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = BU
     return rows.select("row.*")
 
 
+def _gathered(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+    """The distinct values of the fields for each text. The list does not grow, however often the text's row repeats."""
+    return rows.groupBy(*_ROW).agg(F.collect_set(F.struct(*fields)).alias(name))
+
+
 def _maximal_runs(starts: Column, ends: Column) -> Column:
     """Merge spans that overlap or touch. With both edges sorted, a gap lies where a start is beyond the end before."""
     first = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
@@ -92,8 +98,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int, store:
     schema = "doc_id bigint, text_hash bigint, key bigint, pieces bigint"
     anchors = store(texts.mapInArrow(partial(_list_anchors, min_length), schema))
     buckets = _bucket_parts(anchors, F.sum("pieces"), bucket_size, store)
-    wanted = join_by_key(anchors, buckets, ["key"]).groupBy(*_ROW)
-    wanted = wanted.agg(F.collect_list(F.struct("key", "parts")).alias("buckets"))
+    wanted = _gathered(join_by_key(anchors, buckets, ["key"]), "buckets", "key", "parts")
     pieces = join_by_key(texts, wanted, _ROW).mapInArrow(partial(_cut_pieces, min_length), from_arrow_schema(_FINDINGS))
 
     found, offsets = [], min_length - _anchor_length(min_length) + 1
