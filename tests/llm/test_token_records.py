@@ -73,7 +73,7 @@ def test_the_query_matches_encoding_each_whole_text(spark, sample_dir):
 @pytest.mark.parametrize(
     ("name", "wordwise", "end_id"), [(queries.TOKENIZER_FILE, True, 2), ("byte_bpe_50k.json", False, 70_000)]
 )
-def test_round_trip_of_odd_rows_in_order_and_shuffled(spark, tmp_path, name, wordwise, end_id):
+def test_round_trip_of_odd_rows_in_order_and_shuffled(spark, tmp_path, small_tasks, name, wordwise, end_id):
     random, path = Random(3), str(tmp_path / "a set")
     rows = [*enumerate([*TRICKY, *(prose(random, 20) for _ in range(80)), prose(random, 100_000)]), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows))

@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,6 +29,7 @@ from typetrail.llm.arrays import bounds_of, run_bounds, slices, split_words, tex
 from typetrail.llm.corpus import whole_text
 from typetrail.llm.framing import CorruptRecord, frame, unframe
 from typetrail.llm.workspace import stored
+from typetrail.operators.running import Cuts, sum_before, with_totals
 from typetrail.session import task_slots
 from typetrail.shipping import ship_package
 from typetrail.sources.files import Folder
@@ -98,9 +99,9 @@ def read_token_records(spark: SparkSession, path: str, packed: bool = False) ->
                 yield records.add_column(1, "start", pa.array(starts[:-1]))
                 start = starts[-1]
 
-    # This window sees one row per shard.
-    start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards = _manifest(spark, path).withColumn("start", start).repartition(task_slots(spark))
+    manifest = _manifest(spark, path).withColumn("all", F.lit(0))
+    placed = with_totals(manifest, Cuts.sample(manifest, "all", ["shard"]), start=sum_before(F.col("n_tokens")))
+    shards = placed.repartition(task_slots(spark))
     return shards.mapInArrow(read_shards, f"doc_id bigint, start bigint, {_token_columns(packed)}")
 
 
