@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import frame, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns, words_of
-from typetrail.llm import queries
+from typetrail.llm import jaccard_join, queries
 from typetrail.llm.components import least_reachable
 from typetrail.llm.corpus import read_corpus
 from typetrail.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicates
@@ -48,6 +48,29 @@ def test_components_and_links_match_brute_force(spark, similarity, tile_sets):
     assert Counter(rows_of(result)) == brute_force(rows, similarity)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 0.6)])
+def test_components_are_the_same_when_links_are_not_counted(spark, similarity):
+    rows = families(15)
+    rows += [*((doc_id, text) for (doc_id, _), (_, text) in zip(rows[-9:], rows[:9])), *ODD_ROWS]
+    result = near_duplicates(documents(spark, rows), similarity, tile_sets=2, count_links=False)
+    assert Counter(rows_of(result)) == Counter(row[:3] for row in brute_force(rows, similarity).elements())
+
+
+def test_a_large_family_is_not_compared_pair_by_pair_for_its_component(spark, monkeypatch):
+    link_tile, sent = jaccard_join._link_tile, spark.sparkContext.accumulator(0)
+
+    def counting(similarity, key, sets):
+        sent.add(len(sets))
+        return link_tile(similarity, key, sets)
+
+    monkeypatch.setattr(jaccard_join, "_link_tile", counting)
+    body = prose(Random(16), 150)
+    texts = [f"first{number % 30} {body} last{number // 30}" for number in range(900)]
+    result = near_duplicates(documents(spark, texts), tile_sets=10, count_links=False)
+    assert set(rows_of(result, "component_id")) == {(0,)}
+    assert 0 < sent.value <= 10 * len(texts)
+
+
 def test_filled_in_templates_link_with_each_other_or_only_through_the_blank_one(spark):
     random, texts = Random(22), []
     for own_words, has_blank in ((2, False), (20, False), (20, True)):

@@ -7,7 +7,7 @@ See Rong et al., "Efficient and Scalable Processing of String Similarity Join" (
 
 Pairs never become rows. Sets of one size that differ only in shingles that no other document has are one *class*, which
 covers exact copies and filled-in templates. Classes meet in tiles of bounded size, and a tile reports only a spanning
-forest and numbers of links.
+forest and numbers of links. Where only components are wanted, sets that are known to be connected do not meet at all.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,6 +30,8 @@ from typetrail.session import task_slots
 # One side of a tile holds about this many sets at most, and fewer where they are larger than _SHINGLES_PER_SET.
 TILE_SETS = 256
 _SHINGLES_PER_SET = 2048
+# A group with more sides than this is worth a first pass that compares only neighbouring sides.
+_FEW_SIDES = 8
 _WORDS_AT_ONCE = 2**20
 _PROFILE = """
     doc_id bigint, n_shingles bigint, digest binary, links_in_class boolean, prefix array<bigint>, shared array<bigint>
@@ -59,7 +61,11 @@ class Similarity:
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_sets: int = TILE_SETS,
+    block_bytes: int = BLOCK_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``n_links``.
 
@@ -67,6 +73,9 @@ def near_duplicates(
     with too few words is one shingle. A null or blank text has none and links with nothing. Rows that share an id each
     count as a link and share a component. A row without an id links with nothing and has a null component. No rows give
     no rows, and other columns are ignored.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, but a large family whose members link
+    with many others then takes linear instead of quadratic work.
     """
     with workspace(docs.sparkSession) as store:
         blocks = store(word_blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes))
@@ -75,9 +84,8 @@ def near_duplicates(
 
         candidates = profiles.where("digest IS NOT NULL")
         classes = store(candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        tiles = _tiles(candidates, classes, tile_sets, store)
-        schema = "digest binary, high bigint, low bigint, n_links bigint"
-        linked = store(tiles.applyInArrow(lambda key, sets: _link_tile(similarity, key, sets), schema))
+        representatives = candidates.join(classes, ["doc_id", "digest"])
+        linked = _link_classes(representatives, similarity, tile_sets, count_links, store)
 
         degrees = linked.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
         of_class = classes.withColumnRenamed("doc_id", "low").join(degrees, "digest", "left")
@@ -90,12 +98,13 @@ def near_duplicates(
         links = linked.select("high", "low").union(rows.where("n_links > 0").select("doc_id", "low"))
         roots = least_reachable(store(links.where("high != low")), store).toDF("doc_id", "root")
         rooted = join_by_key(rows, roots, ["doc_id"], "left").withColumn("component_id", F.coalesce("root", "doc_id"))
-        return stored(rooted.select("doc_id", "n_shingles", "component_id", "n_links"))
+        result = rooted.select("doc_id", "n_shingles", "component_id", "n_links")
+        return stored(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each component of ``near_duplicates``: that with the least id. Rows without an id stay."""
-    groups = near_duplicates(docs, similarity)
+    groups = near_duplicates(docs, similarity, count_links=False)
     dropped = groups.where("doc_id != component_id").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
@@ -145,14 +154,29 @@ def _profile(similarity: Similarity, block: WordBlock, counts: list[np.ndarray])
     )
 
 
-def _tiles(candidates: DataFrame, classes: DataFrame, tile_sets: int, store: Store) -> GroupedData:
-    """Group one set of each class so that any two that share a token of their first prefix meet.
+def _link_classes(
+    representatives: DataFrame, similarity: Similarity, tile_sets: int, count_links: bool, store: Store
+) -> DataFrame:
+    """What ``_link_tile`` finds for one set of each class: all links, or enough of them for the components."""
+    members = _members(representatives, store)
+    room_per_side = task_share(members.sparkSession, members.count(), tile_sets) * _SHINGLES_PER_SET
+    seats = _seats(members.withColumn("settled", F.lit(False)), room_per_side)
+    crowded = seats.where(F.col("last") >= _FEW_SIDES)
+    if count_links or crowded.isEmpty():
+        return store(_link_sides(representatives, seats, similarity))
+
+    neighbours = {"first": F.greatest("first", F.col("side") - 1), "last": F.least("last", F.col("side") + 1)}
+    nearby = store(_link_sides(representatives, crowded.withColumns(neighbours), similarity))
+    seats = _seats(store(_with_settled(members, nearby, store)), room_per_side)
+    return nearby.union(store(_link_sides(representatives, seats, similarity)))
+
+
+def _members(representatives: DataFrame, store: Store) -> DataFrame:
+    """A row for each set and group. Any two sets that share a token of their first prefix are in some group together.
 
     Near copies share most of their prefix, so a group per token would carry each set many times. Tokens are therefore
-    pooled under their leader, the least document that has them in its prefix. A large group is hashed into sides, and
-    every two sides are a tile.
+    pooled under their ``leader``, the least document that has them in its prefix.
     """
-    representatives = candidates.join(classes, ["doc_id", "digest"])
     postings = representatives.select("doc_id", "digest", "n_shingles", F.explode("prefix").alias("token"))
     leaders = postings.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets"))
     memberships = store(
@@ -160,28 +184,58 @@ def _tiles(candidates: DataFrame, classes: DataFrame, tile_sets: int, store: Sto
         .groupBy("doc_id", "digest", "n_shingles")
         .agg(F.collect_set("leader").alias("leaders"))
     )
+    room = F.greatest("n_shingles", F.lit(_SHINGLES_PER_SET))
+    return memberships.select("doc_id", "digest", room.alias("room"), F.explode("leaders").alias("leader"))
+
+
+def _with_settled(members: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
+    """Add ``settled``: whether these links put a member into the component that has most of its group."""
+    roots = least_reachable(linked.where("high != low"), store).toDF("high", "root")
+    rooted = join_by_key(linked.select("digest", "high").distinct(), roots, ["high"], "left")
+    known = members.join(rooted.select("digest", F.coalesce("root", "high").alias("component")), "digest", "left")
+    sizes = known.where("component IS NOT NULL").groupBy("leader", "component").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    return join_by_key(known, largest, ["leader"], "left").select(*members.columns, settled.alias("settled"))
+
 
-    members = memberships.withColumn("leader", F.explode("leaders"))
-    room = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_SET)))
-    room_per_side = task_share(classes.sparkSession, members.count(), tile_sets) * _SHINGLES_PER_SET
-    groups = members.groupBy("leader").agg(F.ceil(room / room_per_side).alias("sides"))
-    placed = (
-        join_by_key(members.drop("leaders"), groups, ["leader"])
-        .groupBy("doc_id", "digest")
-        .agg(F.collect_list(F.struct("leader", "sides")).alias("groups"))
+def _seats(members: DataFrame, room_per_side: int) -> DataFrame:
+    """Hash each group into sides, and give each member its ``side`` and the ``first`` and ``last`` side that it meets.
+
+    Settled members need not meet one another, so they have sides of their own, after those that are still open.
+    """
+
+    def sides(wanted: Column) -> Column:
+        return F.ceil(F.sum(F.when(wanted, F.col("room")).otherwise(0)) / room_per_side)
+
+    settled, n_open, n_settled, draw = F.col("settled"), F.col("n_open"), F.col("n_settled"), F.xxhash64("digest")
+    groups = members.groupBy("leader").agg(sides(~settled).alias("n_open"), sides(settled).alias("n_settled"))
+    return join_by_key(members, groups.where(n_open > 0), ["leader"]).withColumns(
+        {
+            "side": F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)),
+            "first": F.lit(0),
+            "last": F.when(settled, n_open).otherwise(n_open + n_settled) - 1,
+        }
     )
+
+
+def _link_sides(representatives: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each set to a tile for every side that it meets, and link the tiles."""
+    seat = F.struct("leader", "side", "first", "last")
+    placed = seats.groupBy("doc_id", "digest").agg(F.collect_list(seat).alias("seats"))
     sets = representatives.select("doc_id", "digest", "n_shingles", "copies", "shared")
     sets = sets.join(placed, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    side, other = F.pmod(F.xxhash64("digest"), F.col("sides")), F.col("other_side")
-    tiles = (
-        sets.select("*", F.col("groups.leader").alias("leaders"), F.inline("groups"))
-        .withColumn("other_side", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-        .withColumns({"side": side, "low_side": F.least(side, other), "high_side": F.greatest(side, other)})
-        .drop("groups", "sides", "other_side")
+    rows = (
+        sets.select("*", F.col("seats.leader").alias("leaders"), F.inline("seats"))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .withColumns({"low_side": F.least("side", "other"), "high_side": F.greatest("side", "other")})
+        .drop("seats", "first", "last", "other")
     )
     # A fixed number of tasks, because the bytes of a tile say little about its work.
-    key = "leader", "low_side", "high_side"
-    return tiles.repartition(task_slots(classes.sparkSession), *key).groupBy(*key)
+    tile = "leader", "low_side", "high_side"
+    tiles = rows.repartition(task_slots(rows.sparkSession), *tile).groupBy(*tile)
+    schema = "digest binary, high bigint, low bigint, n_links bigint"
+    return tiles.applyInArrow(lambda key, held: _link_tile(similarity, key, held), schema)
 
 
 def _link_tile(similarity: Similarity, key: tuple[pa.Scalar, ...], sets: pa.Table) -> pa.Table:
