@@ -52,11 +52,21 @@ def test_components_and_links_match_brute_force(spark, similarity, tile_sets):
 def test_components_are_the_same_when_links_are_not_counted(spark, similarity):
     rows = families(15)
     rows += [*((doc_id, text) for (doc_id, _), (_, text) in zip(rows[-9:], rows[:9])), *ODD_ROWS]
-    result = near_duplicates(documents(spark, rows), similarity, tile_sets=2, count_links=False)
+    result = near_duplicates(documents(spark, rows), similarity, tile_sets=4, count_links=False)
     assert Counter(rows_of(result)) == Counter(row[:3] for row in brute_force(rows, similarity).elements())
 
 
-def test_a_large_family_is_not_compared_pair_by_pair_for_its_component(spark, monkeypatch):
+def test_links_are_counted_once_within_between_and_beside_cliques(spark):
+    random = Random(26)
+    original = prose(random, 120).split()
+    variants = [original, edited(random, original, 4, "xy")]
+    texts = [" ".join(edited(random, random.choice(variants), random.randrange(4), "xy")) for _ in range(240)]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1])]
+    assert Counter(rows_of(near_duplicates(documents(spark, rows), tile_sets=6))) == brute_force(rows, Similarity())
+
+
+@pytest.mark.parametrize(("count_links", "expected"), [(True, (148, 0, 899)), (False, (148, 0))])
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, count_links, expected):
     link_tile, sent = jaccard_join._link_tile, spark.sparkContext.accumulator(0)
 
     def counting(similarity, key, sets):
@@ -66,9 +76,9 @@ def test_a_large_family_is_not_compared_pair_by_pair_for_its_component(spark, mo
     monkeypatch.setattr(jaccard_join, "_link_tile", counting)
     body = prose(Random(16), 150)
     texts = [f"first{number % 30} {body} last{number // 30}" for number in range(900)]
-    result = near_duplicates(documents(spark, texts), tile_sets=10, count_links=False)
-    assert set(rows_of(result, "component_id")) == {(0,)}
-    assert 0 < sent.value <= 10 * len(texts)
+    result = near_duplicates(documents(spark, texts), tile_sets=10, count_links=count_links)
+    assert sorted(rows_of(result)) == [(doc_id, *expected) for doc_id in range(len(texts))]
+    assert sent.value <= 10 * len(texts)
 
 
 def test_filled_in_templates_link_with_each_other_or_only_through_the_blank_one(spark):

@@ -7,7 +7,8 @@ See Rong et al., "Efficient and Scalable Processing of String Similarity Join" (
 
 Pairs never become rows. Sets of one size that differ only in shingles that no other document has are one *class*, which
 covers exact copies and filled-in templates. Classes meet in tiles of bounded size, and a tile reports only a spanning
-forest and numbers of links. Where only components are wanted, sets that are known to be connected do not meet at all.
+forest and numbers of links. In a large group, the sets of one *circle* do not meet at all: they are known to link with
+one another or, where only components are wanted, to be connected.
 """
 
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from typetrail.session import task_slots
 # One side of a tile holds about this many sets at most, and fewer where they are larger than _SHINGLES_PER_SET.
 TILE_SETS = 256
 _SHINGLES_PER_SET = 2048
-# A group with more sides than this is worth a first pass that compares only neighbouring sides.
+# A group with more sides than this is worth a first pass that looks for circles.
 _FEW_SIDES = 8
 _WORDS_AT_ONCE = 2**20
 _PROFILE = """
@@ -50,10 +51,15 @@ class Similarity:
         if self.shingle_words < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A similarity needs a word per shingle, an order and a threshold above 0 and up to 1.")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as an exact fraction."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def least_overlap(self, union: np.ndarray) -> np.ndarray:
         """``ceil(threshold * union)``, in integers so that a pair exactly at the threshold links."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return -(-union * ratio.numerator // ratio.denominator)
+        numerator, denominator = self.ratio.as_integer_ratio()
+        return -(-union * numerator // denominator)
 
     def shared_prefix(self, size: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
         """How far a prefix reaches into a set's shared shingles. Those of one document come first in every order."""
@@ -74,8 +80,8 @@ def near_duplicates(
     count as a link and share a component. A row without an id links with nothing and has a null component. No rows give
     no rows, and other columns are ignored.
 
-    Without ``count_links`` there is no ``n_links``. The components are the same, but a large family whose members link
-    with many others then takes linear instead of quadratic work.
+    A large family of close copies takes linear work. Without ``count_links`` there is no ``n_links``, and the same
+    holds for any family whose members link with many others. The components are the same either way.
     """
     with workspace(docs.sparkSession) as store:
         blocks = store(word_blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes))
@@ -160,15 +166,15 @@ def _link_classes(
     """What ``_link_tile`` finds for one set of each class: all links, or enough of them for the components."""
     members = _members(representatives, store)
     room_per_side = task_share(members.sparkSession, members.count(), tile_sets) * _SHINGLES_PER_SET
-    seats = _seats(members.withColumn("settled", F.lit(False)), room_per_side)
+    seats = _seats(members.withColumns({"circle": F.lit(None).cast("long"), "settled": F.lit(False)}), room_per_side)
     crowded = seats.where(F.col("last") >= _FEW_SIDES)
-    if count_links or crowded.isEmpty():
+    if crowded.isEmpty():
         return store(_link_sides(representatives, seats, similarity))
 
-    neighbours = {"first": F.greatest("first", F.col("side") - 1), "last": F.least("last", F.col("side") + 1)}
-    nearby = store(_link_sides(representatives, crowded.withColumns(neighbours), similarity))
-    seats = _seats(store(_with_settled(members, nearby, store)), room_per_side)
-    return nearby.union(store(_link_sides(representatives, seats, similarity)))
+    find_circles = _cliques if count_links else _connected_neighbours
+    known = store(find_circles(representatives, store(crowded), similarity, store))
+    seats = _seats(store(_with_circles(members, known)), room_per_side)
+    return known.drop("circle").unionByName(store(_link_sides(representatives, seats, similarity)))
 
 
 def _members(representatives: DataFrame, store: Store) -> DataFrame:
@@ -188,15 +194,46 @@ def _members(representatives: DataFrame, store: Store) -> DataFrame:
     return memberships.select("doc_id", "digest", room.alias("room"), F.explode("leaders").alias("leader"))
 
 
-def _with_settled(members: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
-    """Add ``settled``: whether these links put a member into the component that has most of its group."""
-    roots = least_reachable(linked.where("high != low"), store).toDF("high", "root")
-    rooted = join_by_key(linked.select("digest", "high").distinct(), roots, ["high"], "left")
-    known = members.join(rooted.select("digest", F.coalesce("root", "high").alias("component")), "digest", "left")
-    sizes = known.where("component IS NOT NULL").groupBy("leader", "component").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
-    return join_by_key(known, largest, ["leader"], "left").select(*members.columns, settled.alias("settled"))
+def _cliques(representatives: DataFrame, crowded: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Circles in which any two sets link, with these links counted.
+
+    The Jaccard distance is a metric, so that holds for all sets within half the allowed distance of one centre. A set
+    tries the centre of its largest group: the shingles of the majority of its first side. Any centre would be correct.
+    """
+    voters = representatives.join(crowded.where("side = 0").select("digest", "leader"), "digest")
+    votes = voters.select("leader", F.explode("shared").alias("token")).groupBy("leader", "token").count()
+    turnout = voters.groupBy("leader").agg(F.count("*").alias("voters"))
+    elected = join_by_key(votes, turnout, ["leader"]).where(2 * F.col("count") > F.col("voters"))
+    centres = store(elected.groupBy("leader").agg(F.collect_list("token")).toDF("circle", "centre"))
+
+    homes = crowded.groupBy("digest").agg(F.max(F.struct("last", "leader"))["leader"].alias("circle"))
+    common, halfway = F.size(F.array_intersect("shared", "centre")).cast("long"), (1 + similarity.ratio) / 2
+    both_sizes = F.col("n_shingles") + F.size("centre")
+    is_near = common * (halfway.numerator + halfway.denominator) >= both_sizes * halfway.numerator
+    near = join_by_key(representatives.join(homes, "digest"), centres, ["circle"]).where(is_near)
+    near = store(near.select("digest", F.col("doc_id").alias("high"), "copies", "circle").distinct())
+    totals = near.groupBy("circle").agg(F.min("high").alias("low"), F.sum("copies").alias("rows"))
+    n_links = (F.col("rows") - F.col("copies")).alias("n_links")
+    return join_by_key(near, totals, ["circle"]).select("digest", "high", "low", n_links, "circle")
+
+
+def _connected_neighbours(
+    representatives: DataFrame, crowded: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The links between neighbouring sides, with the components that they form as circles."""
+    neighbours = {"first": F.greatest("first", F.col("side") - 1), "last": F.least("last", F.col("side") + 1)}
+    linked = store(_link_sides(representatives, crowded.withColumns(neighbours), similarity))
+    roots = least_reachable(linked.where("high != low"), store).toDF("high", "circle")
+    return join_by_key(linked, roots, ["high"], "left").withColumn("circle", F.coalesce("circle", "high"))
+
+
+def _with_circles(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each member's ``circle``, if it has one, and ``settled``: whether that is the largest circle of its group."""
+    placed = members.join(known.select("digest", "circle").distinct(), "digest", "left")
+    sizes = placed.where("circle IS NOT NULL").groupBy("leader", "circle").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "circle"))["circle"].alias("largest"))
+    settled = F.coalesce(F.col("circle") == F.col("largest"), F.lit(False))
+    return join_by_key(placed, largest, ["leader"], "left").withColumn("settled", settled).drop("largest")
 
 
 def _seats(members: DataFrame, room_per_side: int) -> DataFrame:
@@ -222,7 +259,7 @@ def _seats(members: DataFrame, room_per_side: int) -> DataFrame:
 def _link_sides(representatives: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each set to a tile for every side that it meets, and link the tiles."""
     seat = F.struct("leader", "side", "first", "last")
-    placed = seats.groupBy("doc_id", "digest").agg(F.collect_list(seat).alias("seats"))
+    placed = seats.groupBy("doc_id", "digest", "circle").agg(F.collect_list(seat).alias("seats"))
     sets = representatives.select("doc_id", "digest", "n_shingles", "copies", "shared")
     sets = sets.join(placed, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     rows = (
@@ -247,6 +284,8 @@ def _link_tile(similarity: Similarity, key: tuple[pa.Scalar, ...], sets: pa.Tabl
     owner, n_shared = owners(bounds), np.diff(bounds)
 
     meet = ~np.tri(len(sets), dtype=bool) if low_side == high_side else side[:, None] < side
+    circle = sets["circle"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    meet &= (circle[:, None] != circle) | (circle < 0)
     possible = n_shared[:, None] >= similarity.least_overlap(sizes)
     pairs = np.array(np.nonzero(meet & possible & possible.T))
 
