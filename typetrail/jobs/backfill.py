@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from typetrail.functions.events import is_type
 from typetrail.operators import curation
-from typetrail.operators.dedup import first_arrivals
+from typetrail.operators.dedup import ARRIVAL_ORDER, first_arrivals
 from typetrail.operators.games import boundary_ids, games_changed_since
 from typetrail.schemas import TYPED_EVENTS
 from typetrail.session import cached, checkpoint
@@ -34,11 +34,16 @@ def migrate_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> b
 
 def upsert_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> DataFrame:
     """Merge the log's typed events into the attempts table by id, and return the rows that were offered."""
-    payload = F.struct(*(f"metadata.{field}" for field in curation.ATTEMPT_PAYLOAD.values())).alias("metadata")
-    kept = first_arrivals(events, "session_id", "event_type", "timestamp", payload, where=is_type(*TYPED_EVENTS))
-    attempts = curation.stamped(curation.build_attempts(kept), processed_at)
+    is_typed = is_type(*TYPED_EVENTS).eqNullSafe(True)
+    # Attempts are smaller than their events, so they are built before the shuffle. Other events only compete for ids.
+    built = curation.build_attempts(events, *ARRIVAL_ORDER).withColumnRenamed("attempt_id", "event_id")
+    rivals = built.unionByName(events.where(~is_typed).select("event_id", *ARRIVAL_ORDER), allowMissingColumns=True)
+    kept = first_arrivals(rivals, *built.drop("event_id", *ARRIVAL_ORDER).columns, where=F.isnotnull("was_correct"))
+    attempts = curation.stamped(kept.withColumnRenamed("event_id", "attempt_id"), processed_at)
     lake.attempts.merge(attempts, ATTEMPT_KEY)
-    return attempts
+    # Spark drops this join for a caller that reads only the ids, so no payload is shuffled again.
+    ids = first_arrivals(events, F.lit(True), where=is_typed).select(F.col("event_id").alias("attempt_id"))
+    return ids.join(attempts, list(ATTEMPT_KEY), "left")
 
 
 def upsert_sessions(lake: Lake, events: DataFrame, processed_at: datetime, since: datetime = datetime.min) -> DataFrame:

@@ -84,7 +84,7 @@ def build_sessions(events: DataFrame) -> DataFrame:
     return pair_sessions(game_starts(events), game_overs(events))
 
 
-def attempts_as_sent(events: DataFrame) -> DataFrame:
+def attempts_as_sent(events: DataFrame, *more: str) -> DataFrame:
     """One row per submitted text, right or wrong, with every value unchanged."""
     return events.where(is_type(*TYPED_EVENTS)).select(
         F.col("event_id").alias("attempt_id"),
@@ -92,14 +92,15 @@ def attempts_as_sent(events: DataFrame) -> DataFrame:
         "timestamp",
         is_type(TYPED_CORRECT).alias("was_correct"),
         *(F.col(f"metadata.{field}").alias(name) for name, field in ATTEMPT_PAYLOAD.items()),
+        *more,
     )
 
 
-def build_attempts(events: DataFrame) -> DataFrame:
+def build_attempts(events: DataFrame, *more: str) -> DataFrame:
     """Attempt rows as a load writes them: 32-bit integers, the speed to one decimal, the screen as JSON."""
     narrowed = {name: F.col(name).try_cast("int") for name in NARROW_ATTEMPT_COLUMNS}
     rounded = {"current_speed": F.round("current_speed", 1)}
-    return lists_as_json(attempts_as_sent(events)).withColumns(narrowed | rounded)
+    return lists_as_json(attempts_as_sent(events, *more)).withColumns(narrowed | rounded)
 
 
 def migrated_attempts(events: DataFrame) -> DataFrame:

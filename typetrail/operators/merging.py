@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from typetrail.operators.skew import join_by_key
 
+# Times keep their microseconds and their era, and do not depend on the session's zone.
+_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "G yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def overlay(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The given rows, and the stored rows with other keys. The columns are those of ``stored``."""
@@ -16,17 +19,19 @@ def overlay(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
 def changed_rows(source: DataFrame, stored: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
     """The source rows that are not stored exactly once, with the ``old_days`` of the rows they replace.
 
-    The load time is not compared. Stored rows are grouped before the join, so a key may be hot.
+    The load time is not compared. Stored rows are grouped before the join, so a key may be hot. They are
+    shuffled once, as their key, their day and a digest of the rest.
     """
-    content = F.struct(*(name for name in source.columns if name != "processing_timestamp"))
+    content = _digest([name for name in source.columns if name not in (*keys, "processing_timestamp")])
     matches = (
-        join_by_key(stored, source.select(*keys), keys, "semi")
-        .groupBy(*keys)
+        stored.groupBy(*keys)
         .agg(F.count("*").alias("_rows"), F.any_value(content).alias("_stored"), F.collect_set(day).alias("old_days"))
+        # If there are few enough keys to broadcast, Spark moves this join before the shuffle.
+        .join(source.select(*keys), list(keys), "semi")
     )
-    is_stored = (F.col("_rows") == 1) & (F.col("_stored") == content)
+    is_stored = F.col("_rows").eqNullSafe(1) & (F.col("_stored") == content)
     compared = source.join(matches, list(keys), "left")
-    return compared.where(~is_stored.eqNullSafe(True)).select(*source.columns, "old_days")
+    return compared.where(~is_stored).select(*source.columns, "old_days")
 
 
 def with_merge_outcome(merged: DataFrame, original: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,4 +42,10 @@ def with_merge_outcome(merged: DataFrame, original: DataFrame, source: DataFrame
         .agg(F.when(F.every("in_source"), "inserted").when(F.some("in_source"), "updated").alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )
-    return join_by_key(merged, outcomes, keys, "left").fillna({"outcome": "kept"})
+    # Keys compress worse than other columns, so Spark underrates their size and would broadcast too many.
+    return join_by_key(merged, outcomes.hint("merge"), keys, "left").fillna({"outcome": "kept"})
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    """128 bits of SHA-256, which only ever have to tell two versions of one key apart."""
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns), _EXACT_JSON), 256), 1, 32))

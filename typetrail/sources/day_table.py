@@ -121,7 +121,10 @@ class DayTable:
                 old_days = changes.select(F.posexplode_outer("old_days").alias("place", "day"))
                 count, days = old_days.selectExpr("count_if(coalesce(place, 0) = 0)", "collect_set(day)").first()
                 if count:
-                    self.swap(days, overlay(self.read(days), changes, keys))
+                    # Keys that were looked up and not found need no second join.
+                    is_new = F.expr(" AND ".join(["old_days IS NULL", *(f"{key} IS NOT NULL" for key in keys)]))
+                    known = overlay(self.read(days), changes.where(~is_new), keys)
+                    self.swap(days, known.unionByName(changes.where(is_new).drop("old_days")))
                 return count
 
     def compact(self, more_than: int = 1) -> set[str]:
@@ -193,6 +196,6 @@ class DayTable:
             .hint("rebalance", "day")
             .sortWithinPartitions("day", *self.layout.cluster_by)
             .write.partitionBy("day")
-            .parquet(folder.path)
+            .parquet(folder.path, compression="zstd")
         )
         return write, [name.removeprefix("day=") for name in folder.glob("day=*")]
