@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.building import at, files_in, frame, land_file, rows_of, sent_event, values_of
+from tests.measuring import work_of
 from typetrail.functions.times import EPOCH
 from typetrail.jobs.ingest import IngestCounts, audit_ingest, ingest, land_uploads
 from typetrail.jobs.load import Load, LoadCounts, load_attempts, load_flat_events, load_tables
@@ -16,6 +17,7 @@ from typetrail.jobs.scheduled import ScheduledLoad
 from typetrail.operators.uploads import geography_claims, judge_uploads, landed_envelopes
 from typetrail.schemas import GAME_OVER, GAME_START, TYPED_CORRECT, TYPED_INCORRECT, UPLOADS, WORD_SPAWN
 from typetrail.sources.journal import Journal, UnreadableState
+from typetrail.sources.lake import Lake
 from typetrail.sources.quarantine_zone import QuarantineZone
 
 
@@ -139,6 +141,20 @@ def test_a_file_in_a_year_old_folder_loads_once_and_others_stay_unopened(lake):
     assert stored(lake)[0] == ["a", "late"]
 
 
+def test_more_small_files_do_not_make_more_tasks(spark, tmp_path):
+    def tasks(files):
+        lake = Lake(spark, str(tmp_path / str(files)))
+        for number in range(files):
+            land_file(lake, f"{number}.json.gz", at(), game(str(number)))
+        work = work_of(spark, lambda: ScheduledLoad(lake).run(at()))
+        assert stored(lake)[0] == sorted(map(str, range(files)))
+        return work.tasks
+
+    cores, settings = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    assert tasks(160 * cores) < 1.5 * tasks(16 * cores)
+    assert spark.conf.getAll == settings
+
+
 def test_a_load_of_attempts_writes_no_sessions(lake):
     land_file(lake, "a.json.gz", at(), [*game("a"), "oops"])
     assert load_attempts(lake, lake.raw.read(), Load(at())) == LoadCounts(1, 5, 1, attempts_written=2)

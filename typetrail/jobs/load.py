@@ -21,7 +21,7 @@ from typetrail.schemas import EVENT_TYPES, GAME_BOUNDARIES, GAME_METRICS, TYPED_
 from typetrail.session import cached, run_together
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
-from typetrail.sources.raw_zone import file_count
+from typetrail.sources.raw_zone import file_count, files_packed_by_size
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,8 @@ def _slimmed(judged: DataFrame, event_types: Sequence[str]) -> DataFrame:
 
 def _run(lake: Lake, judged: DataFrame, load: Load, **writers: Callable[[DataFrame], DataFrame]) -> LoadCounts:
     with cached(judged):
-        stats = validation_stats(judged, (), file_count().alias("files")).first()
+        with files_packed_by_size(judged.sparkSession):
+            stats = validation_stats(judged, (), file_count().alias("files")).first()
         counts = (stats.total_events, stats.files, stats.valid_count, stats.invalid_count)
         log.log(LOG_LEVELS[stats.alert], "Loading %d lines from %d files: %d valid, %d invalid", *counts)
         valid, invalid = split_by_validity(judged)

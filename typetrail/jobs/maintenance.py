@@ -17,7 +17,7 @@ from typetrail.sources.dated_files import zone_folder
 from typetrail.sources.day_table import DayTable, Layout
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import SESSIONS, Lake
-from typetrail.sources.raw_zone import RawZone, file_count
+from typetrail.sources.raw_zone import RawZone, file_count, files_packed_by_size
 
 UNIQUE_EVENTS = Layout(schemas.EVENT_LOG | {"copies": "bigint"}, "timestamp", ("session_id", "event_type"))
 REPAIRED_SESSIONS = Layout(schemas.SESSIONS | {"rows_before": "bigint"}, "game_over_timestamp", ("session_id",))
@@ -57,7 +57,8 @@ def rebuild_recent_attempts(
     attempts = build_attempts(judged.where("is_valid"))
     day = utc_day("timestamp")
     recent = one_row_per(attempts.where(day.between(first_day, last_day)), [day, "attempt_id"])
-    return lake.attempts.replace_days(stamped(recent, processed_at))
+    with files_packed_by_size(lake.spark):
+        return lake.attempts.replace_days(stamped(recent, processed_at))
 
 
 def compact_raw_zone(
@@ -81,7 +82,8 @@ def compact_raw_zone(
         if count:
             lines = source.read_landed(*(EPOCH + timedelta(microseconds=time) for time in (first - 1, last)))
             chosen = join_by_key(lines.withColumn("name", name), files.select("name"), ["name"], "semi")
-            target.archive(chosen, batch, watermarks)
+            with files_packed_by_size(source.spark):
+                target.archive(chosen, batch, watermarks)
         return count
 
     # Files are noted before they are copied, so a run first finishes what the one before may have left undone.

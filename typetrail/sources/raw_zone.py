@@ -8,13 +8,14 @@ For files that other programs put into the zone, the modification time counts.
 import re
 import uuid
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typetrail.functions.times import LOAD_INTERVAL, day_start, epoch_micros, instant, next_load_time, utc_day
-from typetrail.session import no_rows, task_slots
+from typetrail.session import no_rows, overridden, task_slots
 from typetrail.sources.dated_files import append_dated_files
 from typetrail.sources.files import Folder, stream_options
 from typetrail.sources.journal import Batch
@@ -24,6 +25,9 @@ EVENT_FILE_ENDING = ".json.gz"
 STAMP_MARK = ".at-"
 # A file above the upper size is too large for one task to parse, and one below the lower size never is.
 LARGE_FILE_BYTES = (4 * 2**20, 128 * 2**20)
+# Opening a file takes about as long as parsing so many compressed bytes, and a task gets a few seconds' worth.
+FILE_OPENING_BYTES = 2**10
+TASK_BYTES = 4 * 2**20
 
 _FILES = "file_path string, file_created_at timestamp"
 _WRITE_OPTIONS = {"compression": "gzip"}
@@ -46,6 +50,16 @@ def file_count() -> Column:
     return F.count_distinct(F.regexp_replace("file_path", rf"{re.escape(STAMP_MARK)}[^/]*\z", ""))
 
 
+def files_packed_by_size(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scans that first run in this block fill their tasks by the real size of the files.
+
+    Spark counts every file as 4 MB more than it is, so a task would get only 32 uploads of a few kilobytes. Starting
+    such tasks takes longer than their work, and every later pass over the cached lines starts as many again.
+    """
+    sizes = {"openCostInBytes": FILE_OPENING_BYTES, "maxPartitionBytes": TASK_BYTES}
+    return overridden(spark, {f"spark.sql.files.{name}": str(size) for name, size in sizes.items()})
+
+
 class RawZone:
     """Reads give the non-blank lines as ``(file_path, file_created_at, line)``.
 
