@@ -5,11 +5,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 class Work(NamedTuple):
     tasks: int
     shuffled_bytes: int
+    rows_read: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -20,8 +22,23 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    return _work_of_group(spark, group)
+
+
+def work_of_stream(spark: SparkSession, query: StreamingQuery) -> Work:
+    """Wait for a run of a stream to end and add up the stages that it started."""
+    query.awaitTermination()
+    return _work_of_group(spark, query.runId)
+
+
+def _work_of_group(spark: SparkSession, group: str) -> Work:
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
-    return Work(sum(stage.numCompleteTasks() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages))
+    return Work(
+        sum(stage.numCompleteTasks() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        sum(stage.inputRecords() for stage in stages),
+    )

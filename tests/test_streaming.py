@@ -11,6 +11,7 @@ import pytest
 
 from tests.awkward import awkward_tables, game_events
 from tests.building import arrow_table, at, frame, land_file, logged, numbered, rows_of, sent_event, values_of
+from tests.measuring import work_of_stream
 from typetrail import schemas
 from typetrail.jobs.reprocess import still_quarantined
 from typetrail.operators.dashboard import word_stats
@@ -45,13 +46,13 @@ def forget_last_commit(lake):
 
 @pytest.fixture
 def deliver(spark, lake, tmp_path):
-    """Hand one increment to a new run of a stream."""
+    """Hand one increment to a new run of a stream, and return the work that it took."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def run(start, rows, schema=EVENT_LOG):
         pq.write_table(arrow_table(schema, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        start(lake, read_parquet_stream(spark, str(inbox), schemas.ddl(schema))).awaitTermination()
+        return work_of_stream(spark, start(lake, read_parquet_stream(spark, str(inbox), schemas.ddl(schema))))
 
     return run
 
@@ -207,6 +208,38 @@ def test_an_earlier_copy_takes_a_start_back(lake, deliver):
     assert rows_of(scoreboard.current_games(lake)) == [("s1", 1, at(), 6, 1, 0, False)]
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_the_scoreboard_reads_back_only_the_events_that_count_and_only_twice(lake, deliver, request, is_hot):
+    if is_hot:
+        request.getfixturevalue("small_tasks")
+    words = [logged(TYPED_CORRECT, n, word="abc", current_speed=1.0) for n in range(1, 501)]
+    events = numbered([logged(GAME_START, 0), *words, *(logged(WORD_SPAWN, n) for n in range(500))])
+    work = deliver(scoreboard.start_scoreboard, events)
+    assert rows_of(scoreboard.current_games(lake)) == [("s1", 1, at(), 1500, 500, 0, False)]
+    assert len(events) < work.rows_read < len(events) + 2.5 * len(words)
+
+
+def test_the_scoreboard_takes_nulls_copies_and_increments_that_score_nothing(lake, deliver):
+    *first, spawn, untyped, earlier = numbered(
+        [
+            logged(GAME_START, 0),
+            logged(GAME_START, 0, None),
+            logged(TYPED_CORRECT, 1, word=None, current_speed=2.0),
+            logged(TYPED_CORRECT, 2, event_id=None, word="a", current_speed=1.0),
+            logged(TYPED_CORRECT, 3, event_id="lost", word="a", current_speed=10.0),
+            logged(WORD_SPAWN, 5, event_id="won"),
+            logged(WORD_SPAWN, 6),
+            logged(None, 2, event_id="lost"),
+            logged(TYPED_CORRECT, 4, event_id="won", word="a", current_speed=100.0),
+        ]
+    )
+    increments = [(first * 2, 11, 3), ([], 11, 3), ([spawn], 11, 3), ([untyped], 1, 2), ([earlier] * 2, 101, 3)]
+    for rows, score, words in increments:
+        deliver(scoreboard.start_scoreboard, rows)
+        board = rows_of(scoreboard.current_games(lake), "session_id", "games", "score", "words_typed")
+        assert Counter(board) == Counter([("s1", 1, score, words), (None, 1, None, None)])
+
+
 def spoil(lake, table, *days):
     """Make the files of a table's days unreadable, so that a stream fails if it opens one."""
     files = [file for day in days for file in Path(lake.root).glob(f"tables/{table}/*/day={at(days=day):%F}/*.parquet")]

Stop rebuilding the scoreboard's inputs (stream_scoreboard)

Symptom: Each increment of stream_scoreboard read its new ledger entries five times, mostly for events that never change a score.
Evidence: The event log shows the board write missing the cached sessions and plays, and scanning and shuffling the ledger again. On 1.1 M events: 11,157,254 rows read, 129 stages, 544 MB shuffled, 100 CPU seconds, 137 MB in the largest task.
Fix: Checkpoint the per-session changes so that the caches above them are found, enter only starts, game overs, correct and missed words in the ledger, and group the plays by id in one shuffle. All events still compete for their ids, and saved state keeps its form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2257 -> 2058 s, shuffle 6.20 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.16 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 275 -> 268 MB; at 6 GB of input CPU 9467 -> 6830 s, shuffle 39.83 -> 18.54 GB, spill 8.57 -> 10.17 GB, read 23.79 -> 14.13 GB, longest task 321 -> 47 s, peak JVM execution memory of a task 571 -> 503 MB; with hot keys, at 1 GB of input CPU 2394 -> 1821 s, shuffle 5.79 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.02 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 275 -> 268 MB.

@@ -1,7 +1,7 @@
 """Each session's current game, kept live from the event stream.
 
 The stream's state knows which copy of every event arrived first. That can change when input comes out
-of order, so the events are kept as a ledger in which a row with weight -1 takes an earlier one back.
+of order, so the events that count are kept as a ledger in which a row with weight -1 takes an earlier one back.
 The state also knows the days on which each event id and each session has rows. An increment reads only
 those days of the ledger and the board, and of the ledger only those since a session's current game began.
 """
@@ -15,13 +15,15 @@ from typetrail.functions.times import utc_day
 from typetrail.operators.dedup import ARRIVAL_ORDER
 from typetrail.operators.games import SCORED_EVENTS, per_game, score_counters
 from typetrail.operators.skew import join_by_key
-from typetrail.schemas import ENVELOPE, GAME_START
-from typetrail.session import cached
+from typetrail.schemas import ENVELOPE, GAME_BOUNDARIES, GAME_START
+from typetrail.session import cached, checkpoint
 from typetrail.sources.day_table import NO_DAY, DayTable, Layout, distinct_days, partition_name
 from typetrail.sources.journal import Batch
 from typetrail.sources.lake import Lake
 from typetrail.streaming.runner import COMPACT_AFTER, start_stateful_stream
 
+# Events of other types compete for their ids in the state, but add nothing to a game.
+_COUNTED_EVENTS = (*GAME_BOUNDARIES, *SCORED_EVENTS)
 _PLAY = ENVELOPE | {"arrival_ts": "timestamp", "line_id": "bigint", "points": "decimal(30, 0)"}
 LEDGER = Layout(_PLAY | {"weight": "bigint"}, "timestamp", ("session_id",))
 BOARD = Layout(
@@ -56,9 +58,10 @@ def start_scoreboard(lake: Lake, events: DataFrame, every: str | None = None) ->
         ledger.compact(COMPACT_AFTER)
         entries = ledger.append(_new_entries(ledger, changed.where(is_event)), batch)
         session_days = changed.where(~is_event).selectExpr("id AS session_id", "days")
-        with cached(_changes(entries).join(session_days, "session_id", "left")) as changes:
-            with cached(_changed_sessions(board.read(_days_of(changes)), changes)) as sessions:
-                _update_board(board, ledger, sessions, batch)
+        # Spark finds a cache that is built directly on the state's output only for its first use in a plan.
+        changes = checkpoint(_changes(entries).join(session_days, "session_id", "left"))
+        with cached(_changed_sessions(board.read(_days_of(changes)), changes)) as sessions:
+            _update_board(board, ledger, sessions, batch)
 
     return start_stateful_stream(lake, "scoreboard", known, update, every)
 
@@ -90,7 +93,8 @@ def _new_entries(ledger: DayTable, ids: DataFrame) -> DataFrame:
     repeated = ids.where("rows > 1")
     nearby = ledger.read(distinct_days(repeated, F.explode("days")))
     known = join_by_key(nearby, repeated.select("first.event_id"), ["event_id"], "semi")
-    single, contested = (rows.selectExpr("first.*", "1L AS weight") for rows in (ids.where("rows = 1"), repeated))
+    firsts = ids.selectExpr("first.*", "1L AS weight", "rows").where(is_type(*_COUNTED_EVENTS))
+    single, contested = (firsts.where(copies).drop("rows") for copies in ("rows = 1", "rows > 1"))
     return single.unionByName(_net(contested.unionByName(known.withColumn("weight", F.negative("weight")))))
 
 
@@ -125,7 +129,9 @@ def _update_board(board: DayTable, ledger: DayTable, sessions: DataFrame, batch:
 
 
 def _recent_plays(entries: DataFrame, sessions: DataFrame) -> DataFrame:
-    return _net(join_by_key(entries, sessions, ["session_id"]).where("since IS NULL OR timestamp >= since"))
+    recent = join_by_key(entries, sessions, ["session_id"]).where("since IS NULL OR timestamp >= since")
+    # ``per_game`` groups by id too, so one shuffle serves both. An id gains two entries per increment at most.
+    return _net(recent.repartition("event_id"))
 
 
 def _last_games(plays: DataFrame) -> DataFrame:
