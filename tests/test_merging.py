@@ -1,14 +1,26 @@
 """The long random words in this module are made up for the tests, as data that no shuffle can compress."""
 
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
-from tests.building import at, event_log, frame, logged, rows_of
+import pytest
+
+from tests.building import at, event_log, frame, logged, numbered, rows_of, values_of, write_tables
 from tests.measuring import work_of
-from typetrail.jobs.backfill import upsert_attempts
-from typetrail.schemas import TYPED_CORRECT
-from typetrail.session import overridden
+from typetrail.jobs.backfill import first_attempts, upsert_attempts
+from typetrail.schemas import ATTEMPTS, TYPED_CORRECT, TYPED_INCORRECT
+from typetrail.session import cached, overridden
 from typetrail.sources.day_table import Layout
+from typetrail.sources.exports import read_table
+
+LOG_ROWS = 1_000
+
+
+@pytest.fixture
+def stored_log(spark, tmp_path):
+    events = numbered([logged(TYPED_CORRECT, n) for n in range(LOG_ROWS)])
+    return read_table(spark, write_tables(tmp_path, {"game_events": events}), "game_events")
 
 
 def test_a_repeated_upsert_shuffles_each_payload_once(spark, lake):
@@ -22,6 +34,41 @@ def test_a_repeated_upsert_shuffles_each_payload_once(spark, lake):
     assert set(rows_of(offered, "attempt_id", "matched_word")) == {(str(n), word) for n, word in enumerate(words)}
 
 
+def test_the_ids_of_an_upsert_are_not_read_from_the_log_again(spark, lake, stored_log):
+    offered = upsert_attempts(lake, stored_log, at())
+    assert work_of(spark, offered.select("attempt_id").collect).rows_read == 0
+    assert sorted(values_of(offered, "attempt_id")) == sorted(values_of(stored_log, "event_id"))
+    assert not first_attempts(stored_log).storageLevel.useMemory
+
+
+def test_upserts_share_the_attempts_that_their_caller_has_cached(spark, lake, stored_log):
+    with cached(first_attempts(stored_log)):
+        upsert_attempts(lake, stored_log, at())
+        work = work_of(spark, lambda: upsert_attempts(lake, stored_log, at(1)))
+    # Only the table is read, which now has a row for each of the log's.
+    assert LOG_ROWS <= work.rows_read < 1.5 * LOG_ROWS
+    assert values_of(lake.attempts.read(), "processing_timestamp") == [at()] * LOG_ROWS
+
+
+def test_an_upsert_takes_null_ids_copies_and_an_empty_log(spark, lake):
+    lake.attempts.append(frame(spark, ATTEMPTS, [{"attempt_id": name} for name in (None, None, "a", "a", "b", "b")]))
+    assert values_of(upsert_attempts(lake, event_log(spark), at()), "attempt_id") == []
+    events = event_log(
+        spark,
+        logged(TYPED_INCORRECT, 0, event_id=None, attempted=""),
+        logged(TYPED_CORRECT, 1, event_id=None),
+        logged(None, 2, event_id="a"),
+        logged(TYPED_CORRECT, 3, event_id="a"),
+        logged(TYPED_CORRECT, 4, event_id="b", timestamp=None, metadata=None),
+    )
+    for merges in (1, 2):
+        # A null id is never found in the table, so every merge adds its row.
+        expected = Counter({(None, False, ""): merges, ("a", None, None): 2, ("b", True, None): 1})
+        offered = upsert_attempts(lake, events.union(events), at())
+        assert Counter(values_of(offered, "attempt_id")) == Counter([None, "b"])
+        assert Counter(rows_of(lake.attempts.read(), "attempt_id", "was_correct", "attempted_word")) == expected
+
+
 def test_a_merge_notices_the_smallest_differences(spark, lake):
     layout = Layout({"id": "int", "time": "timestamp", "a": "string", "b": "string", "ratio": "double"}, "time")
     stored = {"time": at(), "a": "x", "b": None, "ratio": 0.3}

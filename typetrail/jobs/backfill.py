@@ -1,8 +1,10 @@
 """Filling the sessions and attempts tables from the event log, the older single table of all events."""
 
 import logging
+from contextlib import nullcontext
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,28 @@ def migrate_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> b
     return _migrate(lake.attempts, curation.stamped(curation.migrated_attempts(events), processed_at))
 
 
-def upsert_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> DataFrame:
-    """Merge the log's typed events into the attempts table by id, and return the rows that were offered."""
+def first_attempts(events: DataFrame) -> DataFrame:
+    """An attempt row for each id of the log whose first arrival is a typed event."""
     is_typed = is_type(*TYPED_EVENTS).eqNullSafe(True)
     # Attempts are smaller than their events, so they are built before the shuffle. Other events only compete for ids.
     built = curation.build_attempts(events, *ARRIVAL_ORDER).withColumnRenamed("attempt_id", "event_id")
     rivals = built.unionByName(events.where(~is_typed).select("event_id", *ARRIVAL_ORDER), allowMissingColumns=True)
     kept = first_arrivals(rivals, *built.drop("event_id", *ARRIVAL_ORDER).columns, where=F.isnotnull("was_correct"))
-    attempts = curation.stamped(kept.withColumnRenamed("event_id", "attempt_id"), processed_at)
-    lake.attempts.merge(attempts, ATTEMPT_KEY)
-    # Spark drops this join for a caller that reads only the ids, so no payload is shuffled again.
-    ids = first_arrivals(events, F.lit(True), where=is_typed).select(F.col("event_id").alias("attempt_id"))
+    return kept.withColumnRenamed("event_id", "attempt_id")
+
+
+def upsert_attempts(lake: Lake, events: DataFrame, processed_at: datetime) -> DataFrame:
+    """Merge the log's typed events into the attempts table by id, and return the rows that were offered.
+
+    To merge one log several times without reading it again, cache its ``first_attempts``.
+    """
+    firsts = first_attempts(events)
+    attempts = curation.stamped(firsts, processed_at)
+    with cached(firsts) if firsts.storageLevel == StorageLevel.NONE else nullcontext():
+        # This also fills the cache, so the merge is planned with the real size of its rows.
+        ids = checkpoint(firsts.select(*ATTEMPT_KEY))
+        lake.attempts.merge(attempts, ATTEMPT_KEY)
+    # Spark drops this join for a caller that reads only the ids, so the log is not read again.
     return ids.join(attempts, list(ATTEMPT_KEY), "left")
 
 
@@ -56,7 +69,8 @@ def upsert_sessions(lake: Lake, events: DataFrame, processed_at: datetime, since
         # Once the ids are measured, Spark broadcasts few of them instead of shuffling the whole log.
         ids.count()
         games = checkpoint(curation.stamped(games_changed_since(events, ids, since), processed_at))
-    lake.sessions.merge(games, curation.GAME_KEY)
+    with cached(games):
+        lake.sessions.merge(games, curation.GAME_KEY)
     return games
 
 

@@ -111,21 +111,19 @@ class DayTable:
 
         Only days that lose a row are written again. A row that is stored already, whatever its
         ``processing_timestamp``, is no change, so a repeated merge writes nothing. Returns the number
-        of changes.
+        of changes. ``rows`` are read several times, so cache them.
         """
-        day = partition_name(self.layout.day())
-        with cached(self.layout.select_from(rows)) as source:
-            own_days = distinct_days(source, self.layout.day())
-            stored = self.read(own_days if self.layout.time_column in keys else None)
-            with cached(changed_rows(source, stored, keys, day)) as changes:
-                old_days = changes.select(F.posexplode_outer("old_days").alias("place", "day"))
-                count, days = old_days.selectExpr("count_if(coalesce(place, 0) = 0)", "collect_set(day)").first()
-                if count:
-                    # Keys that were looked up and not found need no second join.
-                    is_new = F.expr(" AND ".join(["old_days IS NULL", *(f"{key} IS NOT NULL" for key in keys)]))
-                    known = overlay(self.read(days), changes.where(~is_new), keys)
-                    self.swap(days, known.unionByName(changes.where(is_new).drop("old_days")))
-                return count
+        source, day = self.layout.select_from(rows), self.layout.day()
+        stored = self.read(distinct_days(source, day) if self.layout.time_column in keys else None)
+        with cached(changed_rows(source, stored, keys, partition_name(day))) as changes:
+            old_days = changes.select(F.posexplode_outer("old_days").alias("place", "day"))
+            count, days = old_days.selectExpr("count_if(coalesce(place, 0) = 0)", "collect_set(day)").first()
+            if count:
+                # Keys that were looked up and not found need no second join.
+                is_new = F.expr(" AND ".join(["old_days IS NULL", *(f"{key} IS NOT NULL" for key in keys)]))
+                known = overlay(self.read(days), changes.where(~is_new), keys)
+                self.swap(days, known.unionByName(changes.where(is_new).drop("old_days")))
+            return count
 
     def compact(self, more_than: int = 1) -> set[str]:
         """Rewrite the days that are spread over more than so many writes as one each, and return them."""
