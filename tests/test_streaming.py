@@ -91,6 +91,27 @@ def test_the_continuous_load_pairs_across_increments(lake):
     assert [rows.count() for rows in outputs] == [9, 2, 3]
 
 
+def test_the_continuous_load_does_not_read_back_the_attempts_that_it_wrote(spark, lake):
+    lines = [sent_event(TYPED_CORRECT)] * 1_000
+    land_file(lake, "a.json.gz", at(), lines)
+    work = work_of_stream(spark, loads.start_load(lake))
+    # The lines are read once for the stream's state and once for the tables.
+    assert len(lines) <= work.rows_read < 2.5 * len(lines)
+    assert lake.attempts.read().count() == len(lines)
+
+
+def test_the_continuous_load_takes_escapes_nulls_copies_and_blank_lines(lake):
+    start = json.dumps(sent_event(GAME_START)).replace("game_start", r"game\u005fstart")
+    over = json.dumps(sent_event(GAME_OVER)).replace("game_over", r"game\u005Fover")
+    # Made up for the test: lines that the load has to refuse.
+    refused = ["null", r"game_\u00", *(sent_event(GAME_OVER, session_id=name) for name in (None, ""))]
+    for day, lines in enumerate([[start, "", start], refused, [" "], [over]]):
+        land_file(lake, "a.json.gz", at(days=day), lines)
+        loads.start_load(lake).awaitTermination()
+    assert values_of(lake.sessions.read(), "session_id") == ["s1", "s1"]
+    assert lake.quarantine.records().count() == len(refused)
+
+
 def test_each_id_passes_once(lake, replay):
     replay(loads.start_dedup)
     columns = ("event_id", "line_id", "session_id", "event_type", "timestamp")

@@ -33,12 +33,14 @@ class Load:
     """The circumstances of one load.
 
     With a ``batch``, repeating the load writes nothing twice. Lines that landed up to
-    ``quarantined_until`` were refused by an earlier load and are not quarantined again.
+    ``quarantined_until`` were refused by an earlier load and are not quarantined again. Without
+    ``count_written``, the new rows are not read back and their counts stay 0.
     """
 
     processed_at: datetime
     batch: Batch | None = None
     quarantined_until: datetime | None = None
+    count_written: bool = True
 
 
 @dataclass(frozen=True)
@@ -134,8 +136,11 @@ def _run(lake: Lake, judged: DataFrame, load: Load, **writers: Callable[[DataFra
             if stats.invalid_count:
                 lake.quarantine.append(invalid.withColumn("batch_timestamp", instant(load.processed_at)), load.batch)
 
-        def counted(write: Callable[[DataFrame], DataFrame]) -> Callable[[], int]:
-            return lambda: write(valid).count() if stats.valid_count else 0
+        def store(write: Callable[[DataFrame], DataFrame]) -> int:
+            if not stats.valid_count:
+                return 0
+            stored = write(valid)
+            return stored.count() if load.count_written else 0
 
-        *written, _ = run_together(lake.spark, *map(counted, writers.values()), quarantine)
+        *written, _ = run_together(lake.spark, *(partial(store, write) for write in writers.values()), quarantine)
     return LoadCounts(stats.files, stats.valid_count, stats.invalid_count, **dict(zip(writers, written)))

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,8 +40,6 @@ LOADED_BOUNDARIES = Layout(
     ("session_id",),
 )
 _LOAD = "continuous_load"
-# Every line of a start or a game over matches, even if it spells the letters of its type as escapes.
-_MAY_BE_BOUNDARY = r"game_|\\u00[5-7]"
 
 
 def start_ingest(lake: Lake, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,7 +61,7 @@ def start_load(lake: Lake, every: str | None = None, max_files: int | None = Non
     boundaries = lake.table("loaded_boundaries", LOADED_BOUNDARIES)
     lines = lake.raw.stream(max_files)
     session_days = (
-        parse_events(lines.where(F.col("line").rlike(_MAY_BE_BOUNDARY)), fields=())
+        parse_events(lines.where(_may_be_boundary(F.col("line"))), fields=())
         .where(is_type(*schemas.GAME_BOUNDARIES) & (F.col("session_id") != ""))
         .groupBy("session_id")
         .agg(F.collect_set(LOADED_BOUNDARIES.day()).alias("days"))
@@ -73,7 +71,7 @@ def start_load(lake: Lake, every: str | None = None, max_files: int | None = Non
         boundaries.compact(COMPACT_AFTER)
         new_pairs = partial(_new_pairs, boundaries, distinct_days(increment, F.explode("days")), batch)
         new_lines = over_all_cores(increment.where(F.isnotnull("line")).drop("days"))
-        load_tables(lake, new_lines, Load(datetime.now(UTC), batch), new_pairs)
+        load_tables(lake, new_lines, Load(datetime.now(UTC), batch, count_written=False), new_pairs)
 
     rows = lines.unionByName(session_days.select("days"), allowMissingColumns=True)
     return start_stateful_stream(lake, _LOAD, rows, load, every)
@@ -109,6 +107,12 @@ def start_dedup(lake: Lake, events: DataFrame, every: str | None = None) -> Stre
     return start_stateful_stream(lake, "dedup", unique, passed_events(lake).append, every, "append")
 
 
+def _may_be_boundary(line: Column) -> Column:
+    """True for every line of a start or a game over, even if it spells the letters of its type as escapes."""
+    # A plain search costs a fraction of a regular expression, which is left to the lines that have escapes.
+    return line.contains("game_") | (line.contains(r"\u00") & line.rlike(r"\\u00[5-7]"))
+
+
 def _new_pairs(boundaries: DayTable, days: set[str], batch: Batch, events: DataFrame) -> DataFrame:
     """The session rows in which the start, the game over or both are from this increment."""
     metrics = F.struct(*(f"metadata.{name}" for name in schemas.GAME_METRICS))
